@@ -12,23 +12,25 @@ SECONDS_PER_DAY = 86_400
 
 COMPACT_DATE = "yyyyMMdd"
 
-# The date formats that publishers use, each with the exact shape of its text. Testing the shape
-# first keeps the parser strict and spares it an exception for every format that does not apply.
+# The date formats that publishers use: the exact shape of each, and how its parts make an ISO date.
+# Casting that needs no date formatter and does not depend on the session's parser policy.
 _YEAR = r"(?!0000)\d{4}"
 _SHAPES = {
-    "M/d/yy": r"\d\d?/\d\d?/\d\d",
-    "M/d/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
-    "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
-    COMPACT_DATE: rf"{_YEAR}\d\d\d\d",
+    "M/d/yy": (r"\A(\d\d?)/(\d\d?)/(\d\d)\z", "20$3-$1-$2"),
+    "M/d/yyyy": (rf"\A(\d\d?)/(\d\d?)/({_YEAR})\z", "$3-$1-$2"),
+    "yyyy-MM-dd": (rf"\A({_YEAR})-(\d\d)-(\d\d)\z", "$1-$2-$3"),
+    COMPACT_DATE: (rf"\A({_YEAR})(\d\d)(\d\d)\z", "$1-$2-$3"),
 }
 DATE_FORMATS = tuple(_SHAPES)
 
 
 def try_parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The real date that ``text`` gives in one of ``formats``, else null. ``yy`` means 20yy."""
-    return F.coalesce(
-        *(F.when(text.rlike(rf"\A{_SHAPES[name]}\z"), F.try_to_date(text, name)) for name in formats)
+    readings = (
+        F.when(text.rlike(shape), F.regexp_replace(text, shape, iso))
+        for shape, iso in (_SHAPES[name] for name in formats)
     )
+    return F.coalesce(*readings).try_cast("date")
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:

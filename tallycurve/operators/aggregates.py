@@ -1,4 +1,4 @@
-"""Grouping operators. Each combines rows before the shuffle, so a hot key costs no more than any."""
+"""Grouping operators. Each combines rows before the shuffle, so a hot key is no bottleneck."""
 
 from __future__ import annotations
 
@@ -25,7 +25,9 @@ def record_count(df: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*dims).agg(F.count("*").alias("record_count"))
 
 
-def distinct_members(df: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+def distinct_members(
+    df: DataFrame, columns: Sequence[str], where: Column | None = None
+) -> DataFrame:
     """The distinct values of ``columns``, null included, among the rows that meet ``where``."""
     return (df if where is None else df.where(where)).select(*columns).distinct()
 

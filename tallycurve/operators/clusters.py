@@ -59,7 +59,8 @@ def _best_fit(rows: DataFrame, vector: str, k: int, good_enough: float) -> list[
     features = rows.select(array_to_vector(F.col(vector)).alias("features"))
     fits = []
     for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-4).fit(features)
+        # The block solver fails when seeding finds fewer than k distinct centres.
+        model = KMeans(k=k, seed=seed, maxIter=100, solver="row").fit(features)
         fits.append((model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]))
         if fits[-1][0] <= good_enough:
             break

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallycurve.kernels import smoothing
 from tallycurve.kernels.smoothing import FIT_FIELDS, WEEK
-from tallycurve.operators.packed import key_columns, pack, without_last, without_nulls
+from tallycurve.operators.packed import key_columns, pack, unpack, without_last, without_nulls
 from tallycurve.operators.reshape import once, union_all
 from tallycurve.runtime import materialize
 
@@ -61,8 +61,8 @@ def regularize_daily(
 ) -> DataFrame:
     """Make ``column``, with a row per key and date, daily and gap-free; ``filled`` marks gaps."""
     series = regularize(without_last(pack(df, keys, column), ignore_last))
-    rows = series.select(*keys, "first_date", "observed", F.posexplode("daily").alias("n", column))
-    day = F.date_add("first_date", "n")
+    rows = series.select("*", F.posexplode("daily").alias("__day", column))
+    day = F.date_add("first_date", "__day")
     return rows.select(
         *keys, day.alias("date"), column, (~F.array_contains("observed", day)).alias("filled")
     )
@@ -126,15 +126,14 @@ def forecast_indicator(actual: DataFrame, estimates: DataFrame) -> DataFrame:
     return union_all(rows.withColumn("indicator", F.lit(label)) for label, rows in parts.items())
 
 
-def extend_with_forecast(
-    df: DataFrame, keys: Sequence[str], column: str, ignore_last: int = 0
-) -> DataFrame:
-    """The rows of a daily table as Actual, followed by each series' forecast as Estimate.
+def extend_with_forecast(series: DataFrame, column: str, ignore_last: int = 0) -> DataFrame:
+    """Each series' counts, named ``column``, as Actual rows, followed by its forecast as Estimate.
 
-    Each series' last ``ignore_last`` dates are neither shown nor fitted.
+    A series' last ``ignore_last`` dates are neither shown nor fitted.
     """
-    series = materialize(without_last(pack(df, keys, column), ignore_last))
-    actual = series.select(*keys, F.inline(F.arrays_zip("dates", "counts")).alias("date", column))
+    keys = key_columns(series)
+    series = materialize(without_last(series, ignore_last))
+    actual = unpack(series).select(*keys, "date", F.col("var").alias(column))
     return forecast_indicator(actual, forecast_series(series)).select(
         *keys, "indicator", "date", column, "estimate", "lower", "upper"
     )

@@ -58,7 +58,9 @@ def area_centroids(
     )
 
 
-def attach_centroids(places: DataFrame, centroids: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+def attach_centroids(
+    places: DataFrame, centroids: DataFrame, home: str = HOME_COUNTRY
+) -> DataFrame:
     """Add the area's ``state_lat`` and ``state_long``; without one, the row's own coordinate."""
     sided = places.withColumn("country_join", country_side(F.col("country"), home))
     return (
@@ -73,7 +75,9 @@ def attach_centroids(places: DataFrame, centroids: DataFrame, home: str = HOME_C
     )
 
 
-def grid_totals(places: DataFrame, cell_degrees: Sequence[int], measures: Sequence[str]) -> DataFrame:
+def grid_totals(
+    places: DataFrame, cell_degrees: Sequence[int], measures: Sequence[str]
+) -> DataFrame:
     """Count the rows and sum ``measures`` in square map cells of each given whole size.
 
     Rows that are not on the map are left out, as are those at (0, 0), which publishers use for

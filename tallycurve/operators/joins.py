@@ -42,7 +42,7 @@ def join_on(
 def lookup_code(
     df: DataFrame, code: Column, codes: DataFrame, name: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, as column ``name``, the name that the dictionary ``codes`` (code, name) has for ``code``.
+    """Add, as column ``name``, the name for ``code`` in the dictionary ``codes`` (code, name).
 
     Case matters and an unknown code gives null. Where most rows have no code at all, name the
     columns that tell them apart in ``spread_by``, so that a shuffle does not send them to one task.

@@ -29,10 +29,16 @@ def dated_counts() -> Column:
     return F.slice("counts", F.size("counts") - F.size("dates") + 1, F.size("dates"))
 
 
+def count_on(day: Column, dates: Column | str, counts: Column | str) -> Column:
+    """The count for ``day`` in a series without lead-in, or null if it lacks that date."""
+    return F.get(counts, F.array_position(dates, day).cast("int") - 1)
+
+
 def ever_falls() -> Column:
     """Whether any count lies below an earlier one; nulls in between hide nothing."""
-    known = F.array_compact("counts")
-    return known != F.sort_array(known)
+    counts, known = F.col("counts"), F.array_compact("counts")
+    # The first test is much cheaper, and it settles every rising series that has no nulls.
+    return (counts != F.sort_array(counts)) & (known != F.sort_array(known))
 
 
 def pack(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -65,20 +71,40 @@ def unpack(series: DataFrame, position: str | None = None) -> DataFrame:
     )
 
 
+def sum_series(
+    series: DataFrame, keys: Sequence[str], length: int | None = None, changes: bool = False
+) -> DataFrame:
+    """Add up, date by date, the series that share ``keys``; they must also share their dates.
+
+    Nulls are skipped. With ``changes`` the series' daily changes are added, not their counts. The
+    aggregation has one column per date, so it looks up and shuffles a row per series instead of
+    one per cell. ``length`` is that of the longest ``counts``; it is measured if it is not given.
+    """
+    if length is None:
+        length = series.agg(F.max(F.size("counts"))).first()[0] or 0
+    term = "coalesce(get(counts, {0}) - get(counts, {0} - 1), 0)" if changes else "get(counts, {0})"
+    sums = ", ".join(f"sum({term.format(index)})" for index in range(length))
+    totals = F.slice(F.expr(f"CAST(array({sums}) AS ARRAY<BIGINT>)"), 1, F.max(F.size("counts")))
+    return series.groupBy(*keys, "dates").agg(totals.alias("counts"))
+
+
 def without_nulls(series: DataFrame) -> DataFrame:
     """Keep of each series only the dates that have a count."""
     counts = dated_counts()
+    complete = F.get(F.sort_array(counts), 0).isNotNull()
     known_dates = F.zip_with("dates", counts, lambda day, count: F.when(count.isNotNull(), day))
-    known = once(series, __dates=F.array_compact(known_dates), __counts=F.array_compact(counts))
+    known = once(
+        series,
+        __dates=F.when(complete, F.col("dates")).otherwise(F.array_compact(known_dates)),
+        __counts=F.when(complete, counts).otherwise(F.array_compact(counts)),
+    )
     return known.select(
         *key_columns(series), F.col("__dates").alias("dates"), F.col("__counts").alias("counts")
     )
 
 
-def without_last(series: DataFrame, days: int) -> DataFrame:
-    """Cut off each series' last ``days`` dates, which may not be fully reported yet."""
-    if not days:
-        return series
+def without_last(series: DataFrame, days: int | Column) -> DataFrame:
+    """Cut off each series' last ``days`` dates."""
     return series.withColumns(
         {c: F.slice(c, 1, F.greatest(F.size(c) - days, F.lit(0))) for c in ("dates", "counts")}
     )
@@ -93,15 +119,18 @@ def threshold_counts(series: DataFrame, threshold: int = THRESHOLD) -> DataFrame
     reached = F.transform(dated_counts(), lambda count: F.coalesce(count, F.lit(0)) >= threshold)
     below = F.size(F.array_remove("__reached", True))
     first = F.array_position("__reached", True).cast("int") - 1
-    return (
-        series.withColumn("__reached", reached)
-        .withColumns(
-            {
-                "rows_below": below.cast("bigint"),
-                "rows_reached": (F.size("dates") - below).cast("bigint"),
-                "first_reached": F.get("dates", first),
-                "day_zero": F.get("dates", below),
-            }
-        )
-        .drop("__reached")
-    )
+    counted = {
+        "rows_below": below.cast("bigint"),
+        "rows_reached": (F.size("dates") - below).cast("bigint"),
+        "first_reached": F.get("dates", first),
+        "day_zero": F.get("dates", below),
+    }
+    return series.withColumn("__reached", reached).withColumns(counted).drop("__reached")
+
+
+def unpack_aligned(series: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Unpack, and add ``days_since_100``: the row's position minus its series' rows below 100."""
+    counted = threshold_counts(series, threshold).select(*series.columns, "rows_below")
+    rows = unpack(counted, position="days_since_100")
+    aligned = F.col("days_since_100") - F.col("rows_below")
+    return rows.withColumn("days_since_100", aligned).drop("rows_below")

@@ -21,6 +21,9 @@ from tallycurve.runtime import materialize
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
+# Spark pads part numbers to five digits, so only this many written files sort rightly by name.
+_MOST_PARTITIONS = 100_000
+
 
 def ascending(*columns: str) -> list[Column]:
     """The order of ``columns``, each ascending."""
@@ -56,7 +59,11 @@ def sort_series(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     The borders of a range sort are drawn at random. Fixing them lets later steps, and the retries
     of lost tasks, count on the same rows in the same places.
     """
-    return materialize(df.orderBy(*order))
+    settings = df.sparkSession.conf
+    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(partitions or settings.get("spark.sql.shuffle.partitions")) <= _MOST_PARTITIONS:
+        return materialize(df.orderBy(*order))
+    return materialize(df.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order))
 
 
 def number_rows(ordered: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ def by_date(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date")
 
 
-def calendar_frame(keys: Sequence[str], first: int, last: int) -> WindowSpec:
-    """The series' rows from ``first`` to ``last`` calendar days after the current one."""
-    return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(first, last)
+def calendar_frame(keys: Sequence[str], first: int | None, last: int) -> WindowSpec:
+    """A series' rows from ``first``, or its start, to ``last`` calendar days after this one."""
+    start = Window.unboundedPreceding if first is None else first
+    return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(start, last)
 
 
 def series_delta(df: DataFrame, keys: Sequence[str], changes: Mapping[str, str]) -> DataFrame:
@@ -30,7 +31,7 @@ def series_delta(df: DataFrame, keys: Sequence[str], changes: Mapping[str, str])
     A change is null on a series' first row and next to a null. Negative changes stay.
     """
     return df.withColumns(
-        {name: F.col(source) - F.lag(source).over(by_date(keys)) for name, source in changes.items()}
+        {name: F.col(count) - F.lag(count).over(by_date(keys)) for name, count in changes.items()}
     )
 
 
@@ -44,7 +45,7 @@ def previous_delta(df: DataFrame, keys: Sequence[str], changes: Mapping[str, str
 def days_since_threshold(
     df: DataFrame, keys: Sequence[str], column: str, threshold: int = THRESHOLD
 ) -> DataFrame:
-    """Add ``days_since_100``: the row's position from 0, minus the series' rows below ``threshold``.
+    """Add ``days_since_100``: a row's position from 0, minus its series' rows below ``threshold``.
 
     It counts rows, not calendar days, and takes null as 0. A series that never reaches the
     threshold ends at -1, and every later dip below it moves day 0 one row later.

@@ -18,6 +18,7 @@ from tallycurve.model import CONFIRMED, DEATHS, HOME_COUNTRY, RECOVERED
 from tallycurve.operators import filters
 from tallycurve.operators.aggregates import sum_by
 from tallycurve.operators.forecast import extend_with_forecast
+from tallycurve.operators.packed import pack
 from tallycurve.operators.ranking import by_measure, top_n
 
 MAP_MARK = ("var_name", "country", "final_state", "state_lat", "state_long")
@@ -79,7 +80,7 @@ def trend(
 ) -> DataFrame:
     """A metric's cumulative total per date, with ``forecast`` as Actual and Estimate rows."""
     daily = sum_by(_shown(cases, metric, country, selection), ["date"], ["var"])
-    return extend_with_forecast(daily, [], "var") if forecast else daily
+    return extend_with_forecast(pack(daily, [], "var"), "var") if forecast else daily
 
 
 def confirmed_daily_new(
@@ -90,7 +91,9 @@ def confirmed_daily_new(
 ) -> DataFrame:
     """New confirmed cases per date. A ``forecast`` leaves out the last day as incomplete."""
     daily = sum_by(_shown(cases, CONFIRMED, country, selection), ["date"], ["new_cases_t0"])
-    return extend_with_forecast(daily, [], "new_cases_t0", ignore_last=1) if forecast else daily
+    if not forecast:
+        return daily
+    return extend_with_forecast(pack(daily, [], "new_cases_t0"), "new_cases_t0", ignore_last=1)
 
 
 def growth_trend(
@@ -151,9 +154,9 @@ def aligned_growth(
     days_since: DataFrame, countries: tuple[str, ...] | DataFrame = COMPARED_COUNTRIES
 ) -> DataFrame:
     """The countries' confirmed totals and their logarithms by aligned day, from ``days_since``."""
-    rows = filters.filter_members(filters.filter_metric(days_since, CONFIRMED), "country", countries)
+    confirmed = filters.filter_metric(days_since, CONFIRMED)
     return (
-        filters.filter_day_window(rows)
+        filters.filter_day_window(filters.filter_members(confirmed, "country", countries))
         .groupBy("country", "days_since_100")
         .agg(F.sum("var").alias("var"), log_total("var").alias("log_var"))
     )

@@ -19,9 +19,14 @@ from tallycurve.model import (
     RECOVERED,
 )
 from tallycurve.plans.dashboards import cases, reports, testing
-from tallycurve.plans.published.cases import area_cells, clean_data, days_since, series_centroids
-from tallycurve.plans.published.testing import state_days, with_daily_figures, with_state_names
-from tallycurve.runtime import scratch_folder
+from tallycurve.plans.published import testing as test_table
+from tallycurve.plans.published.cases import (
+    area_cells,
+    clean_data,
+    series_centroids,
+    series_days_since,
+)
+from tallycurve.runtime import job_folder
 from tallycurve.sources.tables import read_feeds, read_table
 from tallycurve.sources.wide_feeds import CaseFeeds
 
@@ -35,7 +40,8 @@ def confirmed_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def death_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figure: deaths on the latest date, with the area they belong to."""
     feed, day = _latest_at_home(spark, data_dir, DEATHS)
-    return cases.death_total(area_cells(feed, read_table(spark, data_dir, "state_codes")), as_of=day)
+    rows = area_cells(feed, read_table(spark, data_dir, "state_codes"))
+    return cases.death_total(rows, as_of=day)
 
 
 def recovered_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +70,11 @@ def confirmed_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.confirmed_daily_new(_at_home(spark, data_dir, CONFIRMED).cells())
 
 
+def confirmed_daily_new_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New confirmed cases per day without the incomplete last day, extended by a forecast."""
+    return cases.confirmed_daily_new(_at_home(spark, data_dir, CONFIRMED).cells(), forecast=True)
+
+
 def growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily growth factor of new confirmed cases, against the flat line at 1."""
     return cases.growth_trend(_at_home(spark, data_dir, CONFIRMED).since(GROWTH_START).cells())
@@ -109,8 +120,9 @@ def all_rows_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched countries' confirmed curves on a log scale, aligned on reaching 100."""
-    totals = days_since(read_feeds(spark, data_dir, CONFIRMED).cells())
-    return cases.aligned_growth(totals, read_table(spark, data_dir, "watched_countries"))
+    watched = read_table(spark, data_dir, "watched_countries")
+    feed = read_feeds(spark, data_dir, CONFIRMED).in_countries(watched)
+    return cases.aligned_growth(series_days_since(feed.series(), feed.length), watched)
 
 
 def positivity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,23 +132,27 @@ def positivity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_testing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of the states with the most new tests on the latest date."""
-    return testing.top_testing(_tests(spark, data_dir))
+    day = test_table.latest_feed_date(read_table(spark, data_dir, "test_feed"))
+    return testing.top_testing(_tests(spark, data_dir), as_of=day)
 
 
 def positive_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figure: positive tests on the latest date."""
-    return testing.latest_total(_tests(spark, data_dir), "positive")
+    tests, day = _latest_tests(spark, data_dir)
+    return testing.latest_total(tests, "positive", as_of=day)
 
 
 def tested_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figure: tests taken up to the latest date."""
-    return testing.latest_total(_tests(spark, data_dir), "total")
+    tests, day = _latest_tests(spark, data_dir)
+    return testing.latest_total(tests, "total", as_of=day)
 
 
 def positivity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map marks: each state's latest positivity in five classes, at its centroid."""
-    tests = with_state_names(_tests(spark, data_dir), read_table(spark, data_dir, "state_codes"))
-    return testing.positivity_map(tests, series_centroids(_at_home(spark, data_dir).series()))
+    tests, day = _latest_tests(spark, data_dir)
+    named = test_table.with_state_names(tests, read_table(spark, data_dir, "state_codes"))
+    return testing.positivity_map(named, series_centroids(_at_home(spark, data_dir).series()), day)
 
 
 def case_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -145,25 +161,29 @@ def case_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     latest = {metric: day for metric in METRICS if (day := feeds.only(metric).latest_date())}
     codes = read_table(spark, data_dir, "state_codes")
     rows = clean_data(feeds.in_country(HOME_COUNTRY).series(), codes)
-    report = reports.case_report(rows, read_table(spark, data_dir, "area_selections"), latest=latest)
-    return reports.write_report(report, output_dir or scratch_folder(spark, "case-report"))
+    selections = read_table(spark, data_dir, "area_selections")
+    report = reports.case_report(rows, selections, latest=latest)
+    return reports.write_report(report, job_folder(spark, output_dir, "case_report"))
 
 
 def testing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the testing dashboard's sheets for the unfiltered view and every saved selection."""
+    codes = read_table(spark, data_dir, "state_codes")
     report = reports.testing_report(
-        with_state_names(_tests(spark, data_dir), read_table(spark, data_dir, "state_codes")),
+        test_table.with_state_names(_tests(spark, data_dir), codes),
         read_table(spark, data_dir, "state_selections"),
         series_centroids(_at_home(spark, data_dir).series()),
     )
-    return reports.write_report(report, output_dir or scratch_folder(spark, "testing-report"))
+    return reports.write_report(report, job_folder(spark, output_dir, "testing_report"))
 
 
 def _at_home(spark: SparkSession, data_dir: str, *metrics: str) -> CaseFeeds:
     return read_feeds(spark, data_dir, *metrics).in_country(HOME_COUNTRY)
 
 
-def _latest_at_home(spark: SparkSession, data_dir: str, metric: str) -> tuple[CaseFeeds, date | None]:
+def _latest_at_home(
+    spark: SparkSession, data_dir: str, metric: str
+) -> tuple[CaseFeeds, date | None]:
     """One metric's home rows on the latest date of all feeds, and that date."""
     feeds = read_feeds(spark, data_dir)
     day = feeds.latest_date()
@@ -171,4 +191,12 @@ def _latest_at_home(spark: SparkSession, data_dir: str, metric: str) -> tuple[Ca
 
 
 def _tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_daily_figures(state_days(read_table(spark, data_dir, "test_feed")))
+    feed = read_table(spark, data_dir, "test_feed")
+    return test_table.with_daily_figures(test_table.state_days(feed))
+
+
+def _latest_tests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:
+    """The states' counts, without changes, on the latest date of the test feed, and that date."""
+    feed = read_table(spark, data_dir, "test_feed")
+    day = test_table.latest_feed_date(feed)
+    return test_table.state_days(test_table.feed_rows_on(feed, day)).fillna(0, "positive"), day

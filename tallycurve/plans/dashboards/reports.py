@@ -78,7 +78,8 @@ def case_report(
         model.TOP_AREAS,
         by=["selection_id", "sheet"],
     )
-    sheets = [_for_every_selection(totals, selections, total_sheets, "value"), trends, growth, boards]
+    headlines = _for_every_selection(totals, selections, total_sheets, "value")
+    sheets = [headlines, trends, growth, boards]
     return {
         SHEETS: union_all(conform(sheet, CASE_REPORT) for sheet in sheets),
         "area_map": case_sheets.area_map(marks, country, as_of=latest.get(CONFIRMED)),
@@ -121,11 +122,13 @@ def testing_report(
 
 def write_report(report: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     """Write each part of a report to a folder, and each sheet to one within; return the sheets."""
-    writes = (
-        partial(sink_parquet, part, files.join(output_dir, name), ["sheet"] if name == SHEETS else [])
-        for name, part in report.items()
-    )
-    return dict(zip(report, concurrently(report[SHEETS].sparkSession, *writes)))[SHEETS]
+
+    def write(name: str) -> DataFrame:
+        partition_by = ["sheet"] if name == SHEETS else []
+        return sink_parquet(report[name], files.join(output_dir, name), partition_by)
+
+    written = concurrently(report[SHEETS].sparkSession, *(partial(write, name) for name in report))
+    return dict(zip(report, written))[SHEETS]
 
 
 def per_selection(rows: DataFrame, selections: DataFrame, keys: Sequence[str]) -> DataFrame:

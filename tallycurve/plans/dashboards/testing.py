@@ -1,12 +1,13 @@
 """The sheets of the testing dashboard, each a function of the test table.
 
 ``selection`` is a table of (``full_state``, ``state``) pairs picked on the map. The latest date is
-that of the unfiltered table, and a state without a row on it is not carried forward.
+that of the unfiltered table, or ``as_of``; a state without a row on it is not carried forward.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallycurve.functions.measures import positivity
 from tallycurve.functions.numbers import stepped_bins
 from tallycurve.model import HOME_COUNTRY, POSITIVITY_RANGE, TOP_STATES
+from tallycurve.operators.aggregates import sum_by
 from tallycurve.operators.filters import cross_filter, latest_date, latest_snapshot
 from tallycurve.operators.joins import join_on
 from tallycurve.operators.ranking import by_measure, top_n
@@ -35,23 +37,30 @@ def positivity_trend(tests: DataFrame, selection: DataFrame | None = None) -> Da
 
 
 def top_testing(
-    tests: DataFrame, selection: DataFrame | None = None, n: int = TOP_STATES
+    tests: DataFrame,
+    selection: DataFrame | None = None,
+    as_of: date | None = None,
+    n: int = TOP_STATES,
 ) -> DataFrame:
     """The ``n`` states with the most new tests on the latest date, with their positivity."""
-    states = figures_by(cross_filter(latest_snapshot(tests), selection, PICK), ["state"])
+    states = figures_by(cross_filter(latest_snapshot(tests, as_of), selection, PICK), ["state"])
     return top_n(states, by_measure("daily_new_tst_rcrd", "state"), n)
 
 
-def latest_total(tests: DataFrame, column: str, selection: DataFrame | None = None) -> DataFrame:
+def latest_total(
+    tests: DataFrame, column: str, selection: DataFrame | None = None, as_of: date | None = None
+) -> DataFrame:
     """One row: the latest date and that day's sum of ``column``."""
-    rows = cross_filter(latest_snapshot(tests), selection, PICK)
-    return rows.agg(F.sum(column).alias(column)).select(latest_date(tests).alias("date"), column)
+    total = sum_by(cross_filter(latest_snapshot(tests, as_of), selection, PICK), [], [column])
+    return total.select(latest_date(tests, as_of).alias("date"), column)
 
 
-def positivity_map(tests: DataFrame, centroids: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+def positivity_map(
+    tests: DataFrame, centroids: DataFrame, as_of: date | None = None, home: str = HOME_COUNTRY
+) -> DataFrame:
     """Each state's latest positivity and its class from 1 to 5, placed at the state's centroid."""
     share = F.try_divide("positive", "total")
-    states = latest_snapshot(tests).select(
+    states = latest_snapshot(tests, as_of).select(
         "state",
         "full_state",
         "positive",

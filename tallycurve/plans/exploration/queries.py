@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycurve.model import CONFIRMED, DEATHS, RECOVERED, SERIES
+from tallycurve.model import CONFIRMED, SERIES
 from tallycurve.operators import packed
 from tallycurve.operators.geo import resolve_areas
-from tallycurve.operators.reshape import union_all
 from tallycurve.plans.exploration import selections, snapshots
-from tallycurve.plans.published.cases import area_cells, days_since, series_centroids
+from tallycurve.plans.published.cases import area_cells, series_centroids, series_days_since
 from tallycurve.plans.published.testing import state_days
-from tallycurve.plans.revisions.updates import merged_cells
+from tallycurve.plans.revisions.case_store import FeedCells
+from tallycurve.plans.revisions.updates import current_updates
 from tallycurve.sources.tables import read_feeds, read_table
 from tallycurve.sources.wide_feeds import CaseFeeds
 
@@ -23,6 +23,12 @@ def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_centroids(read_feeds(spark, data_dir).series())
 
 
+def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed's places with the area that they report to and where they are drawn."""
+    codes = read_table(spark, data_dir, "state_codes")
+    return selections.place_directory(read_feeds(spark, data_dir).series(), codes)
+
+
 def measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area's latest measures as name and value pairs."""
     feeds, day = _latest(spark, data_dir)
@@ -50,10 +56,13 @@ def threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records per day in each of the three published tables."""
-    cells = read_feeds(spark, data_dir).cells()
-    tests = state_days(read_table(spark, data_dir, "test_feed"))
+    feeds = read_feeds(spark, data_dir)
     return selections.record_counts(
-        {"clean_data": cells, "days_since": days_since(cells), "states_daily_tests": tests}
+        {
+            "clean_data": feeds.cells(),
+            "days_since": series_days_since(feeds.series(), feeds.length),
+            "states_daily_tests": state_days(read_table(spark, data_dir, "test_feed")),
+        }
     )
 
 
@@ -66,9 +75,10 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest totals after all updates, each country and metric on its own latest date."""
     # No earlier date of a feed can be the latest of a country that the feed holds.
-    series = read_feeds(spark, data_dir).last_dates().series()
-    log = read_table(spark, data_dir, "case_updates")
-    return snapshots.latest_per_context(merged_cells(series, log))
+    feeds = read_feeds(spark, data_dir).last_dates()
+    updates = current_updates(read_table(spark, data_dir, "case_updates"))
+    cells = FeedCells(feeds.series(), feeds.latest_date()).overlaid(updates)
+    return snapshots.latest_per_context(cells)
 
 
 def place_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +97,9 @@ def country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case dashboard's headline figures for every country at once."""
     feeds = read_feeds(spark, data_dir)
     day = feeds.latest_date()
-    needed = [feeds.only(CONFIRMED), feeds.only(DEATHS, RECOVERED).since(day)]
-    return snapshots.country_scorecard(union_all(part.cells() for part in needed), day)
+    confirmed = feeds.only(CONFIRMED)
+    aligned = series_days_since(confirmed.series(), confirmed.length)
+    return snapshots.country_scorecard(feeds.since(day).cells(), aligned, day)
 
 
 def map_grid(spark: SparkSession, data_dir: str) -> DataFrame:

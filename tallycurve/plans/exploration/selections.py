@@ -1,4 +1,4 @@
-"""What lies behind the dashboard's filters, and how many records each table holds."""
+"""What lies behind the dashboard's map and filters, and how many records each table holds."""
 
 from __future__ import annotations
 
@@ -8,12 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.functions.dates import date_key
-from tallycurve.model import AREA, CELL, CONFIRMED, HOME_COUNTRY
-from tallycurve.operators import aggregates
+from tallycurve.functions.places import country_side, label_code
+from tallycurve.model import AREA, CELL, CONFIRMED, HOME_COUNTRY, SERIES
+from tallycurve.operators import aggregates, geo
 from tallycurve.operators.filters import cross_filter
 from tallycurve.operators.joins import join_on
 from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import union_all
+from tallycurve.plans.published.cases import series_centroids
+
+
+def place_directory(series: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each packed series' way onto the map: the code in its label, its area and its mark."""
+    located = geo.attach_centroids(geo.resolve_areas(series, codes), series_centroids(series))
+    return located.select(
+        *SERIES,
+        "city",
+        label_code(F.col("region")).alias("label_code"),
+        "final_state",
+        country_side(F.col("country")).alias("country_join"),
+        "lat",
+        "long",
+        "state_lat",
+        "state_long",
+    )
 
 
 def selected_rows(area_series: DataFrame, selections: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.functions.measures import growth_rate, sum_where
-from tallycurve.model import AREA, CONFIRMED, DEATHS, RECOVERED, THRESHOLD, TOP_AREAS
+from tallycurve.model import AREA, CONFIRMED, DEATHS, RECOVERED, TOP_AREAS
 from tallycurve.operators import aggregates, filters, geo, ranking, reshape
 from tallycurve.operators.zones import connected_zones
 from tallycurve.runtime import materialize
@@ -51,42 +51,27 @@ def top_places_per_country(
     return ranking.top_n(latest, ranking.by_measure("new_cases_t0", "region"), n, group)
 
 
-def country_scorecard(cases: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The dashboard's headline figures and the aligned day for every country at once.
-
-    Only confirmed cases need their history; the other metrics need just the latest date.
-    """
-    metric, day = F.col("var_name"), filters.latest_date(cases, as_of)
-    confirmed = metric == CONFIRMED
-    daily = (
-        cases.where(F.col("country").isNotNull())
+def country_scorecard(
+    cases: DataFrame, days_since: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """The dashboard's headline figures and the aligned day for every country at once."""
+    metric = F.col("var_name")
+    new_confirmed = sum_where(metric == CONFIRMED, "new_cases_t0")
+    growth = F.try_divide(new_confirmed, sum_where(metric == CONFIRMED, "new_cases_t1"))
+    cards = (
+        filters.latest_snapshot(cases, as_of)
+        .dropna(subset="country")
         .groupBy("country", "date")
         .agg(
-            F.bool_or(confirmed).alias("reported"),
-            sum_where(confirmed, "var").alias("confirmed"),
+            sum_where(metric == CONFIRMED, "var").alias("confirmed"),
             sum_where(metric == DEATHS, "var").alias("deaths"),
             sum_where(metric == RECOVERED, "var").alias("recovered"),
-            sum_where(confirmed, "new_cases_t0").alias("new_confirmed"),
-            sum_where(confirmed, "new_cases_t1").alias("new_before"),
-        )
-        .withColumn("days_ago", F.datediff(day, "date"))
-    )
-    today, reported = F.col("days_ago") == 0, F.col("reported")
-    earlier_rows = F.count_if(reported & (F.col("days_ago") > 0))
-    rows_below = F.count_if(reported & (F.coalesce("confirmed", F.lit(0)) < THRESHOLD))
-    figures = ["confirmed", "deaths", "recovered", "new_confirmed"]
-    growth = F.try_divide(sum_where(today, "new_confirmed"), sum_where(today, "new_before"))
-    return (
-        daily.groupBy("country")
-        .agg(
-            F.bool_or(today).alias("up_to_date"),
-            *(sum_where(today, name).alias(name) for name in figures),
+            new_confirmed.alias("new_confirmed"),
             growth.alias("growth_rate"),
-            F.when(F.bool_or(today & reported), earlier_rows - rows_below).alias("days_since_100"),
         )
-        .where("up_to_date")
-        .drop("up_to_date")
     )
+    aligned = filters.filter_metric(days_since, CONFIRMED).drop("var_name", "var")
+    return cards.join(aligned, ["country", "date"], "left").drop("date")
 
 
 def latest_per_context(cases: DataFrame) -> DataFrame:

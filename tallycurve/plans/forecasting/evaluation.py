@@ -7,32 +7,30 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycurve.model import CONFIRMED
 from tallycurve.operators import filters, forecast
-from tallycurve.operators.packed import key_columns, pack
+from tallycurve.operators.packed import key_columns, without_nulls
 
 # A fit is "good" or "ok" up to these mean errors, as multiples of the error of repeating yesterday.
 GOOD_FIT = 0.4
 OK_FIT = 0.8
 
 
-def backtest(totals: DataFrame, as_of: date | None = None, held_out_days: int = 7) -> DataFrame:
-    """Forecast each country's held-out last days, beside the outcome and the last known count.
+def backtest(series: DataFrame, as_of: date | None = None, held_out_days: int = 7) -> DataFrame:
+    """Forecast each packed series' last days, beside the outcome and the last count before them.
 
-    ``totals`` has a row per country, date and metric. The fit never sees a count after the cutoff.
+    The days held out are those up to the latest date of all series. The fit never sees them.
     """
-    confirmed = filters.filter_metric(totals, CONFIRMED)
-    cutoff = F.date_sub(filters.latest_date(confirmed, as_of), held_out_days)
-    known = F.col("known")
+    latest = filters.latest_date(series.select(F.array_max("dates").alias("date")), as_of)
+    keys, known = key_columns(series), F.col("known")
     split = (
-        pack(confirmed, ["country"], "var")
-        .withColumn("cutoff", cutoff)
+        without_nulls(series)
+        .withColumn("cutoff", F.date_sub(latest, held_out_days))
         .withColumn("known", F.size(F.filter("dates", lambda day: day <= F.col("cutoff"))))
         .where(known < F.size("dates"))
     )
     later = (F.slice(name, known + 1, held_out_days) for name in ("dates", "counts"))
     training = split.select(
-        "country",
+        *keys,
         F.map_from_arrays(*later).alias("outcomes"),
         F.element_at("dates", -1).alias("until"),
         F.get("counts", known - 1).alias("baseline"),
@@ -43,7 +41,7 @@ def backtest(totals: DataFrame, as_of: date | None = None, held_out_days: int =
         forecast.forecast_series(training, horizon=F.datediff("until", "last_date"))
         .where(actual.isNotNull())
         .select(
-            "country",
+            *keys,
             "date",
             actual.alias("actual"),
             "baseline",

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycurve.model import AREA, CONFIRMED, PLACE
+from tallycurve.model import CONFIRMED, PLACE
 from tallycurve.operators import forecast
-from tallycurve.operators.aggregates import country_rollup, sum_by
-from tallycurve.operators.packed import pack
+from tallycurve.operators.packed import sum_series
 from tallycurve.plans.forecasting import evaluation
-from tallycurve.plans.published.cases import area_cells
+from tallycurve.plans.published.cases import area_totals, country_totals
 from tallycurve.plans.published.testing import state_days
-from tallycurve.runtime import scratch_folder
-from tallycurve.sources import files
+from tallycurve.runtime import job_folder
 from tallycurve.sources.tables import read_feeds, read_table, sink_parquet
 
 
@@ -30,21 +28,22 @@ def forecast_fixed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a 14-day forecast with 99% bands for every area and metric."""
-    folder = files.join(output_dir or scratch_folder(spark, "forecast"), "forecast")
+    folder = job_folder(spark, output_dir, "forecast")
     return sink_parquet(forecast.forecast_series(_area_totals(spark, data_dir)), folder)
 
 
 def forecast_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's new confirmed cases and their forecast, without the incomplete last day."""
-    cells = read_feeds(spark, data_dir, CONFIRMED).cells().dropna(subset="country")
-    daily = sum_by(cells, ["country", "date"], ["new_cases_t0"])
-    return forecast.extend_with_forecast(daily, ["country"], "new_cases_t0", ignore_last=1)
+    feed = read_feeds(spark, data_dir, CONFIRMED)
+    new = sum_series(feed.series().dropna(subset="country"), ["country"], feed.length, changes=True)
+    return forecast.extend_with_forecast(new, "new_cases_t0", ignore_last=1)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The automatic forecast on each country's held-out last week, against the last known count."""
     feed = read_feeds(spark, data_dir, CONFIRMED)
-    return evaluation.backtest(country_rollup(feed.cells()), as_of=feed.latest_date())
+    totals = country_totals(feed.series(), feed.length).drop("var_name")
+    return evaluation.backtest(totals, as_of=feed.latest_date())
 
 
 def forecast_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,4 @@ def forecast_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One packed series per metric and area."""
-    keys = ["var_name", *AREA]
-    cells = area_cells(read_feeds(spark, data_dir), read_table(spark, data_dir, "state_codes"))
-    return pack(sum_by(cells, [*keys, "date"], ["var"]), keys, "var")
+    return area_totals(read_feeds(spark, data_dir), read_table(spark, data_dir, "state_codes"))

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycurve.plans.ingestion import loads, pulls
-from tallycurve.runtime import scratch_folder
-from tallycurve.sources import files
+from tallycurve.runtime import job_folder
 from tallycurve.sources.tables import read_table
 
 
@@ -18,7 +17,7 @@ def ingest_case_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the wide CSV downloads as typed cells, and set bad files and lines aside."""
-    folder = files.join(output_dir or scratch_folder(spark, "ingestion"), "case_cells")
+    folder = job_folder(spark, output_dir, "case_cells")
     downloads = read_table(spark, data_dir, "case_files")
     return loads.ingest_case_files(downloads, folder).accepted.read()
 
@@ -27,7 +26,7 @@ def ingest_test_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the test service's JSON answers as typed records, and set broken ones aside."""
-    folder = files.join(output_dir or scratch_folder(spark, "ingestion"), "test_records")
+    folder = job_folder(spark, output_dir, "test_records")
     answers = read_table(spark, data_dir, "test_responses")
     return loads.ingest_test_responses(answers, folder).accepted.read()
 

@@ -7,10 +7,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycurve.model import CLEAN_DATA, CONFIRMED, METRICS, PLACE, SERIES, THRESHOLD
+from tallycurve import model
+from tallycurve.model import AREA, CONFIRMED, METRICS, PLACE, SERIES, THRESHOLD
 from tallycurve.operators import geo, ranking
 from tallycurve.operators.aggregates import country_rollup
-from tallycurve.operators.packed import unpack
+from tallycurve.operators.packed import sum_series, unpack, unpack_aligned
 from tallycurve.operators.reshape import assign_where
 from tallycurve.operators.series import days_since_threshold
 from tallycurve.sources.wide_feeds import CaseFeeds
@@ -36,7 +37,7 @@ def clean_data(
     if deltas == "run_on":
         series = run_on_delta(series)
     located = geo.attach_centroids(geo.resolve_areas(series, codes), centroids)
-    return unpack(located).select(*CLEAN_DATA.names)
+    return unpack(located).select(*model.CLEAN_DATA.names)
 
 
 def area_cells(feeds: CaseFeeds, codes: DataFrame) -> DataFrame:
@@ -73,7 +74,25 @@ def days_since(cases: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     County rows and state rows are added alike, so a feed that reports both is counted twice.
     """
     aligned = days_since_threshold(country_rollup(cases), ["country", "var_name"], "var", threshold)
-    return assign_where(aligned, F.col("var_name") != CONFIRMED, ["days_since_100"], None)
+    return _aligned_if_confirmed(aligned)
+
+
+def country_totals(series: DataFrame, length: int | None = None) -> DataFrame:
+    """The packed series added up per country and metric; a date with only nulls has 0."""
+    totals = sum_series(series.dropna(subset="country"), ["country", "var_name"], length)
+    return totals.withColumn("counts", F.transform("counts", lambda n: F.coalesce(n, F.lit(0))))
+
+
+def area_totals(feeds: CaseFeeds, codes: DataFrame) -> DataFrame:
+    """The feeds added up into one packed series per metric and area."""
+    return sum_series(geo.resolve_areas(feeds.series(), codes), ["var_name", *AREA], feeds.length)
+
+
+def series_days_since(
+    series: DataFrame, length: int | None = None, threshold: int = THRESHOLD
+) -> DataFrame:
+    """:func:`days_since` straight from packed series, which needs no shuffle of long rows."""
+    return _aligned_if_confirmed(unpack_aligned(country_totals(series, length), threshold))
 
 
 def in_series_order(series: DataFrame) -> DataFrame:
@@ -84,3 +103,8 @@ def in_series_order(series: DataFrame) -> DataFrame:
     order = [*ranking.as_listed("var_name", METRICS), *ranking.ascending(*PLACE)]
     ordered = ranking.sort_series(series.select(*SERIES, "dates", "counts"), order)
     return ranking.number_rows(unpack(ordered)).select("position", *SERIES, "date", "var")
+
+
+def _aligned_if_confirmed(totals: DataFrame) -> DataFrame:
+    others = F.col("var_name") != CONFIRMED
+    return assign_where(totals, others, ["days_since_100"], None).select(*model.DAYS_SINCE.names)

@@ -24,7 +24,7 @@ def clean_data(spark: SparkSession, data_dir: str, output_dir: str | None = None
     landing = scratch_folder(spark, "landing")
     _land_case_feeds(spark, data_dir, landing)
     series = refresh.load_case_feeds(spark, landing)
-    table = refresh.case_tables(series, read_table(spark, data_dir, "state_codes"))["clean_data"]
+    table = refresh.clean_data_table(series, read_table(spark, data_dir, "state_codes"))
     refresh.publish(spark, output_dir or scratch_folder(spark, "published"), {"clean_data": table})
     return table
 
@@ -43,7 +43,8 @@ def clean_data_run_on(
 def days_since(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the country totals, with confirmed cases aligned on the day they reach 100."""
     output_dir = output_dir or scratch_folder(spark, "published")
-    table = cases.days_since(read_feeds(spark, data_dir).cells())
+    feeds = read_feeds(spark, data_dir)
+    table = cases.series_days_since(feeds.series(), feeds.length)
     refresh.publish(spark, output_dir, {"days_since": table})
     return refresh.read_published(spark, output_dir, "days_since")
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallycurve.model import DATE, LONG, METRICS, PUBLISHED_TABLES, TEXT, InputError, schema
-from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import empty_table, union_all
 from tallycurve.plans.published import cases, testing
 from tallycurve.runtime import concurrently, materialize, spread
@@ -24,12 +23,17 @@ from tallycurve.sources.csv_tables import scan_typed_csv, sink_csv
 from tallycurve.sources.json_records import scan_json_records
 from tallycurve.sources.state_codes import code_table
 from tallycurve.sources.tables import sink_parquet
-from tallycurve.sources.wide_feeds import CaseFeeds
+from tallycurve.sources.wide_feeds import scan_tagged_feeds
 
 QUARANTINE = "quarantine"
 SUMMARY = "summary"
 SUMMARY_SCHEMA = schema(
-    table_name=TEXT, row_count=LONG, first_date=DATE, last_date=DATE, count_sum=LONG, derived_sum=LONG
+    table_name=TEXT,
+    row_count=LONG,
+    first_date=DATE,
+    last_date=DATE,
+    count_sum=LONG,
+    derived_sum=LONG,
 )
 
 # Per table, the reported column and the derived column whose sums go into the summary.
@@ -76,7 +80,7 @@ def testing_feed_path(input_dir: str) -> str:
 def load_case_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Parse the three landed case feeds, once, into packed series."""
     paths = {metric: case_feed_path(input_dir, metric) for metric in METRICS}
-    return materialize(CaseFeeds.from_csv(spark, paths).series())
+    return materialize(scan_tagged_feeds(spark, paths).series())
 
 
 def load_test_feed(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -84,14 +88,20 @@ def load_test_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(scan_json_records(spark, testing_feed_path(input_dir)))
 
 
+def clean_data_table(
+    series: DataFrame, codes: DataFrame, deltas: cases.Deltas = "per_series"
+) -> DataFrame:
+    """``clean_data`` for materialized packed ``series``, spread so that all cores write it."""
+    return cases.clean_data(spread(series), codes, deltas, cases.series_centroids(series))
+
+
 def case_tables(
     series: DataFrame, codes: DataFrame, deltas: cases.Deltas = "per_series"
 ) -> dict[str, DataFrame]:
     """What is published for the materialized packed ``series``, by folder name."""
-    centroids = cases.series_centroids(series)
     return {
-        "clean_data": cases.clean_data(spread(series), codes, deltas, centroids),
-        "days_since": cases.days_since(unpack(series)),
+        "days_since": cases.series_days_since(series),
+        "clean_data": clean_data_table(series, codes, deltas),
     }
 
 

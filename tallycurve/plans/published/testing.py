@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.functions.dates import COMPACT_DATE, try_parse_date
-from tallycurve.functions.text import empty_to_null, strip_text
+from tallycurve.functions.text import strip_text
 from tallycurve.model import STATE_DAY, STATES_DAILY_TESTS, TEST_COUNTS, THRESHOLD
 from tallycurve.operators.aggregates import greatest_row
 from tallycurve.operators.filters import filter_mask
 from tallycurve.operators.joins import lookup_code
-from tallycurve.operators.reshape import keys_first
+from tallycurve.operators.reshape import keys_first, once
 from tallycurve.operators.series import days_since_threshold, previous_delta, series_delta
 
 
@@ -22,7 +24,7 @@ def feed_date() -> Column:
 
 def has_state() -> Column:
     """Whether a feed row names a state at all."""
-    return empty_to_null(F.col("state")).isNotNull()
+    return F.col("state").isNotNull() & (F.col("state") != "")
 
 
 def set_aside(feed: DataFrame) -> DataFrame:
@@ -31,18 +33,30 @@ def set_aside(feed: DataFrame) -> DataFrame:
     return unusable.withColumn("reason", F.when(has_state(), "bad_date").otherwise("no_state"))
 
 
+def latest_feed_date(feed: DataFrame) -> date | None:
+    """The test table's latest date, found without building the table."""
+    written = feed.where(has_state()).select("date").distinct()
+    return written.agg(F.max(feed_date())).first()[0]
+
+
+def feed_rows_on(feed: DataFrame, day: date | None) -> DataFrame:
+    """The feed rows of one date, by a filter that reaches the scan."""
+    return feed.where(F.col("date") == (day and day.strftime("%Y%m%d")))
+
+
 def state_days(feed: DataFrame) -> DataFrame:
     """One record per state, as written, and date: the one checked last, then the greatest counts.
 
     Repeats are removed by an aggregation before any window sees them, so a state that floods the
     feed still ends up with no more than a row per day.
     """
-    usable = feed.withColumn("date", feed_date()).where(has_state() & F.col("date").isNotNull())
+    dated = once(feed.where(has_state()), day=feed_date()).dropna(subset="day")
+    usable = dated.withColumn("date", F.col("day")).drop("day")
     return greatest_row(usable, STATE_DAY, ["date_checked", *TEST_COUNTS])
 
 
 def with_daily_figures(records: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Add each state's changes in tests and positives, those of the row before, and its aligned day.
+    """Add the changes in tests and positives, those of the row before, and the aligned day.
 
     A missing ``positive`` becomes 0 only after the changes are taken, so the changes next to it are
     null and not a false drop and jump.
@@ -58,7 +72,9 @@ def with_state_names(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return lookup_code(rows, strip_text(F.col("state")), codes, "full_state")
 
 
-def states_daily_tests(records: DataFrame, codes: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def states_daily_tests(
+    records: DataFrame, codes: DataFrame, threshold: int = THRESHOLD
+) -> DataFrame:
     """The published test table for :func:`state_days` records. Further columns pass through."""
     named = with_state_names(with_daily_figures(records, threshold), codes)
     return keys_first(named, STATES_DAILY_TESTS.names)

@@ -10,9 +10,22 @@ from pyspark.sql import functions as F
 from tallycurve.functions.measures import sum_where
 from tallycurve.functions.places import label_code
 from tallycurve.kernels.isotonic import repair_all
-from tallycurve.model import CELL, CONFIRMED, DEATHS, METRICS, PLACE, RECOVERED, SERIES
+from tallycurve.model import (
+    CASE_MEASURES,
+    CELL,
+    CONFIRMED,
+    DEATHS,
+    METRICS,
+    PLACE,
+    RECOVERED,
+    SERIES,
+)
 from tallycurve.operators import filters, packed
+from tallycurve.operators.aggregates import record_count, sum_by
+from tallycurve.operators.joins import join_on
+from tallycurve.operators.reshape import union_all
 from tallycurve.operators.series import by_date
+from tallycurve.plans.published.cases import run_on_delta
 
 
 def feed_consistency(series: DataFrame) -> DataFrame:
@@ -23,20 +36,18 @@ def feed_consistency(series: DataFrame) -> DataFrame:
     entries = F.collect_list(F.struct("var_name", F.struct("dates", "counts")))
     places = series.groupBy(*PLACE).agg(F.map_from_entries(entries).alias("feeds"))
 
-    def counts_by_date(metric: str) -> Column:
-        feed = F.try_element_at("feeds", F.lit(metric))
-        return F.map_from_arrays(feed["dates"], feed["counts"]).alias(metric)
-
     def on_the_day(metric: str) -> Column:
-        return F.coalesce(F.try_element_at(metric, F.col("date")), F.lit(0))
+        count = packed.count_on(F.col("date"), f"{metric}.dates", f"{metric}.counts")
+        return F.coalesce(count, F.lit(0))
 
     present = {f"in_{metric}": F.col(metric).isNotNull() for metric in METRICS}
     days = (
-        places.select(*PLACE, *map(counts_by_date, METRICS))
+        places.select(*PLACE, *(F.try_element_at("feeds", F.lit(m)).alias(m) for m in METRICS))
         .withColumns(present)
-        .select("*", F.explode_outer(CONFIRMED).alias("date", "cases"))
+        .select("*", F.posexplode_outer(f"{CONFIRMED}.dates").alias("day", "date"))
     )
-    impossible = F.col("cases") < on_the_day(DEATHS) + on_the_day(RECOVERED)
+    cases = F.get(f"{CONFIRMED}.counts", F.col("day"))
+    impossible = cases < on_the_day(DEATHS) + on_the_day(RECOVERED)
     return (
         days.withColumn("impossible", F.when(impossible, F.col("date")))
         .where(F.col("impossible").isNotNull() | ~F.least(*present))
@@ -48,6 +59,42 @@ def feed_consistency(series: DataFrame) -> DataFrame:
     )
 
 
+def feed_conflicts(unmerged: DataFrame) -> DataFrame:
+    """The cells on which a place's repeated feed rows disagree, which the case table hides.
+
+    ``unmerged`` has one packed row per feed row. Only the places that repeat are unpacked.
+    """
+    repeated = record_count(unmerged, SERIES).where(F.col("record_count") > 1)
+    return (
+        packed.unpack(join_on(unmerged, repeated, SERIES, "left_semi"))
+        .groupBy(*CELL)
+        .agg(
+            F.count("var").alias("reports"),
+            F.min("var").alias("least_var"),
+            F.max("var").alias("kept_var"),
+        )
+        .where(F.col("least_var") < F.col("kept_var"))
+    )
+
+
+def run_on_drift(series: DataFrame) -> DataFrame:
+    """Where a country's summed changes differ between the per-series and the run-on table.
+
+    The two can differ only on a series' first two dates, so only those are unpacked.
+    """
+    changes = CASE_MEASURES[1:]
+
+    def opening(rows: DataFrame) -> DataFrame:
+        return packed.unpack(packed.without_last(rows, F.greatest(F.size("dates") - 2, F.lit(0))))
+
+    run_on_names = {name: f"run_on_{name}" for name in changes}
+    both = [opening(series), opening(run_on_delta(series)).withColumnsRenamed(run_on_names)]
+    sums = sum_by(
+        union_all(both), ["country", "var_name", "date"], [*changes, *run_on_names.values()]
+    )
+    return sums.where(F.array(*changes) != F.array(*run_on_names.values()))
+
+
 def unresolved_labels(cases: DataFrame, codes: DataFrame, as_of: date | None = None) -> DataFrame:
     """The home labels that lead to no known state: why not, and the confirmed cases they hold."""
     today = F.col("date") == filters.latest_date(cases, as_of)
@@ -71,22 +118,30 @@ def unresolved_labels(cases: DataFrame, codes: DataFrame, as_of: date | None = N
 
 def double_count_audit(cases: DataFrame) -> DataFrame:
     """How much the totals count twice where a state reports both itself and its counties."""
-    county, state_var, county_var = F.col("city") == 1, F.col("state_var"), F.col("county_var")
+    state_var, county_var = F.col("state_var"), F.col("county_var")
     return (
-        filters.shared_filter(cases)
-        .where(F.col("var").isNotNull())
-        .groupBy("var_name", "final_state", "date")
-        .agg(
-            sum_where(~county, "var").alias("state_var"),
-            sum_where(county, "var").alias("county_var"),
-            F.count_if(county).alias("counties"),
-        )
-        .where(state_var.isNotNull() & county_var.isNotNull())
+        _states_beside_counties(cases)
+        .dropna(subset=["state_var", "county_var"])
         .withColumn("counted_twice", F.least(state_var, county_var))
         .withColumn("unassigned", state_var - county_var)
     )
 
 
+def net_trend(cases: DataFrame) -> DataFrame:
+    """The home country's daily totals as the dashboard shows them, and with nothing counted twice.
+
+    A state's own row includes its counties, so an area counts with the greater of the two figures.
+    """
+    both = F.coalesce(F.col("state_var") + F.col("county_var"), "state_var", "county_var")
+    return (
+        _states_beside_counties(cases)
+        .groupBy("var_name", "date")
+        .agg(
+            F.sum(both).alias("var"), F.sum(F.greatest("state_var", "county_var")).alias("net_var")
+        )
+    )
+
+
 def downward_revisions(series: DataFrame) -> DataFrame:
     """Every count that lies below an earlier one of its series, with that peak and its last date.
 
@@ -113,3 +168,17 @@ def monotone_repair(series: DataFrame) -> DataFrame:
     rows = packed.unpack(packed.without_nulls(series).withColumn("fit", fit), position="row")
     repaired = F.coalesce(F.get("fit", F.col("row")), F.col("var").cast("double"))
     return rows.select(*packed.key_columns(series), "date", "var", repaired.alias("repaired"))
+
+
+def _states_beside_counties(cases: DataFrame) -> DataFrame:
+    county = F.col("city") == 1
+    return (
+        filters.shared_filter(cases)
+        .dropna(subset="var")
+        .groupBy("var_name", "final_state", "date")
+        .agg(
+            sum_where(~county, "var").alias("state_var"),
+            sum_where(county, "var").alias("county_var"),
+            F.count_if(county).alias("counties"),
+        )
+    )

@@ -16,6 +16,16 @@ def feed_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.feed_consistency(read_feeds(spark, data_dir).series())
 
 
+def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells on which a place's repeated feed rows disagree, and the count that was kept."""
+    return cases.feed_conflicts(read_feeds(spark, data_dir).unmerged())
+
+
+def run_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily country figures that move when a consumer leaves the run-on changes behind."""
+    return cases.run_on_drift(read_feeds(spark, data_dir).series())
+
+
 def unresolved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The US place labels that resolve to no known state, with the cases they hold."""
     feeds = read_feeds(spark, data_dir)
@@ -30,6 +40,12 @@ def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.double_count_audit(area_cells(feeds, read_table(spark, data_dir, "state_codes")))
 
 
+def net_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily US totals with no county counted both by itself and in its state."""
+    feeds = read_feeds(spark, data_dir).in_country(HOME_COUNTRY)
+    return cases.net_trend(area_cells(feeds, read_table(spark, data_dir, "state_codes")))
+
+
 def downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cumulative count that lies below an earlier count of its series."""
     return cases.downward_revisions(read_feeds(spark, data_dir).series())

@@ -1,8 +1,8 @@
 -- uses: state_days
 WITH calendar AS (
     SELECT state,
-           unnest(generate_series(min(date), (SELECT max(date) FROM state_days), INTERVAL 1 DAY))::DATE
-               AS day
+           unnest(generate_series(min(date), (SELECT max(date) FROM state_days), INTERVAL 1 DAY))
+               ::DATE AS day
     FROM state_days
     GROUP BY state
 )

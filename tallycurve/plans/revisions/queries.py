@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycurve.model import CASE_MEASURES, CELL, STATES_DAILY_TESTS
-from tallycurve.plans.published.cases import area_cells
 from tallycurve.plans.published.testing import state_days
 from tallycurve.plans.revisions import history, stores
-from tallycurve.runtime import materialize, scratch_folder, spread
-from tallycurve.sources import files, testing_answers
+from tallycurve.runtime import job_folder, materialize, spread
+from tallycurve.sources import testing_answers
 from tallycurve.sources.tables import read_feeds, read_table, sink_parquet
 
 
@@ -22,24 +21,22 @@ def merge_case_updates(
 ) -> DataFrame:
     """Store the feeds' cells and upsert the update log into them, in batches by time."""
     log = read_table(spark, data_dir, "case_updates")
-    table = stores.merge_case_updates(
-        read_feeds(spark, data_dir).cells(),
+    return stores.merge_case_updates(
+        read_feeds(spark, data_dir).series(),
         stores.time_slices(log, "published_at", batches),
-        _table_path(spark, output_dir, "merged_cells"),
+        job_folder(spark, output_dir, "merged_cells"),
     )
-    return table.read().select(*CELL, "var", "update_id", "action")
 
 
 def refresh_clean_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored case table's areas and changes up to date, and list what changed."""
-    codes = read_table(spark, data_dir, "state_codes")
     _, changed = stores.refresh_clean_data(
-        area_cells(read_feeds(spark, data_dir), codes),
+        read_feeds(spark, data_dir).series(),
         read_table(spark, data_dir, "case_updates"),
-        codes,
-        _table_path(spark, output_dir, "revised_cases"),
+        read_table(spark, data_dir, "state_codes"),
+        job_folder(spark, output_dir, "revised_cases"),
     )
     return changed.select(*CELL, "final_state", *CASE_MEASURES, "action")
 
@@ -51,7 +48,7 @@ def refresh_days_since(
     _, compared = stores.refresh_days_since(
         materialize(read_feeds(spark, data_dir).series()),
         read_table(spark, data_dir, "case_updates"),
-        _table_path(spark, output_dir, "revised_totals"),
+        job_folder(spark, output_dir, "revised_totals"),
     )
     return compared
 
@@ -66,7 +63,7 @@ def upsert_test_records(
         state_days(read_table(spark, data_dir, "test_feed")),
         stores.time_slices(records, "fetched_at", batches),
         read_table(spark, data_dir, "state_codes"),
-        _table_path(spark, output_dir, "revised_tests"),
+        job_folder(spark, output_dir, "revised_tests"),
     )
     return table.read().select(*STATES_DAILY_TESTS.names, "response_id")
 
@@ -81,7 +78,7 @@ def revision_history(
 ) -> DataFrame:
     """Write every published version of each count, with the time span in which it was valid."""
     versions = history.revision_history(read_table(spark, data_dir, "case_updates"))
-    return sink_parquet(versions, _table_path(spark, output_dir, "revision_history"))
+    return sink_parquet(versions, job_folder(spark, output_dir, "revision_history"))
 
 
 def approx_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +89,3 @@ def approx_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how long each country takes to first report a day."""
     return history.reporting_delay(read_table(spark, data_dir, "case_updates"))
-
-
-def _table_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return files.join(output_dir or scratch_folder(spark, "revisions"), name)

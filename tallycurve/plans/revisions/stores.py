@@ -6,22 +6,21 @@ count. Running it again, with the same input or after a stop, is always safe.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallycurve import model
 from tallycurve.model import CELL, INSTANT, INT, LONG, STATE_DAY, TEXT, schema
 from tallycurve.operators.aggregates import greatest_row
 from tallycurve.operators.filters import filter_members
 from tallycurve.operators.geo import resolve_areas
-from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import conform, union_all
-from tallycurve.plans.published.cases import days_since
+from tallycurve.plans.published.cases import days_since, series_days_since
 from tallycurve.plans.published.testing import states_daily_tests
 from tallycurve.plans.revisions import updates
+from tallycurve.plans.revisions.case_store import CaseStore, FeedCells
 from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.sources.testing_answers import ANSWER_RECORDS, RECORD_ORDER
 
@@ -49,35 +48,44 @@ def time_slices(df: DataFrame, instant: str, count: int) -> list[DataFrame]:
     return [df.where((time >= start) & (time < end)) for start, end in zip(borders, borders[1:])]
 
 
-def merge_case_updates(cells: DataFrame, batches: Iterable[DataFrame], path: str) -> KeyedTable:
-    """Store the feeds' ``cells`` unless that has been done, and merge each batch of updates in."""
-    table = _seeded(cells.withColumn("action", F.lit("kept")), path, MERGED_CELLS, CELL)
+def merge_case_updates(series: DataFrame, batches: Iterable[DataFrame], path: str) -> DataFrame:
+    """Store the packed feeds unless that has been done, and merge each batch of updates in.
+
+    Returns the stored table's cells. ``action`` says whether a cell is ``kept`` as the feeds had
+    it, ``updated`` since, or ``inserted`` by an update.
+    """
+    store = CaseStore.open(series, path, MERGED_CELLS)
     for batch in batches:
         offered = updates.cell_updates(batch)
-        contenders = union_all([table.read(matching=offered.select(*CELL)), offered])
-
-        # Only stored rows have an action, so a stored row beats its own update delivered again.
-        judged = contenders.groupBy(*CELL).agg(
-            F.max(F.struct(*updates.UPDATE_ORDER, "action", "var")).alias("winner"),
-            F.bool_or(F.col("action") != "inserted").alias("in_feeds"),
+        stored = store.cells_among(offered).withColumn("stored", F.lit(True))
+
+        # A stored row beats its own update delivered again, so a repeated batch writes nothing.
+        judged = (
+            union_all([stored, offered])
+            .groupBy(*CELL)
+            .agg(
+                F.max(F.struct(*updates.UPDATE_ORDER, "stored", "var")).alias("winner"),
+                F.bool_or(F.col("stored") & ~F.col("action").eqNullSafe("inserted")).alias("fed"),
+            )
         )
-        action = F.when(F.col("in_feeds"), "updated").otherwise("inserted")
-        won = judged.select(*CELL, "in_feeds", "winner.*").where(F.col("action").isNull())
-        table.upsert(won.withColumn("action", action))
-    return table
+        won = judged.select(*CELL, "fed", "winner.*").where(F.col("stored").isNull())
+        action = F.when(F.col("fed"), "updated").otherwise("inserted")
+        store.upsert(won.withColumn("action", action))
+    return store.read().select(*CELL, "var", "update_id", "action").fillna("kept", "action")
 
 
 def refresh_clean_data(
-    cases: DataFrame, log: DataFrame, codes: DataFrame, path: str
-) -> tuple[KeyedTable, DataFrame]:
+    series: DataFrame, log: DataFrame, codes: DataFrame, path: str
+) -> tuple[CaseStore, DataFrame]:
     """Store the case table unless that has been done, and bring it up to date with ``log``.
 
     Returns the table and the rows that changed, each with its ``action``. An update that changes no
     figure leaves no trace, so ``log`` must be the whole log, not one batch of it.
     """
-    table = _seeded(cases, path, REVISED_CASES, CELL)
-    changed = updates.revised_rows(table.read(), log).where(F.col("action") != "confirmed")
-    return table, table.upsert(resolve_areas(changed, codes))
+    store = CaseStore.open(resolve_areas(series, codes), path, REVISED_CASES)
+    revised = updates.revised_rows(store.history(updates.earliest_updates(log)), log)
+    changed = revised.where(F.col("action") != "confirmed")
+    return store, store.upsert(resolve_areas(changed, codes))
 
 
 def refresh_days_since(
@@ -85,14 +93,25 @@ def refresh_days_since(
 ) -> tuple[KeyedTable, DataFrame]:
     """Store the country totals unless that has been done, and renew the countries in ``log``.
 
-    Returns the table and its rows beside their values from before this refresh. A revision across
+    Returns the table, and its rows beside their values from the packed feeds alone. A new total is
+    the feeds' total, less the cells that were replaced, plus the current updates. A revision across
     100 shifts all of a country's aligned days, so a country's rows are replaced together.
     """
-    table = _seeded(days_since(unpack(series)), path, model.DAYS_SINCE, ["country"])
-    before = table.read().withColumnsRenamed({c: f"old_{c}" for c in ("var", "days_since_100")})
-    revised = filter_members(series, "country", log.select("country").distinct())
-    table.upsert(days_since(updates.merged_cells(revised, log)))
-    return table, table.read().join(before, ["country", "date", "var_name"], "left")
+    table = KeyedTable(series.sparkSession, path, model.DAYS_SINCE, ["country"])
+    original = series_days_since(series)
+    if not table.exists():
+        original = table.upsert(original)
+
+    replaced = FeedCells.of(series).among(updates.cell_updates(log))
+    terms = [
+        filter_members(original, "country", log.select("country").distinct()),
+        replaced.withColumn("var", -F.col("var")),
+        updates.current_updates(log),
+    ]
+    total = ["country", "date", "var_name"]
+    table.upsert(days_since(union_all(term.select(*total, "var") for term in terms)))
+    before = original.withColumnsRenamed({c: f"old_{c}" for c in ("var", "days_since_100")})
+    return table, table.read().join(before, total, "left")
 
 
 def upsert_test_records(
@@ -107,17 +126,12 @@ def upsert_test_records(
     def derived(records: DataFrame) -> DataFrame:
         return states_daily_tests(records.withColumn("reported_positive", F.col("positive")), codes)
 
-    table = _seeded(derived(feed_records), path, STORED_TESTS, ["state"])
+    table = KeyedTable(codes.sparkSession, path, STORED_TESTS, ["state"])
+    if not table.exists():
+        table.upsert(derived(feed_records))
     for batch in batches:
         stored = table.read(matching=batch.select("state"))
         reported = stored.withColumn("positive", F.col("reported_positive"))
         contenders = union_all([conform(reported, ANSWER_RECORDS), batch])
         table.upsert(derived(greatest_row(contenders, STATE_DAY, RECORD_ORDER)))
     return table
-
-
-def _seeded(rows: DataFrame, path: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
-    table = KeyedTable(rows.sparkSession, path, columns, keys)
-    if not table.exists():
-        table.upsert(rows)
-    return table

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from tallycurve.functions.text import empty_to_null
 from tallycurve.model import CASE_CELLS, CASE_MEASURES, CELL, INSTANT, LONG, SERIES, schema
 from tallycurve.operators.aggregates import greatest_row
-from tallycurve.operators.filters import filter_mask
-from tallycurve.operators.joins import join_on
-from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import union_all
 from tallycurve.operators.series import previous_delta, series_delta
 
@@ -36,29 +33,23 @@ def current_updates(log: DataFrame) -> DataFrame:
     return greatest_row(cell_updates(log), CELL, UPDATE_ORDER)
 
 
-def merged_cells(series: DataFrame, log: DataFrame) -> DataFrame:
-    """The cells of the packed feeds with all of ``log`` applied.
-
-    Each series learns which of its dates were updated while it is still one row, so the cells that
-    stay as they are never pass through a shuffle.
-    """
-    revised = cell_updates(log).groupBy(*SERIES).agg(F.collect_set("date").alias("revised"))
-    cells = unpack(join_on(series, revised, SERIES, "left"))
-    kept = filter_mask(cells, F.array_contains("revised", F.col("date")), keep=False)
-    return union_all(part.select(*CASE_CELLS.names) for part in (kept, current_updates(log)))
+def earliest_updates(log: DataFrame) -> DataFrame:
+    """Each series in ``log`` with ``start``, the earliest date that it has an update for."""
+    return cell_updates(log).groupBy(*SERIES).agg(F.min("date").alias("start"))
 
 
-def revised_rows(stored: DataFrame, log: DataFrame) -> DataFrame:
+def revised_rows(history: DataFrame, log: DataFrame) -> DataFrame:
     """The rows that ``log`` alters in a table of cells and their changes, with their new values.
 
-    A cell also moves the changes of the next two rows of its series. ``action`` is ``inserted``,
-    ``updated``, or ``confirmed`` where a newer update changes no figure.
+    ``history`` is the table's rows joined with :func:`earliest_updates`. A cell also moves the
+    changes of the next two rows of its series. ``action`` is ``inserted``, ``updated``, or
+    ``confirmed`` where a newer update changes no figure.
     """
     newer, anchor = F.col("newer"), F.col("date").isNull()
     old_stamp = F.struct(*(_old(name).alias(name) for name in UPDATE_ORDER))
     current = {c: F.when(newer, F.col(c)).otherwise(_old(c)) for c in ("var", *UPDATE_ORDER)}
     rows = (
-        _old_beside_new(stored, log)
+        _old_beside_new(history, log)
         .withColumn("newer", F.struct(*UPDATE_ORDER) > old_stamp)
         .withColumns(current)
     )
@@ -75,21 +66,20 @@ def revised_rows(stored: DataFrame, log: DataFrame) -> DataFrame:
     return judged.dropna(subset="action")
 
 
-def _old_beside_new(stored: DataFrame, log: DataFrame) -> DataFrame:
+def _old_beside_new(history: DataFrame, log: DataFrame) -> DataFrame:
     """The cells of the series in ``log``, with stored values as ``old_*`` and the current update.
 
     A series' rows before its earliest update cannot change. They are folded into one anchor row,
     with a null date, before the shuffle, so a new day costs the same however long the history is.
     """
     remembered = (*CASE_MEASURES, *UPDATE_ORDER)
-    starts = cell_updates(log).groupBy(*SERIES).agg(F.min("date").alias("start"))
-    history = join_on(stored, starts, SERIES).select(
+    stored = history.select(
         *SERIES,
         F.when(F.col("date") >= F.col("start"), F.col("date")).alias("date"),
         *(F.col(name).alias(f"old_{name}") for name in ("date", *remembered)),
     )
     return (
-        union_all([history, current_updates(log)])
+        union_all([stored, current_updates(log)])
         .groupBy(*CELL)
         .agg(
             *(F.max(name).alias(name) for name in ("old_date", "var", *UPDATE_ORDER)),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.functions.dates import week_start
-from tallycurve.functions.measures import growth_rate, sum_where, total_or_zero
+from tallycurve.functions.measures import growth_rate, sum_where
 from tallycurve.model import AREA, CONFIRMED, DEATHS, GROWTH_START, PLACE, THRESHOLD, TOP_AREAS
 from tallycurve.operators import filters, packed, series
 from tallycurve.operators.aggregates import percentiles
@@ -69,39 +69,46 @@ def daily_leaderboards(cases: DataFrame, n: int = TOP_AREAS) -> DataFrame:
     return join_on(ranked, previous, [*board_day, "final_state"], "left")
 
 
-def aligned_areas(cases: DataFrame) -> DataFrame:
-    """Every area's confirmed cases around the day they reached 100, with its deaths alongside."""
-    confirmed = F.col("var_name") == CONFIRMED
-    daily = cases.groupBy(*AREA, "date").agg(
-        F.bool_or(confirmed).alias("reported"),
-        total_or_zero(F.when(confirmed, F.col("var"))).alias("confirmed"),
-        sum_where(F.col("var_name") == DEATHS, "var").alias("deaths"),
+def aligned_areas(area_totals: DataFrame) -> DataFrame:
+    """Every area's confirmed cases around the day they reached 100, with its deaths alongside.
+
+    ``area_totals`` holds one packed series per metric and area.
+    """
+    deaths = filters.filter_metric(area_totals, DEATHS).select(
+        *AREA, F.col("dates").alias("death_dates"), F.col("counts").alias("death_counts")
     )
-    aligned = series.days_since_threshold(daily.where("reported"), AREA, "confirmed")
-    log_confirmed = F.log10("confirmed").alias("log_confirmed")
-    return filters.filter_day_window(aligned).select(
-        *AREA, "days_since_100", "date", "confirmed", log_confirmed, "deaths"
+    areas = join_on(filters.filter_metric(area_totals, CONFIRMED), deaths, AREA, "left")
+    return filters.filter_day_window(packed.unpack_aligned(areas)).select(
+        *AREA,
+        "days_since_100",
+        "date",
+        F.coalesce("var", F.lit(0)).alias("confirmed"),
+        F.log10("var").alias("log_confirmed"),
+        packed.count_on(F.col("date"), "death_dates", "death_counts").alias("deaths"),
     )
 
 
 def aligned_quantiles(confirmed_series: DataFrame) -> DataFrame:
     """The typical count and its spread by aligned day, over the packed series that reach 100."""
     reaching = confirmed_series.where(F.array_max("counts") >= THRESHOLD)
-    rows = packed.unpack(packed.threshold_counts(reaching), position="row").dropna(subset="var")
-    aligned = rows.withColumn("days_since_100", F.col("row") - F.col("rows_below"))
-    shown = filters.filter_day_window(aligned)
+    shown = filters.filter_day_window(packed.unpack_aligned(reaching)).dropna(subset="var")
     return percentiles(shown, ["days_since_100"], "var", (10, 50, 90), "places")
 
 
 def rolling_new_cases(cases: DataFrame) -> DataFrame:
-    """Each place's seven-day mean of new confirmed cases, and that week over the week before."""
-    week = F.sum("new_cases_t0").over(series.calendar_frame(PLACE, 1 - WEEK, 0))
-    week_before = F.sum("new_cases_t0").over(series.calendar_frame(PLACE, 1 - 2 * WEEK, -WEEK))
+    """Each place's seven-day mean of new confirmed cases, and that week over the week before.
+
+    The weeks are differences of running sums; Spark would add up a sliding frame anew for each row.
+    """
+    running = (series.calendar_frame(PLACE, None, -weeks * WEEK) for weeks in range(3))
+    now, week_ago, two_weeks_ago = (
+        F.coalesce(F.sum("new_cases_t0").over(frame), F.lit(0)) for frame in running
+    )
     return filters.filter_metric(cases, CONFIRMED).select(
         *PLACE,
         "date",
-        (week / WEEK).alias("mean_7"),
-        F.try_divide(week, week_before).alias("week_growth"),
+        ((now - week_ago) / WEEK).alias("mean_7"),
+        F.try_divide(now - week_ago, week_ago - two_weeks_ago).alias("week_growth"),
     )
 
 
@@ -118,6 +125,23 @@ def doubling_times(days_since: DataFrame) -> DataFrame:
     )
 
 
+def aligned_testing(tests: DataFrame) -> DataFrame:
+    """Each state's tests around the day it reached 100 positives, and how fast they grew.
+
+    Positives that grow faster than tests point to more spread, not just to more testing.
+    """
+    return filters.filter_day_window(tests).select(
+        "state",
+        "days_since_100",
+        "date",
+        "positive",
+        "total",
+        F.try_divide("positive", "total").alias("positivity"),
+        F.try_divide("daily_new_positive", "daily_new_positive_t1").alias("positive_growth"),
+        F.try_divide("daily_new_tst_rcrd", "daily_new_tst_rcrd_t1").alias("test_growth"),
+    )
+
+
 def weekly_positivity(tests: DataFrame) -> DataFrame:
     """Each state's share of positives among a week's new tests, beside its cumulative share."""
     measured = F.col("daily_new_tst_rcrd").isNotNull() & F.col("daily_new_positive").isNotNull()

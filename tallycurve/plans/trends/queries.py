@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycurve.model import CONFIRMED, DEATHS, GROWTH_START, HOME_COUNTRY
-from tallycurve.plans.published.cases import area_cells, days_since
+from tallycurve.plans.published.cases import area_cells, area_totals, series_days_since
 from tallycurve.plans.published.testing import state_days, with_daily_figures
 from tallycurve.plans.trends import curves, growth
-from tallycurve.runtime import scratch_folder
-from tallycurve.sources import files
+from tallycurve.runtime import job_folder
 from tallycurve.sources.tables import read_feeds, read_table, sink_parquet
 
 
@@ -35,7 +34,7 @@ def daily_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reporting area aligned on reaching 100 confirmed cases, with its deaths alongside."""
     feeds = read_feeds(spark, data_dir, CONFIRMED, DEATHS)
-    return growth.aligned_areas(area_cells(feeds, read_table(spark, data_dir, "state_codes")))
+    return growth.aligned_areas(area_totals(feeds, read_table(spark, data_dir, "state_codes")))
 
 
 def approx_aligned_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +47,12 @@ def rolling_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.rolling_new_cases(read_feeds(spark, data_dir, CONFIRMED).cells())
 
 
+def aligned_testing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state aligned on reaching 100 positives, with the growth of positives and of tests."""
+    records = state_days(read_table(spark, data_dir, "test_feed"))
+    return growth.aligned_testing(with_daily_figures(records))
+
+
 def weekly_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's share of positives among the week's new tests, beside its cumulative share."""
     records = state_days(read_table(spark, data_dir, "test_feed"))
@@ -67,10 +72,10 @@ def similar_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def curve_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group the countries into five families by their first two weeks, and write the centres."""
     members, centres = curves.curve_clusters(_confirmed_totals(spark, data_dir))
-    folder = output_dir or scratch_folder(spark, "clusters")
-    sink_parquet(centres, files.join(folder, "cluster_centres"))
+    sink_parquet(centres, job_folder(spark, output_dir, "cluster_centres"))
     return members
 
 
 def _confirmed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return days_since(read_feeds(spark, data_dir, CONFIRMED).cells())
+    feed = read_feeds(spark, data_dir, CONFIRMED)
+    return series_days_since(feed.series(), feed.length)

@@ -19,6 +19,8 @@ Result = TypeVar("Result")
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,6 +36,7 @@ def build_session(
         SparkSession.builder.appName("tallycurve")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
@@ -67,6 +70,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The folder ``name`` in ``output_dir`` or, without one, in a new scratch folder."""
+    return files.join(output_dir or scratch_folder(spark, name), name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(df.sparkSession)
@@ -74,12 +82,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or checkpoint whose rows are costly to process.
+    """Give every core an equal share of a scan or checkpoint whose rows are costly to process.
 
-    An input that already has a partition per core, as any large one does, is not shuffled.
+    An input with two partitions per core or more, as any large one has, is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    return df if df.rdd.getNumPartitions() >= 2 * cores else df.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

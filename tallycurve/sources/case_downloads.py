@@ -39,13 +39,16 @@ _DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?+"
 _COORDINATE = rf'(?>{_DECIMAL}|"(?:{_DECIMAL})?+"|)'
 _COUNT = rf'(?>{WHOLE_NUMBER}|"(?:{WHOLE_NUMBER})?+"|)'
 
-_FIRST_LINE = r"\A﻿?((?:[^\r\n]++|\r(?!\n))*+)"
+_FIRST_LINE = r"\A\uFEFF?((?:[^\r\n]++|\r(?!\n))*+)"
 _GOOD_HEADER = rf'\A{_FIELD}(?:,{_FIELD}){{3}}(?:,(?>[0-9/-]++|"[0-9/-]++"))++\z'
 _ID_FIELDS = rf"\A({_FIELD}),({_FIELD}),({_FIELD}),({_FIELD}),"
 _GOOD_ID_FIELDS = rf"\A{_FIELD},{_FIELD},{_COORDINATE},{_COORDINATE}"
 _GOOD_LINE = rf"{_GOOD_ID_FIELDS}(?:,{_COUNT})++\z"
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# Unquoted counts that are too short to overflow, which is what nearly every line holds.
+_PLAIN_COUNTS = r"\A(?:,(?:[0-9]{1,18}+(?:\.0)?+)?+)++\z"
+
 
 def judge_files(downloads: DataFrame) -> DataFrame:
     """Add each download's ``verdict`` and, if it is accepted, the ``dates`` of its header.
@@ -75,7 +78,8 @@ def judge_lines(files: DataFrame) -> DataFrame:
     row, with the whole body as its ``text`` and the verdict as its reason.
     """
     accepted = F.col("verdict") == ACCEPTED
-    texts = F.when(accepted, F.split("body", r"\r?\n")).otherwise(F.array("body"))
+    unix_lines = F.replace("body", F.lit("\r\n"), F.lit("\n"))
+    texts = F.when(accepted, F.split(unix_lines, "\n")).otherwise(F.array("body"))
     kept = [name for name in files.columns if name != "body"]
     lines = files.select(*kept, F.posexplode(texts).alias("__index", "text"))
     is_header, text = F.col("__index") == 0, F.col("text")
@@ -130,17 +134,20 @@ def file_places(lines: DataFrame, *file_columns: str) -> DataFrame:
 
 def _line_fault(line: Column) -> Column:
     columns = F.size("dates")
+    tail = F.concat(F.lit(","), F.call_function("substring_index", line, F.lit(","), -columns))
+    head = F.left(line, F.length(line) - F.length(tail))
+    plainly_good = tail.rlike(_PLAIN_COUNTS) & head.rlike(rf"{_GOOD_ID_FIELDS}\z")
+
     fields = F.regexp_count(F.regexp_replace(line, _QUOTED, ""), F.lit(",")) + 1
-    overflows = line.rlike("[0-9]{19}") & F.exists(
+    overflows = F.exists(
         _count_texts(line), lambda count: (count != "") & count.try_cast(LONG).isNull()
     )
-    good = line.rlike(_GOOD_LINE) & (F.size(_after_ids(line)) == columns) & ~overflows
     return (
-        F.when(good, None)
+        F.when(plainly_good, None)
         .when(~line.rlike(_WELL_QUOTED), "broken_quoting")
         .when(fields != columns + 4, "field_count")
         .when(~line.rlike(_GOOD_ID_FIELDS + ","), "bad_coordinate")
-        .otherwise("bad_count")
+        .when(~line.rlike(_GOOD_LINE) | overflows, "bad_count")
     )
 
 

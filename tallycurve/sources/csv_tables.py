@@ -15,10 +15,12 @@ from tallycurve.sources import files
 
 INSTANT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# Quotes are doubled and nothing is trimmed; Spark's defaults use backslashes and trim on writing.
+# Quotes are doubled and no other character is special. By default Spark escapes with backslashes,
+# trims what it writes, and drops NUL characters from quoted fields.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -47,11 +49,19 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 def scan_text_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """Read all fields as text. A file with another header, or a ragged line, fails the job."""
+    names = [
+        name if name and name.lower() not in map(str.lower, header[:n]) else f"_c{n}"
+        for n, name in enumerate(header)
+    ]
+    # Spark compares each file's header with the column names, so it cannot check a renamed one.
+    renamed = names != list(header)
+    if renamed and not files.is_file(spark, path):
+        raise InputError(f"The files in {path} need a header without blank or repeated names")
     return spark.read.options(**_DIALECT).csv(
         path,
-        T.StructType([T.StructField(name, TEXT) for name in header]),
+        T.StructType([T.StructField(name, TEXT) for name in names]),
         multiLine=True,
-        enforceSchema=False,
+        enforceSchema=renamed,
         mode="FAILFAST",
         maxColumns=2 * len(header),
     )
@@ -64,21 +74,20 @@ def scan_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     if missing:
         raise InputError(f"{path} lacks the columns {missing}")
     text = scan_text_csv(spark, path, header)
-    return text.select(*(cast_or_fail(field.name, field.dataType) for field in schema))
+    return text.select(*(typed(F.col(f.name), f.dataType, f.name).alias(f.name) for f in schema))
 
 
-def cast_or_fail(name: str, kind: T.DataType) -> Column:
-    """Give a text column its declared type. ``5.0`` is an integer; a misfit fails the job."""
-    text = F.col(name)
+def typed(text: Column, kind: T.DataType, what: str) -> Column:
+    """Give text its declared type. ``5.0`` is an integer; a misfit fails and names ``what``."""
     if isinstance(kind, T.StringType):
         return text
     if isinstance(kind, T.DateType):
         iso = F.when(F.octet_length(text) == len("yyyy-MM-dd"), text.try_cast(kind))
-        return F.coalesce(iso, parse_date(text)).alias(name)
+        return F.coalesce(iso, parse_date(text))
     value = text.try_cast(kind)
     if isinstance(kind, T.IntegralType):
         exact = text.try_cast("decimal(38, 19)")
         whole = F.when(exact == F.floor(exact), exact.try_cast(kind))
         value = F.when(text.contains("."), whole).otherwise(value)
-    failure = F.raise_error(F.concat(F.lit(f"Not a valid {kind.simpleString()} in {name}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(value, failure)).alias(name)
+    failure = F.raise_error(F.concat(F.lit(f"Not a valid {what}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(value, failure))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallycurve.model import INSTANT, LONG, TEST_COUNTS, TEXT, InputError, schema
 from tallycurve.sources import files
-from tallycurve.sources.csv_tables import INSTANT_FORMAT, cast_or_fail
+from tallycurve.sources.csv_tables import INSTANT_FORMAT, typed
 
 # Every field is first read as text, so that 5, "5" and 5.0 can all become the same count.
 RECORD_FIELDS = schema(**dict.fromkeys(("state", "date", *TEST_COUNTS, "dateChecked"), TEXT))
@@ -23,7 +23,8 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
-    opening = spark.read.text(path).select(F.regexp_substr("value", F.lit(r"[\[{]"))).dropna().first()
+    bracket = F.regexp_substr("value", F.lit(r"[\[{]"))
+    opening = spark.read.text(path).select(bracket).dropna().first()
     options = {"multiLine": opening is not None and opening[0] == "[", "mode": "FAILFAST"}
     records = spark.read.options(**options).json(path, RECORD_FIELDS)
 
@@ -37,8 +38,8 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
     return records.select(
         "state",
         "date",
-        *(cast_or_fail(name, LONG) for name in TEST_COUNTS),
-        cast_or_fail("dateChecked", INSTANT).alias("date_checked"),
+        *(typed(F.col(name), LONG, name).alias(name) for name in TEST_COUNTS),
+        typed(F.col("dateChecked"), INSTANT, "dateChecked").alias("date_checked"),
     )
 
 

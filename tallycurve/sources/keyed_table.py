@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from tallycurve.sources import files
 _VERSION = "table_version"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_FOLDER = re.compile(rf"\d{{12}}-({_CHANGES}|{_SNAPSHOT})")
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,9 @@ class KeyedTable:
         return bool(self.live_folders())
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table, oldest first. Older ones can be expired."""
+        """The folders that make up the table, oldest first. All others can be expired."""
         live: list[str] = []
-        for name in reversed(files.names_in(self.spark, self.path)):
+        for name in reversed(self._folders()):
             if files.is_complete(self.spark, files.join(self.path, name)):
                 live.insert(0, name)
                 if name.endswith(_SNAPSHOT):
@@ -59,23 +61,26 @@ class KeyedTable:
         if len(folders) > 1:
             rewritten = self._scan(folders[1:], matching).groupBy(*self.keys)
             newest = rewritten.agg(F.max(_VERSION).alias("__newest"))
-            rows = join_on(rows, newest, self.keys, "left_anti", F.col(_VERSION) < F.col("__newest"))
+            replaced = F.col(_VERSION) < F.col("__newest")
+            rows = join_on(rows, newest, self.keys, "left_anti", also=replaced)
         return rows.drop(_VERSION)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Write ``rows``, which may be computed from this table, and return them as stored."""
-        folders = self.live_folders()
-        version = int(folders[-1].partition("-")[0]) + 1 if folders else 0
+        begun = self._folders()
+        version = int(begun[-1].partition("-")[0]) + 1 if begun else 0
         written = self._write(rows, version, _CHANGES)
-        if len(folders) >= self.fold_after:
+        if len(self.live_folders()) > self.fold_after:
             self._write(self.read(), version, _SNAPSHOT)
         return self._scan([written]).drop(_VERSION)
 
+    def _folders(self) -> list[str]:
+        return [name for name in files.names_in(self.spark, self.path) if _FOLDER.fullmatch(name)]
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:012d}-{kind}"
         stamped = conform(rows, self.schema).withColumn(_VERSION, F.lit(version).cast(LONG))
-        writer = stamped.write.options(**files.MARK_WHEN_COMPLETE)
-        writer.parquet(files.join(self.path, name), mode="overwrite")
+        stamped.write.options(**files.MARK_WHEN_COMPLETE).parquet(files.join(self.path, name))
         return name
 
     def _scan(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:

@@ -72,6 +72,7 @@ US_STATE_CODES = {
 def code_table(spark: SparkSession, codes: Mapping[str, str] = US_STATE_CODES) -> DataFrame:
     """Turn a mapping from name to code into the (code, name) table in which codes are looked up."""
     entries = (
-        F.struct(F.lit(code).alias("code"), F.lit(name).alias("name")) for name, code in codes.items()
+        F.struct(F.lit(code).alias("code"), F.lit(name).alias("name"))
+        for name, code in codes.items()
     )
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))

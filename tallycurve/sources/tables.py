@@ -62,5 +62,6 @@ def sink_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     """Overwrite ``folder`` with ``df`` and return the rows as stored."""
     spark = df.sparkSession
     files.require_replaceable(spark, folder)
-    df.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(folder).select(*df.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from tallycurve.functions.numbers import cast_double
 from tallycurve.functions.text import empty_to_null
-from tallycurve.model import DOUBLE, PLACE, InputError
-from tallycurve.operators.filters import shared_filter
+from tallycurve.model import DOUBLE, LONG, PLACE, InputError
+from tallycurve.operators.filters import filter_members, shared_filter
 from tallycurve.operators.packed import unpack
-from tallycurve.operators.reshape import union_all
+from tallycurve.operators.reshape import once, union_all
 from tallycurve.runtime import concurrently
-from tallycurve.sources.csv_tables import cast_or_fail, read_header, scan_text_csv
+from tallycurve.sources.csv_tables import read_header, scan_text_csv, typed
 
 ID_COLUMNS = (*PLACE, "lat", "long")
 
@@ -80,6 +80,11 @@ class WideFeed:
         """The dates in use."""
         return self.calendar[self.start :]
 
+    @property
+    def dates_read(self) -> tuple[date, ...]:
+        """The dates in use, after those that lead in to them."""
+        return self.calendar[max(self.start - LEAD_IN, 0) :]
+
     def series(self) -> DataFrame:
         """One packed row per place. Repeated rows merge into each column's greatest value."""
         merged = self.rows.groupBy(*(empty_to_null(F.col(key)).alias(key) for key in PLACE)).agg(
@@ -98,8 +103,7 @@ class WideFeed:
         return self._stamped(rows)
 
     def _counts(self, template: str) -> str:
-        needed = self.calendar[max(self.start - LEAD_IN, 0) :]
-        counts = ", ".join(template.format(_column(day)) for day in needed)
+        counts = ", ".join(template.format(_column(day)) for day in self.dates_read)
         return f"CAST(array({counts}) AS ARRAY<BIGINT>)"
 
     def _stamped(self, places: DataFrame) -> DataFrame:
@@ -120,11 +124,10 @@ class CaseFeeds:
         """Bind wide tables with numeric counts, each under its metric."""
         return cls(tuple(WideFeed.bind(metric, table) for metric, table in tables.items()))
 
-    @classmethod
-    def from_csv(cls, spark: SparkSession, paths: Mapping[str, str]) -> CaseFeeds:
-        """Read wide CSV files or folders, each under its metric."""
-        scans = (partial(scan_wide_csv, spark, metric, path) for metric, path in paths.items())
-        return cls(tuple(concurrently(spark, *scans)))
+    @property
+    def length(self) -> int:
+        """The most counts that a packed row holds."""
+        return max(len(feed.dates_read) for feed in self.feeds)
 
     def only(self, *metrics: str) -> CaseFeeds:
         """Leave the other metrics' feeds unread."""
@@ -134,6 +137,11 @@ class CaseFeeds:
         """Read only one country's rows."""
         return CaseFeeds(tuple(replace(f, rows=shared_filter(f.rows, country)) for f in self.feeds))
 
+    def in_countries(self, countries: Sequence[str] | DataFrame) -> CaseFeeds:
+        """Keep only the rows of ``countries``, a list or a table, before anything is merged."""
+        kept = (replace(f, rows=filter_members(f.rows, "country", countries)) for f in self.feeds)
+        return CaseFeeds(tuple(kept))
+
     def since(self, day: date | None) -> CaseFeeds:
         """Read only the dates from ``day`` on. Their changes stay those of the full history."""
         if day is None:
@@ -162,6 +170,12 @@ class CaseFeeds:
         return unpack(self.series())
 
 
+def scan_tagged_feeds(spark: SparkSession, paths: Mapping[str, str]) -> CaseFeeds:
+    """Read several wide CSV files or folders, each under its metric."""
+    scans = (partial(scan_wide_csv, spark, metric, path) for metric, path in paths.items())
+    return CaseFeeds(tuple(concurrently(spark, *scans)))
+
+
 def scan_wide_csv(spark: SparkSession, metric: str, path: str) -> WideFeed:
     """Read a wide CSV feed with any number of date columns.
 
@@ -169,18 +183,16 @@ def scan_wide_csv(spark: SparkSession, metric: str, path: str) -> WideFeed:
     the job that reads it.
     """
     feed = WideFeed.bind(metric, scan_text_csv(spark, path, read_header(spark, path)))
-    counts = [F.expr(_COUNT_FROM_TEXT.format(_column(day), day)) for day in feed.calendar]
-    typed = feed.rows.select(*PLACE, cast_or_fail("lat", DOUBLE), cast_or_fail("long", DOUBLE), *counts)
-    return replace(feed, rows=typed)
-
-
-# One parsed expression per column builds many times faster than a chain of Column calls.
-_COUNT_FROM_TEXT = """
-    CASE WHEN {0} != 'NaN' THEN coalesce(
-        try_cast(if(endswith({0}, '.0'), left({0}, length({0}) - 2), {0}) AS BIGINT),
-        raise_error('Not a valid count on {1}: ' || {0})
-    ) END AS {0}
-"""
+    columns = [_column(day) for day in feed.calendar]
+
+    # A cast per column would generate a method too large for the JVM to compile; a loop does not.
+    texts = F.expr(f"CAST(array({', '.join(columns)}) AS ARRAY<STRING>)")
+    counts = F.transform(texts, lambda text: F.when(text != "NaN", typed(text, LONG, "count")))
+    rows = once(feed.rows, counts=counts).withColumns(
+        {name: typed(F.col(name), DOUBLE, name) for name in ("lat", "long")}
+    )
+    by_date = (f"counts[{index}] AS {name}" for index, name in enumerate(columns))
+    return replace(feed, rows=rows.selectExpr(*ID_COLUMNS, *by_date))
 
 
 def _column(day: date) -> str:

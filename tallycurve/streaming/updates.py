@@ -27,6 +27,7 @@ from tallycurve.model import (
 from tallycurve.operators.aggregates import greatest_row
 from tallycurve.operators.filters import filter_metric
 from tallycurve.operators.geo import resolve_areas
+from tallycurve.operators.joins import join_on
 from tallycurve.plans.revisions import updates
 from tallycurve.plans.revisions.updates import UPDATE_ORDER
 from tallycurve.sources import files
@@ -73,12 +74,12 @@ def daily_changes(log: DataFrame, folder: str) -> StreamJob:
     """Keep every cell's count and changes. A late cell also corrects the two rows after it."""
     path = files.join(folder, "daily_changes")
     table = KeyedTable(log.sparkSession, path, updates.CHANGE_CELLS, CELL)
-    return StreamJob(
-        log,
-        table,
-        apply=lambda batch: table.upsert(updates.revised_rows(table.read(), batch)),
-        present=lambda stored: stored.select(*CELL, *CASE_MEASURES),
-    )
+
+    def apply(batch: DataFrame) -> None:
+        history = join_on(table.read(), updates.earliest_updates(batch), SERIES)
+        table.upsert(updates.revised_rows(history, batch))
+
+    return StreamJob(log, table, apply, present=lambda stored: stored.select(*CELL, *CASE_MEASURES))
 
 
 def area_totals(log: DataFrame, codes: DataFrame, folder: str) -> StreamJob:

@@ -29,7 +29,7 @@ HOME_LABELS = [
     "*",
     ",",
     "King County, WA",
-    "Padded,\tWA ",
+    "Padded,\tWA\xa0",
     "Lower, wa",
     "Second, WA, GA",
     "Third, Ward, GA",
@@ -41,12 +41,12 @@ HOME_LABELS = [
     '"Quoted" \\ ship',
     "Two\nlines\r\nmore",
     "#hash",
-    "�",
+    "\ufffd",
     "\U0001f600",
 ]
 PLACES = [(label, "US") for label in HOME_LABELS] + [
     (label, country)
-    for country in ("Georgia", "Korea, South", "Réal", "Réal", "us", "US ", "", None)
+    for country in ("Georgia", "Korea, South", "R\u00e9al", "Re\u0301al", "us", "US ", "", None)
     for label in (None, "North", "Town, WA", "Georgia")
 ]
 
@@ -64,7 +64,7 @@ def awkward(
 ) -> dict[str, pa.Table]:
     """Every input table by name."""
     rng = random.Random(seed)
-    states = [code for code, _ in CODES] + ["wa", " WA", "GA ", "ZZ", " ", "", None]
+    states = [code for code, _ in CODES] + ["wa", " WA", "GA\u2003", "ZZ", " ", "", None]
     names = [*HOME_LABELS, "washington", "Nevada", "Korea, South"]
     pairs = [(name, code) for code, name in CODES]
     pairs += [(None, "ZZ"), (None, "WA"), ("Washington", " WA"), ("Georgia", "WA"), (None, None)]
@@ -135,7 +135,8 @@ def _instant(rng: random.Random) -> datetime:
 
 
 def _updates(rng: random.Random) -> list[tuple]:
-    places = [*rng.sample(PLACES, 14), (None, "US"), ("", "US"), ("New, WA", "US"), (None, "Newland")]
+    places = rng.sample(PLACES, 14)
+    places += [(None, "US"), ("", "US"), ("New, WA", "US"), (None, "Newland")]
     days = [_DAYS[0] - timedelta(1), *_DAYS[:2], *_DAYS[15:19], *_DAYS[-2:]]
     days += [_DAYS[-1] + timedelta(ahead) for ahead in (1, 2, 4)]
     rows = [
@@ -179,7 +180,7 @@ def _downloads(rng: random.Random) -> list[tuple]:
     labels = ["A", '"A"', "", '""', '"B, WA"', '"say ""hi"""', '""""', " pad ", "back\\", "a\rb"]
     bad_labels = ['"open', 'in"side', '"a"b', ' "a"']
     numbers = ["0", "5", "5.0", '"7"', "", '""', "-1", "007", "-0.0"]
-    bad_numbers = ["5.", ".5", "+5", " 5", "1e3", "n/a", '"1,204"', "٥", "5\r"]
+    bad_numbers = ["5.", ".5", "+5", " 5", "1e3", "n/a", '"1,204"', "\u0665", "5\r"]
     bad_dates = ["2/30/20", "Notes", "", "3/1/20 ", "2020-3-1", "3/1/020", "00000101", "2020-03-01"]
     formats = ["{0.month}/{0.day}/{0:%y}", "{0:%m/%d/%Y}", "{0:%Y-%m-%d}", '"{0:%Y%m%d}"']
 
@@ -199,9 +200,9 @@ def _downloads(rng: random.Random) -> list[tuple]:
         header += [pick([rng.choice(formats).format(day)], bad_dates) for day in days]
         lines = [",".join(header), *(line(len(days)) for _ in range(rng.choice([0, 3, 12, 12])))]
         ending = rng.choice(["\n", "\r\n"])
-        return rng.choice(["", "", "﻿"]) + ending.join(lines) + rng.choice(["", ending])
+        return rng.choice(["", "", "\ufeff"]) + ending.join(lines) + rng.choice(["", ending])
 
-    broken = [None, "", "﻿", "\n", "<html>busy</html>", "a,b,c,d", "\na,b,c,d,3/1/20"]
+    broken = [None, "", "\ufeff", "\n", "<html>busy</html>", "a,b,c,d", "\na,b,c,d,3/1/20"]
     return [
         (
             file_id,
@@ -217,10 +218,11 @@ def _downloads(rng: random.Random) -> list[tuple]:
 
 def _answers(rng: random.Random, states: Sequence[str | None]) -> list[tuple]:
     counts = [None, 0, 5, 120, 400, -3, "77", "8.0", 5.0, 12345678.0, 12.5, "n/a", " 5", True, [1]]
+    times = ["2020-03-17T20:15:00Z", "2020-02-30T00:00:00Z", "2020-03-17T24:00:00Z", "late"]
     options = {
         "state": [*states, "WA", 'say "1.5" \\'],
         "date": [20200315, 20200316, "20200317", 20200319, 20200226, 20200230, "2020-03-17", None],
-        "dateChecked": ["2020-03-17T20:15:00Z", "2020-02-30T00:00:00Z", "2020-03-17T24:00:00Z", "x"],
+        "dateChecked": times,
         "Total": [1],
         "notes": [{"total": 2.5, "more": [None]}, "1.5e3"],
     }
@@ -237,7 +239,6 @@ def _answers(rng: random.Random, states: Sequence[str | None]) -> list[tuple]:
     good = '{"state": "WA", "date": 20200331, "total": 1}'
     broken = [None, "", "null", good, f"[{good}", f"[{good}] x", f"[{good}]]", f"[{good}],[{good}]"]
     broken += [f"[{good}, 1]", f"[{good}, null]", f"[[{good}]]", f"[{good}]".replace('"', "'")]
-    return [
-        (response_id, _instant(rng), 200 if content in broken else rng.choice([200] * 9 + [None, 503]), content)
-        for response_id, content in enumerate([*broken, *(body() for _ in range(80))])
-    ]
+    landed = [(200, content) for content in broken]
+    landed += [(rng.choice([200] * 9 + [None, 503]), body()) for _ in range(80)]
+    return [(response_id, _instant(rng), *answer) for response_id, answer in enumerate(landed)]

@@ -1,7 +1,8 @@
-"""Comparing results, running plain SQL, and looking at plans."""
+"""Comparing results, running plain SQL, looking at plans, and stopping jobs."""
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterator, Mapping
@@ -10,9 +11,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycurve import catalog
+from tallycurve.sources.keyed_table import KeyedTable
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -67,6 +71,30 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def failing(df: DataFrame) -> DataFrame:
+    """``df``, but the tasks that compute it die."""
+    return df.where(F.raise_error(F.concat(F.lit("stopped "), F.rand())).cast("boolean"))
+
+
+@contextmanager
+def stop_at_write(table: str, after: int = 0, completed: bool = False) -> Iterator[None]:
+    """Expect the block to die at a write to ``table``, once ``after`` writes to it have passed.
+
+    It dies in the middle of that write or, with ``completed``, right after it.
+    """
+    upsert, writes = KeyedTable.upsert, itertools.count()
+
+    def stopping(self: KeyedTable, rows: DataFrame) -> DataFrame:
+        if Path(self.path).name != table or next(writes) < after:
+            return upsert(self, rows)
+        upsert(self, rows if completed else failing(rows))
+        raise RuntimeError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(KeyedTable, "upsert", stopping)
+        yield
+
+
 def _plain(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     columns = [

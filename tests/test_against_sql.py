@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tallycurve import catalog
@@ -17,7 +19,10 @@ def test_query_equals_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     wanted = expected(data_dir, name)
     assert len(wanted) > 0 or tables == "empty_dir"
-    assert_same(QUERIES[name](spark, data_dir), wanted)
+    result = QUERIES[name](spark, data_dir)
+    assert_same(result, wanted)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
