@@ -18,6 +18,17 @@ from tallycurve.operators.reshape import drop_matching
 
 _RIGHT = "__right_"
 
+# Even with labels of a thousand characters, this many keys are only some tens of megabytes.
+BROADCAST_KEYS = 50_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a table of keys for broadcast if its measured ``count`` of rows is small enough.
+
+    Spark overestimates the result of an aggregation, and would first shuffle the join's other side.
+    """
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
 
 def join_on(
     left: DataFrame,

@@ -85,7 +85,8 @@ def sum_series(
     term = "coalesce(get(counts, {0}) - get(counts, {0} - 1), 0)" if changes else "get(counts, {0})"
     sums = ", ".join(f"sum({term.format(index)})" for index in range(length))
     totals = F.slice(F.expr(f"CAST(array({sums}) AS ARRAY<BIGINT>)"), 1, F.max(F.size("counts")))
-    return series.groupBy(*keys, "dates").agg(totals.alias("counts"))
+    summed = series.groupBy(*keys, "dates").agg(totals.alias("totals"))
+    return once(summed, counts=F.col("totals")).drop("totals")
 
 
 def without_nulls(series: DataFrame) -> DataFrame:

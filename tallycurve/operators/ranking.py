@@ -15,12 +15,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on
+from tallycurve.operators.reshape import keys_first
 from tallycurve.runtime import materialize
 
-# monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
-
 # Spark pads part numbers to five digits, so only this many written files sort rightly by name.
 _MOST_PARTITIONS = 100_000
 
@@ -47,10 +45,11 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()
     Spark applies the limit within each task before it shuffles, so at most ``n`` rows per task and
     group meet in one place.
     """
+    if not by:
+        return df.orderBy(*order).limit(n).select(_row_number().cast("int").alias("position"), "*")
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    rest = [name for name in df.columns if name not in by]
-    contenders = df if by else df.orderBy(*order).limit(n)
-    return contenders.select(*by, position.alias("position"), *rest).where(F.col("position") <= n)
+    ranked = df.withColumn("position", position).where(F.col("position") <= n)
+    return keys_first(ranked, [*by, "position"])
 
 
 def sort_series(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -60,10 +59,9 @@ def sort_series(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     of lost tasks, count on the same rows in the same places.
     """
     settings = df.sparkSession.conf
-    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    if int(partitions or settings.get("spark.sql.shuffle.partitions")) <= _MOST_PARTITIONS:
-        return materialize(df.orderBy(*order))
-    return materialize(df.repartitionByRange(_MOST_PARTITIONS, *order).sortWithinPartitions(*order))
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = min(int(initial or settings.get("spark.sql.shuffle.partitions")), _MOST_PARTITIONS)
+    return materialize(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
 
 
 def number_rows(ordered: DataFrame) -> DataFrame:
@@ -72,10 +70,9 @@ def number_rows(ordered: DataFrame) -> DataFrame:
     Only one row count per partition is fetched.
     """
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[F.spark_partition_id()]
-    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    return ordered.withColumn("position", start + row)
+    return ordered.withColumn("position", start + _row_number())
 
 
 def position_index(df: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
@@ -92,9 +89,10 @@ def position_index(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (
     )
     size = F.count("*")
     rows_before = F.sum(size).over(Window.partitionBy(*by).orderBy("__slice")) - size
-    slices = rows.groupBy(*by, "__slice").agg((rows_before + 1 - F.min("__row")).alias("__shift"))
+    shift = (rows_before + 1 - F.min("__row")).alias("__shift")
+    slices = materialize(rows.groupBy(*by, "__slice").agg(shift))
     return (
-        join_on(rows, slices, [*by, "__slice"], "left")
+        join_on(rows, broadcast_if_few(slices, slices.count()), [*by, "__slice"], "left")
         .withColumn("position", F.col("__row") + F.col("__shift"))
         .drop("__slice", "__row", "__shift")
     )
@@ -118,3 +116,8 @@ def from_neighbour(
         *(value.alias(name) for name, value in columns.items()),
     )
     return join_on(rows, shifted, [*by, "position"], "left")
+
+
+def _row_number() -> Column:
+    """A row's number from 1 within its partition, which the id holds in its lowest 33 bits."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1

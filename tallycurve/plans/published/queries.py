@@ -1,90 +1,62 @@
-"""Entry points that publish tables.
+"""Entry points that publish CSV tables from feeds that are held as Parquet tables.
 
 Each writes below ``output_dir``, or else into a scratch folder that lasts as long as the
-application. Those that run the file-based refresh first land the feed tables, row for row, as the
-CSV and JSON files that the refresh reads.
+application. For feeds that land as CSV and JSON files, see :func:`refresh.full_refresh`.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycurve.model import METRICS
 from tallycurve.plans.published import cases, refresh
-from tallycurve.runtime import concurrently, materialize, scratch_folder
+from tallycurve.runtime import job_folder, materialize, scratch_folder
 from tallycurve.sources.csv_tables import sink_csv
-from tallycurve.sources.json_records import sink_json_records
-from tallycurve.sources.tables import read_feeds, read_table, read_wide_table
+from tallycurve.sources.tables import read_feeds, read_table
 
 
 def clean_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the long case table, with reporting areas, centroids and daily changes."""
-    landing = scratch_folder(spark, "landing")
-    _land_case_feeds(spark, data_dir, landing)
-    series = refresh.load_case_feeds(spark, landing)
-    table = refresh.clean_data_table(series, read_table(spark, data_dir, "state_codes"))
-    refresh.publish(spark, output_dir or scratch_folder(spark, "published"), {"clean_data": table})
-    return table
+    series = materialize(read_feeds(spark, data_dir).series())
+    codes = read_table(spark, data_dir, "state_codes")
+    return refresh.publish_clean_data(series, codes, _folder(spark, output_dir))
 
 
 def clean_data_run_on(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the case table with changes that run on across places, to match earlier output."""
-    series = read_feeds(spark, data_dir).series()
+    """Write the case table with changes that run on across places, to match earlier output."""
+    series = materialize(read_feeds(spark, data_dir).series())
     table = cases.clean_data(series, read_table(spark, data_dir, "state_codes"), deltas="run_on")
-    output_dir = output_dir or scratch_folder(spark, "published")
-    refresh.publish(spark, output_dir, {"clean_data_run_on": table})
+    sink_csv(table, job_folder(spark, output_dir, "clean_data_run_on"))
     return table
 
 
 def days_since(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the country totals, with confirmed cases aligned on the day they reach 100."""
-    output_dir = output_dir or scratch_folder(spark, "published")
     feeds = read_feeds(spark, data_dir)
-    table = cases.series_days_since(feeds.series(), feeds.length)
-    refresh.publish(spark, output_dir, {"days_since": table})
-    return refresh.read_published(spark, output_dir, "days_since")
+    return refresh.publish_days_since(feeds.series(), _folder(spark, output_dir), feeds.length)
 
 
 def states_daily_tests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the test table, with daily changes, state names and the aligned day."""
-    landing = scratch_folder(spark, "landing")
-    output_dir = output_dir or scratch_folder(spark, "published")
-    _land_test_feed(spark, data_dir, landing)
-    feed = refresh.load_test_feed(spark, landing)
+    feed = read_table(spark, data_dir, "test_feed")
     codes = read_table(spark, data_dir, "state_codes")
-    refresh.publish(spark, output_dir, refresh.testing_tables(feed, codes))
-    return refresh.read_published(spark, output_dir, "states_daily_tests")
+    return refresh.publish_states_daily_tests(feed, codes, _folder(spark, output_dir))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all three tables in one restartable run and summarize what was published."""
-    landing = scratch_folder(spark, "landing")
-    output_dir = output_dir or scratch_folder(spark, "published")
-    concurrently(
-        spark,
-        partial(_land_case_feeds, spark, data_dir, landing),
-        partial(_land_test_feed, spark, data_dir, landing),
-    )
-    codes = read_table(spark, data_dir, "state_codes")
-    return refresh.full_refresh(spark, landing, output_dir, codes)
+    return refresh.record_summary(spark, _publish_all(spark, data_dir, output_dir))
 
 
 def reload_processed_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the three tables, read them back as a dashboard does, and account for each column."""
-    output_dir = output_dir or scratch_folder(spark, "published")
-    codes = read_table(spark, data_dir, "state_codes")
-    tables = refresh.case_tables(materialize(read_feeds(spark, data_dir).series()), codes)
-    tables |= refresh.testing_tables(read_table(spark, data_dir, "test_feed"), codes)
-    refresh.publish(spark, output_dir, tables)
-    return refresh.account_for_columns(refresh.read_all_published(spark, output_dir))
+    tables = refresh.read_all_published(spark, _publish_all(spark, data_dir, output_dir))
+    return refresh.account_for_columns(tables)
 
 
 def sorted_series_export(
@@ -92,17 +64,20 @@ def sorted_series_export(
 ) -> DataFrame:
     """Export the cells to CSV files that, taken in name order, hold them in series order."""
     table = cases.in_series_order(read_feeds(spark, data_dir).series())
-    output_dir = output_dir or scratch_folder(spark, "published")
-    refresh.publish(spark, output_dir, {"sorted_series": table})
+    sink_csv(table, job_folder(spark, output_dir, "sorted_series"))
     return table
 
 
-def _land_case_feeds(spark: SparkSession, data_dir: str, landing: str) -> None:
-    def land(metric: str) -> None:
-        sink_csv(read_wide_table(spark, data_dir, metric), refresh.case_feed_path(landing, metric))
-
-    concurrently(spark, *(partial(land, metric) for metric in METRICS))
+def _publish_all(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    folder = _folder(spark, output_dir)
+    refresh.publish_all(
+        materialize(read_feeds(spark, data_dir).series()),
+        read_table(spark, data_dir, "test_feed"),
+        read_table(spark, data_dir, "state_codes"),
+        folder,
+    )
+    return folder
 
 
-def _land_test_feed(spark: SparkSession, data_dir: str, landing: str) -> None:
-    sink_json_records(read_table(spark, data_dir, "test_feed"), refresh.testing_feed_path(landing))
+def _folder(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or scratch_folder(spark, "published")

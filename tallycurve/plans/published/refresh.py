@@ -53,18 +53,14 @@ def full_refresh(
 ) -> DataFrame:
     """Publish the three tables and return a summary measured on the published files.
 
-    The summary is also stored. It is emptied first and written last, so it has rows only while all
-    three tables come from one finished run. After a stop at any point, run the refresh again.
+    After a stop at any point, run the refresh again.
     """
     codes = code_table(spark) if codes is None else codes
     series, feed = concurrently(
         spark, partial(load_case_feeds, spark, input_dir), partial(load_test_feed, spark, input_dir)
     )
-    summary_folder = files.join(output_dir, SUMMARY)
-    if files.exists(spark, summary_folder):
-        sink_parquet(empty_table(spark, SUMMARY_SCHEMA), summary_folder)
-    publish(spark, output_dir, case_tables(series, codes, deltas) | testing_tables(feed, codes))
-    return sink_parquet(summarize(read_all_published(spark, output_dir)), summary_folder)
+    publish_all(series, feed, codes, output_dir, deltas)
+    return record_summary(spark, output_dir)
 
 
 def case_feed_path(input_dir: str, metric: str) -> str:
@@ -88,35 +84,59 @@ def load_test_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(scan_json_records(spark, testing_feed_path(input_dir)))
 
 
-def clean_data_table(
-    series: DataFrame, codes: DataFrame, deltas: cases.Deltas = "per_series"
-) -> DataFrame:
-    """``clean_data`` for materialized packed ``series``, spread so that all cores write it."""
-    return cases.clean_data(spread(series), codes, deltas, cases.series_centroids(series))
-
+def publish_all(
+    series: DataFrame,
+    feed: DataFrame,
+    codes: DataFrame,
+    output_dir: str,
+    deltas: cases.Deltas = "per_series",
+) -> None:
+    """Overwrite the three tables side by side, after emptying the summary of any earlier run."""
+    spark, summary = series.sparkSession, files.join(output_dir, SUMMARY)
+    if files.exists(spark, summary):
+        sink_parquet(empty_table(spark, SUMMARY_SCHEMA), summary)
+    concurrently(
+        spark,
+        partial(publish_days_since, series, output_dir),
+        partial(publish_states_daily_tests, feed, codes, output_dir),
+        partial(publish_clean_data, series, codes, output_dir, deltas),
+    )
 
-def case_tables(
-    series: DataFrame, codes: DataFrame, deltas: cases.Deltas = "per_series"
-) -> dict[str, DataFrame]:
-    """What is published for the materialized packed ``series``, by folder name."""
-    return {
-        "days_since": cases.series_days_since(series),
-        "clean_data": clean_data_table(series, codes, deltas),
-    }
 
+def publish_clean_data(
+    series: DataFrame, codes: DataFrame, output_dir: str, deltas: cases.Deltas = "per_series"
+) -> DataFrame:
+    """Overwrite ``clean_data`` from materialized packed ``series``, and return its rows."""
+    table = cases.clean_data(spread(series), codes, deltas, cases.series_centroids(series))
+    sink_csv(table, files.join(output_dir, "clean_data"))
+    return table
+
+
+def publish_days_since(series: DataFrame, output_dir: str, length: int | None = None) -> DataFrame:
+    """Overwrite ``days_since`` from packed ``series``, and return its rows."""
+    sink_csv(cases.series_days_since(series, length), files.join(output_dir, "days_since"))
+    return read_published(series.sparkSession, output_dir, "days_since")
+
+
+def publish_states_daily_tests(feed: DataFrame, codes: DataFrame, output_dir: str) -> DataFrame:
+    """Overwrite ``states_daily_tests`` and the folder of rows set aside, and return the table."""
+    spark, name = feed.sparkSession, "states_daily_tests"
+    table = testing.states_daily_tests(testing.state_days(feed), codes)
+    concurrently(
+        spark,
+        partial(sink_csv, table, files.join(output_dir, name)),
+        partial(sink_csv, testing.set_aside(feed), files.join(output_dir, QUARANTINE)),
+    )
+    return read_published(spark, output_dir, name)
 
-def testing_tables(feed: DataFrame, codes: DataFrame) -> dict[str, DataFrame]:
-    """What is published for the test feed, by folder name: the table and the rows set aside."""
-    return {
-        "states_daily_tests": testing.states_daily_tests(testing.state_days(feed), codes),
-        QUARANTINE: testing.set_aside(feed),
-    }
 
+def record_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Measure the published tables and store the result.
 
-def publish(spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame]) -> None:
-    """Overwrite one CSV folder per table."""
-    writes = (partial(sink_csv, df, files.join(output_dir, name)) for name, df in tables.items())
-    concurrently(spark, *writes)
+    This is a run's last step, so the summary has rows only once all three tables are from that run.
+    """
+    summary = summarize(read_all_published(spark, output_dir))
+    return sink_parquet(summary, files.join(output_dir, SUMMARY))
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

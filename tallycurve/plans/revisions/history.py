@@ -9,7 +9,7 @@ from tallycurve.functions.dates import day_trunc, seconds_since_midnight
 from tallycurve.model import CASE_CELLS, CELL, INSTANT, INT, LONG, PLACE, schema
 from tallycurve.operators import ranking
 from tallycurve.operators.aggregates import greatest_row, percentiles, sum_by
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.reshape import conform, union_all
 from tallycurve.plans.revisions.updates import UPDATE_ORDER, cell_updates
 from tallycurve.runtime import materialize
@@ -41,9 +41,10 @@ def revision_history(log: DataFrame, crowded: int = CROWDED_CELL) -> DataFrame:
     updates = cell_updates(log)
     share = min(_SAMPLED_PER_CROWDED_CELL / crowded, 1.0)
     sizes = updates.select(*CELL).sample(share, seed=0).groupBy(*CELL).count()
-    crowded_cells = materialize(sizes.where(F.col("count") >= crowded * share).select(*CELL))
-    if crowded_cells.isEmpty():
+    found = materialize(sizes.where(F.col("count") >= crowded * share).select(*CELL))
+    if not (count := found.count()):
         return _versions_by_window(updates)
+    crowded_cells = broadcast_if_few(found, count)
     return union_all(
         [
             _versions_by_window(join_on(updates, crowded_cells, CELL, "left_anti")),

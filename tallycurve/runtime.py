@@ -19,6 +19,9 @@ Result = TypeVar("Result")
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Packed series are small in a shuffle and large once unpacked.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets feeds with the same calendar share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (

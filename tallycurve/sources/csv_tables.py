@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallycurve.functions.dates import parse_date
+from tallycurve.functions.dates import COMPACT_DATE, parse_date
 from tallycurve.model import TEXT, InputError
 from tallycurve.sources import files
 
@@ -83,11 +83,9 @@ def typed(text: Column, kind: T.DataType, what: str) -> Column:
         return text
     if isinstance(kind, T.DateType):
         iso = F.when(F.octet_length(text) == len("yyyy-MM-dd"), text.try_cast(kind))
-        return F.coalesce(iso, parse_date(text))
-    value = text.try_cast(kind)
+        return F.coalesce(iso, parse_date(text, [COMPACT_DATE]))
+    plain = text
     if isinstance(kind, T.IntegralType):
-        exact = text.try_cast("decimal(38, 19)")
-        whole = F.when(exact == F.floor(exact), exact.try_cast(kind))
-        value = F.when(text.contains("."), whole).otherwise(value)
+        plain = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     failure = F.raise_error(F.concat(F.lit(f"Not a valid {what}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(value, failure))
+    return F.when(text.isNotNull(), F.coalesce(plain.try_cast(kind), failure))

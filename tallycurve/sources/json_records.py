@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallycurve.model import INSTANT, LONG, TEST_COUNTS, TEXT, InputError, schema
 from tallycurve.sources import files
-from tallycurve.sources.csv_tables import INSTANT_FORMAT, typed
 
-# Every field is first read as text, so that 5, "5" and 5.0 can all become the same count.
-RECORD_FIELDS = schema(**dict.fromkeys(("state", "date", *TEST_COUNTS, "dateChecked"), TEXT))
+# Counts are read as decimals, so that 5, "5" and 5.0 all become the same integer.
+RECORD = schema(
+    state=TEXT, date=TEXT, **dict.fromkeys(TEST_COUNTS, DecimalType(38, 19)), dateChecked=INSTANT
+)
 REQUIRED_FIELDS = ("state", "date", "positive", "total")
 
 
@@ -26,7 +28,7 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
     bracket = F.regexp_substr("value", F.lit(r"[\[{]"))
     opening = spark.read.text(path).select(bracket).dropna().first()
     options = {"multiLine": opening is not None and opening[0] == "[", "mode": "FAILFAST"}
-    records = spark.read.options(**options).json(path, RECORD_FIELDS)
+    records = spark.read.options(**options, timeZone="UTC").json(path, RECORD)
 
     # One complete record settles the matter; only a feed without any is searched for the fields.
     if records.dropna(subset=REQUIRED_FIELDS).isEmpty() and not records.isEmpty():
@@ -35,17 +37,11 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
         if missing:
             raise InputError(f"{path} lacks the fields {missing}")
 
-    return records.select(
-        "state",
-        "date",
-        *(typed(F.col(name), LONG, name).alias(name) for name in TEST_COUNTS),
-        typed(F.col("dateChecked"), INSTANT, "dateChecked").alias("date_checked"),
-    )
+    checked = F.col("dateChecked").alias("date_checked")
+    return records.select("state", "date", *map(_whole, TEST_COUNTS), checked)
 
 
-def sink_json_records(feed: DataFrame, folder: str) -> None:
-    """Overwrite ``folder`` with the test feed as JSON Lines, in the publisher's field names."""
-    files.require_replaceable(feed.sparkSession, folder)
-    feed.withColumnRenamed("date_checked", "dateChecked").write.options(**INSTANT_FORMAT).json(
-        folder, mode="overwrite", ignoreNullFields=False
-    )
+def _whole(name: str) -> Column:
+    count = F.col(name).try_cast(LONG)
+    failure = F.raise_error(f"{name} is not a whole number")
+    return F.when(count.eqNullSafe(F.col(name)), count).otherwise(failure).alias(name)

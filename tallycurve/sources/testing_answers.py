@@ -12,7 +12,7 @@ from tallycurve.functions.text import empty_to_null
 from tallycurve.model import INSTANT, INT, LONG, TEST_COUNTS, TEST_RECORDS, TEXT, schema
 from tallycurve.operators.reshape import once
 from tallycurve.sources.case_downloads import HTTP_OK
-from tallycurve.sources.json_records import RECORD_FIELDS
+from tallycurve.sources.json_records import RECORD
 
 ANSWER_RECORDS = schema(schema(response_id=LONG, record_no=INT, fetched_at=INSTANT), TEST_RECORDS)
 ANSWER_REJECTS = schema(response_id=LONG, record_no=INT, reason=TEXT, text=TEXT)
@@ -20,6 +20,8 @@ ANSWER_REJECTS = schema(response_id=LONG, record_no=INT, reason=TEXT, text=TEXT)
 # Of several records for one state and day, the greatest in this order counts.
 RECORD_ORDER = ("fetched_at", "response_id", "record_no")
 
+# Every field is read as text, so that one bad value costs only that value.
+_RECORD_TEXTS = schema(**dict.fromkeys(RECORD.names, TEXT))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Matches up to and including the next bare number with a fraction or exponent, skipping strings.
@@ -81,7 +83,7 @@ def _judge_answers(answers: DataFrame) -> DataFrame:
     # contain, and finding that seal in second place, proves that the body was exactly one array.
     seal = F.sha1(body)
     sealed = F.concat(F.lit("["), literal, F.lit(',[{"state":"'), seal, F.lit('"}]]'))
-    arrays = F.from_json(sealed, T.ArrayType(T.ArrayType(RECORD_FIELDS)), _STRICT_JSON)
+    arrays = F.from_json(sealed, T.ArrayType(T.ArrayType(_RECORD_TEXTS)), _STRICT_JSON)
     one_array = F.get(F.get("arrays", 1), 0)["state"] == seal
     usable = one_array & F.forall(objects, lambda element: element.isNotNull())
     fault = (

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallycurve.functions.measures import total_or_zero
 from tallycurve.model import DATE, DOUBLE, INSTANT, INT, LONG, STATE_DAY, TEXT, schema
 from tallycurve.operators.aggregates import greatest_row
 from tallycurve.operators.packed import unpack
@@ -100,7 +99,9 @@ def state_positivity(answers: DataFrame, codes: DataFrame, folder: str) -> Strea
 def _country_totals(accepted_files: DataFrame) -> DataFrame:
     lines = case_downloads.judge_lines(accepted_files)
     cells = unpack(case_downloads.file_places(lines, *FEED, "fetched_at").dropna(subset="country"))
-    return cells.groupBy(*_FILE.names, "country", "date").agg(total_or_zero("var").alias("var"))
+    # A sum beyond 64 bits becomes null; as an error it would stop the stream for good.
+    total = F.try_sum(F.coalesce("var", F.lit(0)))
+    return cells.groupBy(*_FILE.names, "country", "date").agg(total.alias("var"))
 
 
 def _latest_figures(days: DataFrame) -> DataFrame:
@@ -114,6 +115,6 @@ def _latest_figures(days: DataFrame) -> DataFrame:
             "positive": positive,
             "total": latest["total"],
             "positivity": F.try_divide(positive, latest["total"]),
-            "daily_new_tst_rcrd": latest["total"] - before["total"],
+            "daily_new_tst_rcrd": F.try_subtract(latest["total"], before["total"]),
         }
     )

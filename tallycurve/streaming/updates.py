@@ -122,7 +122,10 @@ def update_volume(log: DataFrame, folder: str) -> StreamJob:
     def apply(batch: DataFrame) -> None:
         touched = seen.upsert(batch.distinct()).select(*hour)
         flagged = (F.count_if(flag).alias(flag) for flag in ("back_dated", "withdrawn"))
-        hours = seen.read(matching=touched).groupBy(*hour)
+
+        # Messages arrive roughly in order, so this bound lets the scan skip nearly all history.
+        recent = F.col("hour_start") >= touched.agg(F.min("hour_start")).scalar()
+        hours = seen.read(matching=touched).where(recent).groupBy(*hour)
         volume.upsert(hours.agg(F.count("*").alias("updates"), *flagged))
 
     return StreamJob(messages, volume, apply)

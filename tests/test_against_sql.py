@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,15 +14,32 @@ QUERIES = catalog.queries()
 STATED = [name for name in QUERIES if catalog.plain_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected queries, started a few at a time; on small tables one leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))
+        for item in request.session.items
+        if "runs" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_sql(spark, request, tables, name):
+def test_query_equals_its_sql(runs, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     wanted = expected(data_dir, name)
     assert len(wanted) > 0 or tables == "empty_dir"
-    result = QUERIES[name](spark, data_dir)
-    assert_same(result, wanted)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    rows, plan = runs[name, data_dir].result()
+    assert_same(rows, wanted)
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
 

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 
 from tallycurve.model import PUBLISHED_TABLES, InputError
 from tallycurve.plans.dashboards import queries as dashboards
-from tallycurve.plans.published import queries, refresh
+from tallycurve.plans.published import cases, queries, refresh
 from tallycurve.sources import csv_tables
 from tests import example
 from tests.helpers import failing, rows_of, settings
@@ -62,6 +62,7 @@ def test_published_files_have_a_header_and_empty_nulls(output):
         {"conf": "state,country,lat,long,1/22/20\nOhio,US,1,2,unknown\n"},
         {"conf": "state,country,lat,long,1/22/20\nOhio,US,1,2\n"},
         {"tests": '[{"state": "WA", "date": 20200301, "positive": 1}]'},
+        {"tests": '[{"state": "WA", "date": 20200301, "positive": 1, "total": 2.5}]'},
         {"tests": '{"state": "WA", "date": 20200301, "positive": 1, "total": 2}\n{"state": "N'},
     ],
 )
@@ -81,8 +82,8 @@ def test_a_stopped_run_looks_incomplete_and_a_restart_finishes_it(
     landing = example.land(tmp_path / "landing")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        table = refresh.clean_data_table
-        patch.setattr(refresh, "clean_data_table", lambda *inputs: failing(table(*inputs)))
+        table = cases.clean_data
+        patch.setattr(cases, "clean_data", lambda *inputs: failing(table(*inputs)))
         refresh.full_refresh(spark, landing, str(target))
     with pytest.raises(InputError):
         refresh.read_published(spark, str(target), "clean_data")
