@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallycurve.functions.measures import single_value, total_or_zero
@@ -41,13 +41,21 @@ def country_rollup(cells: DataFrame) -> DataFrame:
     )
 
 
+def sorted_groups(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group for an aggregate over structs or text, which Spark computes by sorting on the keys.
+
+    A leading hash of the keys settles nearly every comparison without looking at their text.
+    """
+    return df.groupBy(F.xxhash64(*keys).alias("__hash"), *keys)
+
+
 def greatest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by ``order``, nulls lowest; the other columns break ties.
 
     Unlike a ranking window, this also works on a stream.
     """
     rest = [name for name in df.columns if name not in (*keys, *order)]
-    best = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("best"))
+    best = sorted_groups(df, keys).agg(F.max(F.struct(*order, *rest)).alias("best"))
     return best.select(*(name if name in keys else f"best.{name}" for name in df.columns))
 
 

@@ -1,8 +1,12 @@
 """Joins on keys that may be null or hot.
 
-Dictionaries, centroids and selections all grow with the data, so none of them carries a broadcast
-hint. Spark broadcasts a side while it is below the session's threshold. Beyond that it shuffles
-both sides, and adaptive execution splits the partitions of hot keys.
+Every table here grows with the data, so a side is broadcast only behind a check of its size. Beyond
+that both sides are shuffled, and adaptive execution splits the partitions of hot keys.
+
+For a plain lookup in a dictionary, Spark's own threshold is that check. Where packed series or
+stored tables take part it is not good enough: Spark counts an array as one element and Parquet at
+its compressed size, and would broadcast hundreds of megabytes. Those joins measure their smaller
+side with :func:`broadcast_if_few`, or rule a broadcast out with :func:`shuffled`.
 """
 
 from __future__ import annotations
@@ -15,19 +19,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.operators.reshape import drop_matching
+from tallycurve.runtime import materialize
 
 _RIGHT = "__right_"
 
-# Even with labels of a thousand characters, this many keys are only some tens of megabytes.
-BROADCAST_KEYS = 50_000
+# Even with labels of a few hundred characters, this many rows of keys take some tens of megabytes.
+BROADCAST_ROWS = 100_000
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a join side so that neither it nor the other side is broadcast."""
+    return df.hint("merge")
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a table of keys for broadcast if its measured ``count`` of rows is small enough.
+def broadcast_if_few(keys: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark a join's narrow side for broadcast if it has few rows, and else for a shuffle.
 
-    Spark overestimates the result of an aggregation, and would first shuffle the join's other side.
+    The rows are materialized and counted, unless the caller knows a bound ``at_most``.
     """
-    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+    if at_most is None:
+        keys = materialize(keys)
+        at_most = keys.count()
+    return F.broadcast(keys) if at_most <= BROADCAST_ROWS else shuffled(keys)
 
 
 def join_on(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.kernels.boxes import Cuts, boxes_within, choose_cuts, nearest_in_box
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import join_on, shuffled
 from tallycurve.operators.ranking import ascending, top_n
 from tallycurve.runtime import materialize
 
@@ -44,16 +44,17 @@ def nearest_neighbours(
         firsts.agg(F.min("name").alias("id"), F.collect_list("name").alias("names"))
     )
     members = points.select(F.col("id").alias("found"), F.explode("names").alias("neighbour"))
-    near = _nearest_points(points.select("id", "vector"), k + 1, box_size).join(members, "found")
+    vectors = points.select("id", "vector")
+    near = _nearest_points(vectors, k + 1, box_size).join(shuffled(members), "found")
     shortlists = (
         top_n(near, ascending("distance", "neighbour"), k + 1, by=["id"])
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("shortlist"))
-        .join(points.select("id", "vector"), "id")
+        .join(shuffled(vectors), "id")
     )
     others = F.filter("shortlist", lambda entry: entry["neighbour"] != F.col("name"))
     return (
-        join_on(rows, shortlists, ["vector"])
+        join_on(rows, shuffled(shortlists), ["vector"])
         .select("name", F.posexplode(F.slice(others, 1, k)).alias("index", "entry"))
         .select(
             F.col("name").alias(name),
@@ -87,8 +88,8 @@ def _nearest_points(points: DataFrame, k: int, box_size: int) -> DataFrame:
     housed = materialize(points.withColumn("box", boxes("vector", F.lit(0.0))[0]))
     reach = F.when(F.count("*") >= k, F.max("distance") + _SLACK).otherwise(math.inf)
     reaches = search(housed, housed).groupBy("id").agg(reach.alias("reach"))
-    visits = points.join(reaches, "id").withColumn("box", F.explode(boxes("vector", "reach")))
-    return search(visits, housed)
+    seekers = points.join(shuffled(reaches), "id")
+    return search(seekers.withColumn("box", F.explode(boxes("vector", "reach"))), housed)
 
 
 def _sampled_cuts(points: DataFrame, box_size: int) -> Cuts | None:

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycurve.operators.joins import broadcast_if_few, join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on, shuffled
 from tallycurve.operators.reshape import keys_first
 from tallycurve.runtime import materialize
 
@@ -42,8 +42,8 @@ def as_listed(column: str, members: Sequence[str]) -> list[Column]:
 def top_n(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of each group, with their ``position`` from 1.
 
-    Spark applies the limit within each task before it shuffles, so at most ``n`` rows per task and
-    group meet in one place.
+    For ``n`` up to 1,000, Spark applies the limit within each task before it shuffles, so at most
+    ``n`` rows per task and group meet in one place.
     """
     if not by:
         return df.orderBy(*order).limit(n).select(_row_number().cast("int").alias("position"), "*")
@@ -90,9 +90,9 @@ def position_index(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (
     size = F.count("*")
     rows_before = F.sum(size).over(Window.partitionBy(*by).orderBy("__slice")) - size
     shift = (rows_before + 1 - F.min("__row")).alias("__shift")
-    slices = materialize(rows.groupBy(*by, "__slice").agg(shift))
+    slices = broadcast_if_few(rows.groupBy(*by, "__slice").agg(shift))
     return (
-        join_on(rows, broadcast_if_few(slices, slices.count()), [*by, "__slice"], "left")
+        join_on(rows, slices, [*by, "__slice"], "left")
         .withColumn("position", F.col("__row") + F.col("__shift"))
         .drop("__slice", "__row", "__shift")
     )
@@ -115,7 +115,7 @@ def from_neighbour(
         (F.col("position") - offset).alias("position"),
         *(value.alias(name) for name, value in columns.items()),
     )
-    return join_on(rows, shifted, [*by, "position"], "left")
+    return join_on(rows, shuffled(shifted), [*by, "position"], "left")
 
 
 def _row_number() -> Column:

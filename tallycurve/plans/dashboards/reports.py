@@ -19,7 +19,7 @@ from tallycurve.model import CONFIRMED, DATE, DEATHS, DOUBLE, INT, LONG, RECOVER
 from tallycurve.operators import filters
 from tallycurve.operators.aggregates import sum_by
 from tallycurve.operators.forecast import forecast_series
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.packed import pack
 from tallycurve.operators.ranking import by_measure, top_n
 from tallycurve.operators.reshape import conform, union_all
@@ -56,7 +56,8 @@ def case_report(
 
     at_home = filters.shared_filter(cases, country)
     marks = materialize(sum_by(at_home, [*case_sheets.MAP_MARK, "date"], model.CASE_MEASURES))
-    picked = per_selection(marks, selections, ["final_state"])
+    picks = distinct_picks(selections, ["final_state"])
+    picked = per_selection(marks, picks)
     daily = materialize(sum_by(picked, ["selection_id", "var_name", "date"], model.CASE_MEASURES))
     confirmed = filters.filter_metric(daily, CONFIRMED)
 
@@ -73,7 +74,7 @@ def case_report(
         .unpivot("final_state", ["top_new", "top_overall"], "sheet", "value")
     )
     boards = top_n(
-        per_selection(scores, selections, ["final_state"]),
+        per_selection(scores, picks),
         by_measure("value", "final_state"),
         model.TOP_AREAS,
         by=["selection_id", "sheet"],
@@ -94,8 +95,9 @@ def testing_report(
     tests = materialize(
         tests.select(*testing_sheets.PICK, "date", "positive", "total", "daily_new_tst_rcrd")
     )
-    history = per_selection(tests, selections, testing_sheets.PICK)
-    today = per_selection(filters.latest_snapshot(tests), selections, testing_sheets.PICK)
+    picks = distinct_picks(selections, testing_sheets.PICK)
+    history = per_selection(tests, picks)
+    today = per_selection(filters.latest_snapshot(tests), picks)
 
     total_sheets = {"positive_total": "positive", "tested_total": "total"}
     totals = today.select(
@@ -131,10 +133,14 @@ def write_report(report: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     return dict(zip(report, written))[SHEETS]
 
 
-def per_selection(rows: DataFrame, selections: DataFrame, keys: Sequence[str]) -> DataFrame:
+def distinct_picks(selections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each selection's picks once, ready to be joined."""
+    return broadcast_if_few(selections.select("selection_id", *keys).distinct())
+
+
+def per_selection(rows: DataFrame, picks: DataFrame) -> DataFrame:
     """Every row once for the unfiltered view and once for each selection that picks it."""
-    picks = selections.select("selection_id", *keys).distinct()
-    return union_all([join_on(rows, picks, keys), rows])
+    return union_all([join_on(rows, picks, picks.columns[1:]), rows])
 
 
 def _sheet(kind: str) -> Column:

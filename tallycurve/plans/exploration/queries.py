@@ -13,7 +13,7 @@ from tallycurve.plans.exploration import selections, snapshots
 from tallycurve.plans.published.cases import area_cells, series_centroids, series_days_since
 from tallycurve.plans.published.testing import state_days
 from tallycurve.plans.revisions.case_store import FeedCells
-from tallycurve.plans.revisions.updates import current_updates
+from tallycurve.plans.revisions.updates import current_updates_on_last_date
 from tallycurve.sources.tables import read_feeds, read_table
 from tallycurve.sources.wide_feeds import CaseFeeds
 
@@ -74,9 +74,10 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest totals after all updates, each country and metric on its own latest date."""
-    # No earlier date of a feed can be the latest of a country that the feed holds.
+    # A context's latest date is its last one in the feed or its last one in the log.
     feeds = read_feeds(spark, data_dir).last_dates()
-    updates = current_updates(read_table(spark, data_dir, "case_updates"))
+    log = read_table(spark, data_dir, "case_updates")
+    updates = current_updates_on_last_date(log, snapshots.CONTEXT)
     cells = FeedCells(feeds.series(), feeds.latest_date()).overlaid(updates)
     return snapshots.latest_per_context(cells)
 

@@ -13,6 +13,7 @@ from tallycurve.operators import aggregates, filters, geo, ranking, reshape
 from tallycurve.operators.zones import connected_zones
 from tallycurve.runtime import materialize
 
+CONTEXT = ("country", "var_name")
 ZOOM_LEVELS = (1, 4, 16)
 
 
@@ -46,22 +47,20 @@ def top_places_per_country(
     cases: DataFrame, as_of: date | None = None, n: int = TOP_AREAS
 ) -> DataFrame:
     """For every country and metric, the ``n`` places with the greatest latest change."""
-    group = ["country", "var_name"]
-    latest = filters.latest_snapshot(cases, as_of).select(*group, "region", "new_cases_t0", "var")
-    return ranking.top_n(latest, ranking.by_measure("new_cases_t0", "region"), n, group)
+    latest = filters.latest_snapshot(cases, as_of).select(*CONTEXT, "region", "new_cases_t0", "var")
+    return ranking.top_n(latest, ranking.by_measure("new_cases_t0", "region"), n, by=CONTEXT)
 
 
 def country_scorecard(
     cases: DataFrame, days_since: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """The dashboard's headline figures and the aligned day for every country at once."""
-    metric = F.col("var_name")
+    metric, today = F.col("var_name"), F.col("date") == filters.latest_date(cases, as_of)
     new_confirmed = sum_where(metric == CONFIRMED, "new_cases_t0")
     growth = F.try_divide(new_confirmed, sum_where(metric == CONFIRMED, "new_cases_t1"))
     cards = (
-        filters.latest_snapshot(cases, as_of)
-        .dropna(subset="country")
-        .groupBy("country", "date")
+        cases.where(today & F.col("country").isNotNull())
+        .groupBy("country")
         .agg(
             sum_where(metric == CONFIRMED, "var").alias("confirmed"),
             sum_where(metric == DEATHS, "var").alias("deaths"),
@@ -70,16 +69,16 @@ def country_scorecard(
             growth.alias("growth_rate"),
         )
     )
-    aligned = filters.filter_metric(days_since, CONFIRMED).drop("var_name", "var")
-    return cards.join(aligned, ["country", "date"], "left").drop("date")
+    aligned = days_since.where(today & (metric == CONFIRMED)).select("country", "days_since_100")
+    return cards.join(aligned, "country", "left")
 
 
 def latest_per_context(cases: DataFrame) -> DataFrame:
     """Each country's and metric's total on its own latest date, and how far behind that date is."""
-    daily = cases.groupBy("country", "var_name", "date").agg(
+    daily = cases.groupBy(*CONTEXT, "date").agg(
         F.count("*").alias("places"), F.sum("var").alias("var")
     )
-    latest = materialize(aggregates.greatest_row(daily, ["country", "var_name"], ["date"]))
+    latest = materialize(aggregates.greatest_row(daily, CONTEXT, ["date"]))
     return latest.withColumn("days_behind", F.datediff(filters.latest_date(latest), "date"))
 
 

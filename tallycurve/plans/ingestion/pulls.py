@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallycurve.model import PLACE
 from tallycurve.operators import ranking
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.runtime import materialize, spread
 from tallycurve.sources.case_downloads import ACCEPTED, file_places, judge_files, judge_lines
 
@@ -42,7 +42,7 @@ def diff_case_pulls(downloads: DataFrame) -> DataFrame:
     files = materialize(judge_files(spread(downloads)).where(F.col("verdict") == ACCEPTED))
     order = [*FEED, "fetched_at", "file_id"]
     numbered = ranking.position_index(files.select(*order), ranking.ascending(*order))
-    pairs = (
+    pairs = broadcast_if_few(
         ranking.from_neighbour(numbered, numbered, FEED, -1, {"previous_file_id": F.col("file_id")})
         .where(F.col("previous_file_id").isNotNull())
         .select("file_id", "previous_file_id")

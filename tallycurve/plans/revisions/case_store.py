@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallycurve.model import CELL, SERIES
 from tallycurve.operators.filters import filter_mask
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import conform
 from tallycurve.sources import files
@@ -48,7 +48,7 @@ class FeedCells:
         # Most updates are for new days, and those can match nothing.
         revisions = cells.where(F.col("date") <= F.lit(self.last_date))
         by_series = revisions.groupBy(*SERIES).agg(F.collect_set("date").alias("revised"))
-        rows = unpack(join_on(self.series, by_series, SERIES, how))
+        rows = unpack(join_on(self.series, broadcast_if_few(by_series), SERIES, how))
         return rows.withColumn("marked", F.array_contains("revised", F.col("date"))).drop("revised")
 
 
@@ -88,6 +88,7 @@ class CaseStore:
 
         Of the feeds' cells before that date, only the last is unpacked.
         """
+        starts = broadcast_if_few(starts)
         earlier = F.size(F.filter("dates", lambda day: day < F.col("start")))
         recent = F.slice("dates", F.greatest(earlier, F.lit(1)), F.size("dates"))
         series = join_on(self.feeds.series, starts, SERIES).withColumn("dates", recent)

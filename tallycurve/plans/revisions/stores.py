@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallycurve import model
 from tallycurve.model import CELL, INSTANT, INT, LONG, STATE_DAY, TEXT, schema
-from tallycurve.operators.aggregates import greatest_row
+from tallycurve.operators.aggregates import greatest_row, sorted_groups
 from tallycurve.operators.filters import filter_members
 from tallycurve.operators.geo import resolve_areas
+from tallycurve.operators.joins import shuffled
 from tallycurve.operators.reshape import conform, union_all
 from tallycurve.plans.published.cases import days_since, series_days_since
 from tallycurve.plans.published.testing import states_daily_tests
@@ -60,16 +61,12 @@ def merge_case_updates(series: DataFrame, batches: Iterable[DataFrame], path: st
         stored = store.cells_among(offered).withColumn("stored", F.lit(True))
 
         # A stored row beats its own update delivered again, so a repeated batch writes nothing.
-        judged = (
-            union_all([stored, offered])
-            .groupBy(*CELL)
-            .agg(
-                F.max(F.struct(*updates.UPDATE_ORDER, "stored", "var")).alias("winner"),
-                F.bool_or(F.col("stored") & ~F.col("action").eqNullSafe("inserted")).alias("fed"),
-            )
+        judged = sorted_groups(union_all([stored, offered]), CELL).agg(
+            F.max(F.struct(*updates.UPDATE_ORDER, "stored", "var")).alias("winner"),
+            F.bool_or(F.col("stored") & ~F.col("action").eqNullSafe("inserted")).alias("in_feeds"),
         )
-        won = judged.select(*CELL, "fed", "winner.*").where(F.col("stored").isNull())
-        action = F.when(F.col("fed"), "updated").otherwise("inserted")
+        won = judged.select(*CELL, "in_feeds", "winner.*").where(F.col("stored").isNull())
+        action = F.when(F.col("in_feeds"), "updated").otherwise("inserted")
         store.upsert(won.withColumn("action", action))
     return store.read().select(*CELL, "var", "update_id", "action").fillna("kept", "action")
 
@@ -111,7 +108,7 @@ def refresh_days_since(
     total = ["country", "date", "var_name"]
     table.upsert(days_since(union_all(term.select(*total, "var") for term in terms)))
     before = original.withColumnsRenamed({c: f"old_{c}" for c in ("var", "days_since_100")})
-    return table, table.read().join(before, total, "left")
+    return table, table.read().join(shuffled(before), total, "left")
 
 
 def upsert_test_records(

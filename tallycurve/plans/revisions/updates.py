@@ -6,12 +6,15 @@ last, the greater id breaking ties, so no result depends on how the log is batch
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.functions.text import empty_to_null
 from tallycurve.model import CASE_CELLS, CASE_MEASURES, CELL, INSTANT, LONG, SERIES, schema
-from tallycurve.operators.aggregates import greatest_row
+from tallycurve.operators.aggregates import greatest_row, sorted_groups
+from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.reshape import union_all
 from tallycurve.operators.series import previous_delta, series_delta
 
@@ -33,6 +36,13 @@ def current_updates(log: DataFrame) -> DataFrame:
     return greatest_row(cell_updates(log), CELL, UPDATE_ORDER)
 
 
+def current_updates_on_last_date(log: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The current updates for just the greatest date that each group of ``by`` has in ``log``."""
+    cells = cell_updates(log)
+    last_dates = broadcast_if_few(cells.groupBy(*by).agg(F.max("date").alias("date")))
+    return greatest_row(join_on(cells, last_dates, [*by, "date"], "left_semi"), CELL, UPDATE_ORDER)
+
+
 def earliest_updates(log: DataFrame) -> DataFrame:
     """Each series in ``log`` with ``start``, the earliest date that it has an update for."""
     return cell_updates(log).groupBy(*SERIES).agg(F.min("date").alias("start"))
@@ -72,19 +82,15 @@ def _old_beside_new(history: DataFrame, log: DataFrame) -> DataFrame:
     A series' rows before its earliest update cannot change. They are folded into one anchor row,
     with a null date, before the shuffle, so a new day costs the same however long the history is.
     """
-    remembered = (*CASE_MEASURES, *UPDATE_ORDER)
-    stored = history.select(
-        *SERIES,
-        F.when(F.col("date") >= F.col("start"), F.col("date")).alias("date"),
-        *(F.col(name).alias(f"old_{name}") for name in ("date", *remembered)),
+    from_start = F.when(F.col("date") >= F.col("start"), F.col("date"))
+    remembered = ("date", *CASE_MEASURES, *UPDATE_ORDER)
+    stored = history.groupBy(*SERIES, from_start.alias("date")).agg(
+        *(F.max_by(name, "date").alias(f"old_{name}") for name in remembered)
     )
-    return (
-        union_all([stored, current_updates(log)])
-        .groupBy(*CELL)
-        .agg(
-            *(F.max(name).alias(name) for name in ("old_date", "var", *UPDATE_ORDER)),
-            *(F.max_by(_old(name), _old("date")).alias(f"old_{name}") for name in remembered),
-        )
+    update = F.max(F.struct(*UPDATE_ORDER, "var"))
+    return sorted_groups(union_all([stored, cell_updates(log)]), CELL).agg(
+        *(update[name].alias(name) for name in (*UPDATE_ORDER, "var")),
+        *(F.max(_old(name)).alias(f"old_{name}") for name in remembered),
     )
 
 

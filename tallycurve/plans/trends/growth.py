@@ -12,7 +12,7 @@ from tallycurve.functions.measures import growth_rate, sum_where
 from tallycurve.model import AREA, CONFIRMED, DEATHS, GROWTH_START, PLACE, THRESHOLD, TOP_AREAS
 from tallycurve.operators import filters, packed, series
 from tallycurve.operators.aggregates import percentiles
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import join_on, shuffled
 from tallycurve.operators.ranking import by_measure, top_n
 from tallycurve.runtime import materialize
 
@@ -77,7 +77,7 @@ def aligned_areas(area_totals: DataFrame) -> DataFrame:
     deaths = filters.filter_metric(area_totals, DEATHS).select(
         *AREA, F.col("dates").alias("death_dates"), F.col("counts").alias("death_counts")
     )
-    areas = join_on(filters.filter_metric(area_totals, CONFIRMED), deaths, AREA, "left")
+    areas = join_on(filters.filter_metric(area_totals, CONFIRMED), shuffled(deaths), AREA, "left")
     return filters.filter_day_window(packed.unpack_aligned(areas)).select(
         *AREA,
         "days_since_100",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycurve.model import LONG, schema
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.reshape import conform, empty_table
 from tallycurve.sources import files
 
@@ -57,10 +57,13 @@ class KeyedTable:
         The columns of ``matching`` must be keys, or follow from the keys.
         """
         folders = self.live_folders()
+        if folders and matching is not None:
+            matching = broadcast_if_few(matching.distinct())
         rows = self._scan(folders, matching)
-        if len(folders) > 1:
-            rewritten = self._scan(folders[1:], matching).groupBy(*self.keys)
-            newest = rewritten.agg(F.max(_VERSION).alias("__newest"))
+        if later := folders[1:]:
+            rewritten = self._scan(later, matching).groupBy(*self.keys)
+            at_most = self._scan(later).count() if matching is None else None
+            newest = broadcast_if_few(rewritten.agg(F.max(_VERSION).alias("__newest")), at_most)
             replaced = F.col(_VERSION) < F.col("__newest")
             rows = join_on(rows, newest, self.keys, "left_anti", also=replaced)
         return rows.drop(_VERSION)
@@ -90,4 +93,4 @@ class KeyedTable:
         rows = self.spark.read.schema(stored).parquet(*(files.join(self.path, f) for f in folders))
         if matching is None:
             return rows
-        return join_on(rows, matching.distinct(), matching.columns, "left_semi")
+        return join_on(rows, matching, matching.columns, "left_semi")

@@ -85,6 +85,10 @@ class WideFeed:
         """The dates in use, after those that lead in to them."""
         return self.calendar[max(self.start - LEAD_IN, 0) :]
 
+    def since(self, day: date) -> WideFeed:
+        """This feed with only those of its dates in use that are ``day`` or later."""
+        return replace(self, start=bisect_left(self.calendar, day, self.start))
+
     def series(self) -> DataFrame:
         """One packed row per place. Repeated rows merge into each column's greatest value."""
         merged = self.rows.groupBy(*(empty_to_null(F.col(key)).alias(key) for key in PLACE)).agg(
@@ -144,13 +148,11 @@ class CaseFeeds:
 
     def since(self, day: date | None) -> CaseFeeds:
         """Read only the dates from ``day`` on. Their changes stay those of the full history."""
-        if day is None:
-            return self
-        return CaseFeeds(tuple(replace(f, start=bisect_left(f.calendar, day)) for f in self.feeds))
+        return CaseFeeds(tuple(feed.since(day or date.min) for feed in self.feeds))
 
     def last_dates(self) -> CaseFeeds:
         """Read only each feed's own last date."""
-        return CaseFeeds(tuple(replace(f, start=max(len(f.calendar) - 1, 0)) for f in self.feeds))
+        return CaseFeeds(tuple(f.since(max(f.calendar, default=date.min)) for f in self.feeds))
 
     def latest_date(self) -> date | None:
         """The greatest date of any feed that has rows, found by reading a single row."""
@@ -191,7 +193,7 @@ def scan_wide_csv(spark: SparkSession, metric: str, path: str) -> WideFeed:
     rows = once(feed.rows, counts=counts).withColumns(
         {name: typed(F.col(name), DOUBLE, name) for name in ("lat", "long")}
     )
-    by_date = (f"counts[{index}] AS {name}" for index, name in enumerate(columns))
+    by_date = (f"get(counts, {index}) AS {name}" for index, name in enumerate(columns))
     return replace(feed, rows=rows.selectExpr(*ID_COLUMNS, *by_date))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from tallycurve.model import DATE, DOUBLE, INSTANT, INT, LONG, STATE_DAY, TEXT, schema
 from tallycurve.operators.aggregates import greatest_row
+from tallycurve.operators.joins import broadcast_if_few
 from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import union_all
 from tallycurve.plans.ingestion.pulls import FEED
@@ -55,8 +56,9 @@ def feed_totals(downloads: DataFrame, folder: str) -> StreamJob:
         held = totals.read(matching=offered.select(*FEED)).where(F.col("country").isNull())
         contenders = union_all([offered, held.select(*_FILE.names, F.lit(True).alias("held"))])
         newest = greatest_row(contenders, FEED, ["fetched_at", "file_id"])
-        winners = newest.where(F.col("held").isNull()).drop("held")
-        sums = _country_totals(judged.join(winners, "file_id", "left_semi"))
+        winners = materialize(newest.where(F.col("held").isNull()).drop("held"))
+        won = broadcast_if_few(winners.select("file_id"), winners.count())
+        sums = _country_totals(judged.join(won, "file_id", "left_semi"))
         concurrently(
             spark,
             partial(totals.upsert, union_all([sums, winners])),

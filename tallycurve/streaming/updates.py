@@ -27,7 +27,7 @@ from tallycurve.model import (
 from tallycurve.operators.aggregates import greatest_row
 from tallycurve.operators.filters import filter_metric
 from tallycurve.operators.geo import resolve_areas
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.plans.revisions import updates
 from tallycurve.plans.revisions.updates import UPDATE_ORDER
 from tallycurve.sources import files
@@ -76,8 +76,10 @@ def daily_changes(log: DataFrame, folder: str) -> StreamJob:
     table = KeyedTable(log.sparkSession, path, updates.CHANGE_CELLS, CELL)
 
     def apply(batch: DataFrame) -> None:
-        history = join_on(table.read(), updates.earliest_updates(batch), SERIES)
-        table.upsert(updates.revised_rows(history, batch))
+        starts = updates.earliest_updates(batch)
+        if table.exists():
+            starts = broadcast_if_few(starts)
+        table.upsert(updates.revised_rows(join_on(table.read(), starts, SERIES), batch))
 
     return StreamJob(log, table, apply, present=lambda stored: stored.select(*CELL, *CASE_MEASURES))
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallycurve import catalog, runtime
 from tallycurve.kernels import boxes, isotonic, patches, smoothing
-from tallycurve.operators import ranking
+from tallycurve.operators import joins, ranking
 from tallycurve.operators.filters import cross_filter
-from tallycurve.plans.dashboards.reports import per_selection
+from tallycurve.plans.dashboards.reports import distinct_picks, per_selection
 from tallycurve.plans.published.cases import clean_data
 from tallycurve.sources.state_codes import code_table
 from tallycurve.sources.wide_feeds import CaseFeeds
@@ -94,12 +94,24 @@ def test_both_joins_of_the_case_table_split_a_hot_state(spark, crowded_feeds):
     assert re.findall(r"SortMergeJoin\S*", plan) == ["SortMergeJoin(skew=true)"] * 2
 
 
-@pytest.mark.parametrize("apply_picks", [cross_filter, per_selection])
-def test_selections_split_a_hot_area(spark, crowded_feeds, apply_picks):
-    picks = spark.createDataFrame([(1, "US")], "selection_id long, country string")
+def test_selections_split_a_hot_area(spark, crowded_feeds, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    selections = spark.createDataFrame([(1, "US")], "selection_id long, country string")
+    series, keys = crowded_feeds.series(), ["country"]
     with settings(spark, SMALL_TASKS):
-        plan = final_plan(apply_picks(crowded_feeds.series(), picks, ["country"]))
-    assert "SortMergeJoin(skew=true)" in plan
+        filtered = cross_filter(series, selections, keys)
+        repeated = per_selection(series, distinct_picks(selections, keys))
+        assert "SortMergeJoin(skew=true)" in final_plan(filtered)
+        assert "SortMergeJoin(skew=true)" in final_plan(repeated)
+
+
+def test_a_measured_side_is_broadcast_only_while_it_is_small(spark):
+    def plan(rows):
+        keys = joins.broadcast_if_few(spark.range(rows))
+        return final_plan(spark.range(5).join(keys, "id"))
+
+    assert "BuildRight" in plan(joins.BROADCAST_ROWS)
+    assert "Broadcast" not in plan(joins.BROADCAST_ROWS + 1)
 
 
 def test_a_full_ranking_spreads_a_hot_group(spark, crowded_feeds):
@@ -120,12 +132,15 @@ def test_a_full_ranking_spreads_a_hot_group(spark, crowded_feeds):
         "test_feed_checks",
         "case_file_audit",
         "diff_case_pulls",
+        "merge_case_updates",
+        "refresh_clean_data",
         "upsert_test_records",
         "totals_as_known",
         "stream_update_volume",
     ],
 )
-def test_results_do_not_depend_on_session_settings(spark, awkward_dir, name):
+def test_results_do_not_depend_on_session_settings(spark, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     foreign = NO_BROADCAST | {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.ansi.enabled": False,
