@@ -9,24 +9,26 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycurve.functions.numbers import cast_double
 from tallycurve.functions.text import empty_to_null
-from tallycurve.model import DOUBLE, LONG, PLACE, InputError
+from tallycurve.model import DOUBLE, LONG, PLACE, SERIES, InputError
 from tallycurve.operators.filters import filter_members, shared_filter
 from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import once, union_all
 from tallycurve.runtime import concurrently
 from tallycurve.sources.csv_tables import read_header, scan_text_csv, typed
 
-ID_COLUMNS = (*PLACE, "lat", "long")
+COORDINATES = ("lat", "long")
+ID_COLUMNS = (*PLACE, *COORDINATES)
 
 # A row's two changes reach this many counts back.
 LEAD_IN = 2
@@ -89,32 +91,12 @@ class WideFeed:
         """This feed with only those of its dates in use that are ``day`` or later."""
         return replace(self, start=bisect_left(self.calendar, day, self.start))
 
-    def series(self) -> DataFrame:
-        """One packed row per place. Repeated rows merge into each column's greatest value."""
-        merged = self.rows.groupBy(*(empty_to_null(F.col(key)).alias(key) for key in PLACE)).agg(
-            *(F.max(cast_double(F.col(name))).alias(name) for name in ("lat", "long")),
-            F.expr(self._counts("max({})")).alias("counts"),
-        )
-        return self._stamped(merged)
-
-    def unmerged(self) -> DataFrame:
-        """One packed row per row of the feed, repeats included."""
-        rows = self.rows.select(
-            *(empty_to_null(F.col(key)).alias(key) for key in PLACE),
-            *(cast_double(F.col(name)).alias(name) for name in ("lat", "long")),
-            F.expr(self._counts("{}")).alias("counts"),
-        )
-        return self._stamped(rows)
-
-    def _counts(self, template: str) -> str:
-        counts = ", ".join(template.format(_column(day)) for day in self.dates_read)
-        return f"CAST(array({counts}) AS ARRAY<BIGINT>)"
-
-    def _stamped(self, places: DataFrame) -> DataFrame:
-        days = ", ".join(f"DATE'{day.isoformat()}'" for day in self.dates)
-        dates = F.expr(f"CAST(array({days}) AS ARRAY<DATE>)").alias("dates")
-        stamped = places.select(F.lit(self.metric).alias("var_name"), *ID_COLUMNS, dates, "counts")
-        return stamped if self.dates else stamped.limit(0)
+    def numbered(self, length: int) -> DataFrame:
+        """The rows with their metric, and the counts read as ``length`` numbered columns."""
+        counts = zip_longest(range(length), map(_column, self.dates_read), fillvalue="NULL")
+        renamed = (f"CAST({column} AS BIGINT) AS count_{index}" for index, column in counts)
+        rows = (self.rows if self.dates else self.rows.limit(0)).selectExpr(*ID_COLUMNS, *renamed)
+        return rows.withColumn("var_name", F.lit(self.metric))
 
 
 @dataclass(frozen=True)
@@ -160,17 +142,44 @@ class CaseFeeds:
         return next((feed.dates[-1] for feed in dated if not feed.rows.isEmpty()), None)
 
     def series(self) -> DataFrame:
-        """One packed row per metric and place."""
-        return union_all(feed.series() for feed in self.feeds)
+        """A packed row per metric and place. Repeats merge into each column's greatest value."""
+        coordinates = (F.max(name).alias(name) for name in COORDINATES)
+        greatest = [*coordinates, self._counts("max(count_{})")]
+        if len(self.feeds) > 1:
+            return self._dated(self._stacked().groupBy(*SERIES).agg(*greatest))
+
+        # A constant among the keys would keep later steps by place from reusing this shuffle.
+        merged = self._stacked().groupBy(*PLACE).agg(*greatest)
+        return self._dated(merged.withColumn("var_name", F.lit(self.feeds[0].metric)))
 
     def unmerged(self) -> DataFrame:
-        """One packed row per row of each feed, repeats included."""
-        return union_all(feed.unmerged() for feed in self.feeds)
+        """A packed row per row of each feed, repeats included."""
+        return self._dated(self._stacked().select("*", self._counts("count_{}")))
 
     def cells(self) -> DataFrame:
         """The long form: one row per metric, place and date, null counts included."""
         return unpack(self.series())
 
+    def _stacked(self) -> DataFrame:
+        cleaned = {key: empty_to_null(F.col(key)) for key in PLACE}
+        cleaned |= {name: cast_double(F.col(name)) for name in COORDINATES}
+        return union_all(feed.numbered(self.length) for feed in self.feeds).withColumns(cleaned)
+
+    def _counts(self, template: str) -> Column:
+        return _array(map(template.format, range(self.length)), "BIGINT").alias("counts")
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        """Give each row its feed's dates, and cut off the counts that only padded it."""
+        feeds = [(feed, F.col("var_name") == feed.metric) for feed in self.feeds]
+        dates = (F.when(own, _array((f"DATE'{d}'" for d in f.dates), "DATE")) for f, own in feeds)
+        lengths = (F.when(own, len(feed.dates_read)) for feed, own in feeds)
+        return rows.select(
+            "var_name",
+            *ID_COLUMNS,
+            F.coalesce(*dates).alias("dates"),
+            F.slice("counts", 1, F.coalesce(*lengths)).alias("counts"),
+        )
+
 
 def scan_tagged_feeds(spark: SparkSession, paths: Mapping[str, str]) -> CaseFeeds:
     """Read several wide CSV files or folders, each under its metric."""
@@ -188,10 +197,10 @@ def scan_wide_csv(spark: SparkSession, metric: str, path: str) -> WideFeed:
     columns = [_column(day) for day in feed.calendar]
 
     # A cast per column would generate a method too large for the JVM to compile; a loop does not.
-    texts = F.expr(f"CAST(array({', '.join(columns)}) AS ARRAY<STRING>)")
+    texts = _array(columns, "STRING")
     counts = F.transform(texts, lambda text: F.when(text != "NaN", typed(text, LONG, "count")))
     rows = once(feed.rows, counts=counts).withColumns(
-        {name: typed(F.col(name), DOUBLE, name) for name in ("lat", "long")}
+        {name: typed(F.col(name), DOUBLE, name) for name in COORDINATES}
     )
     by_date = (f"get(counts, {index}) AS {name}" for index, name in enumerate(columns))
     return replace(feed, rows=rows.selectExpr(*ID_COLUMNS, *by_date))
@@ -199,3 +208,8 @@ def scan_wide_csv(spark: SparkSession, metric: str, path: str) -> WideFeed:
 
 def _column(day: date) -> str:
     return "on_" + day.isoformat().replace("-", "_")
+
+
+def _array(elements: Iterable[str], kind: str) -> Column:
+    """An array of SQL expressions, parsed in one call instead of built column by column."""
+    return F.expr(f"CAST(array({', '.join(elements)}) AS ARRAY<{kind}>)")

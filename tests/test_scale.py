@@ -76,6 +76,13 @@ def test_long_rows_are_never_shuffled(spark, small_dir, name):
     assert unpacking and "Exchange" not in after_unpacking and "Window" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["threshold_counts", "rolling_new_cases", "downward_revisions", "forecast_fixed_trend"]
+)
+def test_work_per_series_reuses_the_shuffle_that_merged_it(spark, small_dir, name):
+    assert final_plan(QUERIES[name](spark, small_dir)).count("Exchange") == 1
+
+
 def test_leaderboards_cut_each_group_before_the_shuffle(spark, small_dir):
     plan = final_plan(QUERIES["top_places_per_country"](spark, small_dir))
     assert re.search(r"WindowGroupLimit.*19, Partial", plan)
