@@ -20,7 +20,7 @@ def choose_cuts(sample: np.ndarray, depth: int) -> Cuts:
         part = parts.pop(node)
         if len(part) > 1:
             axes[node] = part.var(axis=0).argmax()
-            borders[node] = np.median(part[:, axes[node]])
+            borders[node] = np.median(np.unique(part[:, axes[node]]))
         upper = part[:, axes[node]] > borders[node]
         parts[2 * node], parts[2 * node + 1] = part[~upper], part[upper]
     return rotation, axes, borders

@@ -25,9 +25,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A label may hold a line break, so a file is read by one task. This keeps that task small.
+# A file with a line break in some label must be read by one task. This keeps that task small.
 ROWS_PER_FILE = 2_000_000
 
+# Files that would fill more tasks than this are worth a pass to see whether they can be split.
+_TASKS_PER_LARGE_FILE = 4
+
 
 def sink_csv(df: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with headed CSV files; nulls are empty fields."""
@@ -60,7 +63,7 @@ def scan_text_csv(spark: SparkSession, path: str, header: Sequence[str]) -> Data
     return spark.read.options(**_DIALECT).csv(
         path,
         T.StructType([T.StructField(name, TEXT) for name in names]),
-        multiLine=True,
+        multiLine=not _can_split(spark, path),
         enforceSchema=renamed,
         mode="FAILFAST",
         maxColumns=2 * len(header),
@@ -89,3 +92,11 @@ def typed(text: Column, kind: T.DataType, what: str) -> Column:
         plain = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     failure = F.raise_error(F.concat(F.lit(f"Not a valid {what}: "), text))
     return F.when(text.isNotNull(), F.coalesce(plain.try_cast(kind), failure))
+
+
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether the files are large, and no quoted field runs on past the end of a line."""
+    lines = spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= _TASKS_PER_LARGE_FILE * len(lines.inputFiles()):
+        return False
+    return lines.where(~F.col("value").rlike(r'\A(?:[^"]++|"[^"]*+")*+\z')).isEmpty()

@@ -21,7 +21,7 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
 
     Fields are bound by name, and unknown ones are ignored. ``date`` stays text, so that records
     with a bad date can be set aside. Broken JSON or a count that is no number fails the job, and a
-    required field that no record has fails here.
+    required field that no record has fails here. Only JSON Lines files are split among tasks.
     """
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")

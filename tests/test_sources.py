@@ -15,7 +15,7 @@ from tallycurve.sources.csv_tables import scan_typed_csv, sink_csv
 from tallycurve.sources.json_records import scan_json_records
 from tallycurve.sources.state_codes import code_table
 from tallycurve.sources.wide_feeds import header_date, scan_tagged_feeds
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 COUNTS = schema(name=TEXT, date=DATE, var=LONG)
@@ -45,6 +45,15 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
     assert rows_of(scan_typed_csv(spark, str(tmp_path / "out"), columns)) == rows_of(written)
 
 
+@pytest.mark.parametrize(("label", "splits"), [('a ""b"", c', True), ("a\nb", False)])
+def test_one_large_file_is_split_unless_a_field_spans_lines(spark, file, label, splits):
+    path = file("name,date,var\r\n" + "".join(f'"{label}",,{n}\r\n' for n in range(2_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        table = scan_typed_csv(spark, path, COUNTS)
+        assert (table.rdd.getNumPartitions() > 1) == splits
+        assert rows_of(table) == [(label.replace('""', '"'), None, n) for n in range(2_000)]
+
+
 def test_typed_csv_binds_by_name_and_reads_float_counts(spark, file):
     path = file('var,extra,date,name\n5.0,x,2020-03-01,a\n,,20200302,""\n9007199254740993.0,,,b\n')
     assert rows_of(scan_typed_csv(spark, path, COUNTS)) == [
