@@ -12,8 +12,13 @@ from tests import datasets
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "4g"})
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
