@@ -26,6 +26,7 @@ FIT_FIELDS = (
     "aicc",
     "peak",
     "relative_error",
+    "effective_days",
 )
 
 # Candidate weights (alpha, beta, phi, gamma) for level, trend, damping and season. A phi of 0
@@ -81,20 +82,32 @@ def fit(y: np.ndarray) -> np.ndarray:
     penalty = np.where(spare > 0, 2 * size * days / np.maximum(spare, 1), np.inf)
     aicc = 2 * days * np.log(np.maximum(rmse, _NOISE_FLOOR)) + penalty
     rows, best = np.arange(count), aicc.argmin(axis=1)
-
-    peaks = np.maximum(np.maximum.accumulate(np.abs(y), axis=1), 1.0)
-    relative = np.sqrt(squared[rows, best] / np.cumsum(peaks[:, 2:] ** 2, axis=1)[:, -1])
     return np.column_stack(
         [
             *(weights[best] for weights in (alpha, beta, phi, gamma)),
             *(figure[rows, best] for figure in (level, slope, rmse, mae, aicc)),
-            peaks[:, -1],
-            np.where(relative < _NOISE_FLOOR, 0.0, relative),
+            *error_scale(y, squared[rows, best]),
             np.roll(season[:, rows, best], -days, axis=0).T,
         ]
     )
 
 
+def error_scale(y: np.ndarray, squared: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row's peak, its error relative to the peak so far, and the days that this rests on.
+
+    A day weighs with its squared peak, so the quiet days before the first case tell nothing, and a
+    fast-growing series is judged by its last few. Their effective number is that of Satterthwaite
+    (1946), "An approximate distribution of estimates of variance components".
+    """
+    peaks = np.maximum.accumulate(np.abs(y), axis=1)[:, 2:]
+    # Unlike sum, cumsum adds in one order whatever the batch, which keeps reruns identical.
+    weight, concentration = (
+        np.maximum(np.cumsum(peaks**power, axis=1)[:, -1], 1.0) for power in (2, 4)
+    )
+    relative = np.sqrt(squared / weight)
+    return peaks[:, -1], np.where(relative < _NOISE_FLOOR, 0.0, relative), weight**2 / concentration
+
+
 def _first_season(y: np.ndarray) -> np.ndarray:
     """Each weekday's offset from the straight line through the means of the first two weeks."""
     if y.shape[1] < 2 * WEEK:

@@ -8,6 +8,7 @@ the search for the best smoothing weights runs in NumPy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 from statistics import NormalDist
 
@@ -108,15 +109,18 @@ def forecast_series(
         step,
         F.date_add("last_date", step).alias("date"),
         estimate.alias("estimate"),
-        *forecast_bands(estimate, F.col("standard_error"), confidence),
+        *forecast_bands(estimate, F.col("standard_error"), F.col("effective_days"), confidence),
     )
 
 
 def forecast_bands(
-    estimate: Column, standard_error: Column, confidence: float = CONFIDENCE
+    estimate: Column, standard_error: Column, days: Column, confidence: float = CONFIDENCE
 ) -> tuple[Column, Column]:
-    """The ``lower`` and ``upper`` prediction bounds for normally distributed errors."""
-    margin = _z_score(confidence) * standard_error
+    """The ``lower`` and ``upper`` prediction bounds for an error that was measured on ``days``.
+
+    The fewer the days, the less certain the error itself is, and the wider the bounds are.
+    """
+    margin = _t_score(confidence, days) * standard_error
     return (estimate - margin).alias("lower"), (estimate + margin).alias("upper")
 
 
@@ -185,5 +189,18 @@ def _z_score(confidence: float) -> float:
     return NormalDist().inv_cdf((1 + confidence) / 2)
 
 
+def _t_score(confidence: float, degrees_of_freedom: Column) -> Column:
+    """Student's t quantile, by the series 26.7.5 in Abramowitz and Stegun's handbook."""
+    z = _z_score(confidence)
+    terms = (
+        z,
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    )
+    return reduce(lambda rest, term: term + rest / degrees_of_freedom, reversed(terms))
+
+
 def _without_dust(value: Column) -> Column:
     return F.when(F.abs(value) < 1e-6, 0.0).otherwise(value)

@@ -8,10 +8,12 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallycurve import catalog
+from tallycurve.kernels import smoothing
 from tallycurve.operators import forecast
 from tallycurve.plans.dashboards import queries as dashboards
 from tallycurve.plans.forecasting import evaluation, queries
@@ -116,6 +118,22 @@ def test_bands_cover_what_they_claim_where_the_model_holds(spark):
     assert 0.97 <= results.agg(F.avg(F.col("covered").cast("int"))).first()[0] < 1
 
 
+def test_bands_follow_student_s_distribution(spark):
+    tabulated = {3: 5.841, 5: 4.032, 10: 3.169, 30: 2.750, 10_000: 2.576}
+    days = spark.createDataFrame([(days,) for days in tabulated], "days int")
+    _, upper = forecast.forecast_bands(F.lit(0.0), F.lit(1.0), F.col("days"))
+    assert dict(days.select("days", upper).collect()) == pytest.approx(tabulated, rel=0.01)
+
+
+def test_quiet_days_before_the_first_case_do_not_narrow_the_bands():
+    counts = [0, 0, 0, 1, 1, 3, 4, 4, 9, 11, 12, 19]
+    short, long = (np.array([[0.0] * quiet + counts]) for quiet in (0, 200))
+    squared_errors = np.array([40.0])
+    assert smoothing.error_scale(short, squared_errors) == smoothing.error_scale(
+        long, squared_errors
+    )
+
+
 def test_held_out_counts_never_reach_the_fit(spark):
     curves = noisy_curves(5, 30)
     altered = {name: counts[:-7] + [0] * 7 for name, counts in curves.items()}
@@ -128,7 +146,7 @@ def test_the_forecast_clearly_beats_the_last_known_count(spark, sample_dir):
     rows = queries.forecast_backtest(spark, sample_dir).collect()
     error = sum(abs(row.estimate - row.actual) for row in rows)
     assert error <= 0.5 * sum(abs(row.baseline - row.actual) for row in rows)
-    assert sum(row.covered for row in rows) >= 0.9 * len(rows)
+    assert sum(row.covered for row in rows) >= 0.97 * len(rows)
 
 
 def test_regularize_can_leave_out_the_last_day(spark):
