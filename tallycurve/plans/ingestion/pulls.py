@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallycurve.model import PLACE
 from tallycurve.operators import ranking
 from tallycurve.operators.joins import broadcast_if_few, join_on
+from tallycurve.operators.reshape import once
 from tallycurve.runtime import materialize, spread
 from tallycurve.sources.case_downloads import ACCEPTED, file_places, judge_files, judge_lines
 
@@ -58,7 +59,7 @@ def diff_case_pulls(downloads: DataFrame) -> DataFrame:
 
     keys = ["file_id", "previous_file_id", *PLACE]
     lines = join_on(side("new", "file_id"), side("old", "previous_file_id"), keys, "full")
-    dates = F.coalesce(F.array_union("new_dates", "old_dates"), "new_dates", "old_dates")
+    cells = lines.withColumn("date", F.explode(_dates_in_doubt()))
     old, new = (F.get(f"{name}_counts", F.col(name) - 1) for name in ("old", "new"))
     change = (
         F.when(F.col("old") == 0, "added")
@@ -66,8 +67,21 @@ def diff_case_pulls(downloads: DataFrame) -> DataFrame:
         .when(~old.eqNullSafe(new), "changed")
     )
     return (
-        lines.withColumn("date", F.explode(dates))
-        .withColumns({"old": column_of("old"), "new": column_of("new")})
+        once(cells, old=column_of("old"), new=column_of("new"))
         .select(*keys, "date", change.alias("change"), old.alias("old_var"), new.alias("new_var"))
         .where(F.col("change").isNotNull())
     )
+
+
+def _dates_in_doubt() -> Column:
+    """The dates on which a place's old and new line may differ.
+
+    Most new lines only continue the old one, and then the shared history need not be unpacked.
+    """
+    known = F.array_size("old_dates")
+    same_dates, same_counts = (
+        F.slice(f"new_{part}", 1, known) == F.col(f"old_{part}") for part in ("dates", "counts")
+    )
+    appended = F.slice("new_dates", known + 1, F.array_size("new_dates"))
+    every_date = F.coalesce(F.array_union("new_dates", "old_dates"), "new_dates", "old_dates")
+    return F.when(same_dates & same_counts, appended).otherwise(every_date)
