@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +18,8 @@ from tallycurve.sources import files
 
 Result = TypeVar("Result")
 
+_log = logging.getLogger(__name__)
+
 # Applied wherever the cluster has made no choice of its own. No result depends on them.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +35,11 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark fuses steps on up to 100 columns into one method. With a column per date, the JVM needs tens
+# of seconds to optimize each such method and meanwhile optimizes nothing else, which slows every
+# task on the executor several times over. Steps on wider rows than this are compiled in pieces.
+WIDE_ROW_DEFAULTS = {"spark.sql.codegen.maxFields": "32"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,10 +54,15 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    set_defaults(spark, SQL_DEFAULTS | WIDE_ROW_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of ``defaults`` for which the session has no setting of its own."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -98,3 +113,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def step(spark: SparkSession, description: str) -> Iterator[None]:
+    """Name the block's Spark jobs in the event log, and log how long it took or that it failed."""
+    context, started = spark.sparkContext, time.monotonic()
+    outer = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    try:
+        yield
+    except Exception:
+        _log.error("%s failed after %.1f s", description, time.monotonic() - started)
+        raise
+    finally:
+        context.setJobDescription(outer)
+    _log.info("%s took %.1f s", description, time.monotonic() - started)

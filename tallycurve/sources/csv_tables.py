@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tallycurve.functions.dates import COMPACT_DATE, parse_date
 from tallycurve.model import TEXT, InputError
+from tallycurve.runtime import step
 from tallycurve.sources import files
 
 INSTANT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -35,9 +36,11 @@ _TASKS_PER_LARGE_FILE = 4
 def sink_csv(df: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with headed CSV files; nulls are empty fields."""
     files.require_replaceable(df.sparkSession, folder)
-    df.write.options(
+    writer = df.write.options(
         **_DIALECT, **INSTANT_FORMAT, **files.MARK_WHEN_COMPLETE, maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(folder, mode="overwrite")
+    )
+    with step(df.sparkSession, f"Writing {folder}"):
+        writer.csv(folder, mode="overwrite")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

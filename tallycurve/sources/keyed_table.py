@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tallycurve.model import LONG, schema
 from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.reshape import conform, empty_table
+from tallycurve.runtime import step
 from tallycurve.sources import files
 
 _VERSION = "table_version"
@@ -83,7 +84,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:012d}-{kind}"
         stamped = conform(rows, self.schema).withColumn(_VERSION, F.lit(version).cast(LONG))
-        stamped.write.options(**files.MARK_WHEN_COMPLETE).parquet(files.join(self.path, name))
+        folder = files.join(self.path, name)
+        with step(self.spark, f"Writing {folder}"):
+            stamped.write.options(**files.MARK_WHEN_COMPLETE).parquet(folder)
         return name
 
     def _scan(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:

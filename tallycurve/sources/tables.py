@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycurve.model import DATE, DOUBLE, INSTANT, INT, LONG, METRICS, TEST_FEED, TEXT, schema
-from tallycurve.runtime import concurrently
+from tallycurve.runtime import concurrently, step
 from tallycurve.sources import files
 from tallycurve.sources.wide_feeds import CaseFeeds
 
@@ -63,5 +63,6 @@ def sink_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     spark = df.sparkSession
     files.require_replaceable(spark, folder)
     writer = df.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    with step(spark, f"Writing {folder}"):
+        writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(folder).select(*df.columns)

@@ -24,7 +24,7 @@ from tallycurve.model import DOUBLE, LONG, PLACE, SERIES, InputError
 from tallycurve.operators.filters import filter_members, shared_filter
 from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import once, union_all
-from tallycurve.runtime import concurrently
+from tallycurve.runtime import WIDE_ROW_DEFAULTS, concurrently, set_defaults
 from tallycurve.sources.csv_tables import read_header, scan_text_csv, typed
 
 COORDINATES = ("lat", "long")
@@ -75,6 +75,7 @@ class WideFeed:
         for name in header[: len(ID_COLUMNS)]:
             if any(re.fullmatch(shape, name) for shape in _HEADER_SHAPES):
                 raise InputError(f"The {metric} feed has the date {name} in place of an id column")
+        set_defaults(table.sparkSession, WIDE_ROW_DEFAULTS)
         return cls(metric, table.toDF(*ID_COLUMNS, *map(_column, dates)), tuple(sorted(dates)))
 
     @property
