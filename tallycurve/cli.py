@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -24,6 +25,8 @@ from tallycurve.sources.tables import SCHEMAS, sink_parquet
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallycurve").setLevel(logging.INFO)
     try:
         options.command(options)
     except (InputError, FileExistsError) as error:
@@ -60,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("query", choices=catalog.queries(), metavar="query")
     command.add_argument("data_dir")
     command.add_argument("--output-dir", help="keeps the result and the tables that a job stores")
+    command.add_argument("--country", help="for the case dashboard's queries; default: US")
+    command.add_argument("--every", metavar="INTERVAL", help='keeps a stream running: "1 minute"')
     command.add_argument("--show", type=int, default=20, metavar="ROWS")
     command.set_defaults(command=_run)
     return parser
@@ -97,9 +102,15 @@ def _report(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     query = catalog.queries()[options.query]
-    stores_tables = "output_dir" in inspect.signature(query).parameters
-    folders = {"output_dir": options.output_dir} if stores_tables else {}
-    result = query(build_session(), options.data_dir, **folders)
+    accepted = inspect.signature(query).parameters
+    chosen = {name: value for name in ("country", "every") if (value := getattr(options, name))}
+    if unknown := chosen.keys() - accepted:
+        raise InputError(f"{options.query} does not take --{min(unknown)}")
+    if options.every and not options.output_dir:
+        raise InputError("A stream that keeps running needs --output-dir")
+    if "output_dir" in accepted:
+        chosen["output_dir"] = options.output_dir
+    result = query(build_session(), options.data_dir, **chosen)
     if options.output_dir:
         result = sink_parquet(result, files.join(options.output_dir, "results", options.query))
     result.show(options.show, truncate=False)

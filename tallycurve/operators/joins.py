@@ -7,12 +7,16 @@ For a plain lookup in a dictionary, Spark's own threshold is that check. Where p
 stored tables take part it is not good enough: Spark counts an array as one element and Parquet at
 its compressed size, and would broadcast hundreds of megabytes. Those joins measure their smaller
 side with :func:`broadcast_if_few`, or rule a broadcast out with :func:`shuffled`.
+
+Adaptive execution sizes a task by what it reads, so it misses a hot key whose rows multiply in the
+join. Those joins go through :class:`FanOut`, which salts such keys.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +30,9 @@ _RIGHT = "__right_"
 # Even with labels of a few hundred characters, this many rows of keys take some tens of megabytes.
 BROADCAST_ROWS = 100_000
 
+# A key with more partners than this is cut into slices of about this many.
+PARTNERS_PER_SLICE = 10_000
+
 
 def shuffled(df: DataFrame) -> DataFrame:
     """Mark a join side so that neither it nor the other side is broadcast."""
@@ -75,3 +82,40 @@ def lookup_code(
     names = codes.select(F.col("code").alias(_RIGHT + "code"), F.col("name").alias(name))
     key = F.coalesce(code, F.hash(*spread_by).cast("string")) if spread_by else code
     return drop_matching(df.join(names, (key == known) & code.isNotNull(), "left"), _RIGHT)
+
+
+@dataclass(frozen=True)
+class FanOut:
+    """A join side with any number of ``partners`` per key, measured once for any number of joins.
+
+    Few partners are broadcast. Otherwise ``crowded`` gives each hot key its number of slices: a
+    partner goes to one of them, and the rows that it is joined with go to all.
+    """
+
+    partners: DataFrame
+    keys: Sequence[str]
+    crowded: DataFrame | None = None
+
+    @classmethod
+    def of(cls, partners: DataFrame, keys: Sequence[str]) -> FanOut:
+        """Fix and count the narrow, distinct rows ``partners``."""
+        partners = materialize(partners)
+        count = partners.count()
+        if count <= BROADCAST_ROWS:
+            return cls(broadcast_if_few(partners, count), keys)
+        slices = F.ceil(F.count("*") / PARTNERS_PER_SLICE).alias("__slices")
+        crowded = materialize(partners.groupBy(*keys).agg(slices).where(F.col("__slices") > 1))
+        return cls(partners, keys, broadcast_if_few(crowded, count // PARTNERS_PER_SLICE))
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` once for each of its partners."""
+        if self.crowded is None:
+            return join_on(rows, self.partners, self.keys)
+        slices = F.coalesce("__slices", F.lit(1))
+        every_slice = self._salted(rows, F.explode(F.sequence(F.lit(0), slices - 1)))
+        one_slice = self._salted(self.partners, F.pmod(F.xxhash64(*self.partners.columns), slices))
+        return join_on(every_slice, shuffled(one_slice), [*self.keys, "__slice"]).drop("__slice")
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        sized = join_on(rows, self.crowded, self.keys, "left")
+        return sized.withColumn("__slice", salt).drop("__slices")

@@ -1,4 +1,4 @@
-"""Entry points for the dashboards' sheets in their saved state: the home country, no selection.
+"""Entry points for the dashboards' sheets, for one ``country`` and with nothing selected.
 
 Each reads from the feeds only the metrics, the country and the dates that its sheet shows.
 """
@@ -31,91 +31,101 @@ from tallycurve.sources.tables import read_feeds, read_table
 from tallycurve.sources.wide_feeds import CaseFeeds
 
 
-def confirmed_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmed_total(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Headline figure: confirmed cases on the latest date."""
-    feed, day = _latest_at_home(spark, data_dir, CONFIRMED)
-    return cases.confirmed_total(feed.cells(), as_of=day)
+    feed, day = _latest_feed(spark, data_dir, country, CONFIRMED)
+    return cases.confirmed_total(feed.cells(), country, as_of=day)
 
 
-def death_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_total(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Headline figure: deaths on the latest date, with the area they belong to."""
-    feed, day = _latest_at_home(spark, data_dir, DEATHS)
+    feed, day = _latest_feed(spark, data_dir, country, DEATHS)
     rows = area_cells(feed, read_table(spark, data_dir, "state_codes"))
-    return cases.death_total(rows, as_of=day)
+    return cases.death_total(rows, country, as_of=day)
 
 
-def recovered_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovered_total(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Headline figure: recoveries on the latest date."""
-    feed, day = _latest_at_home(spark, data_dir, RECOVERED)
-    return cases.recovered_total(feed.cells(), as_of=day)
+    feed, day = _latest_feed(spark, data_dir, country, RECOVERED)
+    return cases.recovered_total(feed.cells(), country, as_of=day)
 
 
-def confirmed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmed_trend(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """The daily curve of confirmed cases, extended by a 14-day forecast with 99% bands."""
-    return cases.trend(_at_home(spark, data_dir, CONFIRMED).cells(), CONFIRMED, forecast=True)
+    feed = _feeds(spark, data_dir, country, CONFIRMED)
+    return cases.trend(feed.cells(), CONFIRMED, country, forecast=True)
 
 
-def death_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_trend(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """The daily curve of cumulative deaths."""
-    return cases.trend(_at_home(spark, data_dir, DEATHS).cells(), DEATHS)
+    return cases.trend(_feeds(spark, data_dir, country, DEATHS).cells(), DEATHS, country)
 
 
-def recovered_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovered_trend(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """The daily curve of cumulative recoveries."""
-    return cases.trend(_at_home(spark, data_dir, RECOVERED).cells(), RECOVERED)
+    return cases.trend(_feeds(spark, data_dir, country, RECOVERED).cells(), RECOVERED, country)
 
 
-def confirmed_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmed_daily_new(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY
+) -> DataFrame:
     """New confirmed cases per day."""
-    return cases.confirmed_daily_new(_at_home(spark, data_dir, CONFIRMED).cells())
+    return cases.confirmed_daily_new(_feeds(spark, data_dir, country, CONFIRMED).cells(), country)
 
 
-def confirmed_daily_new_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmed_daily_new_forecast(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY
+) -> DataFrame:
     """New confirmed cases per day without the incomplete last day, extended by a forecast."""
-    return cases.confirmed_daily_new(_at_home(spark, data_dir, CONFIRMED).cells(), forecast=True)
+    feed = _feeds(spark, data_dir, country, CONFIRMED)
+    return cases.confirmed_daily_new(feed.cells(), country, forecast=True)
 
 
-def growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_trend(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """The daily growth factor of new confirmed cases, against the flat line at 1."""
-    return cases.growth_trend(_at_home(spark, data_dir, CONFIRMED).since(GROWTH_START).cells())
+    feed = _feeds(spark, data_dir, country, CONFIRMED).since(GROWTH_START)
+    return cases.growth_trend(feed.cells(), country)
 
 
-def area_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_map(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Map marks: the latest confirmed cases and changes per area, at its centroid."""
-    feeds = _at_home(spark, data_dir)
+    feeds = _feeds(spark, data_dir, country)
     latest = feeds.only(CONFIRMED).last_dates()
     codes = read_table(spark, data_dir, "state_codes")
     rows = clean_data(latest.series(), codes, centroids=series_centroids(feeds.series()))
-    return cases.area_map(rows, as_of=latest.latest_date())
+    return cases.area_map(rows, country, as_of=latest.latest_date())
 
 
-def top_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_new(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Leaderboard of the areas with the most new confirmed cases on the latest date."""
-    feed, day = _latest_at_home(spark, data_dir, CONFIRMED)
+    feed, day = _latest_feed(spark, data_dir, country, CONFIRMED)
     rows = area_cells(feed, read_table(spark, data_dir, "state_codes"))
-    return cases.leaderboard(rows, "new_cases_t0", as_of=day)
+    return cases.leaderboard(rows, "new_cases_t0", country, as_of=day)
 
 
-def top_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_overall(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Leaderboard of the areas with the most confirmed cases on the latest date."""
-    feed, day = _latest_at_home(spark, data_dir, CONFIRMED)
+    feed, day = _latest_feed(spark, data_dir, country, CONFIRMED)
     rows = area_cells(feed, read_table(spark, data_dir, "state_codes"))
-    return cases.leaderboard(rows, "var", as_of=day)
+    return cases.leaderboard(rows, "var", country, as_of=day)
 
 
-def all_metrics_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_metrics_daily_new(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY
+) -> DataFrame:
     """The daily change of confirmed cases, deaths and recoveries added together."""
-    return cases.all_metrics_daily_new(_at_home(spark, data_dir).since(DAILY_NEW_START).cells())
+    feeds = _feeds(spark, data_dir, country).since(DAILY_NEW_START)
+    return cases.all_metrics_daily_new(feeds.cells(), country)
 
 
-def all_metrics_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_metrics_trend(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """The daily curve of confirmed cases, deaths and recoveries added together."""
-    return cases.all_metrics_trend(_at_home(spark, data_dir).cells())
+    return cases.all_metrics_trend(_feeds(spark, data_dir, country).cells(), country)
 
 
-def all_rows_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_rows_total(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Control figure: the sum of all counts over every date and metric."""
-    return cases.all_rows_total(_at_home(spark, data_dir).cells())
+    return cases.all_rows_total(_feeds(spark, data_dir, country).cells(), country)
 
 
 def aligned_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,42 +162,59 @@ def positivity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map marks: each state's latest positivity in five classes, at its centroid."""
     tests, day = _latest_tests(spark, data_dir)
     named = test_table.with_state_names(tests, read_table(spark, data_dir, "state_codes"))
-    return testing.positivity_map(named, series_centroids(_at_home(spark, data_dir).series()), day)
+    return testing.positivity_map(named, _state_centroids(spark, data_dir), day)
 
 
-def case_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def case_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = HOME_COUNTRY
+) -> DataFrame:
     """Write the case dashboard's sheets for the unfiltered view and every saved selection."""
     feeds = read_feeds(spark, data_dir)
-    latest = {metric: day for metric in METRICS if (day := feeds.only(metric).latest_date())}
     codes = read_table(spark, data_dir, "state_codes")
-    rows = clean_data(feeds.in_country(HOME_COUNTRY).series(), codes)
+    rows = clean_data(feeds.in_country(country).series(), codes)
     selections = read_table(spark, data_dir, "area_selections")
-    report = reports.case_report(rows, selections, latest=latest)
+    report = reports.case_report(rows, selections, country, _latest_dates(feeds))
     return reports.write_report(report, job_folder(spark, output_dir, "case_report"))
 
 
+def country_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the case dashboard's sheets, map and forecast for every country."""
+    feeds = read_feeds(spark, data_dir)
+    rows = clean_data(feeds.series(), read_table(spark, data_dir, "state_codes"))
+    report = reports.country_reports(rows, _latest_dates(feeds))
+    return reports.write_report(report, job_folder(spark, output_dir, "country_reports"))
+
+
 def testing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the testing dashboard's sheets for the unfiltered view and every saved selection."""
     codes = read_table(spark, data_dir, "state_codes")
     report = reports.testing_report(
         test_table.with_state_names(_tests(spark, data_dir), codes),
         read_table(spark, data_dir, "state_selections"),
-        series_centroids(_at_home(spark, data_dir).series()),
+        _state_centroids(spark, data_dir),
     )
     return reports.write_report(report, job_folder(spark, output_dir, "testing_report"))
 
 
-def _at_home(spark: SparkSession, data_dir: str, *metrics: str) -> CaseFeeds:
-    return read_feeds(spark, data_dir, *metrics).in_country(HOME_COUNTRY)
+def _feeds(spark: SparkSession, data_dir: str, country: str, *metrics: str) -> CaseFeeds:
+    return read_feeds(spark, data_dir, *metrics).in_country(country)
 
 
-def _latest_at_home(
-    spark: SparkSession, data_dir: str, metric: str
+def _latest_feed(
+    spark: SparkSession, data_dir: str, country: str, metric: str
 ) -> tuple[CaseFeeds, date | None]:
-    """One metric's home rows on the latest date of all feeds, and that date."""
+    """A country's rows of one metric on the latest date of all feeds, and that date."""
     feeds = read_feeds(spark, data_dir)
     day = feeds.latest_date()
-    return feeds.only(metric).in_country(HOME_COUNTRY).since(day), day
+    return feeds.only(metric).in_country(country).since(day), day
+
+
+def _latest_dates(feeds: CaseFeeds) -> dict[str, date]:
+    return {metric: day for metric in METRICS if (day := feeds.only(metric).latest_date())}
+
+
+def _state_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_centroids(_feeds(spark, data_dir, HOME_COUNTRY).series())
 
 
 def _tests(spark: SparkSession, data_dir: str) -> DataFrame:

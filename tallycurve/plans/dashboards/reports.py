@@ -7,7 +7,7 @@ another grouping key, with null for the unfiltered view.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -15,15 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve import model
-from tallycurve.model import CONFIRMED, DATE, DEATHS, DOUBLE, INT, LONG, RECOVERED, TEXT, schema
+from tallycurve.model import (
+    AREA,
+    CASE_MEASURES,
+    CONFIRMED,
+    DATE,
+    DEATHS,
+    DOUBLE,
+    INT,
+    LONG,
+    RECOVERED,
+    TEXT,
+    schema,
+)
 from tallycurve.operators import filters
 from tallycurve.operators.aggregates import sum_by
 from tallycurve.operators.forecast import forecast_series
-from tallycurve.operators.joins import broadcast_if_few, join_on
+from tallycurve.operators.joins import FanOut
 from tallycurve.operators.packed import pack
 from tallycurve.operators.ranking import by_measure, top_n
 from tallycurve.operators.reshape import conform, union_all
-from tallycurve.plans.dashboards import cases as case_sheets
 from tallycurve.plans.dashboards import testing as testing_sheets
 from tallycurve.runtime import concurrently, materialize
 from tallycurve.sources import files
@@ -31,9 +42,10 @@ from tallycurve.sources.tables import sink_parquet
 
 SHEETS = "sheets"
 
-_ROW_KEY = schema(selection_id=LONG, sheet=TEXT, date=DATE, position=INT)
-CASE_REPORT = schema(_ROW_KEY, final_state=TEXT, value=DOUBLE)
-TESTING_REPORT = schema(_ROW_KEY, state=TEXT, amount=LONG, positivity=DOUBLE)
+# A report's rows have the column that names their view, and then these.
+_SHEET_ROW = schema(sheet=TEXT, date=DATE, position=INT)
+_CASE_SHEET = schema(_SHEET_ROW, final_state=TEXT, value=DOUBLE)
+_TESTING_SHEET = schema(_SHEET_ROW, state=TEXT, amount=LONG, positivity=DOUBLE)
 
 _SHEET_PREFIXES = {CONFIRMED: "confirmed", DEATHS: "death", RECOVERED: "recovered"}
 
@@ -49,43 +61,19 @@ def case_report(
     ``latest`` gives each metric's latest date in the whole case table. Pass it if it is known, and
     always if ``cases`` has already been narrowed to the country.
     """
-    if latest is None:
-        known = filters.filter_members(cases, "var_name", model.METRICS)
-        latest = dict(known.groupBy("var_name").agg(F.max("date")).collect())
-    today = F.col("date") == F.lit(max(latest.values(), default=None))
+    latest = _latest_dates(cases) if latest is None else latest
+    areas, area_map = _areas_and_map(filters.shared_filter(cases, country), latest)
+    shown = partial(per_selection, picks=distinct_picks(selections, ["final_state"]))
+    return _case_sheets(areas, latest, _every_view(selections), shown) | {"area_map": area_map}
 
-    at_home = filters.shared_filter(cases, country)
-    marks = materialize(sum_by(at_home, [*case_sheets.MAP_MARK, "date"], model.CASE_MEASURES))
-    picks = distinct_picks(selections, ["final_state"])
-    picked = per_selection(marks, picks)
-    daily = materialize(sum_by(picked, ["selection_id", "var_name", "date"], model.CASE_MEASURES))
-    confirmed = filters.filter_metric(daily, CONFIRMED)
 
-    totals = daily.where(today).select("selection_id", _sheet("total"), F.col("var").alias("value"))
-    total_sheets = [f"{prefix}_total" for prefix in _SHEET_PREFIXES.values()]
-    trends = daily.select("selection_id", _sheet("trend"), "date", F.col("var").alias("value"))
-    growth = filters.filter_date_from(confirmed, model.GROWTH_START).withColumns(
-        {"sheet": F.lit("growth_trend"), "value": F.try_divide("new_cases_t0", "new_cases_t1")}
-    )
-    scores = (
-        filters.filter_metric(marks.where(today), CONFIRMED)
-        .groupBy("final_state")
-        .agg(F.sum("new_cases_t0").alias("top_new"), F.sum("var").alias("top_overall"))
-        .unpivot("final_state", ["top_new", "top_overall"], "sheet", "value")
-    )
-    boards = top_n(
-        per_selection(scores, picks),
-        by_measure("value", "final_state"),
-        model.TOP_AREAS,
-        by=["selection_id", "sheet"],
-    )
-    headlines = _for_every_selection(totals, selections, total_sheets, "value")
-    sheets = [headlines, trends, growth, boards]
-    return {
-        SHEETS: union_all(conform(sheet, CASE_REPORT) for sheet in sheets),
-        "area_map": case_sheets.area_map(marks, country, as_of=latest.get(CONFIRMED)),
-        "confirmed_trend_estimates": forecast_series(pack(confirmed, ["selection_id"], "var")),
-    }
+def country_reports(
+    cases: DataFrame, latest: Mapping[str, date] | None = None
+) -> dict[str, DataFrame]:
+    """:func:`case_report` without a selection, for every choice of the country filter at once."""
+    latest = _latest_dates(cases) if latest is None else latest
+    areas, area_map = _areas_and_map(cases.dropna(subset="country"), latest)
+    return _case_sheets(areas, latest, areas.select("country").distinct()) | {"area_map": area_map}
 
 
 def testing_report(
@@ -95,7 +83,7 @@ def testing_report(
     tests = materialize(
         tests.select(*testing_sheets.PICK, "date", "positive", "total", "daily_new_tst_rcrd")
     )
-    picks = distinct_picks(selections, testing_sheets.PICK)
+    views, picks = _every_view(selections), distinct_picks(selections, testing_sheets.PICK)
     history = per_selection(tests, picks)
     today = per_selection(filters.latest_snapshot(tests), picks)
 
@@ -112,12 +100,12 @@ def testing_report(
     )
     new_tests = F.col("daily_new_tst_rcrd")
     sheets = [
-        _for_every_selection(totals, selections, list(total_sheets), "amount"),
+        _for_every_view(totals, views, list(total_sheets), "amount"),
         trend.withColumns({"sheet": F.lit("positivity_trend"), "amount": new_tests}),
         board.withColumns({"sheet": F.lit("top_testing"), "amount": new_tests}),
     ]
     return {
-        SHEETS: union_all(conform(sheet, TESTING_REPORT) for sheet in sheets),
+        SHEETS: union_all(conform(sheet, schema(views.schema, _TESTING_SHEET)) for sheet in sheets),
         "positivity_map": testing_sheets.positivity_map(tests, centroids),
     }
 
@@ -133,14 +121,68 @@ def write_report(report: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     return dict(zip(report, written))[SHEETS]
 
 
-def distinct_picks(selections: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each selection's picks once, ready to be joined."""
-    return broadcast_if_few(selections.select("selection_id", *keys).distinct())
+def distinct_picks(selections: DataFrame, keys: Sequence[str]) -> FanOut:
+    """Each selection's picks once, ready to be joined however many selections share a pick."""
+    return FanOut.of(selections.select("selection_id", *keys).distinct(), keys)
 
 
-def per_selection(rows: DataFrame, picks: DataFrame) -> DataFrame:
+def per_selection(rows: DataFrame, picks: FanOut) -> DataFrame:
     """Every row once for the unfiltered view and once for each selection that picks it."""
-    return union_all([join_on(rows, picks, picks.columns[1:]), rows])
+    return union_all([picks.join(rows), rows])
+
+
+def _latest_dates(cases: DataFrame) -> dict[str, date]:
+    known = filters.filter_members(cases, "var_name", model.METRICS)
+    return dict(known.groupBy("var_name").agg(F.max("date")).collect())
+
+
+def _areas_and_map(cases: DataFrame, latest: Mapping[str, date]) -> tuple[DataFrame, DataFrame]:
+    """The areas' daily totals and the map's marks, fixed in one pass over the case table.
+
+    An area without a centroid has a mark for each of its places. Keeping the marks apart leaves
+    every area with one row per metric and date, so that no pick meets more rows than that.
+    """
+    on_map = (F.col("var_name") == CONFIRMED) & (F.col("date") == F.lit(latest.get(CONFIRMED)))
+    mark, no_mark = F.struct("state_lat", "state_long"), F.lit(None)
+    rows = cases.withColumn("mark", F.explode_outer(F.when(on_map, F.array(no_mark, mark))))
+    totals = materialize(sum_by(rows, ["var_name", *AREA, "mark", "date"], CASE_MEASURES))
+    marks = totals.dropna(subset="mark").select("var_name", *AREA, "mark.*", *CASE_MEASURES)
+    return totals.where(F.col("mark").isNull()).drop("mark"), marks
+
+
+def _case_sheets(
+    areas: DataFrame,
+    latest: Mapping[str, date],
+    views: DataFrame,
+    shown: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> dict[str, DataFrame]:
+    """The sheets and forecasts of each of ``views``, a table with just the column that names them.
+
+    ``shown`` gives rows about areas once for each view that shows them, with that column.
+    """
+    view = views.columns
+    today = F.col("date") == F.lit(max(latest.values(), default=None))
+    daily = materialize(sum_by(shown(areas), [*view, "var_name", "date"], CASE_MEASURES))
+    confirmed = filters.filter_metric(daily, CONFIRMED)
+
+    totals = daily.where(today).select(*view, _sheet("total"), F.col("var").alias("value"))
+    total_sheets = [f"{prefix}_total" for prefix in _SHEET_PREFIXES.values()]
+    trends = daily.select(*view, _sheet("trend"), "date", F.col("var").alias("value"))
+    growth = filters.filter_date_from(confirmed, model.GROWTH_START).withColumns(
+        {"sheet": F.lit("growth_trend"), "value": F.try_divide("new_cases_t0", "new_cases_t1")}
+    )
+    scores = (
+        filters.filter_metric(areas.where(today), CONFIRMED)
+        .withColumnsRenamed({"new_cases_t0": "top_new", "var": "top_overall"})
+        .unpivot(list(AREA), ["top_new", "top_overall"], "sheet", "value")
+    )
+    order = by_measure("value", "final_state")
+    boards = top_n(shown(scores), order, model.TOP_AREAS, by=[*view, "sheet"])
+    sheets = [_for_every_view(totals, views, total_sheets, "value"), trends, growth, boards]
+    return {
+        SHEETS: union_all(conform(sheet, schema(views.schema, _CASE_SHEET)) for sheet in sheets),
+        "confirmed_trend_estimates": forecast_series(pack(confirmed, view, "var")),
+    }
 
 
 def _sheet(kind: str) -> Column:
@@ -151,11 +193,14 @@ def _sheet(kind: str) -> Column:
     return F.coalesce(*names).alias("sheet")
 
 
-def _for_every_selection(
-    totals: DataFrame, selections: DataFrame, sheets: Sequence[str], column: str
-) -> DataFrame:
-    """Sum ``totals`` so that even a selection that matches nothing has a row on each sheet."""
+def _every_view(selections: DataFrame) -> DataFrame:
     unfiltered = selections.sparkSession.range(1, numPartitions=1).select()
-    views = union_all([selections.select("selection_id"), unfiltered])
+    return union_all([selections.select("selection_id"), unfiltered])
+
+
+def _for_every_view(
+    totals: DataFrame, views: DataFrame, sheets: Sequence[str], column: str
+) -> DataFrame:
+    """Sum ``totals`` so that even a view that shows nothing has a row on each sheet."""
     blanks = views.withColumn("sheet", F.explode(F.lit(list(sheets))))
-    return sum_by(union_all([totals, blanks]), ["selection_id", "sheet"], [column])
+    return sum_by(union_all([totals, blanks]), [*views.columns, "sheet"], [column])

@@ -1,7 +1,8 @@
 """Entry points that run a streaming job until it has caught up, and return its table.
 
 Tables and progress are kept below ``output_dir``, or else in a scratch folder that lasts as long as
-the application. Calling one again with the same folder processes only the files that are new.
+the application. Calling one again with the same folder processes only the files that are new. Given
+an interval such as ``every="1 minute"``, a job keeps looking for new files until it is stopped.
 """
 
 from __future__ import annotations
@@ -15,61 +16,61 @@ from tallycurve.streaming.runner import read_stream
 
 
 def stream_latest_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every place's newest count current as updates stream in."""
     log = read_stream(spark, data_dir, "case_updates")
-    return updates.latest_counts(log, _folder(spark, output_dir)).catch_up()
+    return updates.latest_counts(log, _folder(spark, output_dir)).run(every)
 
 
 def stream_daily_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Turn streamed cumulative counts into daily changes, and correct them after revisions."""
     log = read_stream(spark, data_dir, "case_updates")
-    return updates.daily_changes(log, _folder(spark, output_dir)).catch_up()
+    return updates.daily_changes(log, _folder(spark, output_dir)).run(every)
 
 
 def stream_area_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Resolve streamed places to reporting areas and keep the areas' daily totals current."""
     log = read_stream(spark, data_dir, "case_updates")
     codes = read_table(spark, data_dir, "state_codes")
-    return updates.area_totals(log, codes, _folder(spark, output_dir)).catch_up()
+    return updates.area_totals(log, codes, _folder(spark, output_dir)).run(every)
 
 
 def stream_threshold_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep one alert per place, for its first streamed report of 100 or more confirmed cases."""
     log = read_stream(spark, data_dir, "case_updates")
-    return updates.threshold_alerts(log, _folder(spark, output_dir)).catch_up()
+    return updates.threshold_alerts(log, _folder(spark, output_dir)).run(every)
 
 
 def stream_update_volume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Watch each country's hourly flow of updates, back-dated counts and withdrawals."""
     log = read_stream(spark, data_dir, "case_updates")
-    return updates.update_volume(log, _folder(spark, output_dir)).catch_up()
+    return updates.update_volume(log, _folder(spark, output_dir)).run(every)
 
 
 def stream_case_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Process CSV downloads as they land; a publisher's newest good file replaces its totals."""
     landed = read_stream(spark, data_dir, "case_files")
-    return downloads.feed_totals(landed, _folder(spark, output_dir)).catch_up()
+    return downloads.feed_totals(landed, _folder(spark, output_dir)).run(every)
 
 
 def stream_state_positivity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each state's latest positivity and new tests current as JSON answers stream in."""
     answers = read_stream(spark, data_dir, "test_responses")
     codes = read_table(spark, data_dir, "state_codes")
-    return downloads.state_positivity(answers, codes, _folder(spark, output_dir)).catch_up()
+    return downloads.state_positivity(answers, codes, _folder(spark, output_dir)).run(every)
 
 
 def _folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -63,7 +63,7 @@ class StreamJob:
         stored = self.table.read()
         return self.present(stored) if self.present else stored
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has landed and return the result."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start the job, wait until it has caught up or is stopped, and return the result."""
+        self.start(every).awaitTermination()
         return self.result()

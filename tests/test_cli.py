@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tallycurve import catalog
 from tallycurve.cli import main
 from tests import example
@@ -29,13 +31,34 @@ def test_refresh_then_report(spark, tmp_path):
     assert [row.amount for row in tested.collect()] == [1900]
 
 
-def test_run_keeps_the_result(spark, small_dir, tmp_path):
+def test_run_keeps_the_result(spark, small_dir, tmp_path, caplog):
     assert main(["run", "top_overall", small_dir, "--output-dir", str(tmp_path)]) == 0
     kept = spark.read.parquet(str(tmp_path / "results" / "top_overall"))
     assert_same(kept, expected(small_dir, "top_overall"))
+    assert f"Writing {tmp_path}/results/top_overall took" in caplog.text
 
 
 def test_a_missing_feed_is_reported_without_a_traceback(spark, tmp_path, capsys):
     landing = example.land(tmp_path / "landing", recovered=None)
     assert main(["refresh", landing, str(tmp_path / "published")]) == 1
     assert "recovered.csv does not exist" in capsys.readouterr().err
+
+
+def test_run_takes_a_country(spark, awkward_dir, tmp_path):
+    options = ["--country", "Korea, South", "--output-dir", str(tmp_path)]
+    assert main(["run", "top_overall", awkward_dir, *options]) == 0
+    kept = spark.read.parquet(str(tmp_path / "results" / "top_overall"))
+    assert [row.final_state for row in kept.collect()] == ["Korea, South"]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["tested_total", "tables", "--country", "Italy"], "does not take --country"),
+        (["top_new", "tables", "--every", "1 minute"], "does not take --every"),
+        (["stream_area_totals", "tables", "--every", "1 minute"], "needs --output-dir"),
+    ],
+)
+def test_an_option_that_cannot_apply_is_refused(capsys, arguments, complaint):
+    assert main(["run", *arguments]) == 1
+    assert complaint in capsys.readouterr().err

@@ -112,6 +112,31 @@ def test_selections_split_a_hot_area(spark, crowded_feeds, monkeypatch):
         assert "SortMergeJoin(skew=true)" in final_plan(repeated)
 
 
+def test_a_key_with_many_partners_is_salted_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1_000)
+    monkeypatch.setattr(joins, "PARTNERS_PER_SLICE", 50)
+    partners = spark.range(30_000).selectExpr("id", "if(id < 10000, NULL, id) AS key")
+    rows = partners.select("key").distinct().withColumn("day", F.explode(F.lit([1, 2, 3])))
+    with settings(spark, SMALL_TASKS | {"spark.sql.adaptive.enabled": False}):
+        joined = joins.FanOut.of(partners, ["key"]).join(rows)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.distinct().count() == sum(sizes) == 90_000
+    assert max(sizes) < sum(sizes) / 16
+
+
+@pytest.mark.parametrize("name", ["threshold_counts", "doubling_times", "area_growth"])
+def test_a_column_per_date_never_ends_up_in_one_fused_method(spark, small_dir, name):
+    plan = final_plan(QUERIES[name](spark.newSession(), small_dir))
+    marks = re.findall(r"(\S+) HashAggregate.*count_0", plan)
+    assert marks and not any(mark.startswith("*") for mark in marks)
+
+
+def test_a_setting_of_the_session_is_left_alone(spark, small_dir):
+    with settings(spark, {"spark.sql.codegen.maxFields": 77}):
+        QUERIES["threshold_counts"](spark, small_dir)
+        assert spark.conf.get("spark.sql.codegen.maxFields") == "77"
+
+
 def test_a_measured_side_is_broadcast_only_while_it_is_small(spark):
     def plan(rows):
         keys = joins.broadcast_if_few(spark.range(rows))
