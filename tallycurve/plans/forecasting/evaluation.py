@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,46 +10,50 @@ from pyspark.sql import functions as F
 
 from tallycurve.operators import filters, forecast
 from tallycurve.operators.packed import key_columns, without_nulls
+from tallycurve.operators.reshape import once
 
 # A fit is "good" or "ok" up to these mean errors, as multiples of the error of repeating yesterday.
 GOOD_FIT = 0.4
 OK_FIT = 0.8
 
+# The two latest weekly forecasts whose whole horizon has passed.
+REPLAYED_DAYS_BACK = (forecast.HORIZON, forecast.HORIZON + forecast.WEEK)
+
 
 def backtest(series: DataFrame, as_of: date | None = None, held_out_days: int = 7) -> DataFrame:
     """Forecast each packed series' last days, beside the outcome and the last count before them.
 
     The days held out are those up to the latest date of all series. The fit never sees them.
     """
-    latest = filters.latest_date(series.select(F.array_max("dates").alias("date")), as_of)
-    keys, known = key_columns(series), F.col("known")
-    split = (
-        without_nulls(series)
-        .withColumn("cutoff", F.date_sub(latest, held_out_days))
-        .withColumn("known", F.size(F.filter("dates", lambda day: day <= F.col("cutoff"))))
-        .where(known < F.size("dates"))
-    )
-    later = (F.slice(name, known + 1, held_out_days) for name in ("dates", "counts"))
-    training = split.select(
-        *keys,
-        F.map_from_arrays(*later).alias("outcomes"),
-        F.element_at("dates", -1).alias("until"),
-        F.get("counts", known - 1).alias("baseline"),
-        *(F.slice(name, 1, known).alias(name) for name in ("dates", "counts")),
+    return _replay(series, as_of, [held_out_days], held_out_days).drop("step")
+
+
+def accuracy(
+    series: DataFrame,
+    by: Sequence[str],
+    as_of: date | None = None,
+    days_back: Sequence[int] = REPLAYED_DAYS_BACK,
+) -> DataFrame:
+    """How far ahead the forecast can be trusted, per group ``by`` and ``step`` of its horizon.
+
+    Every packed series is forecast as it stood each of ``days_back`` days before the latest date.
+    ``coverage`` is the share of outcomes within the band. ``relative_error`` is the mean error over
+    that of repeating the last known count, so values below 1 beat it.
+    """
+    error, baseline_error = (
+        F.avg(F.abs(F.col(name).cast("double") - F.col("actual")))
+        for name in ("estimate", "baseline")
     )
-    actual = F.try_element_at("outcomes", F.col("date"))
     return (
-        forecast.forecast_series(training, horizon=F.datediff("until", "last_date"))
-        .where(actual.isNotNull())
-        .select(
-            *keys,
-            "date",
-            actual.alias("actual"),
-            "baseline",
-            "estimate",
-            "lower",
-            "upper",
-            actual.between(F.col("lower"), F.col("upper")).alias("covered"),
+        _replay(series, as_of, days_back, forecast.HORIZON)
+        .where(F.col("step") <= forecast.HORIZON)
+        .groupBy(*by, "step")
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg(F.col("covered").cast("int")).alias("coverage"),
+            error.alias("mean_error"),
+            baseline_error.alias("baseline_error"),
+            F.try_divide(error, baseline_error).alias("relative_error"),
         )
     )
 
@@ -90,3 +95,41 @@ def model_report(series: DataFrame, horizon: int = forecast.HORIZON) -> DataFram
         "aicc",
         quality.alias("quality"),
     )
+
+
+def _replay(
+    series: DataFrame, as_of: date | None, days_back: Sequence[int], outcomes: int
+) -> DataFrame:
+    """Cut each series off ``days_back`` before the latest date and forecast its next counts."""
+    latest = filters.latest_date(series.select(F.array_max("dates").alias("date")), as_of)
+    keys, known = key_columns(series), F.col("known")
+    cut = (
+        without_nulls(series)
+        .withColumn("days_back", F.explode(F.lit(list(days_back))))
+        .withColumn("cutoff", F.date_sub(latest, "days_back"))
+    )
+    split = once(cut, known=F.size(F.filter("dates", lambda day: day <= F.col("cutoff"))))
+    later_dates, later_counts = (F.slice(name, known + 1, outcomes) for name in ("dates", "counts"))
+    training = split.where(known < F.size("dates")).select(
+        *keys,
+        F.map_from_arrays(later_dates, later_counts).alias("outcomes"),
+        F.array_max(later_dates).alias("until"),
+        F.get("counts", known - 1).alias("baseline"),
+        *(F.slice(name, 1, known).alias(name) for name in ("dates", "counts")),
+    )
+    actual = F.try_element_at("outcomes", F.col("date"))
+    return (
+        forecast.forecast_series(training, horizon=F.datediff("until", "last_date"))
+        .where(actual.isNotNull())
+        .select(
+            *keys,
+            "step",
+            "date",
+            actual.alias("actual"),
+            "baseline",
+            "estimate",
+            "lower",
+            "upper",
+            actual.between(F.col("lower"), F.col("upper")).alias("covered"),
+        )
+    )

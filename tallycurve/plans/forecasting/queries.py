@@ -46,6 +46,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(totals, as_of=feed.latest_date())
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area forecasts' error and band coverage on past weeks, per metric and day ahead."""
+    feeds = read_feeds(spark, data_dir)
+    totals = area_totals(feeds, read_table(spark, data_dir, "state_codes"))
+    return evaluation.accuracy(totals, ["var_name"], as_of=feeds.latest_date())
+
+
 def forecast_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model chosen for each area and metric: trend, season, weights, horizon and fit."""
     return evaluation.model_report(_area_totals(spark, data_dir))

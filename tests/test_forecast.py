@@ -6,7 +6,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallycurve import catalog
 from tallycurve.kernels import smoothing
+from tallycurve.model import METRICS
 from tallycurve.operators import forecast
 from tallycurve.plans.dashboards import queries as dashboards
 from tallycurve.plans.forecasting import evaluation, queries
@@ -149,6 +150,27 @@ def test_the_forecast_clearly_beats_the_last_known_count(spark, sample_dir):
     assert sum(row.covered for row in rows) >= 0.97 * len(rows)
 
 
+def test_accuracy_equals_forecasting_each_shortened_series_on_its_own(spark):
+    curves = noisy_curves(4, 40)
+    curves["gaps"] = [None if day % 5 == 0 else count for day, count in enumerate(curves["3"])]
+    curves |= {"stops": curves["1"][:22], "starts late": [None] * 30 + curves["2"][:10], "none": []}
+    outcomes = defaultdict(list)
+    for back in evaluation.REPLAYED_DAYS_BACK:
+        shortened = {name: counts[: 40 - back] for name, counts in curves.items()}
+        for row in forecast.forecast_series(packed(spark, shortened)).collect():
+            actual = dict(enumerate(curves[row.name])).get((row.date - START).days)
+            last = [count for count in shortened[row.name] if count is not None][-1]
+            if actual is not None:
+                covered = row.lower <= actual <= row.upper
+                outcomes[row.step].append((covered, abs(row.estimate - actual), abs(last - actual)))
+
+    report = rows_of(evaluation.accuracy(packed(spark, curves), []))
+    assert [row[:2] for row in report] == [(step, len(outcomes[step])) for step in range(1, 15)]
+    for step, _, *figures in report:
+        coverage, error, baseline_error = np.mean(outcomes[step], axis=0)
+        assert figures == pytest.approx([coverage, error, baseline_error, error / baseline_error])
+
+
 def test_regularize_can_leave_out_the_last_day(spark):
     rows = [(START + timedelta(day), count) for day, count in [(0, 10), (2, 20), (3, 0)]]
     daily = forecast.regularize_daily(spark.createDataFrame(rows, "date date, n long"), [], "n", 1)
@@ -219,6 +241,10 @@ class TestForecastQueries:
             "FROM rows WHERE var_name = 'conf') QUALIFY held_out",
         )
 
+    def test_accuracy_covers_every_metric_and_step(self, spark, data_dir):
+        report = queries.forecast_accuracy(spark, data_dir).where("coverage BETWEEN 0 AND 1")
+        assert rows_of(report.select("var_name", "step")) == list(product(METRICS, range(1, 15)))
+
     @staticmethod
     def assert_extends(series, keys, actual):
         shown = series.where("indicator = 'Actual'").drop("indicator")
