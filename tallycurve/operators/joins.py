@@ -22,13 +22,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycurve.functions.measures import total_or_zero
 from tallycurve.operators.reshape import drop_matching
 from tallycurve.runtime import materialize
 
 _RIGHT = "__right_"
 
-# Even with labels of a few hundred characters, this many rows of keys take some tens of megabytes.
+# A measured side is broadcast up to this many rows, and this many bytes in its texts and arrays.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 << 20
 
 # A key with more partners than this is cut into slices of about this many.
 PARTNERS_PER_SLICE = 10_000
@@ -39,15 +41,22 @@ def shuffled(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
-def broadcast_if_few(keys: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Mark a join's narrow side for broadcast if it has few rows, and else for a shuffle.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table of numbers, texts and arrays of numbers or dates is small enough."""
+    texts = [F.octet_length(name) for name, kind in df.dtypes if kind == "string"]
+    arrays = [8 * F.array_size(name) for name, kind in df.dtypes if kind.startswith("array")]
+    rows, *sizes = df.agg(F.count("*"), *map(total_or_zero, texts + arrays)).first()
+    return rows <= BROADCAST_ROWS and sum(sizes) <= BROADCAST_BYTES
 
-    The rows are materialized and counted, unless the caller knows a bound ``at_most``.
+
+def broadcast_if_few(keys: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Mark a join's narrow side for broadcast if it is small, and else for a shuffle.
+
+    It is materialized and measured, unless it is ``bounded_by`` rows that are stored already.
     """
-    if at_most is None:
-        keys = materialize(keys)
-        at_most = keys.count()
-    return F.broadcast(keys) if at_most <= BROADCAST_ROWS else shuffled(keys)
+    if bounded_by is None:
+        keys = bounded_by = materialize(keys)
+    return F.broadcast(keys) if fits_broadcast(bounded_by) else shuffled(keys)
 
 
 def join_on(
@@ -98,14 +107,13 @@ class FanOut:
 
     @classmethod
     def of(cls, partners: DataFrame, keys: Sequence[str]) -> FanOut:
-        """Fix and count the narrow, distinct rows ``partners``."""
+        """Fix and measure the narrow, distinct rows ``partners``."""
         partners = materialize(partners)
-        count = partners.count()
-        if count <= BROADCAST_ROWS:
-            return cls(broadcast_if_few(partners, count), keys)
+        if fits_broadcast(partners):
+            return cls(F.broadcast(partners), keys)
         slices = F.ceil(F.count("*") / PARTNERS_PER_SLICE).alias("__slices")
-        crowded = materialize(partners.groupBy(*keys).agg(slices).where(F.col("__slices") > 1))
-        return cls(partners, keys, broadcast_if_few(crowded, count // PARTNERS_PER_SLICE))
+        crowded = partners.groupBy(*keys).agg(slices).where(F.col("__slices") > 1)
+        return cls(partners, keys, broadcast_if_few(crowded))
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` once for each of its partners."""

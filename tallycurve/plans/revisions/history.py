@@ -42,9 +42,9 @@ def revision_history(log: DataFrame, crowded: int = CROWDED_CELL) -> DataFrame:
     share = min(_SAMPLED_PER_CROWDED_CELL / crowded, 1.0)
     sizes = updates.select(*CELL).sample(share, seed=0).groupBy(*CELL).count()
     found = materialize(sizes.where(F.col("count") >= crowded * share).select(*CELL))
-    if not (count := found.count()):
+    if found.isEmpty():
         return _versions_by_window(updates)
-    crowded_cells = broadcast_if_few(found, count)
+    crowded_cells = broadcast_if_few(found, bounded_by=found)
     return union_all(
         [
             _versions_by_window(join_on(updates, crowded_cells, CELL, "left_anti")),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycurve.model import LONG, schema
+from tallycurve.model import DATE, INSTANT, LONG, schema
 from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.reshape import conform, empty_table
 from tallycurve.runtime import step
@@ -63,8 +63,8 @@ class KeyedTable:
         rows = self._scan(folders, matching)
         if later := folders[1:]:
             rewritten = self._scan(later, matching).groupBy(*self.keys)
-            at_most = self._scan(later).count() if matching is None else None
-            newest = broadcast_if_few(rewritten.agg(F.max(_VERSION).alias("__newest")), at_most)
+            bound = self._scan(later).select(*self.keys) if matching is None else None
+            newest = broadcast_if_few(rewritten.agg(F.max(_VERSION).alias("__newest")), bound)
             replaced = F.col(_VERSION) < F.col("__newest")
             rows = join_on(rows, newest, self.keys, "left_anti", also=replaced)
         return rows.drop(_VERSION)
@@ -78,6 +78,21 @@ class KeyedTable:
             self._write(self.read(), version, _SNAPSHOT)
         return self._scan([written]).drop(_VERSION)
 
+    def upsert_into_groups(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Write ``rows``, and return all current rows of the groups ``by`` that they touch."""
+        had_rows = self.exists()
+        written = self.upsert(rows)
+        if not had_rows:
+            return written
+
+        # Rows arrive roughly in time order, so a lower bound lets the scan skip most of the past.
+        groups = self.read(matching=written.select(*by))
+        for name in by:
+            if self.schema[name].dataType in (DATE, INSTANT):
+                earliest = written.agg(F.min(name)).scalar()
+                groups = groups.where(F.col(name).isNull() | (F.col(name) >= earliest))
+        return groups
+
     def _folders(self) -> list[str]:
         return [name for name in files.names_in(self.spark, self.path) if _FOLDER.fullmatch(name)]
 

@@ -174,11 +174,10 @@ class CaseFeeds:
         feeds = [(feed, F.col("var_name") == feed.metric) for feed in self.feeds]
         dates = (F.when(own, _array((f"DATE'{d}'" for d in f.dates), "DATE")) for f, own in feeds)
         lengths = (F.when(own, len(feed.dates_read)) for feed, own in feeds)
+        padded = any(len(feed.dates_read) < self.length for feed in self.feeds)
+        counts = F.slice("counts", 1, F.coalesce(*lengths)) if padded else F.col("counts")
         return rows.select(
-            "var_name",
-            *ID_COLUMNS,
-            F.coalesce(*dates).alias("dates"),
-            F.slice("counts", 1, F.coalesce(*lengths)).alias("counts"),
+            "var_name", *ID_COLUMNS, F.coalesce(*dates).alias("dates"), counts.alias("counts")
         )
 
 

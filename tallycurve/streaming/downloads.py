@@ -57,7 +57,7 @@ def feed_totals(downloads: DataFrame, folder: str) -> StreamJob:
         contenders = union_all([offered, held.select(*_FILE.names, F.lit(True).alias("held"))])
         newest = greatest_row(contenders, FEED, ["fetched_at", "file_id"])
         winners = materialize(newest.where(F.col("held").isNull()).drop("held"))
-        won = broadcast_if_few(winners.select("file_id"), winners.count())
+        won = broadcast_if_few(winners.select("file_id"), bounded_by=winners)
         sums = _country_totals(judged.join(won, "file_id", "left_semi"))
         concurrently(
             spark,

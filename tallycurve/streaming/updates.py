@@ -97,8 +97,7 @@ def area_totals(log: DataFrame, codes: DataFrame, folder: str) -> StreamJob:
     def apply(batch: DataFrame) -> None:
         stored = cells.read(matching=batch.select(*CELL)).drop("final_state")
         current = greatest_row(batch.unionByName(stored), CELL, UPDATE_ORDER)
-        touched = cells.upsert(resolve_areas(current, codes)).select(*area_day)
-        areas = cells.read(matching=touched).groupBy(*area_day)
+        areas = cells.upsert_into_groups(resolve_areas(current, codes), area_day).groupBy(*area_day)
         totals.upsert(areas.agg(F.count("*").alias("places"), F.sum("var").alias("var")))
 
     return StreamJob(updates.cell_updates(log), totals, apply)
@@ -122,12 +121,8 @@ def update_volume(log: DataFrame, folder: str) -> StreamJob:
     )
 
     def apply(batch: DataFrame) -> None:
-        touched = seen.upsert(batch.distinct()).select(*hour)
+        hours = seen.upsert_into_groups(batch.distinct(), hour).groupBy(*hour)
         flagged = (F.count_if(flag).alias(flag) for flag in ("back_dated", "withdrawn"))
-
-        # Messages arrive roughly in order, so this bound lets the scan skip nearly all history.
-        recent = F.col("hour_start") >= touched.agg(F.min("hour_start")).scalar()
-        hours = seen.read(matching=touched).where(recent).groupBy(*hour)
         volume.upsert(hours.agg(F.count("*").alias("updates"), *flagged))
 
     return StreamJob(messages, volume, apply)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 import pytest
 
-from tallycurve.model import INT, TEXT, schema
+from tallycurve.model import DATE, INT, TEXT, schema
 from tallycurve.sources.keyed_table import KeyedTable
 from tests.helpers import failing, rows_of
 
@@ -41,6 +42,20 @@ def test_reading_some_keys(spark, table):
     assert rows_of(table.read(matching=keys)) == [("a", 1), (None, 4)]
 
 
+def test_a_write_gives_back_the_whole_of_each_group_that_it_touches(spark, tmp_path):
+    columns = schema(key=TEXT, day=DATE)
+    table = KeyedTable(spark, str(tmp_path / "table"), columns, ["key"])
+    first, second, third = (date(2020, 3, day) for day in (1, 2, 3))
+
+    def touched(*rows):
+        groups = table.upsert_into_groups(spark.createDataFrame(rows, columns), ["day"])
+        return "".join(key for key, _ in rows_of(groups))
+
+    assert touched(("a", first), ("b", second), ("c", third), ("d", None)) == "abcd"
+    assert touched(("e", second), ("f", None)) == "bdef"
+    assert touched(("d", None)) == "df"
+
+
 def test_a_stopped_write_does_not_count_and_a_reader_keeps_its_version(spark, table):
     table.upsert(spark.createDataFrame([("a", 1)], COLUMNS))
     reader, newer = table.read(), spark.createDataFrame([("a", 2)], COLUMNS)

@@ -146,6 +146,35 @@ def test_a_measured_side_is_broadcast_only_while_it_is_small(spark):
     assert "Broadcast" not in plan(joins.BROADCAST_ROWS + 1)
 
 
+def test_few_rows_with_long_texts_or_arrays_are_not_broadcast(spark):
+    size = joins.BROADCAST_BYTES // 100
+    for value in (F.repeat(F.lit("x"), size), F.array_repeat(F.col("id"), size // 8)):
+        assert joins.fits_broadcast(spark.range(99).withColumn("value", value))
+        assert not joins.fits_broadcast(spark.range(101).withColumn("value", value))
+
+
+@pytest.mark.parametrize("name", ["place_positions", "sorted_series_export", "diff_case_pulls"])
+def test_positions_survive_the_loss_of_all_that_executors_hold(
+    spark, awkward_dir, name, monkeypatch
+):
+    def lose_executors():
+        for rdd in spark._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def materialize_then_lose(df):
+        fixed = runtime.materialize(df)
+        lose_executors()
+        return fixed
+
+    monkeypatch.setattr(ranking, "materialize", materialize_then_lose)
+    result = QUERIES[name](spark, awkward_dir)
+    for _ in range(2):
+        lose_executors()
+        assert_same(result, expected(awkward_dir, name))
+
+
 def test_a_full_ranking_spreads_a_hot_group(spark, crowded_feeds):
     cells = crowded_feeds.cells()
     with settings(spark, SMALL_TASKS):
