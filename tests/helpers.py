@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,11 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     """Both have the same columns, types and rows; floats may differ in their last digits."""
     actual, wanted = _plain(actual), _plain(wanted)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in wanted.schema]
-    for got, want in zip(rows_of(actual), rows_of(wanted)):
-        assert got == want or all(map(_close, got, want)), f"{got} != {want}"
+    actual, wanted = _in_order(actual), _in_order(wanted)
+    for got, want in zip(actual.columns, wanted.columns):
+        if not got.equals(want):
+            for row, values in enumerate(zip(got.to_pylist(), want.to_pylist())):
+                assert _close(*values), [side.take([row]).to_pylist() for side in (actual, wanted)]
     assert len(actual) == len(wanted)
 
 
@@ -104,6 +108,12 @@ def _plain(table: DataFrame | pa.Table) -> pa.Table:
     return pa.table(columns, names=table.column_names)
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    keys = [pc.round(c, 6) if pa.types.is_floating(c.type) else c for c in table.columns]
+    order = [(name, "ascending") for name in table.column_names]
+    return table.take(pc.sort_indices(pa.table(keys, names=table.column_names), order))
+
+
 def _sort_key(value: object) -> tuple:
     return (value is None, round(value, 6) if isinstance(value, float) else value)
 
