@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("published_dir")
     command.add_argument("output_dir")
     command.add_argument("--country", default=HOME_COUNTRY)
+    command.add_argument("--all-countries", action="store_true", help="also report on each country")
     command.add_argument("--area-selections", metavar="CSV", help="selection_id, final_state")
     command.add_argument(
         "--state-selections", metavar="CSV", help="selection_id, full_state, state"
@@ -94,6 +95,9 @@ def _report(options: argparse.Namespace) -> None:
     case_report = reports.case_report(tables["clean_data"], areas, options.country)
     case_report["aligned_growth"] = cases.aligned_growth(tables["days_since"])
     reports.write_report(case_report, files.join(options.output_dir, "case_report"))
+    if options.all_countries:
+        by_country = reports.country_reports(tables["clean_data"])
+        reports.write_report(by_country, files.join(options.output_dir, "country_reports"))
 
     centroids = area_centroids(tables["clean_data"])
     testing_report = reports.testing_report(tables["states_daily_tests"], states, centroids)

@@ -23,10 +23,13 @@ def test_refresh_then_report(spark, tmp_path):
     picks.write_text("selection_id,final_state\n1,Evergreen\n")
     landing = example.land(tmp_path / "landing")
     assert main(["refresh", landing, published, "--state-codes", str(codes)]) == 0
-    assert main(["report", published, str(reports), "--area-selections", str(picks)]) == 0
+    options = ["--area-selections", str(picks), "--all-countries"]
+    assert main(["report", published, str(reports), *options]) == 0
 
     totals = spark.read.parquet(str(reports / "case_report/sheets/sheet=confirmed_total"))
     assert {row.selection_id: row.value for row in totals.collect()} == {None: 233, 1: 20}
+    totals = spark.read.parquet(str(reports / "country_reports/sheets/sheet=confirmed_total"))
+    assert {row.country: row.value for row in totals.collect()}["US"] == 233
     tested = spark.read.parquet(str(reports / "testing_report/sheets/sheet=tested_total"))
     assert [row.amount for row in tested.collect()] == [1900]
 
