@@ -39,9 +39,13 @@ class FeedCells:
         """Those of the series' cells that have the key of some row of ``cells``."""
         return self._marked(cells, "inner").where("marked").drop("marked")
 
-    def overlaid(self, cells: DataFrame) -> DataFrame:
-        """``cells``, one row per key, and every cell of the series that they do not replace."""
-        kept = filter_mask(self._marked(cells, "left"), F.col("marked"), keep=False)
+    def overlaid(self, cells: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """``cells``, one row per key, and every cell of the series that they do not replace.
+
+        Pass the cells' ``keys`` if there is a cheaper way to them.
+        """
+        marked = self._marked(cells if keys is None else keys, "left")
+        kept = filter_mask(marked, F.col("marked"), keep=False)
         return conform(kept, cells.schema).unionByName(cells)
 
     def _marked(self, cells: DataFrame, how: str) -> DataFrame:
@@ -72,7 +76,7 @@ class CaseStore:
 
     def read(self) -> DataFrame:
         """Every current cell."""
-        return self.feeds.overlaid(self.revisions.read())
+        return self.feeds.overlaid(self.revisions.read(), self.revisions.written_keys())
 
     def upsert(self, cells: DataFrame) -> DataFrame:
         """Replace or add ``cells`` in one step, and return them as stored."""

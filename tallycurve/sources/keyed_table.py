@@ -60,15 +60,20 @@ class KeyedTable:
         folders = self.live_folders()
         if folders and matching is not None:
             matching = broadcast_if_few(matching.distinct())
-        rows = self._scan(folders, matching)
+        rows = self._scan(folders[-1:], matching)
         if later := folders[1:]:
             rewritten = self._scan(later, matching).groupBy(*self.keys)
             bound = self._scan(later).select(*self.keys) if matching is None else None
             newest = broadcast_if_few(rewritten.agg(F.max(_VERSION).alias("__newest")), bound)
+            earlier = self._scan(folders[:-1], matching)
             replaced = F.col(_VERSION) < F.col("__newest")
-            rows = join_on(rows, newest, self.keys, "left_anti", also=replaced)
+            rows = rows.unionByName(join_on(earlier, newest, self.keys, "left_anti", also=replaced))
         return rows.drop(_VERSION)
 
+    def written_keys(self) -> DataFrame:
+        """The table's keys, with repeats. Unlike :meth:`read`, this needs no join."""
+        return self._scan(self.live_folders()).select(*self.keys)
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Write ``rows``, which may be computed from this table, and return them as stored."""
         begun = self._folders()

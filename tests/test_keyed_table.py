@@ -32,6 +32,7 @@ def test_each_write_replaces_all_rows_of_its_keys_across_snapshots(spark, table)
         written = table.upsert(spark.createDataFrame(rows, COLUMNS))
         assert sorted(rows_of(written), key=str) == sorted(rows, key=str)
         assert sorted(rows_of(table.read()), key=str) == sorted(wanted, key=str)
+        assert {key for (key,) in table.written_keys().collect()} == dict(wanted).keys()
         assert len(table.live_folders()) <= 3
 
 
