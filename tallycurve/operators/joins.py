@@ -79,6 +79,22 @@ def join_on(
     return drop_matching(joined, _RIGHT)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with the stored figures of their group, however large a group is.
+
+    ``groups`` has one row per ``key`` and counts the group's rows in ``members``. Few groups are
+    broadcast. Otherwise the rows of a large group are dealt to slices that each get its figures.
+    """
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), key, how)
+    slices = F.ceil(F.col("members") / PARTNERS_PER_SLICE)
+    crowded = broadcast_if_few(groups.where(slices > 1).select(key, slices.alias("__slices")))
+    salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "__slices"), F.lit(0))
+    one_slice = rows.join(crowded, key, "left").withColumn("__slice", salt).drop("__slices")
+    every_slice = groups.withColumn("__slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return one_slice.join(shuffled(every_slice), [key, "__slice"], how).drop("__slice")
+
+
 def lookup_code(
     df: DataFrame, code: Column, codes: DataFrame, name: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -99,13 +99,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
     """Give every core an equal share of a scan or checkpoint whose rows are costly to process.
 
-    An input with two partitions per core or more, as any large one has, is not shuffled.
+    An input with ``per_core`` partitions per core or more, as any large one has, is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= 2 * cores else df.repartition(cores)
+    return df if df.rdd.getNumPartitions() >= per_core * cores else df.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
