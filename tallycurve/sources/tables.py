@@ -65,4 +65,5 @@ def sink_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     writer = df.write.option("partitionOverwriteMode", "static")
     with step(spark, f"Writing {folder}"):
         writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
-    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    return stored.select(*df.columns) if partition_by else stored
