@@ -1,7 +1,8 @@
-"""Turning texts into token ids, with every distinct word tokenized only once per task."""
+"""Turning texts into token ids, with every distinct word of a large batch tokenized only once."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -12,64 +13,85 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from tallycurve.llm.arrays import bounds_of, chunks
 from tallycurve.llm.batches import whole_text
 
-_BATCH_BYTES = 1 << 22
-_REMEMBERED_BYTES = 1 << 25
-_WORD_BYTES_AT_ONCE = 1 << 16
-_SPACING_PROBE = "It's  one,\ttwo 3\n\n(four) "
+_BATCH_BYTES = 40 << 20
+_BYTES_PER_CALL = 1 << 12
+
+# A plain word is a run of Latin-1 letters, followed by any of these marks.
+_LETTERS = "".join(c for c in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if c.isalpha())
+_MARKS = '.,;:!?#$%&*)"-'
+_PROBE = " ".join(["It's  one,\ttwo 3\n\n(four)", *(f"{_LETTERS}{mark}." for mark in _MARKS)])
 
 
 class Encoder:
     """A tokenizer that ends each text with ``end_id``, in the narrowest type that holds all ids.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. They are then
-    looked up in a memory of bounded size. Any other tokenizer gets the texts whole.
+    Some tokenizers drop case and white space, part letters from punctuation, and mark the end of a
+    word. A text's ids are then those of its words in a row, and a plain word can skip the slow
+    normaliser. A probe tells whether that holds; any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._type = "<u2" if max(self._tokenizer.get_vocab_size(), end_id) < 1 << 16 else "<u4"
-        whole, words = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
-        self._by_word = self._tokenize(whole).flatten() == self._tokenize(words).flatten()
-        self._words, self._ids = words[:0], self._tokenize(words[:0])
+        vocabulary = self._tokenizer.get_vocab()
+        self._type = "<u2" if max(*vocabulary.values(), end_id) < 1 << 16 else "<u4"
+
+        self.by_word = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._word_ends = [id_ for token, id_ in vocabulary.items() if token.endswith(suffix)]
+            as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+            self._bare = Tokenizer(self._tokenizer.model)
+            self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+            self.by_word = self._by_word(pa.array([_PROBE])) == self._whole(pa.array([_PROBE]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds among them."""
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            ids = self._look_up(words.flatten())
-            bounds = ids.offsets.to_numpy()[words.offsets.to_numpy()]
-        else:
-            ids = self._tokenize(texts)
-            bounds = ids.offsets.to_numpy()
-        ended = np.insert(ids.flatten().to_numpy(), bounds[1:], self._end_id)
+        ids = self._by_word(texts) if self.by_word else self._whole(texts)
+        bounds = ids.offsets.to_numpy()
+        ended = np.insert(ids.values.to_numpy(), bounds[1:], self._end_id)
         return ended, bounds + np.arange(len(bounds))
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        coded = words.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
-        return self._ids.take(places[coded.indices.to_numpy()])
-
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        ids: list[list[int]] = []
-        for part in chunks(pc.binary_length(texts).to_numpy(), _WORD_BYTES_AT_ONCE):
-            strings = texts[part].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(ids), self._type))
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary
+        heads, tails = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        plain = pc.equal(pc.binary_join_element_wise(heads, tails, ""), words)
+        heads = pc.if_else(plain, pc.utf8_lower(heads), "").dictionary_encode()
+        tails = pc.if_else(plain, tails, words).dictionary_encode()
+
+        parts = pa.concat_arrays([self._plain(heads.dictionary), self._whole(tails.dictionary)])
+        pairs = np.column_stack([heads.indices, tails.indices.to_numpy() + len(heads.dictionary)])
+        word_ids = _join(parts.take(pairs.ravel()), np.arange(0, pairs.size + 1, 2))
+        return _join(word_ids.take(coded.indices), split.offsets)
+
+    def _plain(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize runs of small letters many to a call, and part them again at the word ends."""
+        sizes = pc.binary_length(words).to_numpy()
+        lines = (" ".join(words[part].to_pylist()) for part in chunks(sizes, _BYTES_PER_CALL))
+        encoded = (self._bare.encode_batch_fast([line])[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoded), self._type)
+        ends = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1)
+        return pa.ListArray.from_arrays(ends.take(bounds_of(sizes > 0), mode="clip"), ids)
+
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        sizes: list[int] = []
+
+        def ids() -> Iterator[list[int]]:
+            for part in chunks(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+                strings = texts[part].to_pylist()
+                for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                    sizes.append(len(one))
+                    yield one.ids
+
+        values = np.fromiter(chain.from_iterable(ids()), self._type)
+        return pa.ListArray.from_arrays(bounds_of(np.array(sizes)), values)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -81,11 +103,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, and the library's own threads would only contend for it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for texts in batches:
             encoder = encoder or Encoder(definition, end_id)
             for part in chunks(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
                 ids, bounds = encoder.encode(texts[part].cast(pa.string()))
+                pa.default_memory_pool().release_unused()
                 columns = [pa.array(np.diff(bounds)), as_binary(ids, bounds)]
                 yield pa.StructArray.from_arrays(columns, ["doc_tokens", "ids"])
 
@@ -97,3 +122,8 @@ def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The ids between each two bounds as one binary value, without copying them."""
     offsets = pa.py_buffer((bounds * ids.itemsize).astype(np.int32))
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(ids)])
+
+
+def _join(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+    """The lists between each two bounds as one list."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

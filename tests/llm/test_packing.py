@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,13 +51,14 @@ def test_the_last_turn_of_trillions_of_tokens_is_found_directly():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_equal_those_of_the_tokenizer_on_whole_texts(monkeypatch, name):
-    monkeypatch.setattr(token_ids, "_REMEMBERED_BYTES", 3000)
+def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = token_ids.Encoder(tokenizer.to_str(), end_id=2)
     tricky = ["", " ", "It 's ΟΔΟΣ é ́a", "a b\x1cc\x0bd\x85", "x<|endoftext|>y 12"]
-    for seed in range(6):
-        texts = [prose(60, seed, "bb"), *tricky]
+    assert encoder.by_word == name.startswith("word")
+    draw = random.Random(0)
+    noise = ["".join(draw.choices("asSÉßÿ×µ'.!-7 \n", k=20)) for _ in range(500)]
+    for texts in ([prose(2000, 1, "bb"), *tricky, *noise], [""], ["..."]):
         ids, bounds = encoder.encode(pa.array(texts))
         wanted = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == wanted
