@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallycurve.operators.joins import join_groups
 from tallycurve.runtime import materialize
 
-_LINKS_AT_ONCE = 1 << 20
+_LINKS_AT_ONCE = 1 << 18
 
 
 def local_roots(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest nodes themselves get no row. Two steps alternate until every component is a star,
     after Kiveris et al. (2014), "Connected components in MapReduce and beyond": each task contracts
     the links that it holds, and then every node moves on to its parent's parent. Links are dealt by
-    their larger end, so the centre of a huge star draws nothing into one task.
+    their larger end, so the centre of a huge star draws nothing into one task. Once the few links
+    that are still unsettled fit a single contraction, that replaces the remaining passes.
     """
     ends = F.greatest("id", "root").alias("id"), F.least("id", "root").alias("root")
     links = links.where(F.col("id") != F.col("root")).select(*ends)
@@ -41,22 +42,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         dealt = links.repartition("id").sortWithinPartitions("id")
         links = materialize(dealt.mapInArrow(_contract, "id long, root long"))
         unsettled = materialize(_unsettled(links))
-        if not unsettled.count():
-            return links
+        open_links = unsettled.select(F.col("root").alias("id"), F.explode("parents").alias("root"))
+        if (remaining := open_links.count()) < _LINKS_AT_ONCE:
+            return _finish(links, open_links) if remaining else links
         moved = join_groups(links, unsettled.where("members > 0"), "root", "left")
-        links = moved.select("id", F.coalesce("parent", "root").alias("root"))
+        links = moved.select("id", F.coalesce(F.array_min("parents"), "root").alias("root"))
+
+
+def _finish(links: DataFrame, open_links: DataFrame) -> DataFrame:
+    """Settle fewer than ``_LINKS_AT_ONCE`` open links, and let all other nodes follow."""
+    settled = materialize(open_links.coalesce(1).mapInArrow(_contract, links.schema))
+    moved = links.join(F.broadcast(settled.toDF("root", "final")), "root", "left")
+    return settled.union(moved.select("id", F.coalesce("final", "root"))).distinct()
 
 
 def _unsettled(links: DataFrame) -> DataFrame:
-    """The nodes with two parents, or with a ``parent`` and also ``members`` that point to them."""
+    """The nodes with several ``parents``, or with one and also ``members`` that point to them."""
     as_child = F.struct(F.col("id").alias("root"), F.col("root").alias("parent"))
     as_parent = F.struct("root", F.lit(None).cast("long").alias("parent"))
-    parents, members = F.count("parent"), F.count_if(F.col("parent").isNull())
+    members = F.count_if(F.col("parent").isNull())
     return (
         links.select(F.inline(F.array(as_child, as_parent)))
         .groupBy("root")
-        .agg(F.min("parent").alias("parent"), members.alias("members"), parents.alias("parents"))
-        .where("parents + least(members, 1) > 1")
+        .agg(F.collect_list("parent").alias("parents"), members.alias("members"))
+        .where("size(parents) + least(members, 1) > 1")
     )
 
 
