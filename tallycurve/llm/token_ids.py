@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 from tallycurve.llm.arrays import bounds_of, chunks
 from tallycurve.llm.batches import whole_text
 
-_BATCH_BYTES = 40 << 20
+_BATCH_BYTES = 12 << 20
 _BYTES_PER_CALL = 1 << 12
 
 # A plain word is a run of Latin-1 letters, followed by any of these marks.
