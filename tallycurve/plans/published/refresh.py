@@ -50,14 +50,18 @@ def full_refresh(
     output_dir: str,
     codes: DataFrame | None = None,
     deltas: cases.Deltas = "per_series",
+    further: T.StructType = T.StructType(),
 ) -> DataFrame:
     """Publish the three tables and return a summary measured on the published files.
 
-    After a stop at any point, run the refresh again.
+    The test feed's ``further`` fields pass through to its table. After a stop at any point, run the
+    refresh again.
     """
     codes = code_table(spark) if codes is None else codes
     series, feed = concurrently(
-        spark, partial(load_case_feeds, spark, input_dir), partial(load_test_feed, spark, input_dir)
+        spark,
+        partial(load_case_feeds, spark, input_dir),
+        partial(load_test_feed, spark, input_dir, further),
     )
     publish_all(series, feed, codes, output_dir, deltas)
     return record_summary(spark, output_dir)
@@ -79,9 +83,11 @@ def load_case_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(scan_tagged_feeds(spark, paths).series())
 
 
-def load_test_feed(spark: SparkSession, input_dir: str) -> DataFrame:
+def load_test_feed(
+    spark: SparkSession, input_dir: str, further: T.StructType = T.StructType()
+) -> DataFrame:
     """Parse the landed test feed, once."""
-    return materialize(scan_json_records(spark, testing_feed_path(input_dir)))
+    return materialize(scan_json_records(spark, testing_feed_path(input_dir), further))
 
 
 def publish_all(

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tallycurve.functions.dates import COMPACT_DATE, parse_date
 from tallycurve.model import TEXT, InputError
+from tallycurve.operators.reshape import union_all
 from tallycurve.runtime import step
 from tallycurve.sources import files
 
@@ -29,16 +30,15 @@ _DIALECT = {
 # A file with a line break in some label must be read by one task. This keeps that task small.
 ROWS_PER_FILE = 2_000_000
 
-# Files that would fill more tasks than this are worth a pass to see whether they can be split.
-_TASKS_PER_LARGE_FILE = 4
 
+def sink_csv(df: DataFrame, folder: str, ordered: bool = False) -> None:
+    """Overwrite ``folder`` with headed CSV files; nulls are empty fields.
 
-def sink_csv(df: DataFrame, folder: str) -> None:
-    """Overwrite ``folder`` with headed CSV files; nulls are empty fields."""
+    If ``ordered``, each partition becomes exactly one file, so that the names sort as the rows do.
+    """
     files.require_replaceable(df.sparkSession, folder)
-    writer = df.write.options(
-        **_DIALECT, **INSTANT_FORMAT, **files.MARK_WHEN_COMPLETE, maxRecordsPerFile=ROWS_PER_FILE
-    )
+    writer = df.write.options(**_DIALECT, **INSTANT_FORMAT, **files.MARK_WHEN_COMPLETE)
+    writer = writer.option("maxRecordsPerFile", 0 if ordered else ROWS_PER_FILE)
     with step(df.sparkSession, f"Writing {folder}"):
         writer.csv(folder, mode="overwrite")
 
@@ -54,7 +54,12 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def scan_text_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Read all fields as text. A file with another header, or a ragged line, fails the job."""
+    """Read all fields as text. A file with another header, or a ragged line, fails the job.
+
+    A file of any size is read line by line and split among tasks; it may mix line ends, and its
+    blank lines are skipped. Only a file in which a quoted field spans lines is read by one task,
+    and that one must keep to a single kind of line end, which a field then holds as a line feed.
+    """
     names = [
         name if name and name.lower() not in map(str.lower, header[:n]) else f"_c{n}"
         for n, name in enumerate(header)
@@ -63,13 +68,12 @@ def scan_text_csv(spark: SparkSession, path: str, header: Sequence[str]) -> Data
     renamed = names != list(header)
     if renamed and not files.is_file(spark, path):
         raise InputError(f"The files in {path} need a header without blank or repeated names")
-    return spark.read.options(**_DIALECT).csv(
-        path,
-        T.StructType([T.StructField(name, TEXT) for name in names]),
-        multiLine=not _can_split(spark, path),
-        enforceSchema=renamed,
-        mode="FAILFAST",
-        maxColumns=2 * len(header),
+    columns = T.StructType([T.StructField(name, TEXT) for name in names])
+    options = {"enforceSchema": renamed, "mode": "FAILFAST", "maxColumns": 2 * len(header)}
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return union_all(
+        spark.read.options(**_DIALECT, **options).csv(paths, columns, multiLine=whole)
+        for whole, paths in files.by_layout(spark, path, quotes % 2 == 1).items()
     )
 
 
@@ -95,11 +99,3 @@ def typed(text: Column, kind: T.DataType, what: str) -> Column:
         plain = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     failure = F.raise_error(F.concat(F.lit(f"Not a valid {what}: "), text))
     return F.when(text.isNotNull(), F.coalesce(plain.try_cast(kind), failure))
-
-
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large, and no quoted field runs on past the end of a line."""
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= _TASKS_PER_LARGE_FILE * len(lines.inputFiles()):
-        return False
-    return lines.where(~F.col("value").rlike(r'\A(?:[^"]++|"[^"]*+")*+\z')).isEmpty()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import re
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 # Spark adds this file to a folder last, once every task's output is in place.
 COMPLETE_MARKER = "_SUCCESS"
@@ -42,6 +43,26 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def by_layout(spark: SparkSession, path: str, unfinished: Column) -> dict[bool, list[str]]:
+    """The text files at ``path``, under True if they must be read whole and else under False.
+
+    A file must be if any of its lines, the column ``value``, is ``unfinished``. That depends on
+    all of its own bytes and on nothing else. There is always an entry, and none is empty.
+    """
+    lines = spark.read.text(path)
+    found = lines.where(unfinished).select("_metadata.file_path").distinct().collect()
+    whole, layouts = {urlsplit(url).path for (url,) in found}, {}
+    for url in lines.inputFiles() if whole else ():
+        layouts.setdefault(urlsplit(url).path in whole, []).append(_escaped(unquote(url)))
+    return layouts if len(layouts) > 1 else {bool(whole): [path]}
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to overwrite a folder that holds anything but the output of an earlier write."""
     foreign = [name for name in names_in(spark, folder) if not re.match(r"part-|[_.]|\w+=", name)]
@@ -51,7 +72,7 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 def as_pattern(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
-    folder, name = posixpath.split(re.sub(r"([\\*?\[\]{}])", r"\\\1", path))
+    folder, name = posixpath.split(_escaped(path))
     return join(folder, "{" + name.replace(",", r"\,") + "}")
 
 
@@ -64,6 +85,10 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

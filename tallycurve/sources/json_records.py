@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType, StructType
 
 from tallycurve.model import INSTANT, LONG, TEST_COUNTS, TEXT, InputError, schema
+from tallycurve.operators.reshape import once, union_all
 from tallycurve.sources import files
 
 # Counts are read as decimals, so that 5, "5" and 5.0 all become the same integer.
@@ -15,30 +16,56 @@ RECORD = schema(
 )
 REQUIRED_FIELDS = ("state", "date", "positive", "total")
 
+# A value that spans lines always has a line that does not look like this.
+_WHOLE_LINE = r"(?s)\A\s*+(?:\{.*\}|\[.*\])?\s*+\z"
 
-def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read the test feed from JSON Lines, or from files that each hold one array of records.
 
-    Fields are bound by name, and unknown ones are ignored. ``date`` stays text, so that records
-    with a bad date can be set aside. Broken JSON or a count that is no number fails the job, and a
-    required field that no record has fails here. Only JSON Lines files are split among tasks.
+def scan_json_records(
+    spark: SparkSession, path: str, further: StructType = StructType()
+) -> DataFrame:
+    """Read the test feed. Either every record comes out, or the job fails.
+
+    A file holds a record or an array of records on each line, and is then split among tasks, or a
+    single one over any number of lines. Each file is judged by itself and in full.
+
+    Fields are bound by name; only the ``further`` ones that are declared pass through. ``date``
+    stays text, so that records with a bad date can be set aside. Broken JSON or a count that is no
+    number fails the job, and a required field that no record has fails here.
     """
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
-    bracket = F.regexp_substr("value", F.lit(r"[\[{]"))
-    opening = spark.read.text(path).select(bracket).dropna().first()
-    options = {"multiLine": opening is not None and opening[0] == "[", "mode": "FAILFAST"}
-    records = spark.read.options(**options, timeZone="UTC").json(path, RECORD)
+    layouts = files.by_layout(spark, path, ~F.col("value").rlike(_WHOLE_LINE))
+    texts = union_all(spark.read.text(paths, wholetext=whole) for whole, paths in layouts.items())
+    records = _records(texts.where(F.col("value").rlike(r"\S")), schema(RECORD, further))
 
     # One complete record settles the matter; only a feed without any is searched for the fields.
     if records.dropna(subset=REQUIRED_FIELDS).isEmpty() and not records.isEmpty():
-        present = spark.read.options(**options).json(path).columns
+        inferred = (spark.read.json(paths, multiLine=whole) for whole, paths in layouts.items())
+        present = {name for table in inferred for name in table.columns}
         missing = [name for name in REQUIRED_FIELDS if name not in present]
         if missing:
             raise InputError(f"{path} lacks the fields {missing}")
 
     checked = F.col("dateChecked").alias("date_checked")
-    return records.select("state", "date", *map(_whole, TEST_COUNTS), checked)
+    return records.select("state", "date", *map(_whole, TEST_COUNTS), checked, *further.names)
+
+
+def _records(texts: DataFrame, record: StructType) -> DataFrame:
+    """The records of texts that must each be exactly one JSON object or array of objects.
+
+    Spark stops reading after a text's first value. So the text is followed by a seal that it cannot
+    contain, and finding that seal in second place proves that nothing was left over.
+    """
+    text = F.regexp_replace("value", r"\A﻿?\s*+", "")
+    array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    seal = F.xxhash64("value").cast(TEXT)
+    sealed = F.concat(F.lit("["), array, F.lit(',[{"state":"'), seal, F.lit('"}]]'))
+    options = {"mode": "FAILFAST", "timeZone": "UTC"}
+    parsed = once(texts, arrays=F.from_json(sealed, ArrayType(ArrayType(record)), options))
+    objects = F.get("arrays", 0)
+    whole = (F.get(F.get("arrays", 1), 0)["state"] == seal) & F.forall(objects, F.isnotnull)
+    failure = F.raise_error(F.concat(F.lit("Not one JSON value: "), F.left("value", F.lit(80))))
+    return parsed.select(F.inline(F.when(whole, objects).otherwise(failure)))
 
 
 def _whole(name: str) -> Column:

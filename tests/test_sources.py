@@ -54,6 +54,20 @@ def test_one_large_file_is_split_unless_a_field_spans_lines(spark, file, label,
         assert rows_of(table) == [(label.replace('""', '"'), None, n) for n in range(2_000)]
 
 
+@pytest.mark.parametrize("split_size", ["2k", "128m"])
+def test_each_csv_file_reads_the_same_at_any_size_and_beside_any_other(
+    spark, file, tmp_path, split_size
+):
+    ends = ["\r\n", "\n", "\n\n", "\r\n  \r\n"]
+    file("var,date,name\n" + "".join(f"{n},,plain{ends[n % 4]}" for n in range(1_000)), "mixed")
+    file('var,date,name\r\n0,,"two\nlines"\r\n\r\n1,,"a\r\nb"\r\n', "spanning [1] 100%")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        table = scan_typed_csv(spark, str(tmp_path), COUNTS).select("name", "var")
+        assert (table.rdd.getNumPartitions() > 4) == (split_size == "2k")
+        plain = [("plain", n) for n in range(1_000)]
+        assert rows_of(table) == [("a\nb", 1), *plain, ("two\nlines", 0)]
+
+
 def test_typed_csv_binds_by_name_and_reads_float_counts(spark, file):
     path = file('var,extra,date,name\n5.0,x,2020-03-01,a\n,,20200302,""\n9007199254740993.0,,,b\n')
     assert rows_of(scan_typed_csv(spark, path, COUNTS)) == [
@@ -130,6 +144,27 @@ def test_json_records_in_any_layout(spark, file, layout):
     ]
 
 
+def numbered(first, after):
+    return [{"state": "WA", "date": 1, "positive": 1, "total": n} for n in range(first, after)]
+
+
+def test_json_files_of_different_layouts_yield_every_record(spark, file, tmp_path):
+    file("\ufeff" + json.dumps(numbered(0, 3), indent=1), "a")
+    file("\r\n\n".join(map(json.dumps, numbered(3, 9))), "b")
+    file("\n".join(json.dumps(numbered(n, n + 2)) for n in (9, 11, 13)), "c")
+    file(json.dumps(numbered(15, 16)[0] | {"grade": "A"}, indent=1), "d")
+    file("[]\n \n", "e")
+    feed = scan_json_records(spark, str(tmp_path), schema(grade=TEXT))
+    assert rows_of(feed.select("total", "grade")) == [*((n, None) for n in range(15)), (15, "A")]
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+@pytest.mark.parametrize("rest", [" done", "]", ",[]", json.dumps(numbered(2, 4))])
+def test_nothing_after_a_json_array_is_dropped_silently(spark, file, indent, rest):
+    with pytest.raises(JOB_FAILURE):
+        scan_json_records(spark, file(json.dumps(numbered(0, 2), indent=indent) + rest)).collect()
+
+
 def test_a_required_json_field_may_be_null_but_not_absent(spark, file):
     record = {"state": "WA", "date": 20200301, "positive": 1}
     assert scan_json_records(spark, file(json.dumps(record | {"total": None}))).count() == 1
