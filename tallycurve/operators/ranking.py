@@ -52,15 +52,16 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()
     return keys_first(ranked, [*by, "position"])
 
 
-def sort_series(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort ``df`` across partitions and fix the outcome.
+def sort_series(df: DataFrame, order: Sequence[Column], min_partitions: int = 1) -> DataFrame:
+    """Sort ``df`` across at least ``min_partitions`` partitions and fix the outcome.
 
     The borders of a range sort are drawn at random. Fixing them lets later steps, and the retries
     of lost tasks, count on the same rows in the same places.
     """
     settings = df.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = min(int(initial or settings.get("spark.sql.shuffle.partitions")), _MOST_PARTITIONS)
+    usual = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    partitions = min(max(usual, min_partitions), _MOST_PARTITIONS)
     return materialize(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve import model
+from tallycurve.functions.measures import total_or_zero
 from tallycurve.model import AREA, CONFIRMED, METRICS, PLACE, SERIES, THRESHOLD
 from tallycurve.operators import geo, ranking
 from tallycurve.operators.aggregates import country_rollup
 from tallycurve.operators.packed import sum_series, unpack, unpack_aligned
 from tallycurve.operators.reshape import assign_where
 from tallycurve.operators.series import days_since_threshold
+from tallycurve.runtime import materialize
+from tallycurve.sources.csv_tables import ROWS_PER_FILE
 from tallycurve.sources.wide_feeds import CaseFeeds
 
 Deltas = Literal["per_series", "run_on"]
@@ -95,13 +99,15 @@ def series_days_since(
     return _aligned_if_confirmed(unpack_aligned(country_totals(series, length), threshold))
 
 
-def in_series_order(series: DataFrame) -> DataFrame:
+def in_series_order(series: DataFrame, cells_per_partition: int = ROWS_PER_FILE) -> DataFrame:
     """All cells ordered by metric, label, country and date, and numbered from 1.
 
     Only the packed series are sorted. Unpacking them keeps the order within and across partitions.
     """
     order = [*ranking.as_listed("var_name", METRICS), *ranking.ascending(*PLACE)]
-    ordered = ranking.sort_series(series.select(*SERIES, "dates", "counts"), order)
+    series = materialize(series.select(*SERIES, "dates", "counts"))
+    cells = series.agg(total_or_zero(F.size("dates"))).first()[0]
+    ordered = ranking.sort_series(series, order, math.ceil(cells / cells_per_partition))
     return ranking.number_rows(unpack(ordered)).select("position", *SERIES, "date", "var")
 
 

@@ -64,7 +64,7 @@ def sorted_series_export(
 ) -> DataFrame:
     """Export the cells to CSV files that, taken in name order, hold them in series order."""
     table = cases.in_series_order(read_feeds(spark, data_dir).series())
-    sink_csv(table, job_folder(spark, output_dir, "sorted_series"))
+    sink_csv(table, job_folder(spark, output_dir, "sorted_series"), ordered=True)
     return table
 
 
