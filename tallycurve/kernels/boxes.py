@@ -1,46 +1,65 @@
-"""Cutting a vector space into boxes of about equal population, and searching within one box."""
+"""Cutting a box of vectors into parts of about equal population, and searching within one box."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
-# A k-d tree on principal axes: the rotation, then each node's axis and border. The children of
-# node n are 2n and 2n + 1, and the nodes beyond the arrays' end are the boxes.
-Cuts = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The cuts of a box are a small k-d tree: each node's axis and border. The children of node n are 2n
+# and 2n + 1, and the nodes from this number on are the parts. An infinite border cuts nothing.
+PARTS = 64
+
+_DIFFERENCES_AT_ONCE = 1 << 20
 
 
-def choose_cuts(sample: np.ndarray, depth: int) -> Cuts:
-    """Halve ``sample`` ``depth`` times, each part along the axis on which it varies most."""
+def principal_axes(sample: np.ndarray) -> np.ndarray:
+    """The rotation that lines the axes up with the directions in which ``sample`` varies."""
     centred = sample - sample.mean(axis=0)
-    rotation = np.linalg.eigh(centred.T @ centred)[1]
-    axes, borders = np.zeros(2**depth, dtype=int), np.full(2**depth, np.inf)
-    parts = {1: sample @ rotation}
-    for node in range(1, 2**depth):
+    return np.linalg.eigh(centred.T @ centred)[1]
+
+
+def cut_box(sample: pa.Table, rotation: np.ndarray, box_size: int) -> pa.Table:
+    """A box's cuts, by halving a sample of its ``members`` along the axis that varies most."""
+    nodes = min(1 << math.ceil(math.log2(sample["members"][0].as_py() / box_size)), PARTS)
+    axes, borders = np.zeros(PARTS, dtype=np.int32), np.full(PARTS, np.inf)
+    parts = {1: np.unique(_matrix(sample["vector"].combine_chunks()), axis=0) @ rotation}
+    for node in range(1, nodes):
         part = parts.pop(node)
         if len(part) > 1:
             axes[node] = part.var(axis=0).argmax()
             borders[node] = np.median(np.unique(part[:, axes[node]]))
         upper = part[:, axes[node]] > borders[node]
         parts[2 * node], parts[2 * node + 1] = part[~upper], part[upper]
-    return rotation, axes, borders
+    box = {name: sample[name][:1] for name in ("box", "members")}
+    return pa.table(box | {"axes": [axes], "borders": [borders]})
 
 
-def boxes_within(cuts: Cuts, vectors: pa.Array, reach: pa.Array) -> pa.Array:
-    """Per vector, its own box and every other box that comes closer to it than ``reach``."""
-    rotation, axes, borders = cuts
+def parts_within(
+    rotation: np.ndarray, vectors: pa.Array, reach: pa.Array, *box: pa.Array
+) -> pa.Array:
+    """Per vector, the nearest part of its box and all others that are closer than ``reach``.
+
+    ``box`` gives the squared gaps to the box along each axis, and the box's axes and borders. Each
+    part comes with the gaps to it.
+    """
+    gaps, axes, borders = map(_matrix, box)
     points, limit = _matrix(vectors) @ rotation, reach.to_numpy() ** 2
-    row, node, gaps = np.arange(len(points)), np.ones(len(points), dtype=int), np.zeros_like(points)
-    while node[0] < len(axes):
-        offset = points[row, axes[node]] - borders[node]
+    row, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
+    while node[0] < PARTS:
+        axis = axes[row, node]
+        offset = points[row, axis] - borders[row, node]
         near = 2 * node + (offset > 0)
         far_gaps = gaps.copy()
-        far_gaps[np.arange(len(row)), axes[node]] = offset**2
+        far_gaps[np.arange(len(row)), axis] = offset**2
         crosses = far_gaps.sum(axis=1) < limit[row]
         row, node = np.append(row, row[crosses]), np.append(near, near[crosses] ^ 1)
         gaps = np.vstack([gaps, far_gaps[crosses]])
-    offsets = np.append(0, np.bincount(row).cumsum())
-    return pa.ListArray.from_arrays(offsets, node[np.argsort(row, kind="stable")])
+    order = np.argsort(row, kind="stable")
+    gaps = pa.ListArray.from_arrays(np.arange(len(row) + 1) * gaps.shape[1], gaps[order].ravel())
+    parts = pa.StructArray.from_arrays([node[order] - PARTS, gaps], ["part", "gaps"])
+    return pa.ListArray.from_arrays(np.append(0, np.bincount(row).cumsum()), parts)
 
 
 def nearest_in_box(seekers: pa.Table, residents: pa.Table, k: int) -> pa.Table:
@@ -49,12 +68,14 @@ def nearest_in_box(seekers: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     k = min(k, len(residents))
     found, distances = np.empty((len(seekers), k), dtype=int), np.empty((len(seekers), k))
     if k and len(seekers):
-        homes = _matrix(residents["vector"].combine_chunks())
-        for row, point in enumerate(_matrix(seekers["vector"].combine_chunks())):
-            apart = homes - point
-            distance = np.sqrt(np.einsum("ij,ij->i", apart, apart))
-            found[row] = np.argsort(distance, kind="stable")[:k]
-            distances[row] = distance[found[row]]
+        points, homes = (_matrix(rows["vector"].combine_chunks()) for rows in (seekers, residents))
+        at_once = max(1, _DIFFERENCES_AT_ONCE // homes.size)
+        for first in range(0, len(points), at_once):
+            block = slice(first, first + at_once)
+            apart = points[block, None] - homes
+            distance = np.sqrt(np.einsum("sij,sij->si", apart, apart))
+            found[block] = _least(distance, k)
+            distances[block] = np.take_along_axis(distance, found[block], axis=1)
     return pa.table(
         {
             "id": seekers["id"].take(np.arange(len(seekers)).repeat(k)),
@@ -64,5 +85,13 @@ def nearest_in_box(seekers: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     )
 
 
+def _least(values: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` least values, the first among equals, without a sort."""
+    bar = np.partition(values, k - 1, axis=1)[:, k - 1 : k]
+    below, level = values < bar, values == bar
+    chosen = below | (level & (level.cumsum(axis=1) <= k - below.sum(axis=1, keepdims=True)))
+    return np.nonzero(chosen)[1].reshape(-1, k)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)

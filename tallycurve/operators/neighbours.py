@@ -12,20 +12,22 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycurve.kernels.boxes import Cuts, boxes_within, choose_cuts, nearest_in_box
-from tallycurve.operators.joins import join_on, shuffled
+from tallycurve.kernels.boxes import PARTS, cut_box, nearest_in_box, parts_within, principal_axes
+from tallycurve.operators.joins import join_groups, join_on, shuffled
 from tallycurve.operators.ranking import ascending, top_n
 from tallycurve.runtime import materialize
 
 BOX_SIZE = 256
 
-# The cuts come from a sample, as the borders of a range sort do. These two limits bound that sample
-# at about half a million vectors and the broadcast cuts at 1 MB; beyond them the boxes grow.
-_SAMPLE_PER_BOX = 8
-_MAX_DEPTH = 16
+# Cuts come from samples of about this size, as the borders of a range sort do. Only the one that
+# turns the axes is fetched; each box is sampled and cut on the executors.
+_SAMPLE = 1024
+
+# So many levels of cuts fit a box's 64-bit number, which allows for 10^18 boxes.
+_LEVELS = 10
 
 # Added to each reach, so that float error in the rotation can never hide a box.
 _SLACK = 1e-9
@@ -68,11 +70,9 @@ def nearest_neighbours(
 def _nearest_points(points: DataFrame, k: int, box_size: int) -> DataFrame:
     """Rows (id, found, distance) that include each point's ``k`` nearest, itself among them."""
     kind = points.schema["id"].dataType.simpleString()
-    cuts = points.sparkSession.sparkContext.broadcast(_sampled_cuts(points, box_size))
-
-    @F.arrow_udf("array<bigint>")
-    def boxes(vectors: pa.Array, reach: pa.Array) -> pa.Array:
-        return boxes_within(cuts.value, vectors, reach)
+    sample = points.where(F.pmod(F.xxhash64("vector"), max(points.count(), 1)) < _SAMPLE).collect()
+    rotation = principal_axes(np.array(sorted(row.vector for row in sample) or [[0.0]]))
+    housed, levels = _house(points, rotation, box_size)
 
     def search(seekers: DataFrame, residents: DataFrame) -> DataFrame:
         return (
@@ -85,17 +85,53 @@ def _nearest_points(points: DataFrame, k: int, box_size: int) -> DataFrame:
             )
         )
 
-    housed = materialize(points.withColumn("box", boxes("vector", F.lit(0.0))[0]))
     reach = F.when(F.count("*") >= k, F.max("distance") + _SLACK).otherwise(math.inf)
     reaches = search(housed, housed).groupBy("id").agg(reach.alias("reach"))
-    seekers = points.join(shuffled(reaches), "id")
-    return search(seekers.withColumn("box", F.explode(boxes("vector", "reach"))), housed)
+    seekers = points.join(shuffled(reaches), "id").withColumns(_whole_space() | _no_gaps())
+    for cuts in levels:
+        seekers = _descend(seekers, cuts, rotation)
+    return search(seekers, housed)
+
+
+def _house(
+    points: DataFrame, rotation: np.ndarray, box_size: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Cut the crowded boxes until none is left: the points with their box, and the levels' cuts."""
+    housed, levels = points.withColumns(_whole_space()), []
+    while len(levels) < _LEVELS:
+        sizes = housed.groupBy("box").agg(F.count("*").alias("members"))
+        crowded = materialize(sizes.where(F.col("members") > 2 * box_size))
+        if crowded.isEmpty():
+            break
+        sampled = F.pmod(F.xxhash64("vector", "box"), "members") < _SAMPLE
+        boxes = join_groups(housed, crowded, "box").where(sampled).groupBy("box")
+        cuts = boxes.applyInArrow(
+            lambda sample: cut_box(sample, rotation, box_size),
+            "box long, members long, axes array<int>, borders array<double>",
+        )
+        levels.append(materialize(cuts))
+        staying = housed.withColumns({"reach": F.lit(0.0)} | _no_gaps())
+        housed = materialize(_descend(staying, levels[-1], rotation).select(*housed.columns))
+    return housed, levels
+
+
+def _descend(rows: DataFrame, cuts: DataFrame, rotation: np.ndarray) -> DataFrame:
+    """Move each row from its box into all parts of that box within its reach."""
+
+    @F.arrow_udf("array<struct<part: long, gaps: array<double>>>")
+    def parts(*columns: pa.Array) -> pa.Array:
+        return parts_within(rotation, *columns)
+
+    uncut = {"axes": 0, "borders": math.inf}
+    box = [F.coalesce(name, F.array_repeat(F.lit(value), PARTS)) for name, value in uncut.items()]
+    within = F.inline(parts("vector", "reach", "gaps", *box))
+    entered = join_groups(rows, cuts, "box", "left").select("id", "vector", "reach", "box", within)
+    return entered.withColumn("box", F.col("box") * PARTS + F.col("part")).drop("part")
+
+
+def _whole_space() -> dict[str, Column]:
+    return {"box": F.lit(0).cast("long")}
 
 
-def _sampled_cuts(points: DataFrame, box_size: int) -> Cuts | None:
-    count = points.count()
-    if not count:
-        return None
-    depth = min(max(math.ceil(math.log2(count / box_size)), 1), _MAX_DEPTH)
-    sample = points.orderBy(F.xxhash64("vector")).select("vector").take(_SAMPLE_PER_BOX << depth)
-    return choose_cuts(np.array([row.vector for row in sample]), depth)
+def _no_gaps() -> dict[str, Column]:
+    return {"gaps": F.array_repeat(F.lit(0.0), F.size("vector"))}
