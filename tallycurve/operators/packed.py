@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tallycurve.model import THRESHOLD
 from tallycurve.operators.reshape import once
 
+# An aggregation has a column for at most this many dates. A longer calendar is cut into blocks.
+BLOCK = 96
+
 
 def key_columns(series: DataFrame) -> list[str]:
     """Every column but the two arrays."""
@@ -31,7 +34,11 @@ def dated_counts() -> Column:
 
 def count_on(day: Column, dates: Column | str, counts: Column | str) -> Column:
     """The count for ``day`` in a series without lead-in, or null if it lacks that date."""
-    return F.get(counts, F.array_position(dates, day).cast("int") - 1)
+    # Unless days are missing on both sides of it, a date's distance from an end gives its index.
+    from_start = F.datediff(day, F.get(dates, 0))
+    from_end = F.size(dates) - 1 + F.datediff(day, F.try_element_at(dates, F.lit(-1)))
+    guesses = (F.when(F.get(dates, index) == day, index) for index in (from_start, from_end))
+    return F.get(counts, F.coalesce(*guesses, F.array_position(dates, day).cast("int") - 1))
 
 
 def ever_falls() -> Column:
@@ -83,12 +90,50 @@ def sum_series(
     if length is None:
         length = series.agg(F.max(F.size("counts"))).first()[0] or 0
     term = "coalesce(get(counts, {0}) - get(counts, {0} - 1), 0)" if changes else "get(counts, {0})"
-    sums = ", ".join(f"sum({term.format(index)})" for index in range(length))
-    totals = F.slice(F.expr(f"CAST(array({sums}) AS ARRAY<BIGINT>)"), 1, F.max(F.size("counts")))
+    if length > BLOCK:
+        terms = F.expr(f"transform(counts, (count, day) -> {term.format('day')})")
+        return combine_blocks(series.withColumn("counts", terms), keys, "sum", ["dates"])
+    totals = F.slice(per_date("sum", term, length), 1, F.max(F.size("counts")))
     summed = series.groupBy(*keys, "dates").agg(totals.alias("totals"))
     return once(summed, counts=F.col("totals")).drop("totals")
 
 
+def per_date(function: str, term: str, length: int) -> Column:
+    """An array of the SQL aggregate ``function`` over ``term``, formatted with each index.
+
+    Spark would fuse all of them into one method, which takes the JVM tens of seconds to optimize.
+    It fuses no step that holds a lambda, so the first term passes through one.
+    """
+    terms = [term.format(index) for index in range(length)]
+    terms[:1] = [f"transform(array({first}), same -> same)[0]" for first in terms[:1]]
+    return F.expr(f"CAST(array({', '.join(f'{function}({t})' for t in terms)}) AS ARRAY<BIGINT>)")
+
+
+def combine_blocks(
+    series: DataFrame, keys: Sequence[str], function: str, greatest: Sequence[str]
+) -> DataFrame:
+    """Aggregate ``counts`` date by date per key, with a plan that does not grow with the calendar.
+
+    Of the columns ``greatest``, which travel with the first block, each key keeps the greatest.
+    """
+    first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("counts"), F.lit(1)), F.lit(BLOCK)))
+    blocks = series.withColumn("__first", first).select(
+        *keys,
+        "__first",
+        F.slice("counts", "__first", BLOCK).alias("block"),
+        *(F.when(F.col("__first") == 1, F.col(name)).alias(name) for name in greatest),
+    )
+    carried = [F.max(name).alias(name) for name in greatest]
+    combined = F.slice(per_date(function, "get(block, {})", BLOCK), 1, F.max(F.size("block")))
+    in_order = F.sort_array(F.collect_list(F.struct("__first", "block")))
+    return (
+        blocks.groupBy(*keys, "__first")
+        .agg(*carried, combined.alias("block"))
+        .groupBy(*keys)
+        .agg(*carried, F.flatten(in_order["block"]).alias("counts"))
+    )
+
+
 def without_nulls(series: DataFrame) -> DataFrame:
     """Keep of each series only the dates that have a count."""
     counts = dated_counts()

@@ -22,9 +22,9 @@ from tallycurve.functions.numbers import cast_double
 from tallycurve.functions.text import empty_to_null
 from tallycurve.model import DOUBLE, LONG, PLACE, SERIES, InputError
 from tallycurve.operators.filters import filter_members, shared_filter
-from tallycurve.operators.packed import unpack
+from tallycurve.operators.packed import BLOCK, combine_blocks, per_date, unpack
 from tallycurve.operators.reshape import once, union_all
-from tallycurve.runtime import WIDE_ROW_DEFAULTS, concurrently, set_defaults
+from tallycurve.runtime import concurrently
 from tallycurve.sources.csv_tables import read_header, scan_text_csv, typed
 
 COORDINATES = ("lat", "long")
@@ -75,7 +75,6 @@ class WideFeed:
         for name in header[: len(ID_COLUMNS)]:
             if any(re.fullmatch(shape, name) for shape in _HEADER_SHAPES):
                 raise InputError(f"The {metric} feed has the date {name} in place of an id column")
-        set_defaults(table.sparkSession, WIDE_ROW_DEFAULTS)
         return cls(metric, table.toDF(*ID_COLUMNS, *map(_column, dates)), tuple(sorted(dates)))
 
     @property
@@ -95,8 +94,15 @@ class WideFeed:
     def numbered(self, length: int) -> DataFrame:
         """The rows with their metric, and the counts read as ``length`` numbered columns."""
         counts = zip_longest(range(length), map(_column, self.dates_read), fillvalue="NULL")
-        renamed = (f"CAST({column} AS BIGINT) AS count_{index}" for index, column in counts)
-        rows = (self.rows if self.dates else self.rows.limit(0)).selectExpr(*ID_COLUMNS, *renamed)
+        return self._with(*(f"CAST({column} AS BIGINT) AS count_{n}" for n, column in counts))
+
+    def packed(self) -> DataFrame:
+        """The rows with their metric, and the counts read as the array ``counts``."""
+        columns = ", ".join(map(_column, self.dates_read))
+        return self._with(f"CAST(array({columns}) AS ARRAY<BIGINT>) AS counts")
+
+    def _with(self, *counts: str) -> DataFrame:
+        rows = (self.rows if self.dates else self.rows.limit(0)).selectExpr(*ID_COLUMNS, *counts)
         return rows.withColumn("var_name", F.lit(self.metric))
 
 
@@ -144,8 +150,10 @@ class CaseFeeds:
 
     def series(self) -> DataFrame:
         """A packed row per metric and place. Repeats merge into each column's greatest value."""
+        if self.length > BLOCK:
+            return self._dated(combine_blocks(self._packed(), SERIES, "max", COORDINATES))
         coordinates = (F.max(name).alias(name) for name in COORDINATES)
-        greatest = [*coordinates, self._counts("max(count_{})")]
+        greatest = [*coordinates, per_date("max", "count_{}", self.length).alias("counts")]
         if len(self.feeds) > 1:
             return self._dated(self._stacked().groupBy(*SERIES).agg(*greatest))
 
@@ -155,24 +163,22 @@ class CaseFeeds:
 
     def unmerged(self) -> DataFrame:
         """A packed row per row of each feed, repeats included."""
-        return self._dated(self._stacked().select("*", self._counts("count_{}")))
+        return self._dated(self._packed())
 
     def cells(self) -> DataFrame:
         """The long form: one row per metric, place and date, null counts included."""
         return unpack(self.series())
 
     def _stacked(self) -> DataFrame:
-        cleaned = {key: empty_to_null(F.col(key)) for key in PLACE}
-        cleaned |= {name: cast_double(F.col(name)) for name in COORDINATES}
-        return union_all(feed.numbered(self.length) for feed in self.feeds).withColumns(cleaned)
+        return _cleaned(union_all(feed.numbered(self.length) for feed in self.feeds))
 
-    def _counts(self, template: str) -> Column:
-        return _array(map(template.format, range(self.length)), "BIGINT").alias("counts")
+    def _packed(self) -> DataFrame:
+        return _cleaned(union_all(feed.packed() for feed in self.feeds))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         """Give each row its feed's dates, and cut off the counts that only padded it."""
         feeds = [(feed, F.col("var_name") == feed.metric) for feed in self.feeds]
-        dates = (F.when(own, _array((f"DATE'{d}'" for d in f.dates), "DATE")) for f, own in feeds)
+        dates = (F.when(own, _calendar(feed.dates)) for feed, own in feeds)
         lengths = (F.when(own, len(feed.dates_read)) for feed, own in feeds)
         padded = any(len(feed.dates_read) < self.length for feed in self.feeds)
         counts = F.slice("counts", 1, F.coalesce(*lengths)) if padded else F.col("counts")
@@ -206,6 +212,17 @@ def scan_wide_csv(spark: SparkSession, metric: str, path: str) -> WideFeed:
     return replace(feed, rows=rows.selectExpr(*ID_COLUMNS, *by_date))
 
 
+def _cleaned(rows: DataFrame) -> DataFrame:
+    cleaned = {key: empty_to_null(F.col(key)) for key in PLACE}
+    return rows.withColumns(cleaned | {name: cast_double(F.col(name)) for name in COORDINATES})
+
+
+def _calendar(days: Sequence[date]) -> Column:
+    """The dates as a single constant; an expression for each would slow every later analysis."""
+    listed = F.split(F.lit(" ".join(map(str, days))), " ")
+    return F.array_remove(listed, "").cast("array<date>")
+
+
 def _column(day: date) -> str:
     return "on_" + day.isoformat().replace("-", "_")
 

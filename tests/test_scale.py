@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import csv
+import math
 import pickle
 import re
 import subprocess
 import sys
+from datetime import date, timedelta
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallycurve import catalog, runtime
 from tallycurve.kernels import boxes, isotonic, patches, smoothing
-from tallycurve.operators import joins, ranking
+from tallycurve.operators import joins, neighbours, packed, ranking
 from tallycurve.operators.filters import cross_filter
 from tallycurve.plans.dashboards.reports import distinct_picks, per_selection
-from tallycurve.plans.published.cases import clean_data
+from tallycurve.plans.published.cases import clean_data, in_series_order
+from tallycurve.sources.csv_tables import sink_csv
 from tallycurve.sources.state_codes import code_table
+from tallycurve.sources.tables import read_feeds
 from tallycurve.sources.wide_feeds import CaseFeeds
+from tests import datasets
 from tests.helpers import assert_same, expected, final_plan, settings
 
 QUERIES = catalog.queries()
@@ -131,10 +138,47 @@ def test_a_column_per_date_never_ends_up_in_one_fused_method(spark, small_dir, n
     assert marks and not any(mark.startswith("*") for mark in marks)
 
 
-def test_a_setting_of_the_session_is_left_alone(spark, small_dir):
-    with settings(spark, {"spark.sql.codegen.maxFields": 77}):
-        QUERIES["threshold_counts"](spark, small_dir)
-        assert spark.conf.get("spark.sql.codegen.maxFields") == "77"
+def test_the_settings_of_a_session_are_left_alone(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    QUERIES["threshold_counts"](session, small_dir)
+    assert session.conf.getAll == before
+
+
+def test_years_of_dates_are_merged_and_added_in_blocks(spark, tmp_path):
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(1_100)]
+    places = [(str(n % 20), "US", 0.0, 0.0, *(n * day for day in range(1_100))) for n in range(40)]
+    folder = datasets.write({"conf_feed": datasets.wide_table(days, places)}, tmp_path)
+    feeds = read_feeds(spark, folder, "conf")
+    totals = packed.sum_series(feeds.series(), ["country"], feeds.length)
+    assert totals.collect() == [("US", days, [sum(range(20, 40)) * day for day in range(1_100)])]
+
+
+def test_an_export_keeps_its_order_in_as_many_files_as_its_size_needs(spark, awkward_dir, tmp_path):
+    table = in_series_order(read_feeds(spark, awkward_dir).series(), cells_per_partition=300)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        sink_csv(table, str(tmp_path), ordered=True)
+    parts = sorted(tmp_path.glob("part-*"))
+    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines(True))]
+    assert [int(row["position"]) for row in rows] == list(range(1, table.count() + 1))
+    assert len(parts) == math.ceil(len(rows) / 300)
+
+
+def test_a_search_for_neighbours_fetches_one_small_sample_and_keeps_boxes_small(spark, monkeypatch):
+    points = spark.range(20_000, numPartitions=40).select(
+        "id", F.array(F.rand(1), F.rand(2) ** 9).alias("vector")
+    )
+    fetched, collect = [], type(points).collect
+
+    def counting(df):
+        fetched.extend(rows := collect(df))
+        return rows
+
+    monkeypatch.setattr(type(points), "collect", counting)
+    neighbours.nearest_neighbours(points, "id", "vector", 5)
+    assert len(fetched) < 1_500
+    housed, levels = neighbours._house(points, np.eye(2), box_size=8)
+    assert len(levels) > 1 and housed.groupBy("box").count().agg(F.max("count")).first()[0] <= 16
 
 
 def test_a_measured_side_is_broadcast_only_while_it_is_small(spark):
