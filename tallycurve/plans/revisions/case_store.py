@@ -19,8 +19,9 @@ from tallycurve.operators.filters import filter_mask
 from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import conform
+from tallycurve.runtime import materialize
 from tallycurve.sources import files
-from tallycurve.sources.keyed_table import KeyedTable
+from tallycurve.sources.keyed_table import KeyedTable, fingerprint
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,22 @@ class FeedCells:
         kept = filter_mask(marked, F.col("marked"), keep=False)
         return conform(kept, cells.schema).unionByName(cells)
 
+    def flagged(self, cells: DataFrame) -> DataFrame:
+        """``cells`` with ``in_feeds``, which is true where the series have the same cell."""
+        calendars = self.series.select(*SERIES, "dates")
+        dated = join_on(cells, broadcast_if_few(calendars, bounded_by=calendars), SERIES, "left")
+        return dated.withColumn("in_feeds", F.array_contains("dates", F.col("date"))).drop("dates")
+
+    def history(self, starts: DataFrame) -> DataFrame:
+        """The cells of the series in ``starts``, each with its series' ``start``.
+
+        Of the cells before that date, only the last is unpacked.
+        """
+        earlier = F.size(F.filter("dates", lambda day: day < F.col("start")))
+        recent = F.slice("dates", F.greatest(earlier, F.lit(1)), F.size("dates"))
+        series = join_on(self.series, broadcast_if_few(starts), SERIES)
+        return unpack(series.withColumn("dates", recent))
+
     def _marked(self, cells: DataFrame, how: str) -> DataFrame:
         # Most updates are for new days, and those can match nothing.
         revisions = cells.where(F.col("date") <= F.lit(self.last_date))
@@ -65,36 +82,15 @@ class CaseStore:
 
     @classmethod
     def open(cls, series: DataFrame, path: str, schema: StructType) -> CaseStore:
-        """Open the table at ``path``, storing the packed ``series`` first if it has none yet."""
+        """Open the table at ``path``, first storing the packed ``series`` if they have changed."""
         spark = series.sparkSession
-        seed = series.select(*(c for c in series.columns if c in schema.names), "dates", "counts")
+        kept = (name for name in series.columns if name in schema.names)
+        seed = materialize(series.select(*kept, "dates", "counts"))
         feeds = KeyedTable(spark, files.join(path, "feeds"), seed.schema, SERIES)
-        if not feeds.exists():
-            feeds.upsert(seed)
-        revisions = KeyedTable(spark, files.join(path, "revisions"), schema, CELL)
+        feeds.start_from(seed, fingerprint(seed.withColumn("dates", F.xxhash64("dates"))))
+        revisions = KeyedTable(spark, files.join(path, "revisions"), schema, CELL, SERIES)
         return cls(FeedCells.of(feeds.read()), revisions)
 
     def read(self) -> DataFrame:
         """Every current cell."""
         return self.feeds.overlaid(self.revisions.read(), self.revisions.written_keys())
-
-    def upsert(self, cells: DataFrame) -> DataFrame:
-        """Replace or add ``cells`` in one step, and return them as stored."""
-        return self.revisions.upsert(cells)
-
-    def cells_among(self, cells: DataFrame) -> DataFrame:
-        """For each key in ``cells``, the feeds' row and the current revision, where they exist."""
-        fed = conform(self.feeds.among(cells), self.revisions.schema)
-        return fed.unionByName(self.revisions.read(matching=cells.select(*CELL)))
-
-    def history(self, starts: DataFrame) -> DataFrame:
-        """The current cells of the series in ``starts``, each with its series' ``start``.
-
-        Of the feeds' cells before that date, only the last is unpacked.
-        """
-        starts = broadcast_if_few(starts)
-        earlier = F.size(F.filter("dates", lambda day: day < F.col("start")))
-        recent = F.slice("dates", F.greatest(earlier, F.lit(1)), F.size("dates"))
-        series = join_on(self.feeds.series, starts, SERIES).withColumn("dates", recent)
-        revised = join_on(self.revisions.read(), starts, SERIES)
-        return FeedCells(series, self.feeds.last_date).overlaid(revised)

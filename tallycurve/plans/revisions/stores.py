@@ -1,7 +1,8 @@
 """Stored tables that take in revisions.
 
 Every job here writes only the rows that change, in one step that either completes or does not
-count. Running it again, with the same input or after a stop, is always safe.
+count. Running it again, with the same input or after a stop, is always safe. A table remembers a
+fingerprint of the feeds that it started from, and takes in the new ones when they change.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve import model
-from tallycurve.model import CELL, INSTANT, INT, LONG, STATE_DAY, TEXT, schema
+from tallycurve.model import CELL, DATE, INSTANT, INT, LONG, STATE_DAY, TEXT, schema
 from tallycurve.operators.aggregates import greatest_row, sorted_groups
 from tallycurve.operators.filters import filter_members
 from tallycurve.operators.geo import resolve_areas
@@ -22,10 +23,10 @@ from tallycurve.plans.published.cases import days_since, series_days_since
 from tallycurve.plans.published.testing import states_daily_tests
 from tallycurve.plans.revisions import updates
 from tallycurve.plans.revisions.case_store import CaseStore, FeedCells
-from tallycurve.sources.keyed_table import KeyedTable
+from tallycurve.runtime import materialize
+from tallycurve.sources.keyed_table import KeyedTable, fingerprint
 from tallycurve.sources.testing_answers import ANSWER_RECORDS, RECORD_ORDER
 
-MERGED_CELLS = schema(updates.STAMPED_CELLS, action=TEXT)
 REVISED_CASES = schema(updates.CHANGE_CELLS, final_state=TEXT, action=TEXT)
 
 # The published columns, the answer that each row came from, and positive before its zero-fill.
@@ -50,54 +51,56 @@ def time_slices(df: DataFrame, instant: str, count: int) -> list[DataFrame]:
 
 
 def merge_case_updates(series: DataFrame, batches: Iterable[DataFrame], path: str) -> DataFrame:
-    """Store the packed feeds unless that has been done, and merge each batch of updates in.
+    """Store the packed feeds, and merge each batch of updates in. Earlier updates stay.
 
     Returns the stored table's cells. ``action`` says whether a cell is ``kept`` as the feeds had
     it, ``updated`` since, or ``inserted`` by an update.
     """
-    store = CaseStore.open(series, path, MERGED_CELLS)
+    store = CaseStore.open(series, path, updates.STAMPED_CELLS)
+    table = store.revisions
     for batch in batches:
-        offered = updates.cell_updates(batch)
-        stored = store.cells_among(offered).withColumn("stored", F.lit(True))
-
-        # A stored row beats its own update delivered again, so a repeated batch writes nothing.
-        judged = sorted_groups(union_all([stored, offered]), CELL).agg(
-            F.max(F.struct(*updates.UPDATE_ORDER, "stored", "var")).alias("winner"),
-            F.bool_or(F.col("stored") & ~F.col("action").eqNullSafe("inserted")).alias("in_feeds"),
-        )
-        won = judged.select(*CELL, "in_feeds", "winner.*").where(F.col("stored").isNull())
-        action = F.when(F.col("in_feeds"), "updated").otherwise("inserted")
-        store.upsert(won.withColumn("action", action))
-    return store.read().select(*CELL, "var", "update_id", "action").fillna("kept", "action")
+        offered = updates.current_updates(batch)
+        if table.exists():
+            offered = materialize(offered)
+            stored = table.read(matching=offered.select(*CELL)).withColumn("stored", F.lit(True))
+            # A stored row beats its own update delivered again, so a repeated batch writes nothing.
+            order = [*updates.UPDATE_ORDER, "stored"]
+            winners = greatest_row(union_all([offered, stored]), CELL, order)
+            offered = winners.where(F.col("stored").isNull())
+        table.upsert(offered)
+    action = F.when(F.col("in_feeds"), "updated").otherwise("inserted").alias("action")
+    revised = store.feeds.flagged(table.read()).select(*CELL, "var", "update_id", action)
+    return store.feeds.overlaid(revised, table.written_keys()).fillna("kept", "action")
 
 
 def refresh_clean_data(
     series: DataFrame, log: DataFrame, codes: DataFrame, path: str
 ) -> tuple[CaseStore, DataFrame]:
-    """Store the case table unless that has been done, and bring it up to date with ``log``.
+    """Store the case table, and on top of it the rows that ``log`` changes.
 
-    Returns the table and the rows that changed, each with its ``action``. An update that changes no
-    figure leaves no trace, so ``log`` must be the whole log, not one batch of it.
+    Returns the table and those rows, each with its ``action``. They are measured against the feeds
+    and not against the last run, so ``log`` must be the whole log, and a retry reports them again.
     """
     store = CaseStore.open(resolve_areas(series, codes), path, REVISED_CASES)
-    revised = updates.revised_rows(store.history(updates.earliest_updates(log)), log)
-    changed = revised.where(F.col("action") != "confirmed")
-    return store, store.upsert(resolve_areas(changed, codes))
+    history = store.feeds.history(updates.earliest_updates(log))
+    revised = updates.revised_rows(conform(history, schema(updates.CHANGE_CELLS, start=DATE)), log)
+    changed = materialize(resolve_areas(revised.where(F.col("action") != "confirmed"), codes))
+    store.revisions.start_from(changed, fingerprint(changed))
+    return store, store.revisions.read()
 
 
 def refresh_days_since(
     series: DataFrame, log: DataFrame, path: str
 ) -> tuple[KeyedTable, DataFrame]:
-    """Store the country totals unless that has been done, and renew the countries in ``log``.
+    """Store the country totals, and renew the countries in ``log``.
 
     Returns the table, and its rows beside their values from the packed feeds alone. A new total is
     the feeds' total, less the cells that were replaced, plus the current updates. A revision across
     100 shifts all of a country's aligned days, so a country's rows are replaced together.
     """
     table = KeyedTable(series.sparkSession, path, model.DAYS_SINCE, ["country"])
-    original = series_days_since(series)
-    if not table.exists():
-        original = table.upsert(original)
+    original = materialize(series_days_since(series))
+    table.start_from(original, fingerprint(original))
 
     replaced = FeedCells.of(series).among(updates.cell_updates(log))
     terms = [
@@ -114,21 +117,21 @@ def refresh_days_since(
 def upsert_test_records(
     feed_records: DataFrame, batches: Iterable[DataFrame], codes: DataFrame, path: str
 ) -> KeyedTable:
-    """Store the test table unless that has been done, and merge each batch of answer records in.
+    """Store the test table, and merge each batch of answer records in. Earlier answers stay.
 
     A record replaces the whole row of its state and day. It can shift the state's changes and all
     its aligned days, so each state in a batch is derived anew and replaced as a whole.
     """
 
-    def derived(records: DataFrame) -> DataFrame:
-        return states_daily_tests(records.withColumn("reported_positive", F.col("positive")), codes)
+    def derived(stored: DataFrame, records: DataFrame) -> DataFrame:
+        reported = stored.withColumn("positive", F.col("reported_positive"))
+        contenders = union_all([conform(reported, ANSWER_RECORDS), records])
+        winners = greatest_row(contenders, STATE_DAY, RECORD_ORDER)
+        return states_daily_tests(winners.withColumn("reported_positive", F.col("positive")), codes)
 
     table = KeyedTable(codes.sparkSession, path, STORED_TESTS, ["state"])
-    if not table.exists():
-        table.upsert(derived(feed_records))
+    feed_records, answered = materialize(feed_records), table.read().dropna(subset="response_id")
+    table.start_from(derived(answered, feed_records), fingerprint(feed_records, codes))
     for batch in batches:
-        stored = table.read(matching=batch.select("state"))
-        reported = stored.withColumn("positive", F.col("reported_positive"))
-        contenders = union_all([conform(reported, ANSWER_RECORDS), batch])
-        table.upsert(derived(greatest_row(contenders, STATE_DAY, RECORD_ORDER)))
+        table.upsert(derived(table.read(matching=batch.select("state")), batch))
     return table

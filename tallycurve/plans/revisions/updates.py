@@ -25,10 +25,10 @@ STAMPED_CELLS = schema(CASE_CELLS, published_at=INSTANT, update_id=LONG)
 CHANGE_CELLS = schema(STAMPED_CELLS, new_cases_t0=LONG, new_cases_t1=LONG)
 
 
-def cell_updates(log: DataFrame) -> DataFrame:
+def cell_updates(log: DataFrame, *also: str) -> DataFrame:
     """The update log, batch or stream, with its places spelt as in the case table."""
     place = {"region": empty_to_null(F.col("state")), "country": empty_to_null(F.col("country"))}
-    return log.withColumns(place).select(*STAMPED_CELLS.names)
+    return log.withColumns(place).select(*STAMPED_CELLS.names, *also)
 
 
 def current_updates(log: DataFrame) -> DataFrame:

@@ -2,40 +2,58 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycurve.model import DATE, INSTANT, LONG, schema
+from tallycurve.model import DATE, INSTANT, INT, LONG, schema
 from tallycurve.operators.joins import broadcast_if_few, join_on
 from tallycurve.operators.reshape import conform, empty_table
-from tallycurve.runtime import step
+from tallycurve.runtime import materialize, step
 from tallycurve.sources import files
 
 _VERSION = "table_version"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_FOLDER = re.compile(rf"\d{{12}}-({_CHANGES}|{_SNAPSHOT})")
+_FOLDER = re.compile(
+    r"(?P<version>\d{12})-(?:changes|merged-(?P<first>\d{12})|snapshot-?(?P<origin>\w*))"
+)
+
+# Each file is sorted by a hash with this many values, in short pages that a reader can skip. Beyond
+# so many wanted values nearly every page is needed, and listing them would only cost time.
+_PART = "table_part"
+_PARTS = 1 << 16
+_PARTS_WORTH_LISTING = 1_000
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1024"}
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A short name for the tables' contents, whatever the order of their rows."""
+    row = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(28)")
+    sums = [tuple(table.agg(F.count("*"), F.sum(row)).first()) for table in tables]
+    return hashlib.sha256(repr(sums).encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which each write replaces all earlier rows of the keys that it holds.
 
-    A write adds one numbered folder with just its own rows, so its cost does not grow with the
-    table. A folder counts only once it is complete, so readers always see a whole table and a
-    stopped write is simply done again. After ``fold_after`` writes the table is rewritten as one
-    snapshot, which keeps reads short. There must be only one writer at a time.
+    A write adds one numbered folder with just its own rows, and a lookup by the columns
+    ``cluster_by``, by default the keys, reads only the pages that can hold them. A folder counts
+    only once it is complete, so readers always see a whole table and a stopped write is simply done
+    again. Beyond ``fold_after`` folders the newest are merged; a large old one joins in only once
+    they come close to its size. There must be only one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    cluster_by: Sequence[str] = ()
     fold_after: int = 16
 
     def exists(self) -> bool:
@@ -44,12 +62,11 @@ class KeyedTable:
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table, oldest first. All others can be expired."""
-        live: list[str] = []
+        live, covered_from = [], math.inf
         for name in reversed(self._folders()):
-            if files.is_complete(self.spark, files.join(self.path, name)):
+            if _last_version(name) < covered_from and files.is_complete(self.spark, self._at(name)):
                 live.insert(0, name)
-                if name.endswith(_SNAPSHOT):
-                    break
+                covered_from = _first_version(name)
         return live
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -57,31 +74,27 @@ class KeyedTable:
 
         The columns of ``matching`` must be keys, or follow from the keys.
         """
-        folders = self.live_folders()
-        if folders and matching is not None:
-            matching = broadcast_if_few(matching.distinct())
-        rows = self._scan(folders[-1:], matching)
-        if later := folders[1:]:
-            rewritten = self._scan(later, matching).groupBy(*self.keys)
-            bound = self._scan(later).select(*self.keys) if matching is None else None
-            newest = broadcast_if_few(rewritten.agg(F.max(_VERSION).alias("__newest")), bound)
-            earlier = self._scan(folders[:-1], matching)
-            replaced = F.col(_VERSION) < F.col("__newest")
-            rows = rows.unionByName(join_on(earlier, newest, self.keys, "left_anti", also=replaced))
-        return rows.drop(_VERSION)
+        return self._current(self.live_folders(), matching)
 
     def written_keys(self) -> DataFrame:
         """The table's keys, with repeats. Unlike :meth:`read`, this needs no join."""
         return self._scan(self.live_folders()).select(*self.keys)
 
+    def start_from(self, rows: DataFrame, origin: str) -> None:
+        """Replace the whole table by ``rows``, unless it already started from the same ``origin``.
+
+        The origin is the :func:`fingerprint` of what the rows are computed from.
+        """
+        live = self.live_folders()
+        if not live or _FOLDER.fullmatch(live[0])["origin"] != origin:
+            self._write(rows, self._next_version(), f"snapshot-{origin}")
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Write ``rows``, which may be computed from this table, and return them as stored."""
-        begun = self._folders()
-        version = int(begun[-1].partition("-")[0]) + 1 if begun else 0
-        written = self._write(rows, version, _CHANGES)
-        if len(self.live_folders()) > self.fold_after:
-            self._write(self.read(), version, _SNAPSHOT)
-        return self._scan([written]).drop(_VERSION)
+        written = self._write(rows, self._next_version(), "changes")
+        if len(live := self.live_folders()) > self.fold_after:
+            self._merge_newest(live)
+        return self._current([written])
 
     def upsert_into_groups(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Write ``rows``, and return all current rows of the groups ``by`` that they touch."""
@@ -98,22 +111,70 @@ class KeyedTable:
                 groups = groups.where(F.col(name).isNull() | (F.col(name) >= earliest))
         return groups
 
-    def _folders(self) -> list[str]:
-        return [name for name in files.names_in(self.spark, self.path) if _FOLDER.fullmatch(name)]
+    def _current(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        scan = self._scan if matching is None or not folders else self._scan_for(matching)
+        rows = scan(folders[-1:])
+        if later := folders[1:]:
+            rewritten = scan(later).groupBy(*self.keys).agg(F.max(_VERSION).alias("__newest"))
+            bound = scan(later).select(*self.keys) if matching is None else None
+            newest, older = broadcast_if_few(rewritten, bound), F.col(_VERSION) < F.col("__newest")
+            kept = join_on(scan(folders[:-1]), newest, self.keys, "left_anti", also=older)
+            rows = rows.unionByName(kept)
+        return rows.drop(_VERSION, _PART)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = schema(self.schema, **{_VERSION: LONG, _PART: INT})
+        if not folders:
+            return empty_table(self.spark, stored)
+        return self.spark.read.schema(stored).parquet(*map(self._at, folders))
+
+    def _scan_for(self, matching: DataFrame) -> Callable[[Sequence[str]], DataFrame]:
+        """A scan for the rows that agree with ``matching``, which skips the pages without any."""
+        columns = matching.columns
+        wanted = conform(matching, StructType([self.schema[name] for name in columns]))
+        wanted, in_part = materialize(wanted.distinct()), F.lit(True)
+        if set(self.cluster_by or self.keys) <= set(columns):
+            parts = wanted.agg(F.collect_set(self._part())).first()[0]
+            if len(parts) <= _PARTS_WORTH_LISTING:
+                in_part = F.col(_PART).isin(parts) | F.col(_PART).isNull()
+        wanted = broadcast_if_few(wanted, bounded_by=wanted)
+        return lambda folders: join_on(self._scan(folders).where(in_part), wanted, columns, "semi")
+
+    def _part(self) -> Column:
+        return F.pmod(F.hash(*(self.cluster_by or self.keys)), _PARTS)
+
+    def _merge_newest(self, live: list[str]) -> None:
+        sizes = [files.size_of(self.spark, self._at(name)) for name in live]
+        start = len(live) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        origin = _FOLDER.fullmatch(live[0])["origin"] or ""
+        kind = f"merged-{_first_version(live[start]):012d}" if start else f"snapshot-{origin}"
+        self._write(self._current(live[start:]), _last_version(live[-1]), kind)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:012d}-{kind}"
-        stamped = conform(rows, self.schema).withColumn(_VERSION, F.lit(version).cast(LONG))
-        folder = files.join(self.path, name)
-        with step(self.spark, f"Writing {folder}"):
-            stamped.write.options(**files.MARK_WHEN_COMPLETE).parquet(folder)
+        stamps = {_VERSION: F.lit(version).cast(LONG), _PART: self._part()}
+        stamped = conform(rows, self.schema).withColumns(stamps).sortWithinPartitions(_PART)
+        writer = stamped.write.options(**files.MARK_WHEN_COMPLETE, **_SHORT_PAGES)
+        with step(self.spark, f"Writing {self._at(name)}"):
+            writer.parquet(self._at(name))
         return name
 
-    def _scan(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
-        stored = schema(self.schema, **{_VERSION: LONG})
-        if not folders:
-            return empty_table(self.spark, stored)
-        rows = self.spark.read.schema(stored).parquet(*(files.join(self.path, f) for f in folders))
-        if matching is None:
-            return rows
-        return join_on(rows, matching, matching.columns, "left_semi")
+    def _folders(self) -> list[str]:
+        return [name for name in files.names_in(self.spark, self.path) if _FOLDER.fullmatch(name)]
+
+    def _next_version(self) -> int:
+        return max(map(_last_version, self._folders()), default=-1) + 1
+
+    def _at(self, name: str) -> str:
+        return files.join(self.path, name)
+
+
+def _first_version(name: str) -> int:
+    folder = _FOLDER.fullmatch(name)
+    return int(folder["first"] or folder["version"]) if folder["origin"] is None else 0
+
+
+def _last_version(name: str) -> int:
+    return int(_FOLDER.fullmatch(name)["version"])

@@ -34,6 +34,7 @@ from tallycurve.sources import files
 from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.streaming.runner import StreamJob
 
+_COUNTRY_DAY = ("var_name", "country", "date")
 _AREA_DAY = schema(var_name=TEXT, country=TEXT, final_state=TEXT, date=DATE)
 _AREA_CELLS = schema(updates.STAMPED_CELLS, final_state=TEXT)
 _AREA_TOTALS = schema(_AREA_DAY, places=LONG, var=LONG)
@@ -73,13 +74,14 @@ def threshold_alerts(log: DataFrame, folder: str, threshold: int = THRESHOLD) ->
 def daily_changes(log: DataFrame, folder: str) -> StreamJob:
     """Keep every cell's count and changes. A late cell also corrects the two rows after it."""
     path = files.join(folder, "daily_changes")
-    table = KeyedTable(log.sparkSession, path, updates.CHANGE_CELLS, CELL)
+    table = KeyedTable(log.sparkSession, path, updates.CHANGE_CELLS, CELL, cluster_by=SERIES)
 
     def apply(batch: DataFrame) -> None:
         starts = updates.earliest_updates(batch)
         if table.exists():
             starts = broadcast_if_few(starts)
-        table.upsert(updates.revised_rows(join_on(table.read(), starts, SERIES), batch))
+        history = join_on(table.read(matching=starts.select(*SERIES)), starts, SERIES)
+        table.upsert(updates.revised_rows(history, batch))
 
     return StreamJob(log, table, apply, present=lambda stored: stored.select(*CELL, *CASE_MEASURES))
 
@@ -91,7 +93,7 @@ def area_totals(log: DataFrame, codes: DataFrame, folder: str) -> StreamJob:
     applying a batch twice cannot count anything twice.
     """
     spark, area_day = log.sparkSession, _AREA_DAY.names
-    cells = KeyedTable(spark, files.join(folder, "area_cells"), _AREA_CELLS, CELL)
+    cells = KeyedTable(spark, files.join(folder, "area_cells"), _AREA_CELLS, CELL, _COUNTRY_DAY)
     totals = KeyedTable(spark, files.join(folder, "area_totals"), _AREA_TOTALS, area_day)
 
     def apply(batch: DataFrame) -> None:
@@ -109,7 +111,7 @@ def update_volume(log: DataFrame, folder: str) -> StreamJob:
     Messages are stored by id, so one that is delivered again, however much later, counts once.
     """
     spark, hour = log.sparkSession, _COUNTRY_HOUR.names
-    seen = KeyedTable(spark, files.join(folder, "messages"), _MESSAGES, ["update_id"])
+    seen = KeyedTable(spark, files.join(folder, "messages"), _MESSAGES, ["update_id"], hour)
     volume = KeyedTable(spark, files.join(folder, "update_volume"), _VOLUME, hour)
     published = F.col("published_at")
     messages = updates.cell_updates(log).select(

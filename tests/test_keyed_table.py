@@ -9,7 +9,7 @@ import pytest
 
 from tallycurve.model import DATE, INT, TEXT, schema
 from tallycurve.sources.keyed_table import KeyedTable
-from tests.helpers import failing, rows_of
+from tests.helpers import failing, rows_of, settings
 
 COLUMNS = schema(key=TEXT, value=INT)
 
@@ -65,3 +65,19 @@ def test_a_stopped_write_does_not_count_and_a_reader_keeps_its_version(spark, ta
     assert rows_of(table.read()) == [("a", 1)]
     table.upsert(newer)
     assert (rows_of(table.read()), rows_of(reader)) == ([("a", 2)], [("a", 1)])
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, table):
+    table.start_from(spark.range(200_000).selectExpr("string(id) AS key", "id AS value"), "seed")
+    (base,) = table.live_folders()
+    for value in range(5):
+        table.upsert(spark.range(1).selectExpr("'7' AS key", f"{value} AS value"))
+    table.start_from(table.read().limit(0), "seed")
+    assert table.live_folders()[0] == base and len(table.live_folders()) <= 3
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.read(matching=spark.range(7, 9).selectExpr("string(id) AS key"))
+        assert sorted(found.collect()) == [("7", 4), ("8", 8)]
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    read = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    assert sum(read) < 10_000
