@@ -25,6 +25,9 @@ HORIZON = 14
 CONFIDENCE = 0.99
 MIN_OBSERVED_DAYS = 5
 
+# Even a series that has never moved is allowed the noise of this many new cases a day.
+_QUIET_PACE = 0.25
+
 ACTUAL = "Actual"
 ESTIMATE = "Estimate"
 
@@ -88,6 +91,10 @@ def forecast_series(
     intervals for exponential smoothing using two new classes of state space models". The errors of
     counts grow with the counts, so they are measured relative to the series' peak and scaled up
     with the forecast; bands from the plain mean error would be far too narrow.
+
+    Small counts also move by chance alone, and each chance case breeds more. They get the variance
+    of a branching process that just sustains itself. A series that has never been negative has its
+    band moved up where that would reach below zero, since its large errors lie above.
     """
     alpha, beta, phi, gamma = map(F.col, ("alpha", "beta", "phi", "gamma"))
     level, step = F.col("level"), F.col("step")
@@ -104,24 +111,35 @@ def forecast_series(
     error = F.col("relative_error") * F.greatest("peak", F.abs(level), F.abs(drift))
     variance = F.aggregate(F.sequence(F.lit(0), step - 1), F.lit(0.0), add_echo)
     steps = fit_models(series).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    branching = (F.abs("slope") + _QUIET_PACE) * step * (step + 1) * (2 * step + 1) / 6
+    floor = F.when(F.array_min("daily") >= 0, F.least(estimate, F.lit(0.0)))
+    figures = estimate, F.col("standard_error"), F.col("effective_days")
     return steps.withColumn("standard_error", error * F.sqrt(variance)).select(
         *key_columns(series),
         step,
         F.date_add("last_date", step).alias("date"),
         estimate.alias("estimate"),
-        *forecast_bands(estimate, F.col("standard_error"), F.col("effective_days"), confidence),
+        *forecast_bands(*figures, confidence, branching, floor),
     )
 
 
 def forecast_bands(
-    estimate: Column, standard_error: Column, days: Column, confidence: float = CONFIDENCE
+    estimate: Column,
+    standard_error: Column,
+    days: Column,
+    confidence: float = CONFIDENCE,
+    known_variance: Column | float = 0.0,
+    floor: Column | None = None,
 ) -> tuple[Column, Column]:
     """The ``lower`` and ``upper`` prediction bounds for an error that was measured on ``days``.
 
-    The fewer the days, the less certain the error itself is, and the wider the bounds are.
+    The fewer the days, the less certain the error itself is, and the wider the bounds are. A band
+    that would reach below ``floor`` keeps its width and starts there.
     """
-    margin = _t_score(confidence, days) * standard_error
-    return (estimate - margin).alias("lower"), (estimate + margin).alias("upper")
+    known = _z_score(confidence) * F.sqrt(F.lit(known_variance))
+    margin = F.hypot(_t_score(confidence, days) * standard_error, known)
+    lower = F.greatest(estimate - margin, F.lit(floor))
+    return lower.alias("lower"), (lower + 2 * margin).alias("upper")
 
 
 def forecast_indicator(actual: DataFrame, estimates: DataFrame) -> DataFrame:

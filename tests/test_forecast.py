@@ -76,7 +76,11 @@ def test_regular_curves_are_continued_exactly(spark):
         curve, days = CURVES[row.name]
         day = days[-1] + row.step
         assert row.date == START + timedelta(day)
-        assert [row.lower, row.estimate, row.upper] == pytest.approx([curve(day)] * 3, abs=0.001)
+        assert row.estimate == pytest.approx(curve(day), abs=0.001)
+        pace = abs(curve(7) - curve(0)) / 7 + 0.25
+        count_noise = math.sqrt(pace * sum(n * n for n in range(row.step + 1)))
+        assert row.upper - row.lower == pytest.approx(2 * 2.5758 * count_noise, rel=0.001)
+        assert row.lower >= 0 or row.name == "falling"
 
 
 def test_the_report_names_the_model_that_made_each_curve(spark):
@@ -150,6 +154,11 @@ def test_the_forecast_clearly_beats_the_last_known_count(spark, sample_dir):
     assert sum(row.covered for row in rows) >= 0.97 * len(rows)
 
 
+def test_the_bands_hold_for_every_metric_through_the_second_week(spark, sample_dir):
+    rows = queries.forecast_accuracy(spark, sample_dir).collect()
+    assert len(rows) == 14 * len(METRICS) and min(row.coverage for row in rows) >= 0.95
+
+
 def test_accuracy_equals_forecasting_each_shortened_series_on_its_own(spark):
     curves = noisy_curves(4, 40)
     curves["gaps"] = [None if day % 5 == 0 else count for day, count in enumerate(curves["3"])]
