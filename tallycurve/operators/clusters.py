@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycurve.runtime import materialize
+from tallycurve.runtime import concurrently, materialize
 
 Centre = list[float]
 
-# k-means can settle on a poor split. It is restarted from other seeds while the clusters leave
-# more than this share of the total spread unexplained.
-_ACCEPTABLE_SPREAD = 1 / 3
-_SEEDS = range(1, 9)
+# k-means can settle on a poor split, so it runs from each of these seeds and the best fit is kept.
+_SEEDS = range(1, 5)
 
 
 def cluster_vectors(df: DataFrame, vector: str, length: int, k: int) -> tuple[DataFrame, DataFrame]:
@@ -27,13 +26,11 @@ def cluster_vectors(df: DataFrame, vector: str, length: int, k: int) -> tuple[Da
     """
     rows = materialize(df)
     value = F.col(vector)
-    spread = sum(F.var_pop(value[index]) for index in range(length)) * F.count("*")
-    total_spread = rows.agg(spread).first()[0]
-    if total_spread is None:
+    if rows.isEmpty():
         nobody = rows.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)})
         return nobody, nobody.select("cluster", value.alias("centre"))
 
-    seeds = _best_fit(rows, vector, k, total_spread * _ACCEPTABLE_SPREAD)
+    seeds = _best_fit(rows, vector, k)
     means = _means(rows, value, length, seeds)
     while len(means) < k:
         seeds = [seeds[index] for index in sorted(means)]
@@ -55,16 +52,15 @@ def cluster_vectors(df: DataFrame, vector: str, length: int, k: int) -> tuple[Da
     )
 
 
-def _best_fit(rows: DataFrame, vector: str, k: int, good_enough: float) -> list[Centre]:
+def _best_fit(rows: DataFrame, vector: str, k: int) -> list[Centre]:
     features = rows.select(array_to_vector(F.col(vector)).alias("features"))
-    fits = []
-    for seed in _SEEDS:
+
+    def fit(seed: int) -> tuple[float, list[Centre]]:
         # The block solver fails when seeding finds fewer than k distinct centres.
         model = KMeans(k=k, seed=seed, maxIter=100, solver="row").fit(features)
-        fits.append((model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]))
-        if fits[-1][0] <= good_enough:
-            break
-    return min(fits)[1]
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    return min(concurrently(rows.sparkSession, *(partial(fit, seed) for seed in _SEEDS)))[1]
 
 
 def _means(

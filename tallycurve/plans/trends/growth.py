@@ -12,7 +12,7 @@ from tallycurve.functions.measures import growth_rate, sum_where
 from tallycurve.model import AREA, CONFIRMED, DEATHS, GROWTH_START, PLACE, THRESHOLD, TOP_AREAS
 from tallycurve.operators import filters, packed, series
 from tallycurve.operators.aggregates import percentiles
-from tallycurve.operators.joins import join_on, shuffled
+from tallycurve.operators.joins import broadcast_if_few, join_on, shuffled
 from tallycurve.operators.ranking import by_measure, top_n
 from tallycurve.runtime import materialize
 
@@ -56,9 +56,8 @@ def daily_leaderboards(cases: DataFrame, n: int = TOP_AREAS) -> DataFrame:
     standing = F.struct(value.isNull(), -value, area.isNull(), area).alias("standing")
     day_before = scores.select("board", F.date_add("date", 1).alias("date"), area, standing)
 
-    # Two boards of n rows per date: the calendar bounds both broadcasts.
-    own = join_on(day_before, F.broadcast(leaders), [*board_day, "final_state"], "left_semi")
-    marks = F.broadcast(own.withColumnRenamed("standing", "mark"))
+    own = join_on(day_before, broadcast_if_few(leaders), [*board_day, "final_state"], "left_semi")
+    marks = broadcast_if_few(own.withColumnRenamed("standing", "mark"))
     rivals = day_before.drop("final_state").join(marks, board_day)
     previous = (
         rivals.where(F.col("standing") <= F.col("mark"))
