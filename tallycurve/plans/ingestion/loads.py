@@ -1,4 +1,9 @@
-"""Loading landed downloads into typed tables, each download at most once."""
+"""Loading landed downloads into typed tables, each download at most once.
+
+Every load is a numbered folder with its accepted rows, its quarantine and the ledger of its
+downloads. The ledger is written last, and a load counts only once that is complete. Loads never
+overlap, so the tables are plain unions of their folders.
+"""
 
 from __future__ import annotations
 
@@ -8,60 +13,59 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallycurve.runtime import concurrently, spread
+from tallycurve.operators.joins import broadcast_if_few
+from tallycurve.runtime import concurrently, materialize, spread
 from tallycurve.sources import case_downloads, files, testing_answers
-from tallycurve.sources.keyed_table import KeyedTable
+from tallycurve.sources.tables import sink_parquet
+
+Step = Callable[[DataFrame], DataFrame]
+
+_LEDGER = "ledger"
 
 
 class Loaded(NamedTuple):
-    """The table of typed rows, and the table of what was rejected and why."""
+    """The typed rows of all loads, and what was rejected and why."""
 
-    accepted: KeyedTable
-    quarantine: KeyedTable
+    accepted: DataFrame
+    quarantine: DataFrame
 
 
 def ingest_case_files(downloads: DataFrame, folder: str) -> Loaded:
     """Load wide CSV downloads as one typed row per line and date column."""
 
-    def parse(new: DataFrame) -> tuple[DataFrame, DataFrame]:
-        lines = case_downloads.judge_lines(case_downloads.judge_files(new))
-        return case_downloads.file_cells(lines), case_downloads.rejects(lines)
+    def judge(new: DataFrame) -> DataFrame:
+        return case_downloads.judge_lines(case_downloads.judge_files(new))
 
-    return _load_new(downloads, "file_id", parse, folder)
+    outputs = {"accepted": case_downloads.file_cells, "quarantine": case_downloads.rejects}
+    return _load_new(downloads, "file_id", judge, outputs, folder)
 
 
 def ingest_test_responses(answers: DataFrame, folder: str) -> Loaded:
     """Load JSON answers as one typed row per record."""
-
-    def parse(new: DataFrame) -> tuple[DataFrame, DataFrame]:
-        judged = testing_answers.judge_records(new)
-        return testing_answers.answer_records(judged), testing_answers.rejects(judged)
-
-    return _load_new(answers, "response_id", parse, folder)
+    outputs = {"accepted": testing_answers.answer_records, "quarantine": testing_answers.rejects}
+    return _load_new(answers, "response_id", testing_answers.judge_records, outputs, folder)
 
 
 def _load_new(
-    landed: DataFrame,
-    key: str,
-    parse: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    folder: str,
+    landed: DataFrame, key: str, judge: Step, outputs: dict[str, Step], folder: str
 ) -> Loaded:
-    """Parse and store the downloads that the ledger does not list yet.
-
-    The ledger is written last. A load that stops before then is repeated, and since every table is
-    keyed by download, the repeat replaces its rows instead of adding to them.
-    """
-    spark, ids = landed.sparkSession, landed.select(key)
-
-    def table(name: str, like: DataFrame) -> KeyedTable:
-        return KeyedTable(spark, files.join(folder, name), like.schema, [key])
-
-    ledger = table("ledger", ids)
-    known = ledger.read()
-    good, rejected = parse(spread(landed).join(known, key, "left_anti"))
-    loaded = Loaded(table("accepted", good), table("quarantine", rejected))
-    concurrently(
-        spark, partial(loaded.accepted.upsert, good), partial(loaded.quarantine.upsert, rejected)
-    )
-    ledger.upsert(ids.join(known, key, "left_anti"))
-    return loaded
+    """Judge the downloads that no ledger lists, once, and store each of the ``outputs``."""
+    spark = landed.sparkSession
+    begun = [name for name in files.names_in(spark, folder) if name.isdigit()]
+    loads = [name for name in begun if files.is_complete(spark, files.join(folder, name, _LEDGER))]
+
+    def stored(part: str, like: DataFrame) -> DataFrame:
+        paths = (files.join(folder, name, part) for name in loads)
+        return spark.read.schema(like.schema).parquet(*paths)
+
+    new = landed
+    if loads:
+        known = stored(_LEDGER, landed.select(key))
+        new = materialize(landed.join(broadcast_if_few(known, bounded_by=known), key, "left_anti"))
+    if not loads or not new.isEmpty():
+        loads.append(f"{max(map(int, begun), default=0) + 1:012d}")
+        judged, at = materialize(judge(spread(new))), partial(files.join, folder, loads[-1])
+        writes = (partial(sink_parquet, rows(judged), at(part)) for part, rows in outputs.items())
+        concurrently(spark, *writes)
+        sink_parquet(new.select(key), at(_LEDGER))
+    return Loaded(**{part: stored(part, rows(judge(landed))) for part, rows in outputs.items()})

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycurve.plans.ingestion import loads, pulls
+from tallycurve.plans.ingestion import consolidation, further_fields, loads, pulls
 from tallycurve.runtime import job_folder
 from tallycurve.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def ingest_case_files(
     """Load the wide CSV downloads as typed cells, and set bad files and lines aside."""
     folder = job_folder(spark, output_dir, "case_cells")
     downloads = read_table(spark, data_dir, "case_files")
-    return loads.ingest_case_files(downloads, folder).accepted.read()
+    return loads.ingest_case_files(downloads, folder).accepted
 
 
 def ingest_test_responses(
@@ -28,7 +28,7 @@ def ingest_test_responses(
     """Load the test service's JSON answers as typed records, and set broken ones aside."""
     folder = job_folder(spark, output_dir, "test_records")
     answers = read_table(spark, data_dir, "test_responses")
-    return loads.ingest_test_responses(answers, folder).accepted.read()
+    return loads.ingest_test_responses(answers, folder).accepted
 
 
 def case_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,25 @@ def case_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_case_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells added, changed or removed between successive downloads of each feed."""
     return pulls.diff_case_pulls(read_table(spark, data_dir, "case_files"))
+
+
+def consolidate_case_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write one case table from all publishers' newest good files, each cell traced to its file."""
+    return consolidation.consolidate_case_files(
+        read_table(spark, data_dir, "case_files"),
+        read_table(spark, data_dir, "state_codes"),
+        job_folder(spark, output_dir, "consolidated"),
+    )
+
+
+def pass_through_test_fields(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the answers' test table with every further field that they carry, and list those."""
+    return further_fields.pass_through_test_fields(
+        read_table(spark, data_dir, "test_responses"),
+        read_table(spark, data_dir, "state_codes"),
+        job_folder(spark, output_dir, "tests_with_further_fields"),
+    )

@@ -117,7 +117,7 @@ def rejects(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select("file_id", line_no, "reason", "text")
 
 
-def file_places(lines: DataFrame, *file_columns: str) -> DataFrame:
+def file_places(lines: DataFrame, *file_columns: str, coordinates: bool = False) -> DataFrame:
     """One packed row per file and place. Repeated lines merge into each date's greatest count.
 
     A group is bounded by its file, which came as a single value.
@@ -129,7 +129,8 @@ def file_places(lines: DataFrame, *file_columns: str) -> DataFrame:
         lambda best, other: F.zip_with(best, other, lambda a, b: F.greatest(a, b)),
     )
     grouped = good_lines(lines).groupBy("file_id", *file_columns, *PLACE)
-    return grouped.agg(F.first("dates").alias("dates"), greatest.alias("counts"))
+    position = [F.max(name).alias(name) for name in ("lat", "long") if coordinates]
+    return grouped.agg(*position, F.first("dates").alias("dates"), greatest.alias("counts"))
 
 
 def _line_fault(line: Column) -> Column:

@@ -62,7 +62,7 @@ def sink_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     """Overwrite ``folder`` with ``df`` and return the rows as stored."""
     spark = df.sparkSession
     files.require_replaceable(spark, folder)
-    writer = df.write.option("partitionOverwriteMode", "static")
+    writer = df.write.options(**files.MARK_WHEN_COMPLETE, partitionOverwriteMode="static")
     with step(spark, f"Writing {folder}"):
         writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = spark.read.schema(df.schema).parquet(folder)

@@ -7,9 +7,11 @@ from datetime import UTC, date, datetime
 import pytest
 
 from tallycurve.plans.ingestion import loads
+from tallycurve.plans.ingestion.further_fields import pass_through_test_fields
 from tallycurve.sources import case_downloads, testing_answers
-from tallycurve.sources.tables import SCHEMAS, read_table
-from tests.helpers import assert_same, expected, rows_of, stop_at_write
+from tallycurve.sources.state_codes import code_table
+from tallycurve.sources.tables import SCHEMAS, read_table, sink_parquet
+from tests.helpers import assert_same, expected, failing, rows_of
 
 NOW = datetime(2020, 4, 1, tzinfo=UTC)
 HEADER = "state,country,lat,long,3/2/20,3/1/20"
@@ -96,11 +98,43 @@ def test_overlapping_stopped_and_repeated_loads_add_no_rows(
     load, landed = getattr(loads, job), read_table(spark, awkward_dir, source)
     folder = str(tmp_path / "in_steps")
     load(landed.where(landed[0] < 40), folder)
-    with stop_at_write("ledger"):
+    load(landed.where(landed[0] < 60), folder)
+
+    def die_at_the_ledger(rows, path):
+        return sink_parquet(failing(rows) if path.endswith("ledger") else rows, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(loads, "sink_parquet", die_at_the_ledger)
         load(landed, folder)
     load(landed, folder)
     loaded = load(landed, folder)
-    assert_same(loaded.accepted.read(), expected(awkward_dir, job))
-    at_once = load(landed, str(tmp_path / "at_once")).quarantine.read()
+    assert len(list((tmp_path / "in_steps").iterdir())) == 4
+    assert_same(loaded.accepted, expected(awkward_dir, job))
+    assert "Exchange" not in loaded.accepted._jdf.queryExecution().executedPlan().toString()
+    at_once = load(landed, str(tmp_path / "at_once")).quarantine
     assert {"failed", "empty"} < {row.reason for row in at_once.collect()}
-    assert_same(loaded.quarantine.read(), at_once)
+    assert_same(loaded.quarantine, at_once)
+
+
+def test_further_fields_of_the_winning_records_get_columns_of_their_own(spark, tmp_path):
+    day = '"date":20200401,"total":9'
+    bodies = [
+        f'[{{"state":"WA",{day},"old":1}},{{"state":"NY",{day},"a.b":" x ","none":null}}]',
+        f'[{{"state":"WA",{day},"Total":1,"Total":[2.5],"full_state":""}}]',
+        f'[{{"state":"WA",{day},"cut":1}}',
+    ]
+    rows = [(n, NOW, 200, body) for n, body in enumerate(bodies)]
+    answers = spark.createDataFrame(rows, SCHEMAS["test_responses"])
+    fields = pass_through_test_fields(answers, code_table(spark), str(tmp_path))
+    assert rows_of(fields.drop("date")) == [
+        ("NY", "a.b", " x ", 0),
+        ("NY", "none", None, 0),
+        ("WA", "Total", "[2.5]", 1),
+        ("WA", "full_state", None, 1),
+    ]
+    written = spark.read.csv(str(tmp_path), header=True)
+    assert written.columns[8:13] == ["date_checked", "Total_", "a.b", "full_state_", "none"]
+    assert rows_of(written.select("full_state", "total", "Total_")) == [
+        ("New York", "9", None),
+        ("Washington", "9", "[2.5]"),
+    ]
