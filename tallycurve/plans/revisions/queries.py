@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycurve.model import CASE_MEASURES, CELL, STATES_DAILY_TESTS
 from tallycurve.plans.published.testing import state_days
-from tallycurve.plans.revisions import history, stores
+from tallycurve.plans.revisions import history, merged, stores
 from tallycurve.runtime import job_folder, materialize, spread
 from tallycurve.sources import testing_answers
 from tallycurve.sources.tables import read_feeds, read_table, sink_parquet
@@ -68,6 +68,19 @@ def upsert_test_records(
     return table.read().select(*STATES_DAILY_TESTS.names, "response_id")
 
 
+def republish_wide_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold all updates into the feeds and write them as wide CSV again, for the next refresh."""
+    folder = job_folder(spark, output_dir, "wide_feeds")
+    return merged.republish_wide_feeds(_merged_series(spark, data_dir), folder)
+
+
+def last_known_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily country totals in which a place that is silent counts with its last known figure."""
+    return merged.last_known_totals(_merged_series(spark, data_dir))
+
+
 def totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's total for a date filled in as late and revised counts were published."""
     return history.totals_as_known(read_table(spark, data_dir, "case_updates"))
@@ -89,3 +102,8 @@ def approx_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how long each country takes to first report a day."""
     return history.reporting_delay(read_table(spark, data_dir, "case_updates"))
+
+
+def _merged_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = read_table(spark, data_dir, "case_updates")
+    return merged.merged_series(read_feeds(spark, data_dir).series(), log)

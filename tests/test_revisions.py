@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallycurve import catalog
+from tallycurve.model import CELL
+from tallycurve.operators.packed import unpack
+from tallycurve.plans.published.refresh import load_case_feeds
 from tallycurve.plans.published.testing import state_days
 from tallycurve.plans.revisions import history, queries, stores
+from tallycurve.runtime import concurrently
 from tallycurve.sources import testing_answers
 from tallycurve.sources.tables import read_feeds, read_table
+from tests import datasets
 from tests.helpers import assert_same, expected, run_sql, settings, stop_at_write
 
 
@@ -69,9 +76,10 @@ def test_the_refreshed_case_table_equals_one_built_from_scratch(
     )
     log_so_far = stores.time_slices(log, "published_at", 3)[0]
     stores.refresh_clean_data(series, log_so_far, codes, str(tmp_path))
-    for anything_new in (True, False):
+    for _ in range(2):
         store, changed = stores.refresh_clean_data(series, log, codes, str(tmp_path))
-        assert changed.isEmpty() != anything_new
+        assert changed.count() == len(expected(awkward_dir, "refresh_clean_data"))
+        assert len(list((tmp_path / "revisions").iterdir())) == 2
         assert_same(store.read().select(*rebuilt.column_names), rebuilt)
 
 
@@ -89,6 +97,27 @@ def test_running_again_changes_nothing(spark, awkward_dir, tmp_path, name):
     assert_same(again, expected(awkward_dir, name))
 
 
+def test_a_rerun_on_newer_feeds_equals_a_fresh_run(spark, awkward_dir, tmp_path):
+    calendars = {metric: sorted(days)[:-1] for metric, days in datasets.CALENDARS.items()}
+    older = {name: rows for name, rows in datasets.awkward(5, calendars).items() if "feed" in name}
+    older_dir = datasets.write(datasets.awkward() | older, tmp_path / "older")
+
+    def rerun(name):
+        getattr(queries, name)(spark, older_dir, str(tmp_path))
+        again = getattr(queries, name)(spark, awkward_dir, str(tmp_path))
+        assert_same(again, expected(awkward_dir, name))
+
+    jobs = ("merge_case_updates", "refresh_clean_data", "refresh_days_since", "upsert_test_records")
+    concurrently(spark, *(partial(rerun, name) for name in jobs))
+
+
+def test_republished_feeds_read_back_as_the_merged_counts(spark, awkward_dir, tmp_path):
+    queries.republish_wide_feeds(spark, awkward_dir, str(tmp_path))
+    cells = unpack(load_case_feeds(spark, str(tmp_path / "wide_feeds"))).dropna(subset="var")
+    merged = f"FROM ({catalog.plain_sql('merge_case_updates')}) WHERE var IS NOT NULL"
+    assert_same(cells.select(*CELL, "var"), run_sql(awkward_dir, merged).select([*CELL, "var"]))
+
+
 def test_answers_may_come_in_any_order_and_the_merge_may_stop(spark, awkward_dir, tmp_path, codes):
     feed = state_days(read_table(spark, awkward_dir, "test_feed"))
     judged = testing_answers.judge_records(read_table(spark, awkward_dir, "test_responses"))
