@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -58,6 +58,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).select(), schema).limit(0)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows as part of the plan, so that reading them starts no Python worker."""
+    entries = F.array(*(F.struct(*map(F.lit, row)).cast(schema) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(entries.cast(ArrayType(schema))))
+
+
 def measure_values(
     df: DataFrame, dims: Sequence[str], measures: Mapping[str, Column], hide: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycurve.model import CONFIRMED, HOME_COUNTRY, PLACE
 from tallycurve.plans.published.cases import area_cells
 from tallycurve.plans.published.testing import state_days, states_daily_tests
-from tallycurve.plans.quality import cases, testing
+from tallycurve.plans.quality import cases, codes_in_use, testing
 from tallycurve.sources.tables import read_feeds, read_table
 
 
@@ -74,3 +74,12 @@ def cases_vs_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feeds(spark, data_dir, CONFIRMED).in_country(HOME_COUNTRY)
     tests = states_daily_tests(state_days(read_table(spark, data_dir, "test_feed")), codes)
     return testing.cases_vs_tests(area_cells(feed, codes), tests)
+
+
+def state_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup from state code to name, with the entries that the feeds use, ignore or lack."""
+    return codes_in_use.state_code_lookup(
+        read_table(spark, data_dir, "state_codes"),
+        read_feeds(spark, data_dir).unmerged(),
+        state_days(read_table(spark, data_dir, "test_feed")),
+    )

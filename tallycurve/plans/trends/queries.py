@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycurve.model import CONFIRMED, DEATHS, GROWTH_START, HOME_COUNTRY
 from tallycurve.plans.published.cases import area_cells, area_totals, series_days_since
 from tallycurve.plans.published.testing import state_days, with_daily_figures
-from tallycurve.plans.trends import curves, growth
+from tallycurve.plans.trends import curves, growth, outcomes
 from tallycurve.runtime import job_folder
 from tallycurve.sources.tables import read_feeds, read_table, sink_parquet
 
@@ -47,6 +47,12 @@ def rolling_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.rolling_new_cases(read_feeds(spark, data_dir, CONFIRMED).cells())
 
 
+def active_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area's daily active cases and fatality ratio, from metrics matched place by place."""
+    codes = read_table(spark, data_dir, "state_codes")
+    return outcomes.active_cases(read_feeds(spark, data_dir).series(), codes)
+
+
 def aligned_testing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state aligned on reaching 100 positives, with the growth of positives and of tests."""
     records = state_days(read_table(spark, data_dir, "test_feed"))

@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycurve.model import TEXT, schema
+from tallycurve.operators.reshape import literal_table
+
 # Postal codes of the states and territories, by name. The names are those that the published
 # tables have always carried, which is why "America Samoas" keeps its spelling and Guam is absent.
 US_STATE_CODES = {
@@ -70,9 +73,13 @@ US_STATE_CODES = {
 
 
 def code_table(spark: SparkSession, codes: Mapping[str, str] = US_STATE_CODES) -> DataFrame:
-    """Turn a mapping from name to code into the (code, name) table in which codes are looked up."""
-    entries = (
-        F.struct(F.lit(code).alias("code"), F.lit(name).alias("name"))
-        for name, code in codes.items()
-    )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    """:func:`invert_mapping` of a mapping from name to code that is given in Python."""
+    return invert_mapping(literal_table(spark, codes.items(), schema(name=TEXT, code=TEXT)))
+
+
+def invert_mapping(dictionary: DataFrame) -> DataFrame:
+    """Turn a table from name to code into the (code, name) table in which codes are looked up.
+
+    A lookup needs one row per code, so of several names for a code the greatest counts.
+    """
+    return dictionary.groupBy("code").agg(F.max("name").alias("name"))
