@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycurve import catalog
-from tallycurve.model import HOME_COUNTRY, InputError
+from tallycurve.model import HOME_COUNTRY, TEXT, InputError, schema
 from tallycurve.operators.geo import area_centroids
-from tallycurve.operators.reshape import empty_table
-from tallycurve.plans.dashboards import cases, reports
+from tallycurve.operators.reshape import empty_table, literal_table
+from tallycurve.plans.dashboards import cases, reports, workbook
 from tallycurve.plans.published import refresh
+from tallycurve.plans.published.testing import with_state_names
 from tallycurve.runtime import build_session
 from tallycurve.sources import files
 from tallycurve.sources.csv_tables import scan_typed_csv
+from tallycurve.sources.state_codes import code_table, invert_mapping
 from tallycurve.sources.tables import SCHEMAS, sink_parquet
 
 
@@ -52,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("report", help="write both dashboards from the published tables")
     command.add_argument("published_dir")
     command.add_argument("output_dir")
-    command.add_argument("--country", default=HOME_COUNTRY)
+    _add_countries(command)
     command.add_argument("--all-countries", action="store_true", help="also report on each country")
     command.add_argument("--area-selections", metavar="CSV", help="selection_id, final_state")
     command.add_argument(
@@ -60,6 +62,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.set_defaults(command=_report)
 
+    command = commands.add_parser("workbook", help="refresh the tables and write all 20 sheets")
+    command.add_argument("input_dir")
+    command.add_argument("output_dir")
+    _add_settings(command)
+    command.set_defaults(command=_workbook)
+
+    command = commands.add_parser("sheet", help="show one sheet from the published tables")
+    command.add_argument("name", choices=workbook.SHEETS, metavar="name")
+    command.add_argument("published_dir")
+    command.add_argument("--output-dir", help="keeps the sheet as Parquet")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS")
+    _add_settings(command)
+    command.set_defaults(command=_sheet)
+
     command = commands.add_parser("run", help="run one query on a folder of Parquet tables")
     command.add_argument("query", choices=catalog.queries(), metavar="query")
     command.add_argument("data_dir")
@@ -71,6 +87,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_countries(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--country", default=HOME_COUNTRY)
+    command.add_argument(
+        "--compare", nargs="+", default=cases.COMPARED_COUNTRIES, metavar="COUNTRY"
+    )
+
+
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    _add_countries(command)
+    command.add_argument("--areas", nargs="+", default=[], help="picks on the case map")
+    command.add_argument("--states", nargs="+", default=[], help="codes picked on the test map")
+    command.add_argument("--state-codes", metavar="CSV", help="columns code, name; default: the US")
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in catalog.queries().items():
         print(f"{name:30}{inspect.getdoc(query)}")
@@ -78,10 +108,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
-    path = options.state_codes
-    codes = scan_typed_csv(spark, path, SCHEMAS["state_codes"]) if path else None
     summary = refresh.full_refresh(
-        spark, options.input_dir, options.output_dir, codes, options.deltas
+        spark, options.input_dir, options.output_dir, _codes(spark, options), options.deltas
     )
     summary.show(truncate=False)
 
@@ -93,7 +121,7 @@ def _report(options: argparse.Namespace) -> None:
     states = _optional_csv(spark, options.state_selections, "state_selections")
 
     case_report = reports.case_report(tables["clean_data"], areas, options.country)
-    case_report["aligned_growth"] = cases.aligned_growth(tables["days_since"])
+    case_report["aligned_growth"] = cases.aligned_growth(tables["days_since"], options.compare)
     reports.write_report(case_report, files.join(options.output_dir, "case_report"))
     if options.all_countries:
         by_country = reports.country_reports(tables["clean_data"])
@@ -104,6 +132,22 @@ def _report(options: argparse.Namespace) -> None:
     reports.write_report(testing_report, files.join(options.output_dir, "testing_report"))
 
 
+def _workbook(options: argparse.Namespace) -> None:
+    spark = build_session()
+    folders, settings = (options.input_dir, options.output_dir), _settings(spark, options)
+    contents = workbook.publish_workbook(spark, *folders, settings, _codes(spark, options))
+    contents.show(len(workbook.SHEETS), truncate=False)
+
+
+def _sheet(options: argparse.Namespace) -> None:
+    spark = build_session()
+    tables = refresh.read_all_published(spark, options.published_dir)
+    result = workbook.sheet(options.name, tables, _settings(spark, options))
+    if options.output_dir:
+        result = sink_parquet(result, files.join(options.output_dir, options.name))
+    result.show(options.show, truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     query = catalog.queries()[options.query]
     accepted = inspect.signature(query).parameters
@@ -120,6 +164,19 @@ def _run(options: argparse.Namespace) -> None:
     result.show(options.show, truncate=False)
 
 
+def _codes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not options.state_codes:
+        return code_table(spark)
+    return invert_mapping(scan_typed_csv(spark, options.state_codes, SCHEMAS["state_codes"]))
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace) -> workbook.Settings:
+    areas = literal_table(spark, zip(options.areas), schema(final_state=TEXT))
+    states = literal_table(spark, zip(options.states), schema(state=TEXT))
+    named = with_state_names(states, _codes(spark, options))
+    return workbook.Settings(options.country, tuple(options.compare), areas, named)
+
+
 def _optional_csv(spark: SparkSession, path: str | None, table: str) -> DataFrame:
     schema = SCHEMAS[table]
     return scan_typed_csv(spark, path, schema) if path else empty_table(spark, schema)

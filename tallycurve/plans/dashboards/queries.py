@@ -18,7 +18,8 @@ from tallycurve.model import (
     METRICS,
     RECOVERED,
 )
-from tallycurve.plans.dashboards import cases, reports, testing
+from tallycurve.plans.dashboards import cases, reports, testing, workbook
+from tallycurve.plans.published import queries as published
 from tallycurve.plans.published import testing as test_table
 from tallycurve.plans.published.cases import (
     area_cells,
@@ -196,6 +197,15 @@ def testing_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reports.write_report(report, job_folder(spark, output_dir, "testing_report"))
 
 
+def publish_workbook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = HOME_COUNTRY
+) -> DataFrame:
+    """Refresh the tables and write all 20 sheets, with all saved picks as one selection per map."""
+    folder = job_folder(spark, output_dir, "workbook")
+    published.full_refresh(spark, data_dir, folder)
+    return workbook.write_sheets(spark, folder, workbook.Settings.saved(spark, data_dir, country))
+
+
 def _feeds(spark: SparkSession, data_dir: str, country: str, *metrics: str) -> CaseFeeds:
     return read_feeds(spark, data_dir, *metrics).in_country(country)
 

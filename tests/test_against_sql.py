@@ -12,6 +12,7 @@ from tests.helpers import assert_same, expected
 
 QUERIES = catalog.queries()
 STATED = [name for name in QUERIES if catalog.plain_sql(name)]
+ALWAYS_FILLED = {"publish_workbook": 20}
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,11 @@ def test_query_equals_its_sql(runs, request, tables, name):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED, *ALWAYS_FILLED}))
 def test_other_queries_return_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", ALWAYS_FILLED)
+def test_a_table_of_contents_lists_empty_parts_too(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == ALWAYS_FILLED[name]
