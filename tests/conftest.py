@@ -27,12 +27,12 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables, large enough for both leaderboards to be cut."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +44,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     tables = {name: table.slice(0, 0) for name, table in datasets.awkward().items()}
     return datasets.write(tables, tmp_path_factory.mktemp("empty"))
+
+
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
