@@ -17,7 +17,7 @@ from tests.helpers import settings
 from tests.llm.corpus import table
 
 
-@given(st.lists(st.text("ab É,\n 🙂"), min_size=1))
+@given(st.lists(st.text("ab É,\n\xa0🙂"), min_size=1))
 def test_words_are_those_of_a_plain_split(texts):
     words = Words.of(texts, as_written)
     found = [texts[t][slice(*words.span(t, i, i + 1))] for i, t in enumerate(words.owners())]

@@ -54,7 +54,7 @@ def test_the_last_turn_of_trillions_of_tokens_is_found_directly():
 def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = token_ids.Encoder(tokenizer.to_str(), end_id=2)
-    tricky = ["", " ", "It 's ΟΔΟΣ é ́a", "a b\x1cc\x0bd\x85", "x<|endoftext|>y 12"]
+    tricky = ["", " ", "It 's ΟΔΟΣ e\u0301 \u0301a", "a\xa0b\x1cc\x0bd\x85", "x<|endoftext|>y 12"]
     assert encoder.by_word == name.startswith("word")
     draw = random.Random(0)
     noise = ["".join(draw.choices("asSÉßÿ×µ'.!-7 \n", k=20)) for _ in range(500)]
