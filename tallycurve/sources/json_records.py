@@ -56,7 +56,7 @@ def _records(texts: DataFrame, record: StructType) -> DataFrame:
     Spark stops reading after a text's first value. So the text is followed by a seal that it cannot
     contain, and finding that seal in second place proves that nothing was left over.
     """
-    text = F.regexp_replace("value", r"\A﻿?\s*+", "")
+    text = F.regexp_replace("value", r"\A\uFEFF?\s*+", "")
     array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     seal = F.xxhash64("value").cast(TEXT)
     sealed = F.concat(F.lit("["), array, F.lit(',[{"state":"'), seal, F.lit('"}]]'))
