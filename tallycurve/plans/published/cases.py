@@ -17,7 +17,6 @@ from tallycurve.operators.packed import sum_series, unpack, unpack_aligned
 from tallycurve.operators.reshape import assign_where
 from tallycurve.operators.series import days_since_threshold
 from tallycurve.runtime import materialize
-from tallycurve.sources.csv_tables import ROWS_PER_FILE
 from tallycurve.sources.wide_feeds import CaseFeeds
 
 Deltas = Literal["per_series", "run_on"]
@@ -99,7 +98,7 @@ def series_days_since(
     return _aligned_if_confirmed(unpack_aligned(country_totals(series, length), threshold))
 
 
-def in_series_order(series: DataFrame, cells_per_partition: int = ROWS_PER_FILE) -> DataFrame:
+def in_series_order(series: DataFrame, cells_per_partition: int) -> DataFrame:
     """All cells ordered by metric, label, country and date, and numbered from 1.
 
     Only the packed series are sorted. Unpacking them keeps the order within and across partitions.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycurve.plans.published import cases, refresh
 from tallycurve.runtime import job_folder, materialize, scratch_folder
-from tallycurve.sources.csv_tables import sink_csv
+from tallycurve.sources import csv_tables
 from tallycurve.sources.tables import read_feeds, read_table
 
 
@@ -27,7 +27,7 @@ def clean_data_run_on(
     """Write the case table with changes that run on across places, to match earlier output."""
     series = materialize(read_feeds(spark, data_dir).series())
     table = cases.clean_data(series, read_table(spark, data_dir, "state_codes"), deltas="run_on")
-    sink_csv(table, job_folder(spark, output_dir, "clean_data_run_on"))
+    csv_tables.sink_csv(table, job_folder(spark, output_dir, "clean_data_run_on"))
     return table
 
 
@@ -63,8 +63,8 @@ def sorted_series_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the cells to CSV files that, taken in name order, hold them in series order."""
-    table = cases.in_series_order(read_feeds(spark, data_dir).series())
-    sink_csv(table, job_folder(spark, output_dir, "sorted_series"), ordered=True)
+    table = cases.in_series_order(read_feeds(spark, data_dir).series(), csv_tables.ROWS_PER_FILE)
+    csv_tables.sink_csv(table, job_folder(spark, output_dir, "sorted_series"), ordered=True)
     return table
 
 
