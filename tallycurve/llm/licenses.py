@@ -1,12 +1,14 @@
 """Recognising licences by the Dice coefficient over word bigrams, in Spark SQL functions alone.
 
-Every line, every paragraph and the whole of a text is a passage. A passage is normalised to its
-lower-case words, without copyright statements, and compared with the templates as a bag of bigrams.
+Every sentence, line and paragraph is a passage, as is the whole text, and each run of sentences that
+keep to the templates' words. So a licence is found in the middle of a line or a page too. A passage
+is normalised to its lower-case words, without copyright statements, and compared with the templates
+as a bag of bigrams.
 
 Bags of sizes ``a`` and ``b`` can reach a coefficient ``t`` only if each holds at least
 ``t / (2 - t)`` times as many bigrams as the other, and shares that many with it. That bound prunes
-twice and loses nothing: most passages have too few words that any template uses, and are dropped in
-the scan; the others meet only the templates of a fitting size.
+twice and loses nothing: most passages have too few words or bigrams that any template uses, and are
+dropped in the scan; the others meet only the templates of a fitting size.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ _WORD = r"[\p{L}\p{N}]+"
 _COPYRIGHT = r"(?:copyright|©)[ (c)©]{0,8}\d{4}[^.\n]{0,100}?(?=\.|\n|all rights|$)"
 # Lines without a letter or digit, such as the empty lines of a comment, part paragraphs.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+# A sentence with the space after it. It also ends with its line, or at the bar of a page footer.
+_SENTENCE = r"(?:[^.!?|\n]++|[.!?](?!\s))*+[.!?|]?+\s*+"
+_AROUND_SENTENCE = " \t\r\n|"
 
 
 def find_licenses(
@@ -43,21 +48,20 @@ def find_licenses(
     ratio = threshold / (2 - threshold) - 1e-9
     templates = standard_templates() if templates is None else templates
     known = _template_table(docs.sparkSession, templates)
-    vocabulary = known.select(F.explode("words")).distinct().collect()
+    in_use = (F.array_distinct(F.flatten(F.collect_list(name))) for name in ("words", "bigrams"))
+    words, bigrams = known.agg(*in_use).first()
 
     size, own_size = F.array_size("bigrams"), F.array_size("own")
     bands = F.sequence(_size_band(size * ratio), _size_band(size / ratio))
-    banded = known.select("license", _bigrams(F.col("words")).alias("bigrams"))
-    banded = F.broadcast(banded.withColumn("band", F.explode(bands)))
+    banded = F.broadcast(known.select("license", "bigrams", F.explode(bands).alias("band")))
     fits = (_size_band(own_size) == F.col("band")) & own_size.between(size * ratio, size / ratio)
     dice = 2 * F.array_size(F.array_intersect("own", "bigrams")) / (own_size + size)
     best = F.min(F.struct((-dice).alias("worse"), "license"))
     return (
-        _passages(docs, [word for (word,) in vocabulary], ratio)
-        .join(banded, fits)
+        _passages(docs, words, bigrams, ratio)
+        .join(banded, fits & (dice >= threshold))
         .groupBy("doc_id", "start", "end")
         .agg(best["license"].alias("license"), (-best["worse"]).alias("dice"))
-        .where(F.col("dice") >= threshold)
     )
 
 
@@ -83,26 +87,46 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     names, texts = (F.lit([pair[i] for pair in templates]).cast("array<string>") for i in (0, 1))
     rows = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, texts)))
     rows = rows.toDF("license", "text").select("license", _words(F.col("text")).alias("words"))
-    return rows.where(F.array_size("words") > 1)
+    return rows.where(F.array_size("words") > 1).withColumn("bigrams", _bigrams(F.col("words")))
 
 
-def _passages(docs: DataFrame, vocabulary: list[str], ratio: float) -> DataFrame:
-    """The passages that enough words of the templates make up, with their bigrams as ``own``."""
+def _passages(docs: DataFrame, words: list[str], bigrams: list[str], ratio: float) -> DataFrame:
+    """The passages that enough of the templates' ``bigrams`` make up, with theirs as ``own``."""
     text = F.col("text")
 
-    def promising(words: Column) -> Column:
-        shared = F.array_size(F.filter(words, lambda word: word.isin(vocabulary))) - 1
-        return shared >= F.greatest(ratio * (F.array_size(words) - 1), F.lit(1))
+    def mostly(known: list[str]) -> Callable[[Column], Column]:
+        return lambda own: F.size(F.filter(own, lambda one: one.isin(known))) >= ratio * F.size(own)
 
-    def describe(passage: Column) -> Column:
-        start = F.instr(text, passage).cast("long") - 1
-        end, own = start + F.length(passage), _let(_words(passage), _bigrams)
-        return F.struct(start.alias("start"), end.alias("end"), own.alias("own"))
+    def familiar(passage: Column) -> Column:
+        return _let(_words(passage), mostly(words))
 
-    passages = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), F.array(text))
-    kept = F.filter(F.array_distinct(passages), lambda passage: _let(_words(passage), promising))
+    def bagged(passage: Column) -> Column:
+        return F.struct(passage.alias("passage"), _let(_words(passage), _bigrams).alias("own"))
+
+    def promising(bag: Column) -> Column:
+        return (F.size(bag["own"]) > 0) & mostly(bigrams)(bag["own"])
+
+    def located(bag: Column) -> Column:
+        start = F.instr(text, bag["passage"]).cast("long") - 1
+        end = start + F.length(bag["passage"])
+        return F.struct(start.alias("start"), end.alias("end"), bag["own"].alias("own"))
+
+    blocks = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), F.array(text))
+    passages = F.array_union(F.filter(F.array_distinct(blocks), familiar), _runs(text, familiar))
+    kept = F.filter(F.transform(passages, bagged), promising)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.select("doc_id", F.inline(F.transform(kept, describe)))
+    return texts.select("doc_id", F.inline(F.transform(kept, located)))
+
+
+def _runs(text: Column, wanted: Callable[[Column], Column]) -> Column:
+    """The ``wanted`` sentences of ``text``, one by one and joined where they follow one another."""
+    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+
+    def alone_and_joined(kept: Column) -> Column:
+        return F.array_union(F.array_compact(kept), F.split(F.array_join(kept, "", "\0"), "\0"))
+
+    runs = _let(F.transform(sentences, lambda one: F.when(wanted(one), one)), alone_and_joined)
+    return F.transform(runs, lambda run: F.btrim(run, F.lit(_AROUND_SENTENCE)))
 
 
 def _words(text: Column) -> Column:
@@ -120,7 +144,8 @@ def _bigrams(words: Column) -> Column:
             pairs, lambda pair, i: F.concat_ws(" ", pair, i + 1 - F.array_position(pairs, pair))
         )
 
-    firsts, seconds = (F.slice(words, start, F.array_size(words) - 1) for start in (1, 2))
+    count = F.greatest(F.array_size(words) - 1, F.lit(0))
+    firsts, seconds = (F.slice(words, start, count) for start in (1, 2))
     pairs = F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
     return _let(F.sort_array(pairs), numbered)
 

@@ -56,3 +56,23 @@ def test_notices_headers_and_whole_files_are_recognised_without_python(spark):
     assert [row.license for row in rows[:4]] == wanted
     assert 0.9 < rows[2].dice < 1 and "LicenseRef-All-Rights-Reserved" in rows[3].licenses
     assert [row[1:] for row in rows[4:]] == [(None, 0.0, [])] * (len(texts) - 4)
+
+
+def test_a_licence_is_found_in_the_middle_of_a_line_or_a_page(spark):
+    before, after = prose(80, 1), prose(80, 2)
+    wanted = {
+        "MIT": ("{}. {} {}", "Released under the MIT License."),
+        "CC-BY-SA-4.0": ("{} | {} | {}", "Licensed under CC BY-SA 4.0"),
+        "ISC": ("{}! {} {}", " ".join(full_text("ISC").split())),
+        "BSD-3-Clause": ("{}\n{}\n{}", full_text("BSD-3-Clause")),
+    }
+    texts = [layout.format(before, wording, after) for layout, wording in wanted.values()]
+    clean = f"{before}. Of the. This is the use of it. The rights of all are reserved. {after}"
+    findings = find_licenses(documents(spark, [*texts, clean])).collect()
+    assert {row.doc_id for row in findings} == set(range(len(texts)))
+    exact = {(r.license, texts[r.doc_id][r.start : r.end]) for r in findings if r.dice == 1}
+    assert exact >= {(name, wording) for name, (_, wording) in wanted.items()}
+
+
+def test_no_templates_find_nothing(spark):
+    assert find_licenses(documents(spark, ["All rights reserved.", None]), []).collect() == []
