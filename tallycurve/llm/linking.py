@@ -4,6 +4,9 @@ A group is cut into slices that fit a task, and every slice also gets the group'
 compares its slice exactly and reports one link per member. In a group of copies all members reach
 the pivot, and that settles the group at linear cost. Only the strays that do not are then taken, in
 blocks, to the group's other slices, so no link that would join two components is lost.
+
+That costs the group's size times the number of blocks. A group with many blocks, such as pages that
+share a template and little else, is better taken apart first, which :func:`rare_links` does.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallycurve.llm.components import local_roots
 from tallycurve.operators.joins import join_groups
+from tallycurve.operators.reshape import union_all
 from tallycurve.runtime import materialize
 
 # Turns the members' payloads into their sets, each a non-empty array of distinct integers.
@@ -29,9 +33,13 @@ SetReader = Callable[[list], Sequence[np.ndarray]]
 # A slice holds about this many members or this many elements, whichever it reaches first.
 SLICE_MEMBERS = 1024
 SLICE_ELEMENTS = 1 << 19
+# A group whose strays fill more blocks than this is tangled.
+TANGLED_BLOCKS = 4
 
 _CELL = ("group", "slice", "block")
 _COLUMNS_AT_ONCE = 2048
+# Taken off a bound, so that float error can never hide a pair at exactly the threshold.
+_SLACK = 1e-9
 
 
 def load_of(elements: Column) -> Column:
@@ -39,12 +47,19 @@ def load_of(elements: Column) -> Column:
     return F.least(F.greatest(elements / SLICE_ELEMENTS, F.lit(1 / SLICE_MEMBERS)), F.lit(0.5))
 
 
-def link_within(members: DataFrame, read_sets: SetReader, threshold: float) -> DataFrame:
+def link_within(
+    members: DataFrame,
+    read_sets: SetReader,
+    threshold: float,
+    untangle: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Link the members of each group whose sets reach a Jaccard similarity of ``threshold``.
 
     ``members`` has the columns group, id, payload and load (see :func:`load_of`), and for the group
     the id of its ``pivot`` and its summed load as ``slices``. Every member comes back at least
     once, with a ``root``. The links from id to root connect exactly what all similar pairs would.
+
+    ``untangle`` is given all members of the tangled groups, and returns the links among them.
     """
     own_slice = F.array(F.pmod(F.xxhash64("id"), "slices"))
     seats = F.when(F.col("id") == F.col("pivot"), _below("slices")).otherwise(own_slice)
@@ -55,18 +70,54 @@ def link_within(members: DataFrame, read_sets: SetReader, threshold: float) -> D
     blocks = F.ceil(F.sum(F.when(F.col("stray"), F.col("load")))).alias("blocks")
     unsettled = split.groupBy("group").agg(blocks, F.count("*").alias("members"))
     unsettled = materialize(unsettled.where("blocks > 0"))
-    if not unsettled.count():
-        return first.drop("payload")
+    tangled = (F.col("blocks") > TANGLED_BLOCKS) & F.lit(untangle is not None)
+    plain_groups, tangled_groups = unsettled.agg(F.count_if(~tangled), F.count_if(tangled)).first()
+
+    links = [first]
+    if plain_groups:
+        visits = _visits(join_groups(split, unsettled.where(~tangled), "group"))
+        links.append(_solve(visits.select(*seated.columns), read_sets, threshold, last=True))
+    if tangled_groups:
+        each_once = split.where("id != pivot OR slice = 0")
+        links.append(untangle(join_groups(each_once, unsettled.where(tangled), "group")))
+    return union_all(links).drop("payload")
+
+
+def rare_links(sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (id, size, root) that connect all similar ``sets`` (id, elements), and few others.
+
+    This is the prefix and position filter of Xiao et al. (2008), "Efficient similarity joins for
+    near duplicate detection". With elements ordered from common to rare, two sets overlap in no
+    more elements than the position of the rarest that they share. A set is linked to the smallest
+    holder of each element that comes late enough for that, so no pairs are listed and the cost is
+    linear. A root also gets a row of its own for each link to it.
+    """
+    sets = materialize(sets.withColumn("size", F.size("elements").cast("long")))
+    held = sets.select("id", "size", F.explode("elements").alias("element"))
+    holders = F.count("*").alias("members")
+    shared = materialize(held.groupBy("element").agg(holders).where("members > 1"))
+
+    size, position, threshold = F.col("size"), F.col("position"), threshold - _SLACK
+    common_first = Window.partitionBy("id").orderBy(F.desc("members"), "element")
+    rare = materialize(
+        join_groups(held, shared, "element")
+        .select("id", "size", "element", F.row_number().over(common_first).alias("position"))
+        .where(position >= threshold * size)
+    )
 
-    split = join_groups(split, unsettled, "group")
-    hosts = split.withColumn("block", F.explode(_below("blocks")))
-    guests = (
-        split.where("stray")
-        .withColumn("slice", F.explode(F.array_remove(_below("slices"), F.col("slice"))))
-        .withColumn("block", F.pmod(F.xxhash64("id", "group"), "blocks"))
+    def could_match(other_size: Column) -> Column:
+        return position * (1 + threshold) >= threshold * (size + other_size)
+
+    smallest = F.min(F.when(could_match(size), F.struct("size", "id"))).alias("smallest")
+    hosts = rare.groupBy("element").agg(smallest, holders)
+    hosts = materialize(hosts.where("smallest IS NOT NULL AND members > 1"))
+    return (
+        join_groups(rare, hosts, "element")
+        .where(could_match(F.col("smallest.size")))
+        .select(F.struct("size", "id").alias("own"), "smallest")
+        .distinct()
+        .select(F.inline(F.array("own", "smallest")), F.col("smallest.id").alias("root"))
     )
-    second = _solve(hosts.union(guests).select(*seated.columns), read_sets, threshold, last=True)
-    return first.union(second).drop("payload")
 
 
 def similar_components(sets: Sequence[np.ndarray], pivot: int, threshold: float) -> np.ndarray:
@@ -117,6 +168,17 @@ def _below(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
+def _visits(split: DataFrame) -> DataFrame:
+    """Seat each block of a group's strays beside each of its slices."""
+    hosts = split.withColumn("block", F.explode(_below("blocks")))
+    guests = (
+        split.where("stray")
+        .withColumn("slice", F.explode(F.array_remove(_below("slices"), F.col("slice"))))
+        .withColumn("block", F.pmod(F.xxhash64("id", "group"), "blocks"))
+    )
+    return hosts.union(guests)
+
+
 def _solve(
     seated: DataFrame, read_sets: SetReader, threshold: float, last: bool = False
 ) -> DataFrame:

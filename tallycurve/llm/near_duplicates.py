@@ -6,6 +6,7 @@ of their bags reaches the threshold. The work narrows in steps, each on less dat
 1. Every text is signed in the task that reads it. Texts with equal bags go on as one.
 2. Texts that share a band of their signatures, and agree in enough slots, form families.
 3. Only the texts in a family are shuffled, each once, and linked by their exact overlap.
+4. A large family that mostly shares a template is first taken apart by its rare shingles.
 
 The only links that can be missed are those that the signatures hide: about one in ten thousand at a
 similarity of exactly 0.8, and far fewer above it. No bucket or family is capped.
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tallycurve.llm.arrays import GOLDEN, SpanHasher, bounds_of, chunks, enumerate_runs, mix
 from tallycurve.llm.bag_minhash import bag_minhash
-from tallycurve.llm.batches import BATCH_BYTES, annotate, whole_text
+from tallycurve.llm.batches import BATCH_BYTES, annotate, per_text, whole_text
 from tallycurve.llm.components import connected_components
-from tallycurve.llm.linking import link_within, load_of
+from tallycurve.llm.linking import link_within, load_of, rare_links
 from tallycurve.llm.words import Words, between_spaces
 from tallycurve.operators.joins import broadcast_if_few, join_groups
 from tallycurve.runtime import materialize
@@ -112,9 +113,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         .groupBy("digest", "size", "signature")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("members"))
     )
-    buckets = _buckets(bags, similarity)
-    screened = link_within(buckets, similarity.slot_values, similarity.plausible())
-    verified = link_within(_families(screened, texts), similarity.occurrences, similarity.threshold)
+    verified = _verify(_families(_screen(bags, similarity), texts), similarity)
 
     classes = materialize(
         bags.join(connected_components(verified), "id", "left")
@@ -146,6 +145,31 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return untouched.union(rows_of(repeated, "left_semi").dropDuplicates(["doc_id"]))
 
 
+def _screen(bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that the signatures make plausible. A tangled bucket goes on as a whole."""
+
+    def as_a_whole(members: DataFrame) -> DataFrame:
+        return members.select("id", "size", F.col("pivot").alias("root"))
+
+    buckets = _buckets(bags, similarity)
+    return link_within(buckets, similarity.slot_values, similarity.plausible(), as_a_whole)
+
+
+def _verify(families: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that the exact overlap of the families' bags confirms."""
+
+    def elements(texts: list[str]) -> list[np.ndarray]:
+        return [bag.view(np.int64) for bag in similarity.occurrences(texts)]
+
+    def by_rare_shingles(members: DataFrame) -> DataFrame:
+        texts = members.selectExpr("id AS doc_id", "payload AS text")
+        sets = texts.select("doc_id", per_text(elements, "array<long>")).toDF("id", "elements")
+        parts = _families(materialize(rare_links(sets, similarity.threshold)), texts)
+        return link_within(parts, similarity.occurrences, similarity.threshold)
+
+    return link_within(families, similarity.occurrences, similarity.threshold, by_rare_shingles)
+
+
 def _buckets(bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The bags that share a band, as groups to link. Buckets with the same members count once."""
     width, load = 2 * similarity.rows, load_of(F.lit(similarity.slots))

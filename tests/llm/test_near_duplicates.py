@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tallycurve.llm import linking
 from tallycurve.llm.arrays import mix
 from tallycurve.llm.bag_minhash import bag_minhash
+from tallycurve.llm.components import local_roots
 from tallycurve.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tallycurve.operators import joins
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, table, with_clutter
@@ -84,9 +85,10 @@ def tangled_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch, crowded):
-    if crowded:
+@pytest.mark.parametrize("tangled_blocks", [None, 0, 1_000], ids=["roomy", "tangled", "crowded"])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, tangled_blocks):
+    if tangled_blocks is not None:
+        monkeypatch.setattr(linking, "TANGLED_BLOCKS", tangled_blocks)
         monkeypatch.setattr(linking, "SLICE_MEMBERS", 6)
         monkeypatch.setattr(linking, "_COLUMNS_AT_ONCE", 50)
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
@@ -96,6 +98,36 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, crowded):
     assert found == dict(enumerate(classes_of([bag_of(text) for text in texts])))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_rare_elements_connect_all_similar_sets(spark, threshold):
+    draw = random.Random(0)
+    pools = [range(first, first + 10) for first in range(0, 1350, 9)]
+    sets = [draw.sample(pool, draw.randint(1, 10)) for pool in pools for _ in range(4)]
+    given_sets = table(spark, enumerate(sets), "id long, elements array<long>")
+    links = linking.rare_links(given_sets, threshold).select("id", "root").collect()
+    roots = local_roots(*np.array(links).T, len(sets))
+    classes = classes_of([Counter(s) for s in sets], threshold)
+    assert (roots == roots[classes]).all() and len(set(classes)) < len(sets)
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template = prose(200, 1)
+    texts = [f"{template} {prose(15 + seed % 70, 100 + seed)}" for seed in range(300)]
+    texts += [edited(text, 1, 0) for text in texts[::10]]
+    seats, solve = [], linking._solve
+
+    def counting(*arguments, **options):
+        solved = solve(*arguments, **options)
+        seats.append(solved.count() / solved.select("group", "id").distinct().count())
+        return solved
+
+    monkeypatch.setattr(linking, "SLICE_MEMBERS", 8)
+    monkeypatch.setattr(linking, "_solve", counting)
+    found = by_id(near_duplicate_classes(documents(spark, texts)), "class_id")
+    assert found == dict(enumerate(classes_of([bag_of(text) for text in texts])))
+    assert max(seats) <= 2 * linking.TANGLED_BLOCKS + 1
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(100, 1)
     rows = [(5, text), (5, text), (7, edited(text, 1, 0)), (None, text), (8, None), (9, None)]
