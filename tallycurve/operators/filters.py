@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.model import FIRST_ALIGNED_DAY, HOME_COUNTRY, LAST_ALIGNED_DAY
-from tallycurve.operators.joins import join_on
+from tallycurve.operators.joins import look_up
+from tallycurve.runtime import materialize
 
 
 def filter_mask(df: DataFrame, mask: Column, keep: bool = True) -> DataFrame:
@@ -24,7 +25,7 @@ def filter_mask(df: DataFrame, mask: Column, keep: bool = True) -> DataFrame:
 def filter_members(df: DataFrame, column: str, members: Sequence[object] | DataFrame) -> DataFrame:
     """The rows whose ``column`` is among ``members``: a list, or a table with that column."""
     if isinstance(members, DataFrame):
-        return df.join(members.select(column), column, "left_semi").select(*df.columns)
+        return _among(df, members.dropna(subset=column), [column])
     return df.where(F.col(column).isin(list(members)))
 
 
@@ -74,4 +75,8 @@ def cross_filter(df: DataFrame, selection: DataFrame | None, keys: Sequence[str]
     """The rows whose ``keys`` were picked, each once. Without any pick, every row stays."""
     if selection is None or selection.isEmpty():
         return df
-    return join_on(df, selection.select(*keys).distinct(), keys, "left_semi")
+    return _among(df, selection, keys)
+
+
+def _among(df: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return look_up(df, materialize(listed.select(*keys).distinct()), keys, "left_semi")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallycurve.functions.measures import weighted_mean
 from tallycurve.functions.places import city_flag, country_side, label_code, resolve_area
-from tallycurve.model import HOME_COUNTRY, PLACE
-from tallycurve.operators.joins import join_on, lookup_code
+from tallycurve.model import HOME_COUNTRY
+from tallycurve.operators.joins import look_up, lookup_code
+from tallycurve.runtime import materialize
 
 MAX_LAT = 90
 MAX_LONG = 180
@@ -25,7 +26,7 @@ def resolve_areas(places: DataFrame, codes: DataFrame, home: str = HOME_COUNTRY)
     label, country = F.col("region"), F.col("country")
     code = F.when(country == home, label_code(label))
     return (
-        lookup_code(places, code, codes, "__state", spread_by=PLACE)
+        lookup_code(places, code, codes, "__state")
         .withColumns(
             {
                 "city": city_flag(label),
@@ -64,7 +65,7 @@ def attach_centroids(
     """Add the area's ``state_lat`` and ``state_long``; without one, the row's own coordinate."""
     sided = places.withColumn("country_join", country_side(F.col("country"), home))
     return (
-        join_on(sided, centroids, ["final_state", "country_join"], "left")
+        look_up(sided, materialize(centroids), ["final_state", "country_join"], "left")
         .withColumns(
             {
                 "state_lat": F.coalesce("state_lat", "lat"),

@@ -3,13 +3,13 @@
 Every table here grows with the data, so a side is broadcast only behind a check of its size. Beyond
 that both sides are shuffled, and adaptive execution splits the partitions of hot keys.
 
-For a plain lookup in a dictionary, Spark's own threshold is that check. Where packed series or
-stored tables take part it is not good enough: Spark counts an array as one element and Parquet at
-its compressed size, and would broadcast hundreds of megabytes. Those joins measure their smaller
-side with :func:`broadcast_if_few`, or rule a broadcast out with :func:`shuffled`.
+Spark's own threshold is not good enough for that check: it counts an array as one element and
+Parquet at its compressed size, and would broadcast hundreds of megabytes. Joins measure their
+smaller side with :func:`broadcast_if_few`, or rule a broadcast out with :func:`shuffled`.
 
-Adaptive execution sizes a task by what it reads, so it misses a hot key whose rows multiply in the
-join. Those joins go through :class:`FanOut`, which salts such keys.
+Where one key can hold much of a table, as the home country does, the join salts that key itself and
+so needs nothing of the session: :func:`look_up` for dictionaries and filters, :func:`join_groups`
+for groups of known size, and :class:`FanOut` for rows that multiply in the join.
 """
 
 from __future__ import annotations
@@ -35,6 +35,12 @@ BROADCAST_BYTES = 32 << 20
 # A key with more partners than this is cut into slices of about this many.
 PARTNERS_PER_SLICE = 10_000
 
+# A lookup salts its most frequent keys. Any other holds less than one in so many of the rows.
+_HOT_KEYS = 50_000
+
+# Rows are dealt to slices by their columns of these types, which a retried task computes alike.
+_EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
+
 
 def shuffled(df: DataFrame) -> DataFrame:
     """Mark a join side so that neither it nor the other side is broadcast."""
@@ -95,18 +101,27 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     return one_slice.join(shuffled(every_slice), [key, "__slice"], how).drop("__slice")
 
 
-def lookup_code(
-    df: DataFrame, code: Column, codes: DataFrame, name: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
+def look_up(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` with the stored ``entries`` of their keys, however many rows share a key.
+
+    Null matches null, and ``how`` is an inner join or any left one. Few entries are broadcast.
+    Otherwise the rows of a hot key are dealt to slices that each get a copy of its entries.
+    """
+    if fits_broadcast(entries):
+        return join_on(rows, F.broadcast(entries), keys, how)
+    crowded = _crowded_keys(rows, keys)
+    copies = shuffled(_in_every_slice(entries, crowded, keys))
+    dealt = _in_one_slice(rows, crowded, keys)
+    return join_on(dealt, copies, [*keys, "__slice"], how).drop("__slice")
+
+
+def lookup_code(df: DataFrame, code: Column, codes: DataFrame, name: str) -> DataFrame:
     """Add, as column ``name``, the name for ``code`` in the dictionary ``codes`` (code, name).
 
-    Case matters and an unknown code gives null. Where most rows have no code at all, name the
-    columns that tell them apart in ``spread_by``, so that a shuffle does not send them to one task.
+    Case matters, and an unknown or null code gives null.
     """
-    known = F.col(_RIGHT + "code")
-    names = codes.select(F.col("code").alias(_RIGHT + "code"), F.col("name").alias(name))
-    key = F.coalesce(code, F.hash(*spread_by).cast("string")) if spread_by else code
-    return drop_matching(df.join(names, (key == known) & code.isNotNull(), "left"), _RIGHT)
+    names = codes.select("code", "name").dropna(subset="code").toDF("__code", name)
+    return look_up(df.withColumn("__code", code), names, ["__code"], "left").drop("__code")
 
 
 @dataclass(frozen=True)
@@ -127,19 +142,33 @@ class FanOut:
         partners = materialize(partners)
         if fits_broadcast(partners):
             return cls(F.broadcast(partners), keys)
-        slices = F.ceil(F.count("*") / PARTNERS_PER_SLICE).alias("__slices")
-        crowded = partners.groupBy(*keys).agg(slices).where(F.col("__slices") > 1)
-        return cls(partners, keys, broadcast_if_few(crowded))
+        return cls(partners, keys, _crowded_keys(partners, keys))
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` once for each of its partners."""
         if self.crowded is None:
             return join_on(rows, self.partners, self.keys)
-        slices = F.coalesce("__slices", F.lit(1))
-        every_slice = self._salted(rows, F.explode(F.sequence(F.lit(0), slices - 1)))
-        one_slice = self._salted(self.partners, F.pmod(F.xxhash64(*self.partners.columns), slices))
-        return join_on(every_slice, shuffled(one_slice), [*self.keys, "__slice"]).drop("__slice")
-
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        sized = join_on(rows, self.crowded, self.keys, "left")
-        return sized.withColumn("__slice", salt).drop("__slices")
+        copies = _in_every_slice(rows, self.crowded, self.keys)
+        dealt = shuffled(_in_one_slice(self.partners, self.crowded, self.keys))
+        return join_on(copies, dealt, [*self.keys, "__slice"]).drop("__slice")
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows need several ``__slices``, ready to be joined."""
+    slices = F.ceil(F.count("*") / PARTNERS_PER_SLICE).alias("__slices")
+    crowded = rows.groupBy(*keys).agg(slices).where(F.col("__slices") > 1)
+    return broadcast_if_few(crowded.orderBy(F.desc("__slices"), *keys).limit(_HOT_KEYS))
+
+
+def _in_one_slice(rows: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    exact = [f"`{name}`" for name, kind in rows.dtypes if kind in _EXACT_TYPES]
+    return _salted(rows, crowded, keys, F.pmod(F.xxhash64(*keys, *exact), "__slices"))
+
+
+def _in_every_slice(rows: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _salted(rows, crowded, keys, F.explode(F.sequence(F.lit(0), F.col("__slices") - 1)))
+
+
+def _salted(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    sized = join_on(rows, crowded, keys, "left").fillna(1, "__slices")
+    return sized.withColumn("__slice", salt).drop("__slices")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallycurve import catalog, runtime
 from tallycurve.kernels import boxes, isotonic, patches, smoothing
 from tallycurve.operators import joins, neighbours, packed, ranking
-from tallycurve.operators.filters import cross_filter
+from tallycurve.operators.filters import cross_filter, filter_members
+from tallycurve.operators.geo import resolve_areas
 from tallycurve.plans.dashboards.reports import distinct_picks, per_selection
 from tallycurve.plans.published.cases import clean_data, in_series_order
 from tallycurve.sources.csv_tables import sink_csv
@@ -102,10 +103,26 @@ def test_python_sees_each_series_once(spark, small_dir, name):
     assert len(re.findall(r"(fit|repair)_all\(", call)) == 1
 
 
-def test_both_joins_of_the_case_table_split_a_hot_state(spark, crowded_feeds):
-    with settings(spark, SMALL_TASKS):
-        plan = final_plan(clean_data(crowded_feeds.series(), code_table(spark)))
-    assert re.findall(r"SortMergeJoin\S*", plan) == ["SortMergeJoin(skew=true)"] * 2
+@pytest.mark.parametrize("join", ["codes", "centroids", "members", "selection"])
+def test_lookups_split_a_hot_key_without_adaptive_execution(
+    spark, crowded_feeds, monkeypatch, join
+):
+    series = crowded_feeds.series()
+    codes = code_table(spark).union(spark.range(1_000).selectExpr("string(id)", "string(-id)"))
+    countries = series.select("country").where("country NOT LIKE '%7'")
+    joined = {
+        "codes": lambda: resolve_areas(series, codes).drop("dates", "counts"),
+        "centroids": lambda: clean_data(series, codes),
+        "members": lambda: filter_members(crowded_feeds.cells(), "country", countries),
+        "selection": lambda: cross_filter(crowded_feeds.cells(), countries, ["country"]),
+    }[join]
+    broadcast = joined().toArrow()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "PARTNERS_PER_SLICE", 100)
+    with settings(spark, SMALL_TASKS | {"spark.sql.adaptive.enabled": False}):
+        salted = joined().withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(salted["task"]).max() < len(salted) / 16
+    assert_same(salted.drop_columns("task"), broadcast)
 
 
 def test_selections_split_a_hot_area(spark, crowded_feeds, monkeypatch):
