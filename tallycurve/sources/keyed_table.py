@@ -90,7 +90,14 @@ class KeyedTable:
             self._write(rows, self._next_version(), f"snapshot-{origin}")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, which may be computed from this table, and return them as stored."""
+        """Write ``rows``, which may be computed from this table, and return them as stored.
+
+        Once the table exists, a batch without rows writes nothing.
+        """
+        if self.exists():
+            rows = materialize(conform(rows, self.schema))
+            if rows.isEmpty():
+                return rows
         written = self._write(rows, self._next_version(), "changes")
         if len(live := self.live_folders()) > self.fold_after:
             self._merge_newest(live)

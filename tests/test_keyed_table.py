@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import date
 
 import pytest
 
 from tallycurve.model import DATE, INT, TEXT, schema
+from tallycurve.sources.files import COMPLETE_MARKER
 from tallycurve.sources.keyed_table import KeyedTable
 from tests.helpers import failing, rows_of, settings
 
@@ -81,3 +83,19 @@ def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, table):
     scans = found._jdf.queryExecution().executedPlan().collectLeaves()
     read = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
     assert sum(read) < 10_000
+
+
+def test_a_batch_without_rows_leaves_no_folder(spark, table):
+    nothing = spark.createDataFrame([], COLUMNS)
+    table.upsert(nothing)
+    table.upsert(spark.createDataFrame([("a", 1)], COLUMNS))
+    assert table.upsert(nothing).collect() == []
+    assert len(os.listdir(table.path)) == len(table.live_folders()) == 2
+
+
+def test_a_folder_whose_write_never_completed_is_passed_over(spark, table):
+    table.upsert(spark.createDataFrame([("a", 1)], COLUMNS))
+    table.upsert(spark.createDataFrame([("a", 2), ("b", 2)], COLUMNS))
+    os.remove(os.path.join(table.path, table.live_folders()[-1], COMPLETE_MARKER))
+    table.upsert(spark.createDataFrame([("c", 3)], COLUMNS))
+    assert rows_of(table.read()) == [("a", 1), ("c", 3)]
