@@ -1,10 +1,15 @@
-"""Jobs on streams of landed downloads. What cannot be parsed is set aside and stops nothing."""
+"""Jobs on streams of landed downloads. What cannot be parsed is set aside and stops nothing.
+
+A figure beyond 64 bits would stop a stream for good if it were an error. It becomes null instead,
+and its row is also kept in a table beside the job's own, whose name ends in ``_overflows``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -64,6 +69,8 @@ def feed_totals(downloads: DataFrame, folder: str) -> StreamJob:
             partial(totals.upsert, union_all([sums, winners])),
             partial(quarantine.upsert, case_downloads.rejects(case_downloads.judge_lines(judged))),
         )
+        overflowed = F.col("country").isNotNull() & F.col("var").isNull()
+        _record_overflows(totals, offered, overflowed, ["file_id"])
 
     def present(stored: DataFrame) -> DataFrame:
         return stored.dropna(subset="country").select(*FEED, "country", "date", "var", "file_id")
@@ -94,14 +101,25 @@ def state_positivity(answers: DataFrame, codes: DataFrame, folder: str) -> Strea
             partial(states.upsert, with_state_names(_latest_figures(days), codes)),
             partial(quarantine.upsert, testing_answers.rejects(judged)),
         )
+        both_known = F.size(F.array_compact(F.col("last_two_days.total"))) == 2
+        overflowed = both_known & F.col("daily_new_tst_rcrd").isNull()
+        _record_overflows(states, offered, overflowed, STATE_DAY)
 
     return StreamJob(answers, states, apply, present=lambda stored: stored.drop("last_two_days"))
 
 
+def _record_overflows(
+    table: KeyedTable, batch: DataFrame, overflowed: Column, keys: Sequence[str]
+) -> None:
+    """Read from the stored rows, so that a batch delivered again after a stop finds the same."""
+    found = table.read(matching=batch.select(*table.keys)).where(overflowed)
+    if not found.isEmpty():
+        KeyedTable(table.spark, f"{table.path}_overflows", table.schema, keys).upsert(found)
+
+
 def _country_totals(accepted_files: DataFrame) -> DataFrame:
     lines = case_downloads.judge_lines(accepted_files)
     cells = unpack(case_downloads.file_places(lines, *FEED, "fetched_at").dropna(subset="country"))
-    # A sum beyond 64 bits becomes null; as an error it would stop the stream for good.
     total = F.try_sum(F.coalesce("var", F.lit(0)))
     return cells.groupBy(*_FILE.names, "country", "date").agg(total.alias("var"))
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import random
+from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallycurve.sources.tables import SCHEMAS
 from tallycurve.streaming import queries, updates
 from tallycurve.streaming.runner import read_stream
 from tests import datasets
-from tests.helpers import assert_same, expected, stop_at_write
+from tests.helpers import assert_same, expected, rows_of, stop_at_write
 
 # Each job's source, and the table that holds its result.
 JOBS = {
@@ -79,3 +83,29 @@ def test_rejects_are_kept(spark, awkward_dir, tmp_path, name, folder, reasons):
     getattr(queries, name)(spark, awkward_dir, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / folder / "*"))
     assert reasons <= {row.reason for row in rejected.collect()}
+
+
+def test_a_figure_beyond_64_bits_becomes_null_and_is_recorded(spark, tmp_path):
+    # The counts are made up so that their sum and their difference overflow.
+    huge, fetched = 2**63 - 1, datetime(2020, 4, 2)
+    feed = f"state,country,lat,long,3/1/20,3/2/20\na,US,0,0,1,{huge}\nb,US,0,0,1,{huge}"
+    days = [{"state": "WA", "date": 20200331 - n, "total": (huge, -huge)[n]} for n in (0, 1)]
+    tables = {
+        "case_files": {"file_id": 1, "publisher": "p", "var_name": "conf", "body": feed},
+        "test_responses": {"response_id": 1, "body": json.dumps(days)},
+        "state_codes": {"code": "WA", "name": "Washington"},
+    }
+    for name, row in tables.items():
+        rows = spark.createDataFrame([row | {"fetched_at": fetched, "status": 200}], SCHEMAS[name])
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    for name, column, day in [
+        ("stream_case_files", "var", date(2020, 3, 2)),
+        ("stream_state_positivity", "daily_new_tst_rcrd", date(2020, 3, 31)),
+    ]:
+        job, table = partial(getattr(queries, name), spark, *[str(tmp_path)] * 2), JOBS[name][1]
+        with stop_at_write(table, completed=True):
+            job()
+        assert (day, None) in rows_of(job().select("date", column))
+        recorded = spark.read.parquet(str(tmp_path / f"{table}_overflows" / "*"))
+        assert rows_of(recorded.select("date", column)) == [(day, None)]
