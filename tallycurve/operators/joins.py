@@ -35,7 +35,7 @@ BROADCAST_BYTES = 32 << 20
 # A key with more partners than this is cut into slices of about this many.
 PARTNERS_PER_SLICE = 10_000
 
-# A lookup salts its most frequent keys. Any other holds less than one in so many of the rows.
+# A join salts its most frequent keys. Any other holds less than one in so many of the rows.
 _HOT_KEYS = 50_000
 
 # Rows are dealt to slices by their columns of these types, which a retried task computes alike.
@@ -94,7 +94,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), key, how)
     slices = F.ceil(F.col("members") / PARTNERS_PER_SLICE)
-    crowded = broadcast_if_few(groups.where(slices > 1).select(key, slices.alias("__slices")))
+    crowded = _most_crowded(groups.select(key, slices.alias("__slices")), [key])
     salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "__slices"), F.lit(0))
     one_slice = rows.join(crowded, key, "left").withColumn("__slice", salt).drop("__slices")
     every_slice = groups.withColumn("__slice", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -154,9 +154,13 @@ class FanOut:
 
 
 def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows need several ``__slices``, ready to be joined."""
     slices = F.ceil(F.count("*") / PARTNERS_PER_SLICE).alias("__slices")
-    crowded = rows.groupBy(*keys).agg(slices).where(F.col("__slices") > 1)
+    return _most_crowded(rows.groupBy(*keys).agg(slices), keys)
+
+
+def _most_crowded(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need the most ``__slices``, few enough to be broadcast."""
+    crowded = sizes.where(F.col("__slices") > 1)
     return broadcast_if_few(crowded.orderBy(F.desc("__slices"), *keys).limit(_HOT_KEYS))
 
 
