@@ -44,8 +44,7 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, awkward_dir, tmp_pa
     newest_first = stores.time_slices(log, "published_at", 3)[::-1]
     merged = stores.merge_case_updates(series, [*newest_first, log], str(tmp_path))
     assert_same(merged, expected(awkward_dir, "merge_case_updates"))
-    written_by_the_repeat = max((tmp_path / "revisions").iterdir())
-    assert spark.read.parquet(str(written_by_the_repeat)).isEmpty()
+    assert len(list((tmp_path / "revisions").iterdir())) == len(newest_first)
 
 
 def test_a_stopped_merge_leaves_a_whole_table_and_a_restart_finishes_it(
