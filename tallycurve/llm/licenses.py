@@ -1,9 +1,9 @@
 """Recognising licences by the Dice coefficient over word bigrams, in Spark SQL functions alone.
 
-Every sentence, line and paragraph is a passage, as is the whole text, and each run of sentences that
-keep to the templates' words. So a licence is found in the middle of a line or a page too. A passage
-is normalised to its lower-case words, without copyright statements, and compared with the templates
-as a bag of bigrams.
+Every sentence, line and paragraph is a passage, as is the whole text, and each run of sentences
+that keep to the templates' words. So a licence is found in the middle of a line or a page too. A
+passage is normalised to its lower-case words, without copyright statements, and compared with the
+templates as a bag of bigrams.
 
 Bags of sizes ``a`` and ``b`` can reach a coefficient ``t`` only if each holds at least
 ``t / (2 - t)`` times as many bigrams as the other, and shares that many with it. That bound prunes
