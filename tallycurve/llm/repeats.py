@@ -5,14 +5,17 @@ corpus, the occurrence that ranks first stays, and the others are cut out of the
 
 Whole lines miss a passage that was pasted into the middle of one. So windows of words are units
 too, chosen by their content (winnowing: Schleimer et al., 2003), so that all copies of a passage
-choose the same ones wherever the line breaks fall.
+choose the same ones wherever the line breaks fall. The outermost windows of a passage are then
+widened, word by word, for as long as the text agrees with that around their first occurrence.
 """
 
 from __future__ import annotations
 
+import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +27,19 @@ from pyspark.sql import functions as F
 from tallycurve.llm.arrays import SpanHasher, bounds_of, chunks
 from tallycurve.llm.batches import BATCH_BYTES, whole_text
 from tallycurve.llm.words import Words
-from tallycurve.operators.joins import shuffled
+from tallycurve.operators.joins import broadcast_if_few, join_groups, shuffled
+from tallycurve.operators.reshape import union_all
+from tallycurve.runtime import materialize
 
 LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
 
+_DOCUMENT = ["doc_id", "version"]
 _UNITS = (
     "digest long, letters int, salt long, rank double, doc_id long, version int, "
-    "start int, end int, whole boolean"
+    "start int, end int, whole boolean, copied boolean"
 )
+_FLANKS = "array<struct<digest: long, members: long, before: array<long>, after: array<long>>>"
 _CUT = "text string, removed array<struct<start: long, end: long, kind: string>>"
 
 
@@ -41,8 +48,9 @@ class Units:
     """What is compared: the parts between matches of ``separator``, and windows of words.
 
     A part with fewer than ``min_words`` words repeats by chance and is left alone. A repeat of
-    ``2 * window - 1`` words is always found; up to ``window - 1`` words at each of its ends may
-    stay. A ``window`` of None compares only whole parts.
+    ``2 * window - 1`` words is always found, and cut from its first word to its last. Only where a
+    still earlier text holds just a part of it can up to ``window - 1`` words stay at an end. A
+    ``window`` of None compares only whole parts.
     """
 
     separator: str = LINES
@@ -53,7 +61,8 @@ class Units:
         """The units of all documents.
 
         Within a batch, only a digest's best occurrence can be the best of the corpus. The others
-        get a ``salt`` of their own, so a line that is everywhere does not crowd into one task.
+        get a ``salt`` of their own, so a line that is everywhere does not crowd into one task, and
+        the best is marked as ``copied``.
         """
         order = ["digest", "letters", "rank", "doc_id", "version", "start"]
         for batch in filter(len, batches):
@@ -66,7 +75,19 @@ class Units:
             best = np.maximum.accumulate(rows * fresh)
             beaten = np.any([column != column[best] for column in place], axis=0)
             units = units.add_column(2, "salt", pa.array(rows * beaten))
-            yield units.filter(beaten | (rows == best))
+            copied = np.bincount(best[beaten], minlength=len(rows)) > 0
+            yield units.append_column("copied", pa.array(copied)).filter(beaten | (rows == best))
+
+    def flanks(self, texts: pa.Array, windows: pa.Array) -> pa.Array:
+        """For each text's windows, the words on both sides that a repeat could go on with."""
+
+        def of_text(text: str, own: list[dict]) -> list[tuple]:
+            around, reach = _Surroundings(text), self.window - 1
+            return [(one["digest"], one["members"], *around.flanks(one, reach)) for one in own]
+
+        number, words = pa.int64(), pa.list_(pa.int64())
+        flank = pa.struct({"digest": number, "members": number, "before": words, "after": words})
+        return _per_row(of_text, pa.list_(flank), texts, windows)
 
     def _hash(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         texts = docs["text"].to_pylist()
@@ -121,50 +142,119 @@ def remove_repeats(
     Every row stays, even if nothing is left of its text. Null texts and rows without a doc_id stay
     as they are. Rows with the same doc_id and text are one document, and all get its cuts.
     """
-    version = F.hash(docs["text"])
     rank = F.lit(0.0) if rank is None else F.nanvl(rank.cast("double"), F.lit(None))
+    version = F.hash(docs["text"])
     ranked = docs.where(F.col("doc_id").isNotNull()).select(
         F.coalesce(rank, F.lit(float("inf"))).alias("rank"),
         F.col("doc_id").cast("long"),
         version.alias("version"),
         whole_text().alias("text"),
     )
-    copies = Window.partitionBy("digest", "letters", "salt")
-    place = F.rank().over(copies.orderBy("rank", "doc_id", "version", "start"))
-    cuts = (
-        ranked.mapInArrow(units.hash_all, _UNITS)
-        .withColumn("later", (place > 1) | (F.col("salt") != 0))
-        .where("later")
-        .groupBy(F.col("doc_id").alias("id"), "version")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end", "whole"))).alias("cuts"))
+    repeated = _repeated(ranked, units)
+    later = union_all([repeated.where("later"), _outermost(repeated, ranked, units)])
+    cuts = later.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(
+        F.collect_set(F.struct("start", "end", "whole", "before", "after")).alias("cuts")
     )
-    same = (docs["doc_id"] == cuts["id"]) & (version == cuts["version"])
+    same = (docs["doc_id"] == cuts["id"]) & (version == cuts["of"])
     text = F.when(docs["text"].isNotNull(), whole_text())
     cut = F.inline(F.array(F.arrow_udf(_cut_texts, _CUT)(text, cuts["cuts"])))
     others = [name for name in docs.columns if name.lower() not in ("text", "removed")]
     return docs.join(shuffled(cuts), same, "left").select(*(docs[f"`{n}`"] for n in others), cut)
 
 
-def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    span = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()})
-    result = pa.struct({"text": texts.type, "removed": pa.list_(span)})
+def _repeated(ranked: DataFrame, units: Units) -> DataFrame:
+    """The ``later`` occurrences of all units, and the first of each window that has later ones."""
+    copies = Window.partitionBy("digest", "letters", "salt").orderBy("rank", *_DOCUMENT, "start")
+    marks = {
+        "later": (F.rank().over(copies) > 1) | (F.col("salt") != 0),
+        "copied": F.col("copied") | F.lead("start").over(copies).isNotNull(),
+    }
+    marked = ranked.mapInArrow(units.hash_all, _UNITS).withColumns(marks)
+    wanted = marked.where("later OR (copied AND NOT whole)")
+    return materialize(wanted.select(*_DOCUMENT, "digest", "start", "end", "whole", "later"))
+
+
+def _outermost(repeated: DataFrame, ranked: DataFrame, units: Units) -> DataFrame:
+    """The later windows at the ends of a run, with the words ``before`` or ``after`` their first.
+
+    A first occurrence is looked up once, however many documents repeat it.
+    """
+    in_text = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    sides = {
+        "opens": F.lag("end", default=-1).over(in_text) < F.col("start"),
+        "closes": F.coalesce(F.lead("start").over(in_text) > F.col("end"), F.lit(True)),
+    }
+    windows = repeated.where("later AND NOT whole").withColumns(sides)
+    ends = materialize(windows.where("opens OR closes"))
+    asked = ends.groupBy("digest").agg(F.count("*").alias("members"))
+    firsts = materialize(repeated.where("NOT later").join(shuffled(asked), "digest"))
+    by_text = firsts.groupBy(*_DOCUMENT).agg(
+        F.collect_set(F.struct("digest", "members", "start", "end")).alias("windows")
+    )
+    holders = ranked.join(broadcast_if_few(by_text, bounded_by=firsts), _DOCUMENT)
+    flanks = holders.select(F.inline(F.arrow_udf(units.flanks, _FLANKS)("text", "windows")))
+    return join_groups(ends, materialize(flanks.distinct()), "digest").withColumns(
+        {
+            "before": F.when(F.col("opens"), F.col("before")),
+            "after": F.when(F.col("closes"), F.col("after")),
+        }
+    )
+
+
+class _Surroundings:
+    """The words on both sides of any window of one text."""
+
+    def __init__(self, text: str) -> None:
+        self._words = Words.of([text])
+        self._hashes = self._words.hashes().view(np.int64)
+
+    def flanks(self, window: dict, reach: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of up to ``reach`` words before and after the window, the nearest first."""
+        first, after = self._words_of(window)
+        return self._hashes[:first][::-1][:reach], self._hashes[after:][:reach]
+
+    def widened(self, cut: dict) -> tuple[int, int]:
+        """The offsets of a window with the words beside it that agree with the given flanks."""
+        (first, after), (ahead, behind) = self._words_of(cut), self.flanks(cut)
+        first, after = first - _agreed(cut["before"], ahead), after + _agreed(cut["after"], behind)
+        return self._words.span(0, first, after)
+
+    def _words_of(self, window: dict) -> np.ndarray:
+        offsets = self._words.origins[0] + np.array([window["start"], window["end"]])
+        return self._words.starts.searchsorted(offsets)
+
+
+def _agreed(theirs: list[int] | None, ours: np.ndarray) -> int:
+    return sum(takewhile(bool, map(operator.eq, theirs or (), ours)))
+
+
+def _per_row(kernel: Callable, result: pa.DataType, texts: pa.Array, spans: pa.Array) -> pa.Array:
     done = [
-        pa.array(map(_cut, texts[part].to_pylist(), cuts[part].to_pylist()), result)
+        pa.array(map(kernel, texts[part].to_pylist(), spans[part].to_pylist()), result)
         for part in chunks(pc.binary_length(texts).fill_null(0).to_numpy(), 8 * BATCH_BYTES)
     ]
     return pa.chunked_array(done, result).combine_chunks()
 
 
+def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+    span = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()})
+    return _per_row(_cut, pa.struct({"text": texts.type, "removed": pa.list_(span)}), texts, cuts)
+
+
 def _cut(text: str | None, cuts: list[dict] | None) -> tuple[str | None, list[dict]]:
-    """What sorted, possibly overlapping ``cuts`` leave of ``text``, and those cuts joined up."""
+    """What possibly overlapping ``cuts`` leave of ``text``, and those cuts widened and joined."""
     if not cuts:
         return text, []
+    spans = [(cut["start"], cut["end"], cut["whole"]) for cut in cuts]
+    if outermost := [cut for cut in cuts if cut["before"] or cut["after"]]:
+        around = _Surroundings(text)
+        spans += [(*around.widened(cut), False) for cut in outermost]
     kept, removed, done = [], [], 0
-    for cut in cuts:
-        if cut["start"] >= done:
-            kept.append(text[done : cut["start"]])
-            removed.append({"start": cut["start"], "kind": "unit"})
-        done = removed[-1]["end"] = max(done, cut["end"])
-        if not cut["whole"]:
+    for start, end, whole in sorted(spans):
+        if start >= done:
+            kept.append(text[done:start])
+            removed.append({"start": start, "kind": "unit"})
+        done = removed[-1]["end"] = max(done, end)
+        if not whole:
             removed[-1]["kind"] = "passage"
     return "".join([*kept, text[done:]]), removed

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallycurve.llm.repeats import PARAGRAPHS, Units, remove_repeats
+from tallycurve.operators import joins
 from tests.helpers import settings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clutter, words_of
 
@@ -43,10 +45,33 @@ def test_a_passage_pasted_into_lines_stays_only_where_it_is_first(spark):
     for row in remove_repeats(documents(spark, texts)).collect():
         lost = len(words_of(texts[row.doc_id])) - len(words_of(row.text))
         size = len(words_of(passages[row.doc_id % 20]))
-        assert lost == 0 if row.doc_id < 20 else max(24, size - 46) <= lost <= size + 2
+        assert lost == 0 if row.doc_id < 20 else size <= lost <= size + 2
         assert without(texts[row.doc_id], row.removed) == row.text
 
 
+@pytest.mark.parametrize("broadcast_rows, batch_rows", [(100_000, 10_000), (0, 3)])
+def test_a_passage_is_cut_from_its_first_word_to_its_last(
+    spark, monkeypatch, broadcast_rows, batch_rows
+):
+    def own(doc_id: int, side: str, words: int) -> str:
+        return "".join(f" {side}{doc_id}é{n} " for n in range(words))
+
+    passages = [" ".join(words_of(prose(size, size))) for size in (47, 51, 64, 300)]
+    parts = [(own(i, "l", i % 31), passages[i % 4], own(i, "r", i % 7 * 5)) for i in range(90)]
+    texts = ["".join(three) for three in parts]
+    twice = own(90, "x", 60).strip()
+    texts.append(f"{twice} between {twice} end")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "PARTNERS_PER_SLICE", 5)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        removed = by_id(remove_repeats(documents(spark, texts).repartition(3)), "removed")
+    assert removed.pop(90) == [(len(twice) + 9, 2 * len(twice) + 9, "passage")]
+    assert removed == {
+        i: [(len(left), len(left + passage), "passage")] * (i >= 4)
+        for i, (left, passage, _) in enumerate(parts)
+    }
+
+
 def test_paragraphs_stay_in_the_document_that_ranks_first(spark):
     shared = "one two three\nfour five six"
     rows = [(1, f"{shared}\n\nleft", None), (2, f"right\n \n{shared}", 2), (3, shared.title(), 1)]
