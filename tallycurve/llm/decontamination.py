@@ -5,11 +5,15 @@ any stretch within that edit distance holds one piece intact. So texts are searc
 pieces, and only the surroundings of a hit are checked, with the bit-parallel edit distance of Myers
 (1999). No match is missed. Case, punctuation and spacing never count as errors.
 
+A piece that many items share, such as "which of the following is", would have all of them checked
+wherever it occurs. There only those items are checked whose rarest words lie nearby as well.
+
 The corpus is not shuffled: each task searches its texts for a bounded block of the benchmark.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -18,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycurve.llm.arrays import SpanHasher
+from tallycurve.llm.arrays import SpanHasher, enumerate_runs
 from tallycurve.llm.batches import in_blocks, per_text, whole_text
 from tallycurve.llm.words import Words
 from tallycurve.operators.joins import broadcast_if_few
@@ -27,6 +31,11 @@ from tallycurve.runtime import materialize
 ERROR_RATE = 0.2
 BLOCK_CHARS = 8_000_000
 
+# A piece that occurs more often than this in a block of the benchmark is common.
+_COMMON = 8
+# An item with ``k`` allowed errors keeps this many of its ``k + _SPARED`` rarest words.
+_SPARED = 3
+
 _SIEVE_BITS = 22
 _MATCHES = "array<struct<item_id: long, start: long, end: long, distance: int, item_words: int>>"
 
@@ -51,6 +60,27 @@ def edit_distances(pattern: Sequence[int], text: Sequence[int]) -> Iterator[int]
         yield distance
 
 
+class RareWords:
+    """Each item's rarest words, of which too many are listed for its errors to spoil them all."""
+
+    def __init__(self, items: Sequence[np.ndarray], budgets: Sequence[int]) -> None:
+        words, sizes, budgets = np.concatenate(items), [*map(len, items)], np.array(budgets)
+        owners, positions = enumerate_runs(np.array(sizes))
+        _, kinds, counts = np.unique(words, return_inverse=True, return_counts=True)
+        listed = np.minimum(budgets + _SPARED, sizes)
+        rarest = np.lexsort((counts[kinds], owners))[positions < listed[owners]]
+        rarest = rarest[np.argsort(words[rarest])]
+        self._words, self._owners, self._needed = words[rarest], owners[rarest], listed - budgets
+
+    def possible_in(self, stretch: np.ndarray) -> list[int]:
+        """The items that a stretch of words has enough of. It can hold no other."""
+        present = np.unique(stretch)
+        lows, highs = (self._words.searchsorted(present, side) for side in ("left", "right"))
+        runs, steps = enumerate_runs(highs - lows)
+        items, counts = np.unique(self._owners[lows[runs] + steps], return_counts=True)
+        return items[counts >= self._needed[items]].tolist()
+
+
 class PieceIndex:
     """The pieces of some benchmark items by hash, behind a sieve that turns most n-grams away."""
 
@@ -70,6 +100,13 @@ class PieceIndex:
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[[piece >> (64 - _SIEVE_BITS) for piece in self._pieces]] = True
         self._sieve = np.packbits(sieve, bitorder="little")
+        longest = [len(words) + budget for _, words, budget in self._items]
+        self._reaches = {
+            piece: max(longest[item] for item, _ in places)
+            for piece, places in self._pieces.items()
+            if len(places) > _COMMON
+        }
+        self._rare = RareWords(*list(zip(*self._items))[1:]) if self._reaches else None
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, its best match of every item that it holds."""
@@ -102,10 +139,21 @@ class PieceIndex:
             passed = np.flatnonzero((self._sieve[bits >> 3] >> (bits & 7)) & 1)
             texts = np.searchsorted(words.bounds, passed, "right") - 1
             for word, text, gram in zip(passed.tolist(), texts.tolist(), grams[passed].tolist()):
-                for item, offset in self._pieces.get(gram, ()):
+                for item, offset in self._places(gram, hashes, word):
                     anchors[text, item].add(word - offset)
         return anchors
 
+    def _places(self, piece: int, hashes: np.ndarray, word: int) -> list[tuple[int, int]]:
+        """The items to check where ``piece`` is found at ``word``, with its offsets in them."""
+        places = self._pieces.get(piece, [])
+        if not (reach := self._reaches.get(piece)):
+            return places
+        return [
+            place
+            for item in self._rare.possible_in(hashes[max(word - reach, 0) : word + reach])
+            for place in places[bisect_left(places, (item,)) : bisect_left(places, (item + 1,))]
+        ]
+
 
 def find_contamination(
     docs: DataFrame,

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallycurve.llm import decontamination
 from tallycurve.llm.decontamination import (
     PieceIndex,
     drop_contaminated,
@@ -37,6 +38,40 @@ def test_bit_parallel_distances_equal_the_table(pattern, text):
     st.sampled_from([0, 0.2, 0.5]),
 )
 def test_the_pieces_lose_no_match(items, texts, rate):
+    assert_all_matches_found(items, texts, rate)
+
+
+@given(
+    st.text("abcdefgh", min_size=5, max_size=8),
+    st.lists(st.text("abcdefgh", min_size=6, max_size=7), min_size=20, max_size=24),
+    st.lists(st.tuples(st.integers(0, 14), st.integers(0, 2), st.text("axy", max_size=2))),
+    st.sampled_from([0.2, 0.5]),
+)
+def test_a_piece_that_all_items_share_loses_no_match(opening, endings, edits, rate):
+    items = [opening + ending for ending in endings]
+    texts = [item[:at] + new + item[at + lost :] for item, (at, lost, new) in zip(items, edits[:4])]
+    assert_all_matches_found(items, [opening, *texts], rate)
+
+
+def test_a_common_phrase_does_not_get_all_of_its_items_checked(monkeypatch):
+    phrase, checked = "which of the following is", []
+    items = [f"{phrase} {prose(19, seed)}" for seed in range(2_000)]
+    index = PieceIndex(range(len(items)), items, 0.2)
+
+    def counting(pattern, text):
+        checked.append(pattern)
+        return edit_distances(pattern, text)
+
+    monkeypatch.setattr(decontamination, "edit_distances", counting)
+    only_the_phrase_intact = items[7].split()
+    only_the_phrase_intact[6::5] = ["wrong"] * 4
+    texts = [f"{prose(99, n)} {phrase} {prose(99, 2 * n)}" for n in range(5_000, 5_010)]
+    *clean, (match,) = index.search([*texts, " ".join(only_the_phrase_intact)])
+    assert (match[0], match[3]) == (7, 4) and not any(clean)
+    assert len(checked) < 20
+
+
+def assert_all_matches_found(items, texts, rate):
     index = PieceIndex(range(len(items)), [" ".join(item) for item in items], rate)
     for text, matches in zip(texts, index.search([" ".join(text) for text in texts])):
         least = {i: min(last_row(item, text)) for i, item in enumerate(items)}
