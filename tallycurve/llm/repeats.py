@@ -15,6 +15,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import takewhile
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from tallycurve.llm.arrays import SpanHasher, bounds_of, chunks
 from tallycurve.llm.batches import BATCH_BYTES, whole_text
 from tallycurve.llm.words import Words
-from tallycurve.operators.joins import broadcast_if_few, join_groups, shuffled
+from tallycurve.operators.joins import PARTNERS_PER_SLICE, join_groups, shuffled
 from tallycurve.operators.reshape import union_all
 from tallycurve.runtime import materialize
 
@@ -39,7 +40,7 @@ _UNITS = (
     "digest long, letters int, salt long, rank double, doc_id long, version int, "
     "start int, end int, whole boolean, copied boolean"
 )
-_FLANKS = "array<struct<digest: long, members: long, before: array<long>, after: array<long>>>"
+_FLANKS = "array<struct<digest: long, members: long, before: array<int>, after: array<int>>>"
 _CUT = "text string, removed array<struct<start: long, end: long, kind: string>>"
 
 
@@ -79,13 +80,17 @@ class Units:
             yield units.append_column("copied", pa.array(copied)).filter(beaten | (rows == best))
 
     def flanks(self, texts: pa.Array, windows: pa.Array) -> pa.Array:
-        """For each text's windows, the words on both sides that a repeat could go on with."""
+        """For each text's windows, the words beside them that a repeat could go on with."""
 
-        def of_text(text: str, own: list[dict]) -> list[tuple]:
-            around, reach = _Surroundings(text), self.window - 1
-            return [(one["digest"], one["members"], *around.flanks(one, reach)) for one in own]
+        def of_window(around: _Surroundings, one: dict) -> tuple:
+            sides = zip(around.flanks(one), (one["opens"], one["closes"]))
+            wanted = (words[: self.window - 1] if asked else None for words, asked in sides)
+            return one["digest"], one["members"], *wanted
 
-        number, words = pa.int64(), pa.list_(pa.int64())
+        def of_text(text: str | None, own: list[dict] | None) -> list[tuple] | None:
+            return own and list(map(partial(of_window, _Surroundings(text)), own))
+
+        number, words = pa.int64(), pa.list_(pa.int32())
         flank = pa.struct({"digest": number, "members": number, "before": words, "after": words})
         return _per_row(of_text, pa.list_(flank), texts, windows)
 
@@ -143,23 +148,19 @@ def remove_repeats(
     as they are. Rows with the same doc_id and text are one document, and all get its cuts.
     """
     rank = F.lit(0.0) if rank is None else F.nanvl(rank.cast("double"), F.lit(None))
-    version = F.hash(docs["text"])
     ranked = docs.where(F.col("doc_id").isNotNull()).select(
         F.coalesce(rank, F.lit(float("inf"))).alias("rank"),
         F.col("doc_id").cast("long"),
-        version.alias("version"),
+        F.hash("text").alias("version"),
         whole_text().alias("text"),
     )
     repeated = _repeated(ranked, units)
-    later = union_all([repeated.where("later"), _outermost(repeated, ranked, units)])
-    cuts = later.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(
-        F.collect_set(F.struct("start", "end", "whole", "before", "after")).alias("cuts")
-    )
-    same = (docs["doc_id"] == cuts["id"]) & (version == cuts["of"])
-    text = F.when(docs["text"].isNotNull(), whole_text())
-    cut = F.inline(F.array(F.arrow_udf(_cut_texts, _CUT)(text, cuts["cuts"])))
+    later = union_all([repeated.where("later AND whole"), _passages(repeated, docs, units)])
+    marked, cuts = _beside(docs, later, "start", "end", "whole", "before", "after")
+    text = F.when(F.col("text").isNotNull(), whole_text())
+    cut = F.inline(F.array(F.arrow_udf(_cut_texts, _CUT)(text, cuts)))
     others = [name for name in docs.columns if name.lower() not in ("text", "removed")]
-    return docs.join(shuffled(cuts), same, "left").select(*(docs[f"`{n}`"] for n in others), cut)
+    return marked.select(*(f"`{name}`" for name in others), cut)
 
 
 def _repeated(ranked: DataFrame, units: Units) -> DataFrame:
@@ -174,26 +175,25 @@ def _repeated(ranked: DataFrame, units: Units) -> DataFrame:
     return materialize(wanted.select(*_DOCUMENT, "digest", "start", "end", "whole", "later"))
 
 
-def _outermost(repeated: DataFrame, ranked: DataFrame, units: Units) -> DataFrame:
-    """The later windows at the ends of a run, with the words ``before`` or ``after`` their first.
+def _passages(repeated: DataFrame, docs: DataFrame, units: Units) -> DataFrame:
+    """The runs of later windows, with the words ``before`` and ``after`` their first occurrences.
 
-    A first occurrence is looked up once, however many documents repeat it.
+    A first occurrence is looked up once, and sent to each slice of the documents that repeat it.
     """
-    in_text = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    sides = {
-        "opens": F.lag("end", default=-1).over(in_text) < F.col("start"),
-        "closes": F.coalesce(F.lead("start").over(in_text) > F.col("end"), F.lit(True)),
-    }
-    windows = repeated.where("later AND NOT whole").withColumns(sides)
-    ends = materialize(windows.where("opens OR closes"))
-    asked = ends.groupBy("digest").agg(F.count("*").alias("members"))
-    firsts = materialize(repeated.where("NOT later").join(shuffled(asked), "digest"))
-    by_text = firsts.groupBy(*_DOCUMENT).agg(
-        F.collect_set(F.struct("digest", "members", "start", "end")).alias("windows")
-    )
-    holders = ranked.join(broadcast_if_few(by_text, bounded_by=firsts), _DOCUMENT)
-    flanks = holders.select(F.inline(F.arrow_udf(units.flanks, _FLANKS)("text", "windows")))
-    return join_groups(ends, materialize(flanks.distinct()), "digest").withColumns(
+    ends, needs = materialize(_outermost(repeated)), ["members", "opens", "closes"]
+    asked = ends.groupBy("digest").agg(F.count("*"), F.bool_or("opens"), F.bool_or("closes"))
+    asked = materialize(asked.toDF("digest", *needs))
+    firsts = repeated.where("NOT later").join(shuffled(asked), "digest")
+    holders, windows = _beside(docs, firsts, "digest", "start", "end", *needs)
+    look_around = F.arrow_udf(units.flanks, _FLANKS)
+    flanks = F.inline(look_around(F.when(windows.isNotNull(), whole_text()), windows))
+
+    slices, keys = F.ceil(F.col("members") / PARTNERS_PER_SLICE), ["digest", "slice"]
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    copies = holders.select(flanks).withColumn("slice", every_slice).dropDuplicates(keys)
+    counted = join_groups(ends, asked.select("digest", "members"), "digest")
+    dealt = counted.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), slices))
+    return dealt.join(shuffled(copies.drop("members")), keys).withColumns(
         {
             "before": F.when(F.col("opens"), F.col("before")),
             "after": F.when(F.col("closes"), F.col("after")),
@@ -201,17 +201,45 @@ def _outermost(repeated: DataFrame, ranked: DataFrame, units: Units) -> DataFram
     )
 
 
+def _outermost(repeated: DataFrame) -> DataFrame:
+    """Of each run of later windows, the one that ``opens`` it and the one that ``closes`` it.
+
+    The former is stretched over the whole run, so that no other is needed.
+    """
+    in_text = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    sides = {
+        "opens": F.lag("end", default=-1).over(in_text) < F.col("start"),
+        "closes": F.coalesce(F.lead("start").over(in_text) > F.col("end"), F.lit(True)),
+    }
+    ends = repeated.where("later AND NOT whole").withColumns(sides).where("opens OR closes")
+    closing = F.lead("end").over(in_text.orderBy("start", "closes"))
+    return ends.withColumn("end", F.when(F.col("closes"), F.col("end")).otherwise(closing))
+
+
+def _beside(docs: DataFrame, spans: DataFrame, *fields: str) -> tuple[DataFrame, Column]:
+    """All documents, and a column that lists the ``fields`` of their spans if they have any.
+
+    Every such join deals the documents alike. Where they have only a doc_id and a text, Spark
+    therefore shuffles them once for all.
+    """
+    unused = "_" * max(map(len, docs.columns))
+    doc_id, version, own = (unused + name for name in (*_DOCUMENT, "spans"))
+    listed = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*fields)))
+    same = (F.col("doc_id") == F.col(doc_id)) & (F.hash("text") == F.col(version))
+    return docs.join(shuffled(listed.toDF(doc_id, version, own)), same, "left"), F.col(own)
+
+
 class _Surroundings:
     """The words on both sides of any window of one text."""
 
     def __init__(self, text: str) -> None:
         self._words = Words.of([text])
-        self._hashes = self._words.hashes().view(np.int64)
+        self._hashes = self._words.hashes().astype(np.int32)
 
-    def flanks(self, window: dict, reach: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of up to ``reach`` words before and after the window, the nearest first."""
+    def flanks(self, window: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words before and after the window, the nearest first."""
         first, after = self._words_of(window)
-        return self._hashes[:first][::-1][:reach], self._hashes[after:][:reach]
+        return self._hashes[:first][::-1], self._hashes[after:]
 
     def widened(self, cut: dict) -> tuple[int, int]:
         """The offsets of a window with the words beside it that agree with the given flanks."""

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallycurve.llm import repeats
 from tallycurve.llm.repeats import PARAGRAPHS, Units, remove_repeats
 from tallycurve.operators import joins
-from tests.helpers import settings
+from tests.helpers import final_plan, settings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clutter, words_of
 
 
@@ -62,7 +64,8 @@ def test_a_passage_is_cut_from_its_first_word_to_its_last(
     twice = own(90, "x", 60).strip()
     texts.append(f"{twice} between {twice} end")
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    monkeypatch.setattr(joins, "PARTNERS_PER_SLICE", 5)
+    for module in (joins, repeats):
+        monkeypatch.setattr(module, "PARTNERS_PER_SLICE", 5)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         removed = by_id(remove_repeats(documents(spark, texts).repartition(3)), "removed")
     assert removed.pop(90) == [(len(twice) + 9, 2 * len(twice) + 9, "passage")]
@@ -72,6 +75,16 @@ def test_a_passage_is_cut_from_its_first_word_to_its_last(
     }
 
 
+def test_repeated_rows_get_the_same_cuts_from_one_shuffle_of_the_texts(spark, tmp_path):
+    passage = prose(60, 0)
+    docs = documents(spark, [f"first {passage} one", f"second {passage} two"]).coalesce(1)
+    docs.union(docs).union(docs).write.parquet(str(tmp_path / "docs"))
+    result = remove_repeats(spark.read.parquet(str(tmp_path / "docs")))
+    wanted = [f"first {passage} one"] * 3 + ["second  two"] * 3
+    assert sorted(row.text for row in result.collect()) == wanted
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", final_plan(result))
+
+
 def test_paragraphs_stay_in_the_document_that_ranks_first(spark):
     shared = "one two three\nfour five six"
     rows = [(1, f"{shared}\n\nleft", None), (2, f"right\n \n{shared}", 2), (3, shared.title(), 1)]
