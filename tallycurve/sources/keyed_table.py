@@ -45,8 +45,9 @@ class KeyedTable:
     A write adds one numbered folder with just its own rows, and a lookup by the columns
     ``cluster_by``, by default the keys, reads only the pages that can hold them. A folder counts
     only once it is complete, so readers always see a whole table and a stopped write is simply done
-    again. Beyond ``fold_after`` folders the newest are merged; a large old one joins in only once
-    they come close to its size. There must be only one writer at a time.
+    again. Beyond ``fold_after`` folders the newest are merged, into files that each hold their own
+    range of keys; a large old folder joins in only once they come close to its size. There must be
+    only one writer at a time.
     """
 
     spark: SparkSession
@@ -157,7 +158,8 @@ class KeyedTable:
             start -= 1
         origin = _FOLDER.fullmatch(live[0])["origin"] or ""
         kind = f"merged-{_first_version(live[start]):012d}" if start else f"snapshot-{origin}"
-        self._write(self._current(live[start:]), _last_version(live[-1]), kind)
+        in_ranges = self._current(live[start:]).repartitionByRange(self._part(), *self.keys)
+        self._write(in_ranges, _last_version(live[-1]), kind)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:012d}-{kind}"
