@@ -38,7 +38,7 @@ PARAGRAPHS = r"\n\s*\n"
 _DOCUMENT = ["doc_id", "version"]
 _UNITS = (
     "digest long, letters int, salt long, rank double, doc_id long, version int, "
-    "start int, end int, whole boolean, copied boolean"
+    "start int, end int, whole boolean, short boolean, copied boolean"
 )
 _FLANKS = "array<struct<digest: long, members: long, before: array<int>, after: array<int>>>"
 _CUT = "text string, removed array<struct<start: long, end: long, kind: string>>"
@@ -48,15 +48,19 @@ _CUT = "text string, removed array<struct<start: long, end: long, kind: string>>
 class Units:
     """What is compared: the parts between matches of ``separator``, and windows of words.
 
-    A part with fewer than ``min_words`` words repeats by chance and is left alone. A repeat of
-    ``2 * window - 1`` words is always found, and cut from its first word to its last. Only where a
-    still earlier text holds just a part of it can up to ``window - 1`` words stay at an end. A
-    ``window`` of None compares only whole parts.
+    Every part that has a word is compared. One with fewer than ``min_words`` words can repeat by
+    chance, so it is cut only if at least ``min_documents`` documents of the corpus hold it; with 1,
+    every repeat is cut.
+
+    A repeat of ``2 * window - 1`` words is always found, and cut from its first word to its last.
+    Only where a still earlier text holds just a part of it can up to ``window - 1`` words stay at
+    an end. A ``window`` of None compares only whole parts.
     """
 
     separator: str = LINES
     min_words: int = 5
     window: int | None = 24
+    min_documents: int = 10
 
     def hash_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The units of all documents.
@@ -101,6 +105,7 @@ class Units:
         parts, windows = self._parts(texts, words), self._windows(words, hasher)
         starts, ends, firsts, afters = np.hstack([parts, windows])
         owners = np.searchsorted(words.origins, starts, "right") - 1
+        whole = np.arange(len(starts)) < parts.shape[1]
         return pa.record_batch(
             {
                 "digest": hasher.between(firsts, afters).view(np.int64),
@@ -108,7 +113,8 @@ class Units:
                 **{name: docs[name].take(owners) for name in ("rank", "doc_id", "version")},
                 "start": (starts - words.origins[owners]).astype(np.int32),
                 "end": (ends - words.origins[owners]).astype(np.int32),
-                "whole": np.arange(len(starts)) < parts.shape[1],
+                "whole": whole,
+                "short": whole & (afters - firsts < self.min_words),
             }
         )
 
@@ -120,7 +126,7 @@ class Units:
             spans += zip([origin, *cuts], [*cuts, origin + len(text)])
         spans = np.array(spans).T
         firsts, afters = np.searchsorted(words.starts, spans)
-        return np.vstack([spans, firsts, afters])[:, afters - firsts >= max(self.min_words, 1)]
+        return np.vstack([spans, firsts, afters])[:, afters > firsts]
 
     def _windows(self, words: Words, hasher: SpanHasher) -> np.ndarray:
         """The same for each window that hashes lowest among ``window`` neighbours in a text."""
@@ -155,7 +161,8 @@ def remove_repeats(
         whole_text().alias("text"),
     )
     repeated = _repeated(ranked, units)
-    later = union_all([repeated.where("later AND whole"), _passages(repeated, docs, units)])
+    parts = [repeated.where("later AND whole AND NOT short"), _boilerplate(repeated, units)]
+    later = union_all([*parts, _passages(repeated, docs, units)])
     marked, cuts = _beside(docs, later, "start", "end", "whole", "before", "after")
     text = F.when(F.col("text").isNotNull(), whole_text())
     cut = F.inline(F.array(F.arrow_udf(_cut_texts, _CUT)(text, cuts)))
@@ -164,15 +171,26 @@ def remove_repeats(
 
 
 def _repeated(ranked: DataFrame, units: Units) -> DataFrame:
-    """The ``later`` occurrences of all units, and the first of each window that has later ones."""
+    """The ``later`` occurrences of all units, and the first of repeated windows and short parts."""
     copies = Window.partitionBy("digest", "letters", "salt").orderBy("rank", *_DOCUMENT, "start")
     marks = {
         "later": (F.rank().over(copies) > 1) | (F.col("salt") != 0),
         "copied": F.col("copied") | F.lead("start").over(copies).isNotNull(),
     }
     marked = ranked.mapInArrow(units.hash_all, _UNITS).withColumns(marks)
-    wanted = marked.where("later OR (copied AND NOT whole)")
-    return materialize(wanted.select(*_DOCUMENT, "digest", "start", "end", "whole", "later"))
+    wanted = marked.where("later OR (copied AND (short OR NOT whole))")
+    columns = ["digest", "start", "end", "whole", "short", "later"]
+    return materialize(wanted.select(*_DOCUMENT, *columns))
+
+
+def _boilerplate(repeated: DataFrame, units: Units) -> DataFrame:
+    """The later occurrences of the short parts that enough documents hold."""
+    short = repeated.where("short")
+    counts = short.groupBy("digest").agg(
+        F.count("*").alias("members"), F.count_distinct(*_DOCUMENT).alias("documents")
+    )
+    common = counts.where(F.col("documents") >= units.min_documents).drop("documents")
+    return join_groups(short.where("later"), materialize(common), "digest").drop("members")
 
 
 def _passages(repeated: DataFrame, docs: DataFrame, units: Units) -> DataFrame:
@@ -183,7 +201,7 @@ def _passages(repeated: DataFrame, docs: DataFrame, units: Units) -> DataFrame:
     ends, needs = materialize(_outermost(repeated)), ["members", "opens", "closes"]
     asked = ends.groupBy("digest").agg(F.count("*"), F.bool_or("opens"), F.bool_or("closes"))
     asked = materialize(asked.toDF("digest", *needs))
-    firsts = repeated.where("NOT later").join(shuffled(asked), "digest")
+    firsts = repeated.where("NOT later AND NOT whole").join(shuffled(asked), "digest")
     holders, windows = _beside(docs, firsts, "digest", "start", "end", *needs)
     look_around = F.arrow_udf(units.flanks, _FLANKS)
     flanks = F.inline(look_around(F.when(windows.isNotNull(), whole_text()), windows))

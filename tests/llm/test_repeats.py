@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,11 +26,13 @@ def test_lines_go_as_in_a_sequential_pass_however_they_are_batched(spark):
     lines = [prose(draw.randint(1, 9), seed, "bb").replace("ß", "é") for seed in range(60)]
     forms = (str, str.upper, lambda line: f"  {line}!\r", lambda line: "🙂 " + line)
     texts = ["\n".join(draw.choice(forms)(x) for x in draw.choices(lines, k=6)) for _ in range(80)]
+    holders = Counter(w for text in texts for w in {tuple(words_of(x)) for x in text.split("\n")})
     seen, wanted = set(), dict.fromkeys(range(len(texts)), "")
     for doc_id, text in enumerate(texts):
         for line in text.splitlines(keepends=True):
             words = tuple(words_of(line))
-            wanted[doc_id] += line if len(words) < 5 or words not in seen else ""
+            by_chance = len(words) < 5 and holders[words] < 10
+            wanted[doc_id] += line if by_chance or words not in seen else ""
             seen.add(words)
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
@@ -38,6 +41,25 @@ def test_lines_go_as_in_a_sequential_pass_however_they_are_batched(spark):
     assert all(without(texts[row.doc_id], row.removed) == row.text for row in rows)
 
 
+@pytest.mark.parametrize("broadcast_rows, batch_rows", [(100_000, 10_000), (0, 1)])
+def test_a_short_line_goes_if_many_documents_share_it(
+    spark, monkeypatch, broadcast_rows, batch_rows
+):
+    bodies = [f"page {i}\n---\n" + "Yes.\nYes.\n" * (i < 9) for i in range(10)]
+    footer = "Share\nAll rights reserved."
+    docs = documents(spark, [body + footer for body in bodies])
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "PARTNERS_PER_SLICE", 5)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        kept = by_id(remove_repeats(docs.union(docs).repartition(3)), "text")
+    assert kept == dict(enumerate([bodies[0] + footer, *bodies[1:]]))
+
+
+def test_every_repeat_of_a_short_line_can_be_cut(spark):
+    result = remove_repeats(documents(spark, ["a\nb\na\n", "b\nc"]), Units(min_documents=1))
+    assert by_id(result, "text") == {0: "a\nb\n", 1: "c"}
+
+
 def test_a_passage_pasted_into_lines_stays_only_where_it_is_first(spark):
     passages = [prose(47 + 3 * seed, seed) for seed in range(20)]
     texts = [
