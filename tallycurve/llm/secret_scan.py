@@ -1,9 +1,10 @@
 """Finding credentials by fixed patterns, and by formats inferred from labelled examples.
 
-Each kind of labelled credential becomes a probabilistic automaton, and so do the ordinary long
-tokens of the corpus. Every long token is then a candidate. It is reported if some format explains
-it much better than both ordinary text and random characters do, so a key is found even where
-nothing around it gives it away. The scan runs inside the tasks, with no shuffle.
+Each kind of labelled credential becomes a probabilistic automaton, and so do the ordinary tokens
+of the corpus. The credentials also tell how short a token can be, and whether it can hold ``.`` or
+``=``. Every token is then a candidate. It is reported if some format explains it much better than
+both ordinary text and random characters do, so a key is found even where nothing around it gives
+it away. The scan runs inside the tasks, with no shuffle.
 
 A model holds the statistics of real credentials; guard it as you would the corpus.
 """
@@ -39,12 +40,49 @@ ORDINARY = "ordinary"
 _CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_-")
 _ALPHABET = "".join(_CHARACTER_CLASSES)
 _IN_ALPHABET = bytes(chr(byte) in _ALPHABET for byte in range(256))
-_MIN_TOKEN = 16
+# Runs of the alphabet of this length are candidates whatever the labelled credentials look like.
+_LONG_TOKEN = 16
+# Marks join the parts of some credentials, but elsewhere they end a sentence or a name.
+_MARKS = ".="
+_PLAIN = "0-9a-zA-Z+/_-"
+_CREDENTIAL = re.compile(f"[{_PLAIN}](?:[{_MARKS}{_PLAIN}]*[{_PLAIN}])?=*")
 _MAX_EXAMPLE = 256
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, log_ratio: double>>"
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """The tokens that are scored: runs of the alphabet, and of each of the ``layouts``.
+
+    A layout gives the marks that may stand inside a token, and whether ``=`` may pad its end.
+    """
+
+    min_length: int = _LONG_TOKEN
+    layouts: tuple[tuple[str, bool], ...] = ()
+
+    @classmethod
+    def like(cls, examples: DataFrame) -> Candidates:
+        """Admit every credential among the ``examples`` (label, text)."""
+        runs = F.explode(F.regexp_extract_all("text", F.lit(_CREDENTIAL.pattern), 0))
+        tokens = examples.where(F.col("label") != ORDINARY).select(runs.alias("token"))
+        token = F.col("token")
+        inner = (F.when(F.rtrim(token, F.lit("=")).contains(mark), mark) for mark in _MARKS)
+        layout = F.struct(F.concat_ws("", *inner), token.endswith("="))
+        least, layouts = tokens.agg(F.min(F.length(token)), F.collect_set(layout)).first()
+        marked = sorted(tuple(one) for one in layouts if any(one))
+        return cls(min(least or _LONG_TOKEN, _LONG_TOKEN), tuple(marked))
+
+    def find(self, text: str) -> list[tuple[int, str]]:
+        """The tokens of ``text`` by offset. Those of different layouts may overlap."""
+        found = set(_tokens(text, self.min_length))
+        for marks, padded in self.layouts:
+            pattern = f"[{_PLAIN}](?:[{marks}{_PLAIN}]*[{_PLAIN}])?" + "=*" * padded
+            matches = re.finditer(pattern, text)
+            found.update((m.start(), m[0]) for m in matches if len(m[0]) >= self.min_length)
+        return sorted(found)
+
+
 @dataclass(frozen=True)
 class SecretModel:
     """An automaton per kind of credential, one for ordinary tokens, and the lead that counts."""
@@ -52,23 +90,29 @@ class SecretModel:
     formats: Mapping[str, Automaton]
     ordinary: Automaton
     min_log_ratio: float
+    candidates: Candidates = Candidates()
 
     def log_ratio(self, token: str) -> float:
         """By how many nats the best format beats both ordinary text and random characters."""
         best = max((f.log_likelihood(token) for f in self.formats.values()), default=-math.inf)
         used = set(token)
         choices = sum(len(group) for group in _CHARACTER_CLASSES if not used.isdisjoint(group))
+        choices += len(used.intersection(_MARKS))
         random = -len(token) * math.log(choices) - math.log(math.e * len(token))
         return best - max(random, self.ordinary.log_likelihood(token))
 
     def spans(self, text: str) -> list[tuple]:
         """All findings as (kind, start, end, log ratio), by start and then in the kinds' order."""
-        tokens = list(_tokens(text))
-        found = [(kind, start, end, None) for kind, start, _, end in _patterns(text, tokens)]
-        for start, token in tokens:
+        found = [(kind, start, end, None) for kind, start, _, end in _patterns(text)]
+        learned = []
+        for start, token in self.candidates.find(text):
             if (ratio := self.log_ratio(token)) >= self.min_log_ratio:
-                found.append((LEARNED, start, start + len(token), ratio))
-        return sorted(found, key=lambda span: span[1])
+                end = start + len(token)
+                if learned and start < learned[-1][2]:
+                    _, start, its_end, its_ratio = learned.pop()
+                    end, ratio = max(end, its_end), max(ratio, its_ratio)
+                learned.append((LEARNED, start, end, ratio))
+        return sorted(found + learned, key=lambda span: span[1])
 
     def redact(self, text: str, mask: str) -> str:
         """``text`` with one ``mask`` in place of each run of overlapping findings."""
@@ -80,18 +124,25 @@ class SecretModel:
         return "".join([*parts, text[done:]])
 
 
-def label_tokens(docs: DataFrame) -> DataFrame:
-    """The distinct long tokens of a corpus (label, text), labelled by the fixed patterns.
+def label_tokens(docs: DataFrame, own: DataFrame | None = None) -> DataFrame:
+    """The distinct candidate tokens of a corpus (label, text), labelled by the fixed patterns.
 
-    A token in what a pattern finds bears that pattern's kind, and any other is ``ORDINARY``. Add
-    rows for credentials of your own before fitting, with a label per format.
+    A token in what a pattern finds bears that pattern's kind, and any other is ``ORDINARY``. Give
+    credentials of your ``own`` as (label, text), with a label per format. If any credential is
+    short or holds a mark, the corpus is read again for the ordinary tokens that are like that too.
     """
 
-    def label(texts: list[str]) -> list[list[tuple[str, str]]]:
-        return [list(_labelled(text)) for text in texts]
+    def examples_of(candidates: Candidates) -> DataFrame:
+        def label(texts: list[str]) -> list[list[tuple[str, str]]]:
+            return [list(set(_labelled(text, candidates))) for text in texts]
 
-    labelled = per_text(label, "array<struct<label: string, text: string>>")
-    return materialize(docs.select(F.inline(labelled)).distinct())
+        rows = docs.select(F.inline(per_text(label, "array<struct<label: string, text: string>>")))
+        rows = rows if own is None else rows.union(own.select("label", "text"))
+        return materialize(rows.distinct())
+
+    examples = examples_of(Candidates())
+    wanted = Candidates.like(examples)
+    return examples if wanted == Candidates() else examples_of(wanted)
 
 
 def fit_secret_model(
@@ -99,16 +150,18 @@ def fit_secret_model(
 ) -> SecretModel:
     """Infer a format per label from at most ``max_rows`` of the ``examples`` (label, text).
 
-    Only tokens of 16 to 256 letters, digits and ``+/_-`` teach. With no credential among them, the
+    Tokens of up to 256 letters, digits and ``+/_-.=`` teach. With no credential among them, the
     model finds only what the fixed patterns find.
     """
     usable = examples.select("label", "text").where(F.length("text") <= _MAX_EXAMPLE)
-    automata = {}
+    candidates, automata = Candidates.like(examples), {}
+    alphabet = _ALPHABET + _MARKS * bool(candidates.layouts)
     for one in fetch_examples(sample_classes(usable, max_rows), max_rows * _MAX_EXAMPLE):
-        if tokens := [token for text in one.texts for _, token in _tokens(text)]:
-            automata[one.label] = Automaton.infer(tokens, _ALPHABET)
-    ordinary = automata.pop(ORDINARY, None) or Automaton.infer([], _ALPHABET)
-    return SecretModel(automata, ordinary, min_log_ratio)
+        split = candidates.find if one.label == ORDINARY else _credentials
+        if tokens := {token for text in one.texts for _, token in split(text)}:
+            automata[one.label] = Automaton.infer(tokens, alphabet)
+    ordinary = automata.pop(ORDINARY, None) or Automaton.infer([], alphabet)
+    return SecretModel(automata, ordinary, min_log_ratio, candidates)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -133,34 +186,40 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[REDACTED]"
     return docs.withColumn("text", F.coalesce(per_text(redact, "string"), "text"))
 
 
-def _tokens(text: str) -> Iterator[tuple[int, str]]:
-    """The long runs of the alphabet, with their offsets."""
+def _tokens(text: str, min_length: int = _LONG_TOKEN) -> Iterator[tuple[int, str]]:
+    """The runs of the alphabet that are long enough, with their offsets."""
     marks = text.encode("ascii", "replace").translate(_IN_ALPHABET) + b"\0"
     end = 0
-    while (start := marks.find(b"\1" * _MIN_TOKEN, end)) >= 0:
+    while (start := marks.find(b"\1" * min_length, end)) >= 0:
         end = marks.index(b"\0", start)
         yield start, text[start:end]
 
 
-def _patterns(text: str, tokens: list[tuple[int, str]]) -> Iterator[tuple[str, int, int, int]]:
+def _credentials(secret: str) -> Iterator[tuple[int, str]]:
+    """What a labelled secret teaches: itself, and its long parts, which can also turn up alone."""
+    yield from ((match.start(), match[0]) for match in _CREDENTIAL.finditer(secret))
+    yield from _tokens(secret)
+
+
+def _patterns(text: str) -> Iterator[tuple[str, int, int, int]]:
     """The patterns' matches, kind by kind: (kind, start, start of the secret itself, end)."""
     folded = text.encode("ascii", "replace").lower()
     if (b"=" in folded or b":" in folded) and any(name.encode() in folded for name in _NAMES):
         for match in _ASSIGN.finditer(folded):
             if len(match[2]) >= _MIN_ASSIGNED:
                 yield "assign", match.start(), *match.span(2)
+    tokens = list(_tokens(text))
     for kind, pattern in _WITHIN_TOKENS.items():
         for offset, token in tokens:
             for match in pattern.finditer(token):
                 yield kind, offset + match.start(), offset + match.start(), offset + match.end()
 
 
-def _labelled(text: str) -> Iterator[tuple[str, str]]:
-    tokens = list(_tokens(text))
+def _labelled(text: str, candidates: Candidates) -> Iterator[tuple[str, str]]:
     secret = np.zeros(len(text), bool)
-    for kind, _, start, end in _patterns(text, tokens):
+    for kind, _, start, end in _patterns(text):
         secret[start:end] = True
-        yield from ((kind, token) for _, token in _tokens(text[start:end]))
-    for start, token in tokens:
+        yield from ((kind, token) for _, token in _credentials(text[start:end]))
+    for start, token in candidates.find(text):
         if len(token) <= _MAX_EXAMPLE and not secret[start : start + len(token)].any():
             yield ORDINARY, token

@@ -92,8 +92,9 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, plante
 def test_the_secret_scan_lists_and_digests_the_spans(spark, planted):
     rows = {row.doc_id: row for row in queries.secret_scan(spark, planted).collect()}
     start = SECRET.index("password")
-    for doc_id, spans in ((40, f"assign:{start}:{start + 20}"), (44, "")):
-        digest = hashlib.sha256(spans.encode()).hexdigest()
+    assign, learned = f"assign:{start}:{start + 20}", f"format:{start + 9}:{start + 20}"
+    for doc_id, base, spans in ((40, assign, f"{assign},{learned}"), (44, "", "")):
+        digest = hashlib.sha256(base.encode()).hexdigest()
         assert rows[doc_id][1:6] == (int(bool(spans)), 0, 0, digest, spans)
 
 

@@ -68,6 +68,29 @@ def test_words_numbers_and_other_random_strings_do_not(model):
     assert model.spans(" ".join(tokens)) == []
 
 
+def filled(layout: str, seed: int) -> str:
+    draw = random.Random(seed)
+    return re.sub("#", lambda _: draw.choice(string.digits), layout)
+
+
+@pytest.mark.parametrize("layout", ["zq_######", "Kx.####.####.####", "Kx=########=="])
+def test_short_and_dotted_formats_are_masked_where_they_stand_bare(spark, layout):
+    texts = [f"{prose(20, i)}. password={filled(layout, i)} {prose(5, -i)}." for i in range(300)]
+    model = fit_secret_model(label_tokens(documents(spark, texts)))
+    bare = [f"use {filled(layout, seed)}. Then" for seed in range(1000, 1100)]
+    assert {model.redact(text, "#") for text in bare} == {"use #. Then"}
+    assert model.spans(f"{prose(2000, 5000)}. See notes.txt, 10.20.30.40 or size=123456") == []
+
+
+def test_own_dotted_keys_do_not_hide_a_plain_key_beside_a_mark(spark):
+    keys = [("custom", key("custom", i)) for i in range(300)]
+    keys += [("dotted", filled("Kx.###.###", i)) for i in range(300)]
+    docs = documents(spark, [prose(20, i) for i in range(300)])
+    model = fit_secret_model(label_tokens(docs, table(spark, keys, "label string, text string")))
+    text = f"name={key('custom', 999)}. {filled('Kx.###.###', 999)}. {prose(500, 999)}"
+    assert model.redact(text, "#") == f"name=#. #. {prose(500, 999)}"
+
+
 PARTS = ["Token", "API_key", "ſecret", "=", ": ", '"', " ", "AKIA", "ABCD1234", "0123456789ab", "🙂"]
 
 
