@@ -31,8 +31,6 @@ from tallycurve.runtime import materialize
 _UNIT = 1000
 # A word with lower odds of being telling is pooled with the ordinary words.
 _LEAST_BELIEF = 0.05
-# The calibration learns from so many of each sampled text's best segments.
-_CALIBRATION_SEGMENTS = 32
 
 _COLUMNS = (
     "score double, passages array<struct<start: long, end: long, log_odds: double, p: double>>"
@@ -110,15 +108,18 @@ class ExtremeValues:
     decay: float
 
     @classmethod
-    def fit(cls, scores: np.ndarray, words: int) -> ExtremeValues:
-        """Fit the upper half of the segment ``scores`` seen in so many clean ``words``.
+    def fit(cls, clean: DataFrame) -> ExtremeValues:
+        """Fit the upper half of all segments of ``clean`` texts, given as (words, scores).
 
         One more segment, a nat above the cut, stands for the theory's lambda of 1.
         """
-        cut = float(np.median(scores)) if len(scores) else 0.0
-        excess = np.append(scores[scores >= cut] - cut, 1.0)
-        decay = min(1.0, 1 / excess.mean())
-        return cls(math.log(len(excess) / max(words, 1)) + decay * cut, decay)
+        words = clean.agg(total_or_zero("words")).first()[0]
+        segments, score = clean.select(F.explode("scores").alias("score")), F.col("score")
+        cut = segments.agg(F.median(score)).first()[0] or 0.0
+        units = total_or_zero(F.round(score * _UNIT).cast("long"))
+        count, total = segments.where(score >= cut).agg(F.count("*"), units).first()
+        decay = min(1.0, (count + 1) / (total / _UNIT - count * cut + 1))
+        return cls(math.log((count + 1) / max(words, 1)) + decay * cut, decay)
 
     def surprise(self, score: float, words: int) -> float:
         """Minus the log of how many such segments a clean text of this length should hold."""
@@ -174,8 +175,8 @@ def fit_toxicity_model(
     )
     lexicon = _fit_lexicon(sample, max_words, prior, telling_share)
     schema = "label int, population long, words long, scores array<double>"
-    scanned = sample.mapInArrow(partial(_scan_left_out, lexicon), schema).toArrow()
-    return _calibrate(lexicon, sorted(zip(*scanned.to_pydict().values())))
+    scanned = sample.mapInArrow(partial(_scan_left_out, lexicon), schema)
+    return _calibrate(lexicon, materialize(scanned))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -244,20 +245,24 @@ def _scan_left_out(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         for label, rows in _by_label(batch):
             words, found = zip(*lexicon.scan(rows["text"].to_pylist(), lexicon.log_odds(label)))
-            best = [sorted(score for *_, score in one)[-_CALIBRATION_SEGMENTS:] for one in found]
+            scores = [[score for *_, score in one] for one in found]
             yield (
                 rows.select(["label", "population"])
                 .append_column("words", pa.array(words, pa.int64()))
-                .append_column("scores", pa.array(best, pa.list_(pa.float64())))
+                .append_column("scores", pa.array(scores, pa.list_(pa.float64())))
             )
 
 
-def _calibrate(lexicon: Lexicon, scanned: list[tuple]) -> ToxicityModel:
-    clean = [(words, scores) for label, _, words, scores in scanned if not label]
-    chance = ExtremeValues.fit(
-        np.array([score for _, scores in clean for score in scores]), sum(n for n, _ in clean)
-    )
-    rows = [(label, size, chance.evidence(scores, n)) for label, size, n, scores in scanned]
+def _calibrate(lexicon: Lexicon, scanned: DataFrame) -> ToxicityModel:
+    """Fit on all segments of the sampled texts, fetching only one figure for each text."""
+    chance = ExtremeValues.fit(scanned.where("label = 0"))
+
+    def weigh(scores: pa.Array, words: pa.Array) -> pa.Array:
+        each = (one.as_py() for one in scores)
+        return pa.array(map(chance.evidence, each, words.to_pylist()), pa.float64())
+
+    weighed = scanned.select("label", "population", F.arrow_udf(weigh, "double")("scores", "words"))
+    rows = sorted(weighed.collect())
     labels, populations, evidence = np.array(rows).reshape(-1, 3).T
     # Each label is weighted back from its share of the sample to its share of all labelled rows.
     weights = populations / np.bincount(labels.astype(int), minlength=2)[labels.astype(int)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -75,6 +76,18 @@ def test_every_toxic_passage_of_a_long_text_is_located(toxicity):
     assert alone[2] == passages[0][2] and alone[3] < passages[0][3] / 1000
 
 
+def test_the_chance_rate_counts_every_segment_of_a_long_clean_text(spark):
+    long = " ".join(f"{prose(500, n)} {INSULTS[0]}" for n in range(200))
+    clean = [long, *(prose(80, n) for n in range(500, 900))]
+    model = fit_toxicity_model(*labelled(spark, clean, [*map(insulting, range(60))]))
+    words, found = zip(*model.lexicon.scan(clean, model.lexicon.log_odds(without=0)))
+    scores = np.array([score for segments in found for *_, score in segments])
+    cut = np.median(scores)
+    assert len(found[0]) >= 200
+    expected = math.exp(-model.chance.surprise(cut, sum(words)))
+    assert expected == pytest.approx((scores >= cut).sum() + 1)
+
+
 def test_held_out_junk_is_told_from_prose(spark):
     examples = labelled(spark, [*map(junk, range(90))], [prose(60, n) for n in range(300)])
     model = fit_quality_model(*examples)
