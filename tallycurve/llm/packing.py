@@ -7,6 +7,10 @@ and carries the rest to the next window. A queue that runs dry leaves its room t
 What a queue has given before any window has a closed form. A task therefore starts from exactly the
 deficits that the partitions before it would have left, without waiting for them, and the result is
 that of one sequential pass over the whole corpus. Every window but the last is full.
+
+Sources too small for a turn in every window go through a second round-robin, whose output is one
+queue of the first. Each carries its own deficit there, and gives a turn's worth of tokens whenever
+it has credit for them. Those turns are lined up by a sort, so there can be any number of sources.
 """
 
 from __future__ import annotations
@@ -23,18 +27,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycurve.functions.measures import total_or_zero
-from tallycurve.llm.arrays import chunks
+from tallycurve.llm.arrays import bounds_of, chunks, enumerate_runs
 from tallycurve.llm.sampling import uniform_draw
 from tallycurve.llm.token_ids import as_binary, tokenize
-from tallycurve.operators.joins import broadcast_if_few
+from tallycurve.operators.joins import broadcast_if_few, join_on, look_up
 from tallycurve.runtime import materialize, scratch_folder
 
 # A queue is cut into stretches of about this many tokens, each of which one task packs.
 STRETCH_TOKENS = 1 << 20
-# Sources that would get fewer tokens per window than this share a queue, unless they have a target.
+# A source without a target that is due fewer tokens per window saves up for turns of this many.
 _LEAST_TURN = 32
 
 _SHARE_BITS = 30
+_PARTS = (
+    "doc_id long, source string, doc_tokens long, start long, length long, "
+    "draw double, place long, ids binary"
+)
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, "
     "sequence_id long, offset long, ids binary"
@@ -101,12 +109,13 @@ def pack(
 
     A piece has doc_id, source, ``doc_tokens``, its ``start`` among them, its ``length``, its
     ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit integers. Every id
-    lies in exactly one piece. A queue's documents come in an order drawn from ``seed``.
+    lies in exactly one piece. A source's documents come in an order drawn from ``seed``.
 
     ``targets`` gives sources their share of every window for as long as they last. The other
-    sources divide what is left by their size, so by default each window mirrors the corpus. Small
-    sources and the null source share one queue. Every row is packed, repeated or not, and an empty
-    text is the single ``end_id``.
+    sources divide what is left by their size, so by default each window mirrors the corpus. A
+    source that is due fewer than 32 tokens per window keeps to its share over several windows, in
+    turns of 32. Null is a source too. Every row is packed, repeated or not, and an empty text is
+    the single ``end_id``.
     """
     targets = dict(targets or {})
     if min(targets.values(), default=0) < 0 or sum(targets.values()) > 1 + 1e-9:
@@ -114,8 +123,11 @@ def pack(
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
     rows = rows.withColumn("draw", uniform_draw(F.lit(seed), "doc_id", "text"))
     tokens = _store(tokenize(rows, tokenizer_file, end_id).drop("text"))
-    plan = RoundRobin.of(_queues(tokens, targets, window), window)
-    return _line_up(tokens, plan).mapInArrow(partial(_cut, plan), _PIECES)
+    sources = materialize(tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size")))
+    total = sources.agg(total_or_zero("size")).first()[0]
+    plan = RoundRobin.of(_queues(sources, total, targets, window), window)
+    parts = _parts(tokens, sources, plan, seed)
+    return _line_up(parts, plan).mapInArrow(partial(_cut, plan), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -141,10 +153,8 @@ def _store(tokens: DataFrame) -> DataFrame:
     return tokens.sparkSession.read.schema(tokens.schema).parquet(folder)
 
 
-def _queues(tokens: DataFrame, targets: Mapping[str, float], window: int) -> dict:
-    """Tokens and weight by queue. There are ``window / _LEAST_TURN`` at most beside the targets."""
-    sources = materialize(tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size")))
-    total = sources.agg(total_or_zero("size")).first()[0]
+def _queues(sources: DataFrame, total: int, targets: Mapping[str, float], window: int) -> dict:
+    """Tokens and weight by queue. The small sources and the null source take turns in None's."""
     large = F.col("size") / max(total, 1) >= _LEAST_TURN / window
     own = F.col("source").isNotNull() & (large | F.col("source").isin(list(targets)))
     sizes = dict(sources.where(own).collect())
@@ -154,11 +164,51 @@ def _queues(tokens: DataFrame, targets: Mapping[str, float], window: int) -> dic
     return {name: (size, targets.get(name, size * per_token)) for name, size in sizes.items()}
 
 
-def _line_up(tokens: DataFrame, plan: RoundRobin) -> DataFrame:
-    """Add each document's ``queue`` and the ``position`` of its first token there.
+def _parts(tokens: DataFrame, sources: DataFrame, plan: RoundRobin, seed: int) -> DataFrame:
+    """What the queues hold: whole documents, or their parts by turn where sources share a queue."""
+    zero = F.lit(0).cast("long")
+    whole = tokens.withColumns({"start": zero, "length": F.col("doc_tokens"), "place": zero})
+    named = [name for name in plan.names if name is not None]
+    own = F.col("source").isNotNull() & F.col("source").isin(named)
+    if None not in plan.names or sources.where(~own).count() < 2:
+        return whole
+    small = look_up(whole.where(~own), sources.where(~own), ["source"], "inner")
+    placed = _with_position(small, "source", F.ceil(F.col("size") / STRETCH_TOKENS))
+    phased = placed.withColumn("phase", uniform_draw(F.lit(seed), "source"))
+    return whole.where(own).unionByName(_store(phased.mapInArrow(_take_turns, _PARTS)))
 
-    It is a running sum in two levels, so a source that holds most of the corpus is spread out too.
+
+def _take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut documents at their source's turns. A part's ``draw`` is the time its turn is due.
+
+    From time 0 to 1 a source earns credit for all its tokens. Its ``phase`` says how much of a turn
+    it must have earned, so that equal sources do not all fall due at once.
     """
+    for batch in batches:
+        for docs in (batch[part] for part in chunks(batch["length"].to_numpy(), 1 << 21)):
+            firsts, lengths, sizes, phases = (
+                docs[name].to_numpy() for name in ("position", "length", "size", "phase")
+            )
+            afters, first_turns = firsts + lengths, firsts // _LEAST_TURN
+            doc, nth = enumerate_runs((afters - 1) // _LEAST_TURN - first_turns + 1)
+            given = (first_turns[doc] + nth) * _LEAST_TURN
+            places = np.maximum(given, firsts[doc])
+            bounds = bounds_of(np.minimum(given + _LEAST_TURN, afters[doc]) - places)
+            earned = given + phases[doc] * np.minimum(sizes[doc] - given, _LEAST_TURN)
+            yield pa.record_batch(
+                {
+                    **{name: docs[name].take(doc) for name in ("doc_id", "source", "doc_tokens")},
+                    "start": places - firsts[doc],
+                    "length": np.diff(bounds),
+                    "draw": earned / sizes[doc],
+                    "place": places,
+                    "ids": as_binary(_joined_ids(docs, bounds[-1]), bounds),
+                }
+            )
+
+
+def _line_up(parts: DataFrame, plan: RoundRobin) -> DataFrame:
+    """Add each part's ``queue`` and the ``position`` of its first token there."""
 
     def of_queue(values: Sequence[int]) -> Column:
         named = {name: value for name, value in zip(plan.names, values)}
@@ -168,22 +218,29 @@ def _line_up(tokens: DataFrame, plan: RoundRobin) -> DataFrame:
         return F.coalesce(own, shared)
 
     stretches = of_queue([math.ceil(size / STRETCH_TOKENS) for size in plan.sizes])
-    tokens = tokens.withColumns(
-        {"queue": of_queue(range(len(plan.names))), "stretch": F.floor(F.col("draw") * stretches)}
-    )
-    size = F.sum("doc_tokens")
-    earlier = F.sum(size).over(Window.partitionBy("queue").orderBy("stretch")) - size
-    starts = broadcast_if_few(tokens.groupBy("queue", "stretch").agg(earlier.alias("earlier")))
-    order = Window.partitionBy("queue", "stretch").orderBy("draw", "doc_id", "source")
+    queued = parts.withColumn("queue", of_queue(range(len(plan.names))))
+    return _with_position(queued, "queue", stretches)
+
+
+def _with_position(parts: DataFrame, line: str, stretches: Column) -> DataFrame:
+    """Add the ``position`` of each part's first token among those with the same ``line``.
+
+    It is a running sum in two levels, so a source that holds most of the corpus is spread out too.
+    """
+    parts = parts.withColumn("stretch", F.floor(F.col("draw") * stretches))
+    size, keys = F.sum("length"), [line, "stretch"]
+    earlier = F.sum(size).over(Window.partitionBy(line).orderBy("stretch")) - size
+    starts = broadcast_if_few(parts.groupBy(*keys).agg(earlier.alias("earlier")))
+    order = Window.partitionBy(*keys).orderBy("draw", "place", "doc_id", "source")
     so_far = size.over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    position = F.col("earlier") + so_far - F.col("doc_tokens")
-    return tokens.join(starts, ["queue", "stretch"]).withColumn("position", position)
+    position = F.col("earlier") + so_far - F.col("length")
+    return join_on(parts, starts, keys).withColumn("position", position)
 
 
 def _cut(plan: RoundRobin, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each run of documents that follow one another in a queue."""
+    """Cut each run of parts that follow one another in a queue."""
     for batch in batches:
-        sizes, steps = batch["doc_tokens"].to_numpy(), np.diff(batch["position"])
+        sizes, steps = batch["length"].to_numpy(), np.diff(batch["position"])
         breaks = np.flatnonzero((np.diff(batch["queue"]) != 0) | (steps != sizes[:-1])) + 1
         bounds = sorted({0, *breaks.tolist(), *(part.stop for part in chunks(sizes, 1 << 21))})
         for first, after in zip(bounds, bounds[1:]):
@@ -192,19 +249,23 @@ def _cut(plan: RoundRobin, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _cut_run(plan: RoundRobin, docs: pa.RecordBatch) -> pa.RecordBatch:
     positions = docs["position"].to_numpy()
-    first, after = positions[0], positions[-1] + docs["doc_tokens"][-1].as_py()
+    first, after = positions[0], positions[-1] + docs["length"][-1].as_py()
     windows, turn_starts, offsets = plan.turns(docs["queue"][0].as_py(), first, after)
     cuts = np.union1d(positions, turn_starts[1:])
     doc, turn = (starts.searchsorted(cuts, "right") - 1 for starts in (positions, turn_starts))
-    stored, bounds = b"".join(docs["ids"].to_pylist()), np.append(cuts, after) - first
-    ids = np.frombuffer(stored, f"<u{len(stored) // (after - first)}").astype("<u4")
+    ids, bounds = _joined_ids(docs, after - first).astype("<u4"), np.append(cuts, after) - first
     return pa.record_batch(
         {
             **{name: docs[name].take(doc) for name in ("doc_id", "source", "doc_tokens")},
-            "start": cuts - positions[doc],
+            "start": docs["start"].to_numpy()[doc] + cuts - positions[doc],
             "length": np.diff(bounds),
             "sequence_id": windows[turn],
             "offset": offsets[turn] + cuts - turn_starts[turn],
             "ids": as_binary(ids, bounds),
         }
     )
+
+
+def _joined_ids(parts: pa.RecordBatch, count: int) -> np.ndarray:
+    stored = b"".join(parts["ids"].to_pylist())
+    return np.frombuffer(stored, f"<u{len(stored) // count}")

@@ -100,6 +100,28 @@ def test_every_window_meets_the_targets_while_the_sources_last(spark):
     assert window > 30
 
 
+@pytest.mark.parametrize("hot_words", [0, 30_000])
+def test_each_of_many_small_sources_keeps_to_its_share(spark, monkeypatch, hot_words):
+    sources = [None, *(f"site{n}" for n in range(149))]
+    rows = [(i, sources[i % 150], prose(50 + i % 7 * 20, i)) for i in range(300)]
+    rows.append((300, "hot", prose(hot_words, 300)))
+    monkeypatch.setattr(packing, "STRETCH_TOKENS", 300)
+    pieces = pack(table(spark, rows, COLUMNS), tokenizer_file(), 2).collect()
+    sizes, so_far, found = Counter(), Counter(), defaultdict(list)
+    for piece in pieces:
+        sizes[piece.source] += piece.length
+    shares = {source: size / sizes.total() for source, size in sizes.items()}
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert (piece.sequence_id, piece.offset) == divmod(so_far.total(), 4096)
+        assert piece.start == len(found[piece.doc_id])
+        found[piece.doc_id] += ids_of(piece.ids)
+        so_far[piece.source] += piece.length
+        if (given := so_far.total()) % 4096 == 0:
+            assert max(abs(so_far[name] - share * given) for name, share in shares.items()) < 36
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    assert found == {i: [*encode(text).ids, 2] for i, _, text in rows}
+
+
 def test_repeated_and_nameless_rows_are_packed_and_a_power_of_two_is_not_padded(spark):
     rows = [(1, None, "a"), (1, None, "a"), (None, None, "a b"), (None, None, None)]
     pieces = pack(table(spark, rows, COLUMNS), tokenizer_file(), 2)
