@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycurve.functions.measures import total_or_zero
 from tallycurve.model import THRESHOLD
 from tallycurve.operators.reshape import once
 
@@ -27,6 +28,11 @@ def key_columns(series: DataFrame) -> list[str]:
     return [name for name in series.columns if name not in ("dates", "counts")]
 
 
+def cell_count(series: DataFrame) -> int:
+    """How many rows the stored ``series`` have once they are unpacked."""
+    return series.agg(total_or_zero(F.size("dates"))).first()[0]
+
+
 def dated_counts() -> Column:
     """``counts`` without its lead-in, so that it matches ``dates`` element by element."""
     return F.slice("counts", F.size("counts") - F.size("dates") + 1, F.size("dates"))

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallycurve.model import DATE, LONG, METRICS, PUBLISHED_TABLES, TEXT, InputError, schema
+from tallycurve.operators.packed import cell_count
 from tallycurve.operators.reshape import empty_table, union_all
 from tallycurve.plans.published import cases, testing
 from tallycurve.runtime import concurrently, materialize, spread
 from tallycurve.sources import files
-from tallycurve.sources.csv_tables import scan_typed_csv, sink_csv
+from tallycurve.sources.csv_tables import is_long, scan_typed_csv, sink_csv
 from tallycurve.sources.json_records import scan_json_records
 from tallycurve.sources.state_codes import code_table
 from tallycurve.sources.tables import sink_parquet
@@ -114,7 +115,7 @@ def publish_clean_data(
 ) -> DataFrame:
     """Overwrite ``clean_data`` from materialized packed ``series``, and return its rows."""
     table = cases.clean_data(spread(series), codes, deltas, cases.series_centroids(series))
-    sink_csv(table, files.join(output_dir, "clean_data"))
+    sink_csv(table, files.join(output_dir, "clean_data"), compress=is_long(cell_count(series)))
     return table
 
 

@@ -30,15 +30,27 @@ _DIALECT = {
 # A file with a line break in some label must be read by one task. This keeps that task small.
 ROWS_PER_FILE = 2_000_000
 
+# A table that a spreadsheet can open stays plain text. A longer one is worth compressing.
+PLAIN_ROWS = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def sink_csv(df: DataFrame, folder: str, ordered: bool = False) -> None:
+
+def is_long(rows: int) -> bool:
+    """Whether a table of so many rows should be written compressed."""
+    return rows > PLAIN_ROWS
+
+
+def sink_csv(df: DataFrame, folder: str, ordered: bool = False, compress: bool = False) -> None:
     """Overwrite ``folder`` with headed CSV files; nulls are empty fields.
 
     If ``ordered``, each partition becomes exactly one file, so that the names sort as the rows do.
+    With ``compress`` the files are ``.csv.gz``, which every reader here takes like plain ones.
     """
     files.require_replaceable(df.sparkSession, folder)
     writer = df.write.options(**_DIALECT, **INSTANT_FORMAT, **files.MARK_WHEN_COMPLETE)
     writer = writer.option("maxRecordsPerFile", 0 if ordered else ROWS_PER_FILE)
+    if compress:
+        writer = writer.options(**_GZIP)
     with step(df.sparkSession, f"Writing {folder}"):
         writer.csv(folder, mode="overwrite")
 
@@ -56,7 +68,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def scan_text_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """Read all fields as text. A file with another header, or a ragged line, fails the job.
 
-    A file of any size is read line by line and split among tasks; it may mix line ends, and its
+    A file is read line by line and, if plain, split among tasks; it may mix line ends, and its
     blank lines are skipped. Only a file in which a quoted field spans lines is read by one task,
     and that one must keep to a single kind of line end, which a field then holds as a line feed.
     """
