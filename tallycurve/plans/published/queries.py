@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycurve.operators.packed import cell_count
 from tallycurve.plans.published import cases, refresh
 from tallycurve.runtime import job_folder, materialize, scratch_folder
 from tallycurve.sources import csv_tables
@@ -27,7 +28,8 @@ def clean_data_run_on(
     """Write the case table with changes that run on across places, to match earlier output."""
     series = materialize(read_feeds(spark, data_dir).series())
     table = cases.clean_data(series, read_table(spark, data_dir, "state_codes"), deltas="run_on")
-    csv_tables.sink_csv(table, job_folder(spark, output_dir, "clean_data_run_on"))
+    folder = job_folder(spark, output_dir, "clean_data_run_on")
+    csv_tables.sink_csv(table, folder, compress=csv_tables.is_long(cell_count(series)))
     return table
 
 

@@ -32,3 +32,10 @@ def test_a_long_case_table_is_compressed(spark, awkward_dir, tmp_path):
     wanted, rows = expected(awkward_dir, "clean_data"), gzipped_rows(tmp_path / "clean_data")
     assert (len(rows), list(rows[0])) == (len(wanted), model.CLEAN_DATA.names)
     assert_same(refresh.read_published(spark, str(tmp_path), "clean_data"), wanted)
+
+
+def test_a_long_run_on_table_is_compressed(spark, awkward_dir, tmp_path):
+    queries.clean_data_run_on(spark, awkward_dir, str(tmp_path))
+    wanted, folder = expected(awkward_dir, "clean_data_run_on"), tmp_path / "clean_data_run_on"
+    assert len(gzipped_rows(folder)) == len(wanted)
+    assert_same(csv_tables.scan_typed_csv(spark, str(folder), model.CLEAN_DATA), wanted)
