@@ -98,14 +98,18 @@ def publish_all(
     output_dir: str,
     deltas: cases.Deltas = "per_series",
 ) -> None:
-    """Overwrite the three tables side by side, after emptying the summary of any earlier run."""
+    """Overwrite the three tables side by side, after emptying the summary of any earlier run.
+
+    If the case table is long enough to be compressed, so are the other two.
+    """
     spark, summary = series.sparkSession, files.join(output_dir, SUMMARY)
     if files.exists(spark, summary):
         sink_parquet(empty_table(spark, SUMMARY_SCHEMA), summary)
+    compress = is_long(cell_count(series))
     concurrently(
         spark,
-        partial(publish_days_since, series, output_dir),
-        partial(publish_states_daily_tests, feed, codes, output_dir),
+        partial(publish_days_since, series, output_dir, compress=compress),
+        partial(publish_states_daily_tests, feed, codes, output_dir, compress),
         partial(publish_clean_data, series, codes, output_dir, deltas),
     )
 
@@ -119,19 +123,24 @@ def publish_clean_data(
     return table
 
 
-def publish_days_since(series: DataFrame, output_dir: str, length: int | None = None) -> DataFrame:
+def publish_days_since(
+    series: DataFrame, output_dir: str, length: int | None = None, compress: bool = False
+) -> DataFrame:
     """Overwrite ``days_since`` from packed ``series``, and return its rows."""
-    sink_csv(cases.series_days_since(series, length), files.join(output_dir, "days_since"))
+    table = cases.series_days_since(series, length)
+    sink_csv(table, files.join(output_dir, "days_since"), compress=compress)
     return read_published(series.sparkSession, output_dir, "days_since")
 
 
-def publish_states_daily_tests(feed: DataFrame, codes: DataFrame, output_dir: str) -> DataFrame:
+def publish_states_daily_tests(
+    feed: DataFrame, codes: DataFrame, output_dir: str, compress: bool = False
+) -> DataFrame:
     """Overwrite ``states_daily_tests`` and the folder of rows set aside, and return the table."""
     spark, name = feed.sparkSession, "states_daily_tests"
     table = testing.states_daily_tests(testing.state_days(feed), codes)
     concurrently(
         spark,
-        partial(sink_csv, table, files.join(output_dir, name)),
+        partial(sink_csv, table, files.join(output_dir, name), compress=compress),
         partial(sink_csv, testing.set_aside(feed), files.join(output_dir, QUARANTINE)),
     )
     return read_published(spark, output_dir, name)

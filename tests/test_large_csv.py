@@ -39,3 +39,10 @@ def test_a_long_run_on_table_is_compressed(spark, awkward_dir, tmp_path):
     wanted, folder = expected(awkward_dir, "clean_data_run_on"), tmp_path / "clean_data_run_on"
     assert len(gzipped_rows(folder)) == len(wanted)
     assert_same(csv_tables.scan_typed_csv(spark, str(folder), model.CLEAN_DATA), wanted)
+
+
+def test_a_long_refresh_compresses_all_three_tables(spark, awkward_dir, tmp_path):
+    summary = queries.full_refresh(spark, awkward_dir, str(tmp_path))
+    assert_same(summary, expected(awkward_dir, "full_refresh"))
+    for row in summary.collect():
+        assert len(gzipped_rows(tmp_path / row.table_name)) == row.row_count
