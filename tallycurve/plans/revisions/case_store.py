@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycurve.model import CELL, SERIES
+from tallycurve.model import CELL, PLACE, SERIES
+from tallycurve.operators.aggregates import sorted_groups
 from tallycurve.operators.filters import filter_mask
-from tallycurve.operators.joins import broadcast_if_few, join_on
+from tallycurve.operators.joins import broadcast_if_few, join_on, shuffled
 from tallycurve.operators.packed import unpack
 from tallycurve.operators.reshape import conform
 from tallycurve.runtime import materialize
 from tallycurve.sources import files
 from tallycurve.sources.keyed_table import KeyedTable, fingerprint
 
+# A join sorts on its keys in this order, and the label alone settles nearly every comparison.
+_LABEL_FIRST = (*PLACE, "var_name")
+
 
 @dataclass(frozen=True)
 class FeedCells:
@@ -49,12 +53,6 @@ class FeedCells:
         kept = filter_mask(marked, F.col("marked"), keep=False)
         return conform(kept, cells.schema).unionByName(cells)
 
-    def flagged(self, cells: DataFrame) -> DataFrame:
-        """``cells`` with ``in_feeds``, which is true where the series have the same cell."""
-        calendars = self.series.select(*SERIES, "dates")
-        dated = join_on(cells, broadcast_if_few(calendars, bounded_by=calendars), SERIES, "left")
-        return dated.withColumn("in_feeds", F.array_contains("dates", F.col("date"))).drop("dates")
-
     def history(self, starts: DataFrame) -> DataFrame:
         """The cells of the series in ``starts``, each with its series' ``start``.
 
@@ -94,3 +92,34 @@ class CaseStore:
     def read(self) -> DataFrame:
         """Every current cell."""
         return self.feeds.overlaid(self.revisions.read(), self.revisions.written_keys())
+
+    def read_actions(self) -> DataFrame:
+        """Every current cell's count, the ``update_id`` that set it, and its ``action``.
+
+        The stored revisions are packed by series too, at most one per date and folder. One join of
+        series then settles which of them is current and which of the feeds' cells it replaces.
+        """
+        entry = F.struct("date", "version", "var", "update_id")
+        revisions = (
+            sorted_groups(self.revisions.versions("version"), SERIES)
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+            .select(*SERIES, "entries.date", "entries.var", "entries.update_id")
+            .toDF(*SERIES, "revised", "revised_counts", "update_ids")
+        )
+        series = join_on(self.feeds.series, shuffled(revisions), _LABEL_FIRST, "full")
+        days = F.coalesce(F.concat("dates", "revised"), "dates", "revised")
+        rows = series.select("*", F.posexplode(days).alias("index", "date"))
+
+        # Revisions are numbered from 0, and the feeds' cells before them back from -1.
+        nth, day = F.col("index") - F.coalesce(F.array_size("dates"), F.lit(0)), F.col("date")
+        fed = nth < 0
+        outdated = (nth + 1 < F.size("revised")) & F.get("revised", nth + 1).eqNullSafe(day)
+        replaced = F.when(fed, F.array_contains("revised", day)).otherwise(outdated)
+        count = F.when(fed, F.get("counts", F.size("counts") + nth))
+        action = F.when(fed, "kept").when(F.array_contains("dates", day), "updated")
+        return filter_mask(rows, replaced, keep=False).select(
+            *CELL,
+            count.otherwise(F.get("revised_counts", nth)).alias("var"),
+            F.get("update_ids", nth).alias("update_id"),
+            action.otherwise("inserted").alias("action"),
+        )

@@ -17,7 +17,7 @@ from tallycurve.model import CELL, DATE, INSTANT, INT, LONG, STATE_DAY, TEXT, sc
 from tallycurve.operators.aggregates import greatest_row
 from tallycurve.operators.filters import filter_members
 from tallycurve.operators.geo import resolve_areas
-from tallycurve.operators.joins import shuffled
+from tallycurve.operators.joins import fits_broadcast, shuffled
 from tallycurve.operators.reshape import conform, union_all
 from tallycurve.plans.published.cases import days_since, series_days_since
 from tallycurve.plans.published.testing import states_daily_tests
@@ -57,20 +57,27 @@ def merge_case_updates(series: DataFrame, batches: Iterable[DataFrame], path: st
     it, ``updated`` since, or ``inserted`` by an update.
     """
     store = CaseStore.open(series, path, updates.STAMPED_CELLS)
-    table = store.revisions
     for batch in batches:
-        offered = updates.current_updates(batch)
-        if table.exists():
-            offered = materialize(offered)
-            stored = table.read(matching=offered.select(*CELL)).withColumn("stored", F.lit(True))
-            # A stored row beats its own update delivered again, so a repeated batch writes nothing.
-            order = [*updates.UPDATE_ORDER, "stored"]
-            winners = greatest_row(union_all([offered, stored]), CELL, order)
-            offered = winners.where(F.col("stored").isNull())
-        table.upsert(offered)
-    action = F.when(F.col("in_feeds"), "updated").otherwise("inserted").alias("action")
-    revised = store.feeds.flagged(table.read()).select(*CELL, "var", "update_id", action)
-    return store.feeds.overlaid(revised, table.written_keys()).fillna("kept", "action")
+        store.revisions.upsert(_newer_updates(batch, store.revisions))
+    return store.read_actions()
+
+
+def _newer_updates(batch: DataFrame, table: KeyedTable) -> DataFrame:
+    """Each cell's current update in ``batch``, unless ``table`` holds it or a newer one.
+
+    A small batch looks its cells up. For a large one that would shuffle the stored rows anyway, so
+    they all join its aggregation, where a replaced row loses to the one that replaced it.
+    """
+    if not table.exists():
+        return updates.current_updates(batch)
+    offered = updates.cell_updates(batch)
+    cells = offered.select(*CELL)
+    stored = table.read(matching=cells) if fits_broadcast(cells) else table.versions("stored")
+
+    # A stored row beats its own update delivered again, so a repeated batch writes nothing.
+    contenders = union_all([offered, stored.withColumn("stored", F.lit(True))])
+    winners = greatest_row(contenders, CELL, [*updates.UPDATE_ORDER, "stored"])
+    return winners.where(F.col("stored").isNull())
 
 
 def refresh_clean_data(

@@ -81,6 +81,13 @@ class KeyedTable:
         """The table's keys, with repeats. Unlike :meth:`read`, this needs no join."""
         return self._scan(self.live_folders()).select(*self.keys)
 
+    def versions(self, version: str) -> DataFrame:
+        """The current rows and those replaced since the last merge, without any join.
+
+        The further column ``version`` is greatest on a key's current rows.
+        """
+        return self._scan(self.live_folders()).drop(_PART).withColumnRenamed(_VERSION, version)
+
     def start_from(self, rows: DataFrame, origin: str) -> None:
         """Replace the whole table by ``rows``, unless it already started from the same ``origin``.
 

@@ -13,7 +13,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,18 +90,11 @@ class WideFeed:
         """This feed with only those of its dates in use that are ``day`` or later."""
         return replace(self, start=bisect_left(self.calendar, day, self.start))
 
-    def numbered(self, length: int) -> DataFrame:
-        """The rows with their metric, and the counts read as ``length`` numbered columns."""
-        counts = zip_longest(range(length), map(_column, self.dates_read), fillvalue="NULL")
-        return self._with(*(f"CAST({column} AS BIGINT) AS count_{n}" for n, column in counts))
-
     def packed(self) -> DataFrame:
         """The rows with their metric, and the counts read as the array ``counts``."""
-        columns = ", ".join(map(_column, self.dates_read))
-        return self._with(f"CAST(array({columns}) AS ARRAY<BIGINT>) AS counts")
-
-    def _with(self, *counts: str) -> DataFrame:
-        rows = (self.rows if self.dates else self.rows.limit(0)).selectExpr(*ID_COLUMNS, *counts)
+        columns = ", ".join(f"CAST({_column(day)} AS BIGINT)" for day in self.dates_read)
+        counts = f"CAST(array({columns}) AS ARRAY<BIGINT>) AS counts"
+        rows = (self.rows if self.dates else self.rows.limit(0)).selectExpr(*ID_COLUMNS, counts)
         return rows.withColumn("var_name", F.lit(self.metric))
 
 
@@ -170,7 +162,17 @@ class CaseFeeds:
         return unpack(self.series())
 
     def _stacked(self) -> DataFrame:
-        return _cleaned(union_all(feed.numbered(self.length) for feed in self.feeds))
+        """All feeds' rows, with their counts as numbered columns.
+
+        A scan that hands on a column per date becomes one method that takes the JVM minutes to
+        optimize. So it hands on an array, which the slice keeps the optimizer from taking apart,
+        and a lambda keeps the step that spreads it from being fused.
+        """
+        rows = self._packed().withColumn("counts", F.slice("counts", 1, self.length))
+        counts = [f"get(counts, {n})" for n in range(self.length)]
+        counts[:1] = [f"transform(array({first}), same -> same)[0]" for first in counts[:1]]
+        numbered = (f"{count} AS count_{n}" for n, count in enumerate(counts))
+        return rows.selectExpr("var_name", *ID_COLUMNS, *numbered)
 
     def _packed(self) -> DataFrame:
         return _cleaned(union_all(feed.packed() for feed in self.feeds))

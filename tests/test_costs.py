@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycurve.model import LONG, schema
+from tallycurve.operators import joins
 from tallycurve.operators.neighbours import nearest_neighbours
+from tallycurve.plans.revisions import stores
 from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.sources.state_codes import code_table
 from tallycurve.streaming import queries
 from tests.helpers import settings
 
 STORED = 400_000
+PLACES, DAYS = 600, 50
 
 
 @pytest.fixture
@@ -100,3 +103,38 @@ def test_a_search_for_neighbours_fetches_a_fraction_of_the_table(spark, costs):
     with costs() as search:
         nearest_neighbours(points, "id", "vector", 5)
     assert 0 < search["result_bytes"] < 300_000 * len(flat) * 8 / 8
+
+
+@pytest.fixture
+def series(spark, monkeypatch):
+    """Thirty countries whose places lie in every partition, with joins as on a large table."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    return spark.range(PLACES, numPartitions=20).selectExpr(
+        "'conf' AS var_name",
+        "string(id) AS region",
+        "string(id % 30) AS country",
+        f"sequence(DATE '2020-01-01', DATE '2020-01-01' + {DAYS - 1}) AS dates",
+        f"sequence(1L, {DAYS}L) AS counts",
+    )
+
+
+def updates_of(series, days):
+    """A count of 1,000 for each series' last date and those after it, ``days`` in all."""
+    return series.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).selectExpr(
+        f"bigint(region) * {days} + n AS update_id",
+        "region AS state",
+        "country",
+        "var_name",
+        "array_max(dates) + n AS date",
+        "1000L AS var",
+        "timestamp_seconds(n) AS published_at",
+    )
+
+
+def test_a_merge_shuffles_an_update_once_per_batch(tmp_path, costs, series):
+    batches = stores.time_slices(updates_of(series, 20), "published_at", 2)
+    with costs() as merge:
+        cells = stores.merge_case_updates(series, batches, str(tmp_path)).collect()
+    actions = {"kept": (DAYS - 1) * PLACES, "updated": PLACES, "inserted": 19 * PLACES}
+    assert Counter(cell.action for cell in cells) == actions
+    assert merge["shuffled"] < 2 * 20 * PLACES

@@ -155,6 +155,12 @@ def test_a_column_per_date_never_ends_up_in_one_fused_method(spark, small_dir, n
     assert marks and not any(mark.startswith("*") for mark in marks)
 
 
+def test_a_scan_of_the_feeds_hands_on_arrays_and_no_column_per_date(spark, small_dir):
+    plan = final_plan(read_feeds(spark.newSession(), small_dir).series())
+    fused = re.findall(r"\*\(\d+\) (?:Project|Generate).*", plan)
+    assert fused and not any("count_0" in step for step in fused)
+
+
 def test_the_settings_of_a_session_are_left_alone(spark, small_dir):
     session = spark.newSession()
     before = session.conf.getAll
