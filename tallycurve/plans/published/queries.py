@@ -66,7 +66,8 @@ def sorted_series_export(
 ) -> DataFrame:
     """Export the cells to CSV files that, taken in name order, hold them in series order."""
     table = cases.in_series_order(read_feeds(spark, data_dir).series(), csv_tables.ROWS_PER_FILE)
-    csv_tables.sink_csv(table, job_folder(spark, output_dir, "sorted_series"), ordered=True)
+    folder = job_folder(spark, output_dir, "sorted_series")
+    csv_tables.sink_csv(table, folder, ordered=True, compress=csv_tables.is_long(table.count()))
     return table
 
 

@@ -46,3 +46,9 @@ def test_a_long_refresh_compresses_all_three_tables(spark, awkward_dir, tmp_path
     assert_same(summary, expected(awkward_dir, "full_refresh"))
     for row in summary.collect():
         assert len(gzipped_rows(tmp_path / row.table_name)) == row.row_count
+
+
+def test_a_long_export_is_compressed_and_keeps_its_order(spark, awkward_dir, tmp_path):
+    rows = queries.sorted_series_export(spark, awkward_dir, str(tmp_path)).count()
+    positions = [int(row["position"]) for row in gzipped_rows(tmp_path / "sorted_series")]
+    assert positions == list(range(1, rows + 1))
