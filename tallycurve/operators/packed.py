@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallycurve.functions.measures import total_or_zero
 from tallycurve.model import THRESHOLD
+from tallycurve.operators.joins import join_on, shuffled
 from tallycurve.operators.reshape import once
 
 # An aggregation has a column for at most this many dates. A longer calendar is cut into blocks.
@@ -38,13 +39,18 @@ def dated_counts() -> Column:
     return F.slice("counts", F.size("counts") - F.size("dates") + 1, F.size("dates"))
 
 
-def count_on(day: Column, dates: Column | str, counts: Column | str) -> Column:
-    """The count for ``day`` in a series without lead-in, or null if it lacks that date."""
+def index_of(day: Column, dates: Column | str) -> Column:
+    """The index of ``day`` in ``dates``, from 0, or -1 if they lack it."""
     # Unless days are missing on both sides of it, a date's distance from an end gives its index.
     from_start = F.datediff(day, F.get(dates, 0))
     from_end = F.size(dates) - 1 + F.datediff(day, F.try_element_at(dates, F.lit(-1)))
     guesses = (F.when(F.get(dates, index) == day, index) for index in (from_start, from_end))
-    return F.get(counts, F.coalesce(*guesses, F.array_position(dates, day).cast("int") - 1))
+    return F.coalesce(*guesses, F.array_position(dates, day).cast("int") - 1)
+
+
+def count_on(day: Column, dates: Column | str, counts: Column | str) -> Column:
+    """The count for ``day`` in a series without lead-in, or null if it lacks that date."""
+    return F.get(counts, index_of(day, dates))
 
 
 def ever_falls() -> Column:
@@ -104,6 +110,20 @@ def sum_series(
     return once(summed, counts=F.col("totals")).drop("totals")
 
 
+def add_series(series: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add two tables of one series per key, over the dates of either. A missing count is 0."""
+    others = others.select(*keys, "dates", "counts").toDF(*keys, "__dates", "__counts")
+    days = F.sort_array(F.coalesce(F.array_union("dates", "__dates"), "dates", "__dates"))
+    both = once(join_on(series, shuffled(others), keys, "full"), __days=days)
+
+    def total(day: Column) -> Column:
+        own, other = count_on(day, "dates", "counts"), count_on(day, "__dates", "__counts")
+        return F.coalesce(own, F.lit(0)) + F.coalesce(other, F.lit(0))
+
+    added = once(both, __totals=F.transform("__days", total))
+    return added.select(*keys, "__days", "__totals").toDF(*keys, "dates", "counts")
+
+
 def per_date(function: str, term: str, length: int) -> Column:
     """An array of the SQL aggregate ``function`` over ``term``, formatted with each index.
 

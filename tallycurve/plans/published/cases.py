@@ -13,14 +13,15 @@ from tallycurve.functions.measures import total_or_zero
 from tallycurve.model import AREA, CONFIRMED, METRICS, PLACE, SERIES, THRESHOLD
 from tallycurve.operators import geo, ranking
 from tallycurve.operators.aggregates import country_rollup
-from tallycurve.operators.packed import sum_series, unpack, unpack_aligned
+from tallycurve.operators.packed import add_series, pack, sum_series, unpack, unpack_aligned
 from tallycurve.operators.reshape import assign_where
-from tallycurve.operators.series import days_since_threshold
 from tallycurve.runtime import materialize
 from tallycurve.sources.wide_feeds import CaseFeeds
 
 Deltas = Literal["per_series", "run_on"]
 
+COUNTRY_SERIES = ("country", "var_name")
+
 
 def clean_data(
     series: DataFrame,
@@ -71,18 +72,23 @@ def run_on_delta(series: DataFrame) -> DataFrame:
     return linked.withColumn("counts", F.concat(lead_in, "counts")).select(*series.columns)
 
 
-def days_since(cases: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def days_since(
+    cases: DataFrame, threshold: int = THRESHOLD, base: DataFrame | None = None
+) -> DataFrame:
     """Totals per country, date and metric; confirmed cases also get their aligned day.
 
     County rows and state rows are added alike, so a feed that reports both is counted twice.
+    Given packed :func:`country_totals` as ``base``, the cases are added to those.
     """
-    aligned = days_since_threshold(country_rollup(cases), ["country", "var_name"], "var", threshold)
-    return _aligned_if_confirmed(aligned)
+    totals = pack(country_rollup(cases), COUNTRY_SERIES, "var")
+    if base is not None:
+        totals = add_series(base, totals, COUNTRY_SERIES)
+    return aligned_totals(totals, threshold)
 
 
 def country_totals(series: DataFrame, length: int | None = None) -> DataFrame:
     """The packed series added up per country and metric; a date with only nulls has 0."""
-    totals = sum_series(series.dropna(subset="country"), ["country", "var_name"], length)
+    totals = sum_series(series.dropna(subset="country"), COUNTRY_SERIES, length)
     return totals.withColumn("counts", F.transform("counts", lambda n: F.coalesce(n, F.lit(0))))
 
 
@@ -95,7 +101,12 @@ def series_days_since(
     series: DataFrame, length: int | None = None, threshold: int = THRESHOLD
 ) -> DataFrame:
     """:func:`days_since` straight from packed series, which needs no shuffle of long rows."""
-    return _aligned_if_confirmed(unpack_aligned(country_totals(series, length), threshold))
+    return aligned_totals(country_totals(series, length), threshold)
+
+
+def aligned_totals(totals: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """The rows of :func:`days_since` for packed :func:`country_totals`."""
+    return _aligned_if_confirmed(unpack_aligned(totals, threshold))
 
 
 def in_series_order(series: DataFrame, cells_per_partition: int) -> DataFrame:

@@ -67,7 +67,7 @@ class FeedCells:
         # Most updates are for new days, and those can match nothing.
         revisions = cells.where(F.col("date") <= F.lit(self.last_date))
         by_series = revisions.groupBy(*SERIES).agg(F.collect_set("date").alias("revised"))
-        rows = unpack(join_on(self.series, broadcast_if_few(by_series), SERIES, how))
+        rows = unpack(join_on(self.series, broadcast_if_few(by_series), _LABEL_FIRST, how))
         return rows.withColumn("marked", F.array_contains("revised", F.col("date"))).drop("revised")
 
 

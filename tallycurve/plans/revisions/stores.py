@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve import model
-from tallycurve.model import CELL, DATE, INSTANT, INT, LONG, STATE_DAY, TEXT, schema
+from tallycurve.model import CELL, CONFIRMED, DATE, INSTANT, INT, LONG, STATE_DAY, TEXT, schema
 from tallycurve.operators.aggregates import greatest_row
 from tallycurve.operators.filters import filter_members
 from tallycurve.operators.geo import resolve_areas
 from tallycurve.operators.joins import fits_broadcast, shuffled
+from tallycurve.operators.packed import index_of, threshold_counts
 from tallycurve.operators.reshape import conform, union_all
-from tallycurve.plans.published.cases import days_since, series_days_since
+from tallycurve.plans.published import cases
 from tallycurve.plans.published.testing import states_daily_tests
 from tallycurve.plans.revisions import updates
 from tallycurve.plans.revisions.case_store import CaseStore, FeedCells
@@ -106,19 +107,27 @@ def refresh_days_since(
     100 shifts all of a country's aligned days, so a country's rows are replaced together.
     """
     table = KeyedTable(series.sparkSession, path, model.DAYS_SINCE, ["country"])
-    original = materialize(series_days_since(series))
-    table.start_from(original, fingerprint(original))
+    totals = materialize(cases.country_totals(series))
+    origin = fingerprint(totals.withColumn("dates", F.xxhash64("dates")))
+    table.start_from(cases.aligned_totals(totals), origin)
 
     replaced = FeedCells.of(series).among(updates.cell_updates(log))
-    terms = [
-        filter_members(original, "country", log.select("country").distinct()),
-        replaced.withColumn("var", -F.col("var")),
-        updates.current_updates(log),
-    ]
-    total = ["country", "date", "var_name"]
-    table.upsert(days_since(union_all(term.select(*total, "var") for term in terms)))
-    before = original.withColumnsRenamed({c: f"old_{c}" for c in ("var", "days_since_100")})
-    return table, table.read().join(shuffled(before), total, "left")
+    terms = [replaced.withColumn("var", -F.col("var")), updates.current_updates(log)]
+    changes = union_all(term.select(*cases.COUNTRY_SERIES, "date", "var") for term in terms)
+    touched = filter_members(totals, "country", log.select("country").distinct())
+    table.upsert(cases.days_since(changes, base=touched))
+    return table, _beside_old_totals(table.read(), totals)
+
+
+def _beside_old_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add to each row its count and aligned day in ``totals``, which stay packed for the join."""
+    keys = list(cases.COUNTRY_SERIES)
+    old = threshold_counts(totals).select(*keys, "dates", "counts", "rows_below")
+    index = index_of(F.col("date"), "dates")
+    aligned = F.when((F.col("var_name") == CONFIRMED) & (index >= 0), index - F.col("rows_below"))
+    return rows.join(shuffled(old), keys, "left").select(
+        *rows.columns, F.get("counts", index).alias("old_var"), aligned.alias("old_days_since_100")
+    )
 
 
 def upsert_test_records(

@@ -138,3 +138,12 @@ def test_a_merge_shuffles_an_update_once_per_batch(tmp_path, costs, series):
     actions = {"kept": (DAYS - 1) * PLACES, "updated": PLACES, "inserted": 19 * PLACES}
     assert Counter(cell.action for cell in cells) == actions
     assert merge["shuffled"] < 2 * 20 * PLACES
+
+
+def test_totals_stay_packed_until_they_are_stored(tmp_path, costs, series):
+    series = series.withColumn("country", F.col("region"))
+    with costs() as refresh:
+        rows = stores.refresh_days_since(series, updates_of(series, 2), str(tmp_path))[1].collect()
+    last_days = sorted(row for row in rows if row.country == "7")[-2:]
+    assert [row[3:] for row in last_days] == [(1000, 0, DAYS, -1), (1000, 1, None, None)]
+    assert refresh["shuffled"] < 2.5 * len(rows)
