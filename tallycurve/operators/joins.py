@@ -153,6 +153,11 @@ class FanOut:
         return join_on(copies, dealt, [*self.keys, "__slice"]).drop("__slice")
 
 
+def sliced(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``__slice`` to stored ``rows``: 0, or for a hot key one that the columns ``by`` pick."""
+    return _salted(rows, _crowded_keys(rows, keys), keys, F.pmod(F.xxhash64(*by), "__slices"))
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     slices = F.ceil(F.count("*") / PARTNERS_PER_SLICE).alias("__slices")
     return _most_crowded(rows.groupBy(*keys).agg(slices), keys)

@@ -10,19 +10,23 @@ rows, but the first changes are measured against them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.functions.measures import total_or_zero
-from tallycurve.model import THRESHOLD
-from tallycurve.operators.joins import join_on, shuffled
+from tallycurve.model import PLACE, THRESHOLD
+from tallycurve.operators.joins import join_on, shuffled, sliced
 from tallycurve.operators.reshape import once
 
 # An aggregation has a column for at most this many dates. A longer calendar is cut into blocks.
 BLOCK = 96
 
+# A task that sorts or aggregates unpacked rows gets about this many of them.
+CELLS_PER_TASK = 1_000_000
+
 
 def key_columns(series: DataFrame) -> list[str]:
     """Every column but the two arrays."""
@@ -34,6 +38,21 @@ def cell_count(series: DataFrame) -> int:
     return series.agg(total_or_zero(F.size("dates"))).first()[0]
 
 
+def task_count(series: DataFrame) -> int:
+    """The tasks that stored ``series`` need once unpacked; Spark sees only their packed size."""
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(cell_count(series) / CELLS_PER_TASK))
+
+
+def gather(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the stored ``series`` that share ``keys`` together, in tasks of bounded size.
+
+    A task that then adds up their cells holds only its own keys' days, not those of every key. A
+    hot key is dealt by place to several tasks, which the further column ``__slice`` tells apart.
+    """
+    return sliced(series, keys, PLACE).repartition(task_count(series), *keys, "__slice")
+
+
 def dated_counts() -> Column:
     """``counts`` without its lead-in, so that it matches ``dates`` element by element."""
     return F.slice("counts", F.size("counts") - F.size("dates") + 1, F.size("dates"))

@@ -14,7 +14,7 @@ from tallycurve.functions.numbers import cast_double
 from tallycurve.model import CELL, DATE, DOUBLE, METRICS, SERIES
 from tallycurve.operators.aggregates import greatest_row
 from tallycurve.operators.joins import join_on, shuffled
-from tallycurve.operators.packed import count_on, unpack, without_nulls
+from tallycurve.operators.packed import count_on, gather, unpack, without_nulls
 from tallycurve.operators.reshape import once, union_all
 from tallycurve.plans.published.refresh import case_feed_path
 from tallycurve.plans.revisions.updates import UPDATE_ORDER, cell_updates
@@ -59,7 +59,7 @@ def last_known_totals(series: DataFrame) -> DataFrame:
     history = Window.partitionBy(*keys).orderBy(day)
     last_day = series.agg(F.max(F.array_max("dates"))).scalar()
     reported = (
-        unpack(without_nulls(series), position="position")
+        unpack(without_nulls(gather(series, keys)), position="position")
         .groupBy(*keys, day)
         .agg(
             F.sum(F.count_if(first)).over(history).alias("places"),

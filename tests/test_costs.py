@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycurve.model import LONG, schema
-from tallycurve.operators import joins
+from tallycurve.operators import joins, packed
 from tallycurve.operators.neighbours import nearest_neighbours
-from tallycurve.plans.revisions import stores
+from tallycurve.plans.revisions import merged, stores
 from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.sources.state_codes import code_table
 from tallycurve.streaming import queries
@@ -147,3 +147,19 @@ def test_totals_stay_packed_until_they_are_stored(tmp_path, costs, series):
     last_days = sorted(row for row in rows if row.country == "7")[-2:]
     assert [row[3:] for row in last_days] == [(1000, 0, DAYS, -1), (1000, 1, None, None)]
     assert refresh["shuffled"] < 2.5 * len(rows)
+
+
+def test_last_known_totals_add_up_a_country_in_one_place(costs, series):
+    with costs() as job:
+        rows = merged.last_known_totals(series).collect()
+    assert len(rows) == 30 * DAYS and {row.places for row in rows} == {PLACES // 30}
+    assert job["shuffled"] < PLACES * DAYS / 4
+
+
+def test_gathered_tasks_follow_the_cells_and_split_a_hot_key(series, monkeypatch):
+    monkeypatch.setattr(packed, "CELLS_PER_TASK", PLACES * DAYS // 12)
+    monkeypatch.setattr(joins, "PARTNERS_PER_SLICE", 10)
+    gathered = packed.gather(series, ["var_name"])
+    sizes = [size for _, size in gathered.groupBy(F.spark_partition_id()).count().collect()]
+    assert gathered.rdd.getNumPartitions() == 12
+    assert sum(sizes) == PLACES and max(sizes) < PLACES / 4
