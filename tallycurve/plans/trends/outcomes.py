@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycurve.functions.measures import sum_where
-from tallycurve.model import AREA, CONFIRMED, DEATHS, METRICS, PLACE, RECOVERED
+from tallycurve.model import AREA, CONFIRMED, DEATHS, METRICS, RECOVERED, SERIES
 from tallycurve.operators.geo import resolve_areas
-from tallycurve.operators.packed import count_on
+from tallycurve.operators.packed import count_on, gather
+from tallycurve.operators.reshape import once
+from tallycurve.runtime import materialize
 
 
 def active_cases(series: DataFrame, codes: DataFrame) -> DataFrame:
     """Per area and date: the three totals, the active cases and the fatality ratio.
 
     A place enters a figure only with all the counts that it needs, so a missing count never passes
-    for 0. The metrics are matched while a place is still one row.
+    for 0. The metrics are matched while a place is still one row, in its area's task.
     """
     packed = F.struct("dates", "counts")
-    places = series.groupBy(*PLACE).agg(
-        *(F.first(F.when(F.col("var_name") == m, packed), True).alias(m) for m in METRICS)
+    located = resolve_areas(series.select(*SERIES, "dates", "counts"), codes)
+    places = (
+        gather(materialize(located), AREA)
+        .groupBy("region", *AREA, "__slice")
+        .agg(*(F.first(F.when(F.col("var_name") == m, packed), True).alias(m) for m in METRICS))
     )
     calendars = F.array_compact(F.array(*(f"{metric}.dates" for metric in METRICS)))
-    counts = {m: count_on(F.col("date"), f"{m}.dates", f"{m}.counts") for m in METRICS}
+    dated = once(places, days=F.array_distinct(F.flatten(calendars)))
+    counts = {metric: F.get(f"{metric}_counts", F.col("day")) for metric in METRICS}
     confirmed, deaths, recovered = map(F.col, (CONFIRMED, DEATHS, RECOVERED))
     active, both = confirmed - deaths - recovered, confirmed.isNotNull() & deaths.isNotNull()
     at_risk = sum_where(both, CONFIRMED)
     return (
-        resolve_areas(places, codes)
-        .withColumn("date", F.explode(F.array_distinct(F.flatten(calendars))))
+        once(dated, **{f"{metric}_counts": _on_days(metric) for metric in METRICS})
+        .select("*", F.posexplode("days").alias("day", "date"))
         .withColumns(counts)
         .groupBy(*AREA, "date")
         .agg(
@@ -40,3 +46,10 @@ def active_cases(series: DataFrame, codes: DataFrame) -> DataFrame:
             F.when(at_risk > 0, sum_where(both, DEATHS) / at_risk).alias("fatality_ratio"),
         )
     )
+
+
+def _on_days(metric: str) -> Column:
+    """A place's counts of ``metric``, one for each of its ``days``."""
+    dates, counts = F.col(f"{metric}.dates"), F.col(f"{metric}.counts")
+    looked_up = F.transform("days", lambda day: count_on(day, dates, counts))
+    return F.when(dates != F.col("days"), looked_up).otherwise(counts)

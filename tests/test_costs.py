@@ -13,6 +13,7 @@ from tallycurve.model import LONG, schema
 from tallycurve.operators import joins, packed
 from tallycurve.operators.neighbours import nearest_neighbours
 from tallycurve.plans.revisions import merged, stores
+from tallycurve.plans.trends.outcomes import active_cases
 from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.sources.state_codes import code_table
 from tallycurve.streaming import queries
@@ -163,3 +164,11 @@ def test_gathered_tasks_follow_the_cells_and_split_a_hot_key(series, monkeypatch
     sizes = [size for _, size in gathered.groupBy(F.spark_partition_id()).count().collect()]
     assert gathered.rdd.getNumPartitions() == 12
     assert sum(sizes) == PLACES and max(sizes) < PLACES / 4
+
+
+def test_active_cases_add_up_an_area_in_one_place(spark, costs, series):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, many_tasks), costs() as job:
+        rows = active_cases(series, code_table(spark).limit(0)).collect()
+    assert sum(row.confirmed for row in rows) == PLACES * sum(range(DAYS + 1))
+    assert job["shuffled"] < len(rows) + 4 * PLACES
