@@ -63,17 +63,21 @@ def attach_centroids(
     places: DataFrame, centroids: DataFrame, home: str = HOME_COUNTRY
 ) -> DataFrame:
     """Add the area's ``state_lat`` and ``state_long``; without one, the row's own coordinate."""
+    return fill_centroids(look_up_centroids(places, centroids, home))
+
+
+def look_up_centroids(
+    places: DataFrame, centroids: DataFrame, home: str = HOME_COUNTRY
+) -> DataFrame:
+    """Add the area's ``state_lat`` and ``state_long``, which are null if it has none."""
     sided = places.withColumn("country_join", country_side(F.col("country"), home))
-    return (
-        look_up(sided, materialize(centroids), ["final_state", "country_join"], "left")
-        .withColumns(
-            {
-                "state_lat": F.coalesce("state_lat", "lat"),
-                "state_long": F.coalesce("state_long", "long"),
-            }
-        )
-        .drop("country_join")
-    )
+    located = look_up(sided, materialize(centroids), ["final_state", "country_join"], "left")
+    return located.drop("country_join")
+
+
+def fill_centroids(places: DataFrame) -> DataFrame:
+    """Put the row's own coordinate where its area has none."""
+    return places.withColumns({f"state_{c}": F.coalesce(f"state_{c}", c) for c in ("lat", "long")})
 
 
 def grid_totals(

@@ -79,13 +79,17 @@ def ever_falls() -> Column:
     return (counts != F.sort_array(counts)) & (known != F.sort_array(known))
 
 
-def pack(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Pack ``column`` of a table that has one row per key and date."""
-    points = F.sort_array(F.collect_list(F.struct("date", F.col(column).alias("count"))))
+def pack(df: DataFrame, keys: Sequence[str], column: str, *also: str) -> DataFrame:
+    """Pack ``column`` of a table that has one row per key and date.
+
+    The columns ``also`` become arrays too, under their own names.
+    """
+    points = F.sort_array(F.collect_list(F.struct("date", F.col(column).alias("count"), *also)))
     return (
         df.groupBy(*keys)
         .agg(points.alias("points"))
-        .select(*keys, F.col("points.date").alias("dates"), F.col("points.count").alias("counts"))
+        .select(*keys, *(f"points.{name}" for name in ("date", "count", *also)))
+        .toDF(*keys, "dates", "counts", *also)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from tallycurve.model import LONG, schema
 from tallycurve.operators import joins, packed
 from tallycurve.operators.neighbours import nearest_neighbours
+from tallycurve.plans.ingestion.consolidation import consolidate_case_files
 from tallycurve.plans.revisions import merged, stores
 from tallycurve.plans.trends.outcomes import active_cases
 from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.sources.state_codes import code_table
+from tallycurve.sources.tables import SCHEMAS
 from tallycurve.streaming import queries
 from tests.helpers import settings
 
@@ -172,3 +175,19 @@ def test_active_cases_add_up_an_area_in_one_place(spark, costs, series):
         rows = active_cases(series, code_table(spark).limit(0)).collect()
     assert sum(row.confirmed for row in rows) == PLACES * sum(range(DAYS + 1))
     assert job["shuffled"] < len(rows) + 4 * PLACES
+
+
+def test_consolidation_shuffles_no_long_rows(spark, tmp_path, costs, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    header = "a,b,c,d" + "".join(f",{date(2020, 1, 1) + timedelta(n)}" for n in range(DAYS))
+
+    # Two publishers' files, made up for the test, that disagree on every cell.
+    def download(n):
+        lines = (f"{place},US,1,2" + f",{n}" * DAYS for place in range(PLACES))
+        return n, str(n), "conf", datetime(2020, 4, n), 200, "\n".join([header, *lines])
+
+    downloads = spark.createDataFrame([download(1), download(2)], SCHEMAS["case_files"])
+    with costs() as job:
+        rows = consolidate_case_files(downloads, code_table(spark), str(tmp_path)).collect()
+    assert Counter((r.var, r.publishers, r.disputed) for r in rows) == {(2, 2, True): PLACES * DAYS}
+    assert job["shuffled"] < len(rows) / 2
