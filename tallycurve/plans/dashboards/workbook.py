@@ -115,7 +115,10 @@ def write_sheets(spark: SparkSession, published_dir: str, settings: Settings) ->
     contents = files.join(published_dir, "sheet_contents")
     sink_parquet(empty_table(spark, CONTENTS), contents)
     published = refresh.read_all_published(spark, published_dir)
-    copies = [partial(sink_parquet, df, scratch_folder(spark, n)) for n, df in published.items()]
+    copies = [
+        partial(sink_parquet, df, scratch_folder(spark, name), codec="zstd")
+        for name, df in published.items()
+    ]
     tables = dict(zip(published, concurrently(spark, *copies)))
 
     def write(name: str) -> DataFrame:

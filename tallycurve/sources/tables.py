@@ -58,12 +58,17 @@ def read_feeds(spark: SparkSession, data_dir: str, *metrics: str) -> CaseFeeds:
     return CaseFeeds.of(dict(zip(metrics, tables)))
 
 
-def sink_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite ``folder`` with ``df`` and return the rows as stored."""
+def sink_parquet(
+    df: DataFrame, folder: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
+    """Overwrite ``folder`` with ``df`` and return the rows as stored.
+
+    Without a ``codec`` the files are compressed as the session says.
+    """
     spark = df.sparkSession
     files.require_replaceable(spark, folder)
     writer = df.write.options(**files.MARK_WHEN_COMPLETE, partitionOverwriteMode="static")
     with step(spark, f"Writing {folder}"):
-        writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+        writer.parquet(folder, "overwrite", list(partition_by) or None, compression=codec)
     stored = spark.read.schema(df.schema).parquet(folder)
     return stored.select(*df.columns) if partition_by else stored

@@ -8,8 +8,10 @@ import gzip
 import pytest
 
 from tallycurve import model
+from tallycurve.plans.dashboards import workbook
 from tallycurve.plans.published import queries, refresh
 from tallycurve.sources import csv_tables
+from tests import example
 from tests.helpers import assert_same, expected
 
 
@@ -52,3 +54,12 @@ def test_a_long_export_is_compressed_and_keeps_its_order(spark, awkward_dir, tmp
     rows = queries.sorted_series_export(spark, awkward_dir, str(tmp_path)).count()
     positions = [int(row["position"]) for row in gzipped_rows(tmp_path / "sorted_series")]
     assert positions == list(range(1, rows + 1))
+
+
+def test_a_workbook_keeps_its_tables_and_their_copies_compressed(spark, tmp_path, monkeypatch):
+    output, copies = tmp_path / "output", tmp_path / "copies"
+    monkeypatch.setattr(workbook, "scratch_folder", lambda _, name: str(copies / name))
+    contents = workbook.publish_workbook(spark, example.land(tmp_path / "landing"), str(output))
+    assert contents.where("sheet = 'confirmed_total'").first().value_sum == 233
+    assert len(gzipped_rows(output / "clean_data")) == 36
+    assert {path.suffixes[-2] for path in copies.glob("*/part-*")} == {".zstd"}
