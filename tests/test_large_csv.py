@@ -63,3 +63,9 @@ def test_a_workbook_keeps_its_tables_and_their_copies_compressed(spark, tmp_path
     assert contents.where("sheet = 'confirmed_total'").first().value_sum == 233
     assert len(gzipped_rows(output / "clean_data")) == 36
     assert {path.suffixes[-2] for path in copies.glob("*/part-*")} == {".zstd"}
+
+
+def test_every_column_survives_a_reload_from_compressed_files(spark, awkward_dir, tmp_path):
+    figures = queries.reload_processed_tables(spark, awkward_dir, str(tmp_path))
+    assert all(gzipped_rows(tmp_path / name) for name in model.PUBLISHED_TABLES)
+    assert_same(figures, expected(awkward_dir, "reload_processed_tables"))
