@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallycurve.functions.measures import weighted_mean
 from tallycurve.functions.places import city_flag, country_side, label_code, resolve_area
-from tallycurve.model import HOME_COUNTRY
-from tallycurve.operators.joins import look_up, lookup_code
+from tallycurve.model import HOME_COUNTRY, PLACE
+from tallycurve.operators.joins import fits_broadcast, join_on, look_up, lookup_code, shuffled
 from tallycurve.runtime import materialize
 
 MAX_LAT = 90
@@ -80,6 +80,23 @@ def fill_centroids(places: DataFrame) -> DataFrame:
     return places.withColumns({f"state_{c}": F.coalesce(f"state_{c}", c) for c in ("lat", "long")})
 
 
+def locate(
+    rows: DataFrame, codes: DataFrame, centroids: DataFrame, home: str = HOME_COUNTRY
+) -> DataFrame:
+    """:func:`resolve_areas`, then :func:`attach_centroids`, with one shuffle of ``rows`` at most.
+
+    With too many codes to broadcast, each lookup could shuffle and sort the rows, which is costly
+    for packed series. Both then run on the bare places, and the rows are joined with the outcome.
+    """
+    if fits_broadcast(codes):
+        return attach_centroids(resolve_areas(rows, codes, home), centroids, home)
+    places = materialize(rows.select(*PLACE).distinct())
+    areas = materialize(resolve_areas(places, codes, home))
+    located = look_up_centroids(areas, centroids, home)
+    rows = rows.drop(*(name for name in located.columns if name not in PLACE))
+    return fill_centroids(join_on(rows, shuffled(located), PLACE, "left"))
+
+
 def grid_totals(
     places: DataFrame, cell_degrees: Sequence[int], measures: Sequence[str]
 ) -> DataFrame:

@@ -40,8 +40,7 @@ def clean_data(
         centroids = series_centroids(series)
     if deltas == "run_on":
         series = run_on_delta(series)
-    located = geo.attach_centroids(geo.resolve_areas(series, codes), centroids)
-    return unpack(located).select(*model.CLEAN_DATA.names)
+    return unpack(geo.locate(series, codes, centroids)).select(*model.CLEAN_DATA.names)
 
 
 def area_cells(feeds: CaseFeeds, codes: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallycurve.model import DATE, LONG, METRICS, PUBLISHED_TABLES, TEXT, InputError, schema
+from tallycurve.operators.joins import fits_broadcast
 from tallycurve.operators.packed import cell_count
 from tallycurve.operators.reshape import empty_table, union_all
 from tallycurve.plans.published import cases, testing
@@ -118,7 +119,10 @@ def publish_clean_data(
     series: DataFrame, codes: DataFrame, output_dir: str, deltas: cases.Deltas = "per_series"
 ) -> DataFrame:
     """Overwrite ``clean_data`` from materialized packed ``series``, and return its rows."""
-    table = cases.clean_data(spread(series), codes, deltas, cases.series_centroids(series))
+    centroids = materialize(cases.series_centroids(series))
+    # A lookup that is too large to broadcast deals the series to the cores by its own shuffle.
+    dealt = spread(series) if fits_broadcast(codes) and fits_broadcast(centroids) else series
+    table = cases.clean_data(dealt, codes, deltas, centroids)
     sink_csv(table, files.join(output_dir, "clean_data"), compress=is_long(cell_count(series)))
     return table
 

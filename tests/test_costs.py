@@ -14,8 +14,10 @@ from tallycurve.model import LONG, schema
 from tallycurve.operators import joins, packed
 from tallycurve.operators.neighbours import nearest_neighbours
 from tallycurve.plans.ingestion.consolidation import consolidate_case_files
+from tallycurve.plans.published.refresh import publish_clean_data, read_published
 from tallycurve.plans.revisions import merged, stores
 from tallycurve.plans.trends.outcomes import active_cases
+from tallycurve.runtime import materialize
 from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.sources.state_codes import code_table
 from tallycurve.sources.tables import SCHEMAS
@@ -52,6 +54,7 @@ def costs(spark, tmp_path_factory):
             if task := json.loads(line).get("Task Metrics"):
                 totals["read"] += task["Input Metrics"]["Records Read"]
                 totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                totals["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 totals["result_bytes"] += task["Result Size"]
 
     return measure
@@ -191,3 +194,27 @@ def test_consolidation_shuffles_no_long_rows(spark, tmp_path, costs, monkeypatch
         rows = consolidate_case_files(downloads, code_table(spark), str(tmp_path)).collect()
     assert Counter((r.var, r.publishers, r.disputed) for r in rows) == {(2, 2, True): PLACES * DAYS}
     assert job["shuffled"] < len(rows) / 2
+
+
+@pytest.mark.parametrize("known_codes, areas", [(5, 5), (5, 30), (30, 5), (30, 30)])
+def test_publishing_shuffles_the_counts_once_whichever_lookup_is_large(
+    spark, tmp_path, costs, monkeypatch, known_codes, areas
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    days = 200
+    places = spark.range(PLACES, numPartitions=1).selectExpr(
+        "'conf' AS var_name",
+        "string(id) AS region",
+        f"string(id % {areas}) AS country",
+        "1D AS lat",
+        "2D AS long",
+        f"sequence(DATE '2020-01-01', DATE '2020-01-01' + {days - 1}) AS dates",
+        f"transform(sequence(1, {days}), day -> xxhash64(id, day) DIV 4) AS counts",
+    )
+    series = materialize(places)
+    with costs() as one_shuffle:
+        materialize(series.repartition(8))
+    with costs() as job:
+        publish_clean_data(series, code_table(spark).limit(known_codes), str(tmp_path))
+    assert read_published(spark, str(tmp_path), "clean_data").count() == PLACES * days
+    assert job["shuffled_bytes"] < 1.25 * one_shuffle["shuffled_bytes"]

@@ -8,6 +8,7 @@ import gzip
 import pytest
 
 from tallycurve import model
+from tallycurve.operators import joins
 from tallycurve.plans.dashboards import workbook
 from tallycurve.plans.published import queries, refresh
 from tallycurve.sources import csv_tables
@@ -69,3 +70,13 @@ def test_every_column_survives_a_reload_from_compressed_files(spark, awkward_dir
     figures = queries.reload_processed_tables(spark, awkward_dir, str(tmp_path))
     assert all(gzipped_rows(tmp_path / name) for name in model.PUBLISHED_TABLES)
     assert_same(figures, expected(awkward_dir, "reload_processed_tables"))
+
+
+def test_a_reload_is_the_same_when_no_lookup_is_broadcast(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    figures = queries.reload_processed_tables(spark, awkward_dir, str(tmp_path))
+    assert_same(figures, expected(awkward_dir, "reload_processed_tables"))
+    table = refresh.read_published(spark, str(tmp_path), "clean_data")
+    assert_same(table, expected(awkward_dir, "clean_data"))
