@@ -202,8 +202,10 @@ def publish_workbook(
 ) -> DataFrame:
     """Refresh the tables and write all 20 sheets, with all saved picks as one selection per map."""
     folder = job_folder(spark, output_dir, "workbook")
-    published.full_refresh(spark, data_dir, folder)
-    return workbook.write_sheets(spark, folder, workbook.Settings.saved(spark, data_dir, country))
+    summary = published.full_refresh(spark, data_dir, folder)
+    return workbook.write_sheets(
+        spark, folder, workbook.Settings.saved(spark, data_dir, country), summary
+    )
 
 
 def _feeds(spark: SparkSession, data_dir: str, country: str, *metrics: str) -> CaseFeeds:

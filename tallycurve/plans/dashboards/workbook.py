@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycurve import model
+from tallycurve.functions.measures import MANY_VALUES
 from tallycurve.model import CONFIRMED, DEATHS, DOUBLE, HOME_COUNTRY, LONG, RECOVERED, TEXT, schema
+from tallycurve.operators import filters
+from tallycurve.operators.aggregates import sum_by
 from tallycurve.operators.geo import area_centroids
 from tallycurve.operators.reshape import conform, empty_table, union_all
 from tallycurve.plans.dashboards import cases, testing
 from tallycurve.plans.published import refresh
-from tallycurve.runtime import concurrently, scratch_folder
+from tallycurve.runtime import concurrently, materialize, scratch_folder
 from tallycurve.sources import files
 from tallycurve.sources.tables import read_table, sink_parquet
 
@@ -44,6 +49,12 @@ SHEETS = {
     "positivity_map": "positive",
 }
 
+# The sheets that no pick applies to: those that need single rows, and those that need only totals.
+_FROM_ROWS = ("area_map", "aligned_growth", "positivity_map")
+_FROM_COUNTRY_TOTALS = ("all_metrics_daily_new", "all_metrics_trend", "all_rows_total")
+
+_TEST_MEASURES = ("positive", "total", "daily_new_tst_rcrd")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -65,31 +76,40 @@ class Settings:
         return cls(country, *(read_table(spark, data_dir, name) for name in names))
 
 
-def sheet(name: str, tables: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
-    """One of the ``SHEETS``, from the three published tables."""
+def sheet(
+    name: str,
+    tables: Mapping[str, DataFrame],
+    settings: Settings = Settings(),
+    latest: Mapping[str, date | None] | None = None,
+) -> DataFrame:
+    """One of the ``SHEETS``, from the three published tables.
+
+    If ``tables`` are only parts of those, pass the ``latest`` date of each whole table by name.
+    """
     rows, tests, states = tables["clean_data"], tables["states_daily_tests"], settings.states
+    case_day, test_day = map((latest or {}).get, ("clean_data", "states_daily_tests"))
     shown = {"country": settings.country, "selection": settings.areas}
     sheets: dict[str, Callable[[], DataFrame]] = {
-        "confirmed_total": lambda: cases.confirmed_total(rows, **shown),
-        "death_total": lambda: cases.death_total(rows, **shown),
-        "recovered_total": lambda: cases.recovered_total(rows, **shown),
+        "confirmed_total": lambda: cases.confirmed_total(rows, **shown, as_of=case_day),
+        "death_total": lambda: cases.death_total(rows, **shown, as_of=case_day),
+        "recovered_total": lambda: cases.recovered_total(rows, **shown, as_of=case_day),
         "confirmed_trend": lambda: cases.trend(rows, CONFIRMED, **shown, forecast=True),
         "death_trend": lambda: cases.trend(rows, DEATHS, **shown),
         "recovered_trend": lambda: cases.trend(rows, RECOVERED, **shown),
         "confirmed_daily_new": lambda: cases.confirmed_daily_new(rows, **shown),
         "growth_trend": lambda: cases.growth_trend(rows, **shown),
         "area_map": lambda: cases.area_map(rows, settings.country),
-        "top_new": lambda: cases.leaderboard(rows, "new_cases_t0", **shown),
-        "top_overall": lambda: cases.leaderboard(rows, "var", **shown),
+        "top_new": lambda: cases.leaderboard(rows, "new_cases_t0", **shown, as_of=case_day),
+        "top_overall": lambda: cases.leaderboard(rows, "var", **shown, as_of=case_day),
         "all_metrics_daily_new": lambda: cases.all_metrics_daily_new(rows, settings.country),
         "all_metrics_trend": lambda: cases.all_metrics_trend(rows, settings.country),
         "all_rows_total": lambda: cases.all_rows_total(rows, settings.country),
         "aligned_growth": lambda: cases.aligned_growth(tables["days_since"], settings.compared),
         "positivity_trend": lambda: testing.positivity_trend(tests, states),
-        "top_testing": lambda: testing.top_testing(tests, states),
-        "positive_total": lambda: testing.latest_total(tests, "positive", states),
-        "tested_total": lambda: testing.latest_total(tests, "total", states),
-        "positivity_map": lambda: testing.positivity_map(tests, area_centroids(rows)),
+        "top_testing": lambda: testing.top_testing(tests, states, test_day),
+        "positive_total": lambda: testing.latest_total(tests, "positive", states, test_day),
+        "tested_total": lambda: testing.latest_total(tests, "total", states, test_day),
+        "positivity_map": lambda: testing.positivity_map(tests, area_centroids(rows), test_day),
     }
     return sheets[name]()
 
@@ -102,28 +122,36 @@ def publish_workbook(
     codes: DataFrame | None = None,
 ) -> DataFrame:
     """Refresh the published tables from the landed feeds, then :func:`write_sheets`."""
-    refresh.full_refresh(spark, input_dir, output_dir, codes)
-    return write_sheets(spark, output_dir, settings)
+    summary = refresh.full_refresh(spark, input_dir, output_dir, codes)
+    return write_sheets(spark, output_dir, settings, summary)
 
 
-def write_sheets(spark: SparkSession, published_dir: str, settings: Settings) -> DataFrame:
+def write_sheets(
+    spark: SparkSession, published_dir: str, settings: Settings, summary: DataFrame | None = None
+) -> DataFrame:
     """Overwrite ``sheets/<name>`` for every sheet, and return the table of contents.
 
     The contents are emptied first and written last, so they list the sheets only once all are from
-    the same run. The published files are parsed once, into a copy that no refresh can change.
+    the same run. What the sheets need of the published files goes into a copy that no refresh can
+    change. The ``summary`` of the refresh that wrote them saves a pass for their latest dates.
     """
     contents = files.join(published_dir, "sheet_contents")
     sink_parquet(empty_table(spark, CONTENTS), contents)
     published = refresh.read_all_published(spark, published_dir)
+    summary = refresh.summarize(published) if summary is None else summary
+    latest = dict(summary.select("table_name", "last_date").collect())
+    needed = _needed(published, settings.country)
     copies = [
         partial(sink_parquet, df, scratch_folder(spark, name), codec="zstd")
-        for name, df in published.items()
+        for name, df in needed.items()
     ]
-    tables = dict(zip(published, concurrently(spark, *copies)))
+    tables = dict(zip(needed, concurrently(spark, *copies)))
+    inputs = _sheet_inputs(spark, tables, settings, latest)
+    without_picks = replace(settings, areas=None, states=None)
 
     def write(name: str) -> DataFrame:
         folder = files.join(published_dir, "sheets", name)
-        return sink_parquet(sheet(name, tables, settings), folder).agg(
+        return sink_parquet(sheet(name, inputs[name], without_picks, latest), folder).agg(
             F.lit(name).alias("sheet"),
             F.count("*").alias("row_count"),
             F.sum(SHEETS[name]).alias("value_sum"),
@@ -131,3 +159,57 @@ def write_sheets(spark: SparkSession, published_dir: str, settings: Settings) ->
 
     figures = concurrently(spark, *(partial(write, name) for name in SHEETS))
     return sink_parquet(union_all(conform(row, CONTENTS) for row in figures), contents)
+
+
+def _needed(tables: Mapping[str, DataFrame], country: str | None) -> dict[str, DataFrame]:
+    """The part of each published table that some sheet can show.
+
+    The home country's cases give the testing map its centroids. The case map finds its date among
+    the rows that are left, as every place of a feed has all of that feed's dates.
+    """
+    rows = tables["clean_data"]
+    if country is not None:
+        rows = filters.filter_members(rows, "country", [country, HOME_COUNTRY])
+    aligned = filters.filter_day_window(filters.filter_metric(tables["days_since"], CONFIRMED))
+    tests = tables["states_daily_tests"].select("date", *testing.PICK, *_TEST_MEASURES)
+    return {"clean_data": rows, "days_since": aligned, "states_daily_tests": tests}
+
+
+def _sheet_inputs(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    settings: Settings,
+    latest: Mapping[str, date | None],
+) -> dict[str, Mapping[str, DataFrame]]:
+    """Per sheet, the tables to compute it from, with the picks already applied.
+
+    Most sheets only add rows up, so they share totals that are computed once.
+    """
+    rows = filters.shared_filter(tables["clean_data"], settings.country)
+    metric = ("country", "var_name")
+
+    def country_totals() -> DataFrame:
+        return materialize(sum_by(rows, [*metric, "date"], model.CASE_MEASURES))
+
+    def picked_cases() -> DataFrame:
+        picked = filters.cross_filter(rows, settings.areas, ["final_state"])
+        return _totals(picked, metric, "final_state", latest["clean_data"], model.CASE_MEASURES)
+
+    def picked_tests() -> DataFrame:
+        picked = filters.cross_filter(tables["states_daily_tests"], settings.states, testing.PICK)
+        return _totals(picked, (), "state", latest["states_daily_tests"], _TEST_MEASURES)
+
+    country, areas, states = concurrently(spark, country_totals, picked_cases, picked_tests)
+    return (
+        dict.fromkeys(SHEETS, {**tables, "clean_data": areas, "states_daily_tests": states})
+        | dict.fromkeys(_FROM_COUNTRY_TOTALS, {**tables, "clean_data": country})
+        | dict.fromkeys(_FROM_ROWS, tables)
+    )
+
+
+def _totals(
+    rows: DataFrame, keys: Sequence[str], place: str, day: date | None, measures: Sequence[str]
+) -> DataFrame:
+    """Store the sums per ``keys`` and date. Only on ``day`` are they kept apart by ``place``."""
+    label = F.when(F.col("date") == F.lit(day), F.col(place)).otherwise(MANY_VALUES)
+    return materialize(sum_by(rows.withColumn(place, label), [*keys, "date", place], measures))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallycurve.model import LONG, schema
 from tallycurve.operators import joins, packed
 from tallycurve.operators.neighbours import nearest_neighbours
+from tallycurve.plans.dashboards import workbook
 from tallycurve.plans.ingestion.consolidation import consolidate_case_files
-from tallycurve.plans.published.refresh import publish_clean_data, read_published
+from tallycurve.plans.published.refresh import full_refresh, publish_clean_data, read_published
 from tallycurve.plans.revisions import merged, stores
 from tallycurve.plans.trends.outcomes import active_cases
 from tallycurve.runtime import materialize
@@ -22,6 +23,7 @@ from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.sources.state_codes import code_table
 from tallycurve.sources.tables import SCHEMAS
 from tallycurve.streaming import queries
+from tests import example
 from tests.helpers import settings
 
 STORED = 400_000
@@ -218,3 +220,21 @@ def test_publishing_shuffles_the_counts_once_whichever_lookup_is_large(
         publish_clean_data(series, code_table(spark).limit(known_codes), str(tmp_path))
     assert read_published(spark, str(tmp_path), "clean_data").count() == PLACES * days
     assert job["shuffled_bytes"] < 1.25 * one_shuffle["shuffled_bytes"]
+
+
+@pytest.fixture
+def landing(tmp_path):
+    """Feeds made up for the tests: every place is a country, but for one in ten in the US."""
+    header = "a,b,c,d" + "".join(f",{date(2020, 1, 1) + timedelta(n)}" for n in range(DAYS))
+    lines = (f"{n},{n if n % 10 else 'US'},1,2" + ",7" * DAYS for n in range(PLACES))
+    return example.land(tmp_path / "landing", conf="\n".join([header, *lines]))
+
+
+def test_the_sheets_share_their_passes_over_the_case_table(spark, tmp_path, costs, landing):
+    picks = workbook.Settings(areas=spark.createDataFrame([("10",), ("20",)], ["final_state"]))
+    with costs() as refresh:
+        full_refresh(spark, landing, str(tmp_path / "tables"))
+    with costs() as job:
+        contents = workbook.publish_workbook(spark, landing, str(tmp_path / "workbook"), picks)
+    assert contents.where("sheet = 'confirmed_total'").first().value_sum == 2 * 7
+    assert job["read"] - refresh["read"] < 5 * PLACES * DAYS

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tallycurve import catalog
@@ -9,6 +11,7 @@ from tallycurve.cli import main
 from tallycurve.model import METRICS
 from tallycurve.plans.dashboards import workbook
 from tallycurve.plans.published import refresh
+from tallycurve.runtime import concurrently
 from tallycurve.sources.csv_tables import INSTANT_FORMAT, sink_csv
 from tallycurve.sources.tables import read_table, read_wide_table
 from tests import example
@@ -57,3 +60,34 @@ def test_settings_apply_to_all_sheets_or_one_and_a_stopped_run_lists_none(
     with pytest.raises(Exception, match="stopped"):
         workbook.write_sheets(spark, output, workbook.Settings())
     assert spark.read.parquet(f"{output}/sheet_contents").isEmpty()
+
+
+# Made up for the test: a repeated row, null labels and counts, and a last date that only one
+# country's deaths reach.
+ODD_CASES = example.CONFIRMED + "Hubei,China,30,112,90,125,,260\n,US,1,2,3,,5,6\n,,1,2,3,4,5,6\n"
+LATE_DEATHS = "a,b,c,d,1/25/20,1/26/20\n,US,1,2,3,4\nWashington,US,47,-121,7,\nOhio,US,1,2,5,9\n"
+
+
+@pytest.mark.parametrize(
+    "country, areas, states",
+    [
+        ("US", ["Washington", "Washington", None], [("Guam", "GU"), (None, None), (None, "NY")]),
+        ("China", [], [("Washington", "WA")] * 2),
+    ],
+)
+def test_every_written_sheet_is_the_sheet_asked_for_alone(spark, tmp_path, country, areas, states):
+    output = str(tmp_path / "output")
+    landing = example.land(tmp_path / "landing", conf=ODD_CASES, death=LATE_DEATHS)
+    settings = workbook.Settings(
+        country,
+        areas=spark.createDataFrame(list(zip(areas)), "final_state string"),
+        states=spark.createDataFrame(states, "full_state string, state string"),
+    )
+    workbook.publish_workbook(spark, landing, output, settings)
+    tables = refresh.read_all_published(spark, output)
+
+    def compare(name):
+        written = spark.read.parquet(f"{output}/sheets/{name}")
+        assert_same(written, workbook.sheet(name, tables, settings))
+
+    concurrently(spark, *(partial(compare, name) for name in workbook.SHEETS))
