full_refresh: stop reading tables back that nobody uses

Symptom: A refresh opened days_since and states_daily_tests twice after writing them, and counted its series twice.
Evidence: Publishing each of the two read its header and every line to return a table that the refresh threw away; the summary then did the same again.
Fix: The refresh publishes them without the read-back and passes on its one decision to compress. The summary is still measured on the published files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2293 -> 2136 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.50 GB, longest task 44 -> 50 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 11754 -> 10244 s, shuffle 12.68 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 39.66 -> 27.63 GB, longest task 65 -> 69 s, peak JVM execution memory of a task 382 -> 382 MB; with hot keys, at 1 GB of input CPU 2677 -> 2055 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 4.50 GB, longest task 58 -> 62 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -109,37 +109,56 @@ def publish_all(
     compress = is_long(cell_count(series))
     concurrently(
         spark,
-        partial(publish_days_since, series, output_dir, compress=compress),
-        partial(publish_states_daily_tests, feed, codes, output_dir, compress),
-        partial(publish_clean_data, series, codes, output_dir, deltas),
+        partial(publish_days_since, series, output_dir, compress=compress, read_back=False),
+        partial(publish_states_daily_tests, feed, codes, output_dir, compress, read_back=False),
+        partial(publish_clean_data, series, codes, output_dir, deltas, compress),
     )
 
 
 def publish_clean_data(
-    series: DataFrame, codes: DataFrame, output_dir: str, deltas: cases.Deltas = "per_series"
+    series: DataFrame,
+    codes: DataFrame,
+    output_dir: str,
+    deltas: cases.Deltas = "per_series",
+    compress: bool | None = None,
 ) -> DataFrame:
-    """Overwrite ``clean_data`` from materialized packed ``series``, and return its rows."""
+    """Overwrite ``clean_data`` from materialized packed ``series``, and return its rows.
+
+    Unless told whether to ``compress`` the table, this counts its rows to find out.
+    """
+    compress = is_long(cell_count(series)) if compress is None else compress
     centroids = materialize(cases.series_centroids(series))
     # A lookup that is too large to broadcast deals the series to the cores by its own shuffle.
     dealt = spread(series) if fits_broadcast(codes) and fits_broadcast(centroids) else series
     table = cases.clean_data(dealt, codes, deltas, centroids)
-    sink_csv(table, files.join(output_dir, "clean_data"), compress=is_long(cell_count(series)))
+    sink_csv(table, files.join(output_dir, "clean_data"), compress=compress)
     return table
 
 
 def publish_days_since(
-    series: DataFrame, output_dir: str, length: int | None = None, compress: bool = False
-) -> DataFrame:
-    """Overwrite ``days_since`` from packed ``series``, and return its rows."""
+    series: DataFrame,
+    output_dir: str,
+    length: int | None = None,
+    compress: bool = False,
+    read_back: bool = True,
+) -> DataFrame | None:
+    """Overwrite ``days_since`` from packed ``series``, and with ``read_back`` return its rows."""
     table = cases.series_days_since(series, length)
     sink_csv(table, files.join(output_dir, "days_since"), compress=compress)
-    return read_published(series.sparkSession, output_dir, "days_since")
+    return read_published(series.sparkSession, output_dir, "days_since") if read_back else None
 
 
 def publish_states_daily_tests(
-    feed: DataFrame, codes: DataFrame, output_dir: str, compress: bool = False
-) -> DataFrame:
-    """Overwrite ``states_daily_tests`` and the folder of rows set aside, and return the table."""
+    feed: DataFrame,
+    codes: DataFrame,
+    output_dir: str,
+    compress: bool = False,
+    read_back: bool = True,
+) -> DataFrame | None:
+    """Overwrite ``states_daily_tests`` and the folder of rows set aside.
+
+    With ``read_back`` the table is returned as it was published.
+    """
     spark, name = feed.sparkSession, "states_daily_tests"
     table = testing.states_daily_tests(testing.state_days(feed), codes)
     concurrently(
@@ -147,7 +166,7 @@ def publish_states_daily_tests(
         partial(sink_csv, table, files.join(output_dir, name), compress=compress),
         partial(sink_csv, testing.set_aside(feed), files.join(output_dir, QUARANTINE)),
     )
-    return read_published(spark, output_dir, name)
+    return read_published(spark, output_dir, name) if read_back else None
 
 
 def record_summary(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -15,7 +15,15 @@ from tallycurve.operators import joins, packed
 from tallycurve.operators.neighbours import nearest_neighbours
 from tallycurve.plans.dashboards import workbook
 from tallycurve.plans.ingestion.consolidation import consolidate_case_files
-from tallycurve.plans.published.refresh import full_refresh, publish_clean_data, read_published
+from tallycurve.plans.published.refresh import (
+    full_refresh,
+    load_case_feeds,
+    load_test_feed,
+    publish_all,
+    publish_clean_data,
+    read_published,
+    record_summary,
+)
 from tallycurve.plans.revisions import merged, stores
 from tallycurve.plans.trends.outcomes import active_cases
 from tallycurve.runtime import materialize
@@ -238,3 +246,13 @@ def test_the_sheets_share_their_passes_over_the_case_table(spark, tmp_path, cost
         contents = workbook.publish_workbook(spark, landing, str(tmp_path / "workbook"), picks)
     assert contents.where("sheet = 'confirmed_total'").first().value_sum == 2 * 7
     assert job["read"] - refresh["read"] < 5 * PLACES * DAYS
+
+
+def test_publishing_reads_none_of_the_tables_that_it_writes(spark, tmp_path, costs, landing):
+    series, feed = load_case_feeds(spark, landing), load_test_feed(spark, landing)
+    codes, output = materialize(code_table(spark)), str(tmp_path / "tables")
+    with costs() as job:
+        publish_all(series, feed, codes, output)
+    rows = dict(record_summary(spark, output).select("table_name", "row_count").collect())
+    assert (rows["clean_data"], rows["states_daily_tests"]) == (PLACES * DAYS + 4, 7)
+    assert job["read"] == 0
