reload_processed_tables: read gzipped tables in one pass

Symptom: Every published table was unzipped and read twice on its way back.
Evidence: A first pass searched all lines for quoted line breaks, to learn which files can be split among tasks; a gzipped file never can. That pass was half of all rows read.
Fix: Gzipped published tables go straight to the parser that accepts line breaks, still one task to a file. Plain tables and files from elsewhere are searched as before. full_refresh and publish_workbook read through the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2330 -> 2292 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.08 GB, longest task 65 -> 69 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 14284 -> 10693 s, shuffle 12.67 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 25.12 -> 13.09 GB, longest task 87 -> 71 s, peak JVM execution memory of a task 382 -> 382 MB; with hot keys, at 1 GB of input CPU 3028 -> 2015 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.08 GB, longest task 88 -> 63 s, peak JVM execution memory of a task 378 -> 344 MB.

@@ -183,7 +183,7 @@ def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame
     folder = files.join(output_dir, name)
     if not files.is_complete(spark, folder):
         raise InputError(f"{folder} is missing or was not written to its end")
-    return scan_typed_csv(spark, folder, PUBLISHED_TABLES[name])
+    return scan_typed_csv(spark, folder, PUBLISHED_TABLES[name], regular=True)
 
 
 def read_all_published(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:

@@ -65,12 +65,17 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([line.value.removeprefix("\ufeff")]), [])
 
 
-def scan_text_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+def scan_text_csv(
+    spark: SparkSession, path: str, header: Sequence[str], regular: bool = False
+) -> DataFrame:
     """Read all fields as text. A file with another header, or a ragged line, fails the job.
 
     A file is read line by line and, if plain, split among tasks; it may mix line ends, and its
     blank lines are skipped. Only a file in which a quoted field spans lines is read by one task,
     and that one must keep to a single kind of line end, which a field then holds as a line feed.
+
+    Finding such files takes a pass of its own. Compressed files are spared it if they are declared
+    ``regular``, as those that :func:`sink_csv` writes for two or more columns are.
     """
     names = [
         name if name and name.lower() not in map(str.lower, header[:n]) else f"_c{n}"
@@ -85,17 +90,22 @@ def scan_text_csv(spark: SparkSession, path: str, header: Sequence[str]) -> Data
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return union_all(
         spark.read.options(**_DIALECT, **options).csv(paths, columns, multiLine=whole)
-        for whole, paths in files.by_layout(spark, path, quotes % 2 == 1).items()
+        for whole, paths in files.by_layout(spark, path, quotes % 2 == 1, regular).items()
     )
 
 
-def scan_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the columns of ``schema`` by header name, in whatever order the files hold them."""
+def scan_typed_csv(
+    spark: SparkSession, path: str, schema: T.StructType, regular: bool = False
+) -> DataFrame:
+    """Read the columns of ``schema`` by header name, in whatever order the files hold them.
+
+    For ``regular``, see :func:`scan_text_csv`.
+    """
     header = read_header(spark, path)
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise InputError(f"{path} lacks the columns {missing}")
-    text = scan_text_csv(spark, path, header)
+    text = scan_text_csv(spark, path, header, regular)
     return text.select(*(typed(F.col(f.name), f.dataType, f.name).alias(f.name) for f in schema))
 
 

@@ -49,13 +49,20 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def by_layout(spark: SparkSession, path: str, unfinished: Column) -> dict[bool, list[str]]:
+def by_layout(
+    spark: SparkSession, path: str, unfinished: Column, regular: bool = False
+) -> dict[bool, list[str]]:
     """The text files at ``path``, under True if they must be read whole and else under False.
 
     A file must be if any of its lines, the column ``value``, is ``unfinished``. That depends on
     all of its own bytes and on nothing else. There is always an entry, and none is empty.
+
+    ``regular`` files are known to have no blank lines and one kind of line end, so reading them
+    whole is always right. Gzipped ones cannot be split anyway, and are therefore not searched.
     """
     lines = spark.read.text(path)
+    if regular and all(url.endswith(".gz") for url in lines.inputFiles()):
+        return {True: [path]}
     found = lines.where(unfinished).select("_metadata.file_path").distinct().collect()
     whole, layouts = {urlsplit(url).path for (url,) in found}, {}
     for url in lines.inputFiles() if whole else ():

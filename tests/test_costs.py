@@ -16,17 +16,20 @@ from tallycurve.operators.neighbours import nearest_neighbours
 from tallycurve.plans.dashboards import workbook
 from tallycurve.plans.ingestion.consolidation import consolidate_case_files
 from tallycurve.plans.published.refresh import (
+    account_for_columns,
     full_refresh,
     load_case_feeds,
     load_test_feed,
     publish_all,
     publish_clean_data,
+    read_all_published,
     read_published,
     record_summary,
 )
 from tallycurve.plans.revisions import merged, stores
 from tallycurve.plans.trends.outcomes import active_cases
 from tallycurve.runtime import materialize
+from tallycurve.sources import csv_tables
 from tallycurve.sources.keyed_table import KeyedTable
 from tallycurve.sources.state_codes import code_table
 from tallycurve.sources.tables import SCHEMAS
@@ -256,3 +259,13 @@ def test_publishing_reads_none_of_the_tables_that_it_writes(spark, tmp_path, cos
     rows = dict(record_summary(spark, output).select("table_name", "row_count").collect())
     assert (rows["clean_data"], rows["states_daily_tests"]) == (PLACES * DAYS + 4, 7)
     assert job["read"] == 0
+
+
+def test_a_reload_reads_compressed_tables_once(spark, tmp_path, costs, landing, monkeypatch):
+    monkeypatch.setattr(csv_tables, "PLAIN_ROWS", 10)
+    output = str(tmp_path / "tables")
+    rows = sum(table.row_count for table in full_refresh(spark, landing, output).collect())
+    with costs() as reload:
+        figures = account_for_columns(read_all_published(spark, output)).collect()
+    assert sum({row.table_name: row.row_count for row in figures}.values()) == rows
+    assert rows <= reload["read"] < 1.01 * rows

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import gzip
+import random
+from datetime import date
 
 import pytest
 
@@ -13,7 +15,7 @@ from tallycurve.plans.dashboards import workbook
 from tallycurve.plans.published import queries, refresh
 from tallycurve.sources import csv_tables
 from tests import example
-from tests.helpers import assert_same, expected
+from tests.helpers import assert_same, expected, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -80,3 +82,28 @@ def test_a_reload_is_the_same_when_no_lookup_is_broadcast(
     assert_same(figures, expected(awkward_dir, "reload_processed_tables"))
     table = refresh.read_published(spark, str(tmp_path), "clean_data")
     assert_same(table, expected(awkward_dir, "clean_data"))
+
+
+@pytest.mark.parametrize("line_breaks", ["", "\n\r"])
+def test_odd_rows_come_back_from_a_compressed_table(spark, tmp_path, line_breaks):
+    # Labels made up for the test, from characters that a CSV parser may trip over.
+    rng, alphabet = random.Random(0), ',"\\\t #\x00\ufeff\u00a0\u2028a\U0001f600' + line_breaks
+    labels = ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(3_000)]
+    rows = [(label, date(2020, 3, 1), label, 1, None) for label in labels]
+    written = spark.createDataFrame([*rows, *rows[:9], *[(None,) * 5] * 2], model.DAYS_SINCE)
+    csv_tables.sink_csv(written, str(tmp_path / "days_since"), compress=True)
+    assert rows_of(refresh.read_published(spark, str(tmp_path), "days_since")) == rows_of(written)
+
+
+def test_an_empty_compressed_table_comes_back_empty(spark, tmp_path):
+    empty = spark.createDataFrame([], model.DAYS_SINCE)
+    csv_tables.sink_csv(empty, str(tmp_path / "days_since"), compress=True)
+    assert_same(refresh.read_published(spark, str(tmp_path), "days_since"), empty)
+
+
+def test_a_compressed_file_from_elsewhere_may_still_mix_line_ends(spark, tmp_path):
+    path = tmp_path / "codes.csv.gz"
+    path.write_bytes(gzip.compress(b"code,name\nWA,Washington\r\n\n  \nOH,Ohio\n"))
+    columns = model.schema(code=model.TEXT, name=model.TEXT)
+    table = csv_tables.scan_typed_csv(spark, str(path), columns)
+    assert rows_of(table) == [("OH", "Ohio"), ("WA", "Washington")]
